@@ -35,6 +35,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers of the `column=N` folders inside a folder, in rising order."""
+    parts = (name.partition("=") for name in children(spark, path))
+    return sorted(int(number) for name, _, number in parts if name == column)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must not exist yet."""
     file_system, old = _resolve(spark, source)

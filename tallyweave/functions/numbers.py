@@ -20,7 +20,9 @@ def whole_number(text: Column, data_type: str = "bigint") -> Column:
 
 def decimal_number(text: Column) -> Column:
     """A double with optional sign, fraction, exponent and surrounding spaces, or `NaN`."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    # Plain digits are the usual case, and are recognised without the regular expression.
+    only_digits = F.ltrim(text, F.lit("0123456789")) == ""
+    return F.when(only_digits | text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def numeric_id(text: Column) -> Column:

@@ -17,8 +17,3 @@ def is_similar(common: Column, combined: Column, threshold: float) -> Column:
     The product is part of the definition: at 0.7 it rejects 7 of 10 and accepts 63 of 90.
     """
     return common > combined * F.lit(float(threshold))
-
-
-def fingerprint(elements: Column) -> Column:
-    """A SHA-256 digest that equal sets share, to group and join by instead of the array."""
-    return F.unhex(F.sha2(F.to_json(elements), 256))

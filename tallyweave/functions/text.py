@@ -13,13 +13,13 @@ _LETTER_OR_DIGIT = r"\p{L}\p{N}"
 
 def first_sentence(text: Column) -> Column:
     """The text before its first `.`, `!` or `?`; all of it if there is none."""
-    return F.regexp_extract(text, r"\A[^.!?]*+", 0)
+    return F.regexp_extract(text, r"\A[^.!?]*", 0)
 
 
 def words(text: Column) -> Column:
     """The lower-cased runs of Unicode letters and digits, in order and with repeats."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{_LETTER_OR_DIGIT}]++"), 0)
-    return F.transform(runs, lambda run: F.lower(run))
+    spaced = F.regexp_replace(text, f"[^{_LETTER_OR_DIGIT} ]", " ")
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def is_blank(text: Column) -> Column:
@@ -33,4 +33,5 @@ def mentions(text: Column, keywords: Sequence[str]) -> Column:
         raise ValueError("keywords must be a non-empty sequence of non-empty strings")
     choices = "|".join(re.escape(keyword) for keyword in keywords)
     # The left edge is matched outright: Java's look-behind sees only half of a surrogate pair.
-    return text.rlike(rf"(?:\A|[^{_LETTER_OR_DIGIT}])(?iu:{choices})(?![{_LETTER_OR_DIGIT}])")
+    pattern = f"[^{_LETTER_OR_DIGIT}](?iu:{choices})(?![{_LETTER_OR_DIGIT}])"
+    return F.concat(F.lit(" "), text).rlike(pattern)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.binary import int_to_bytes
 
-_PAIR = r'(?<![A-Za-z0-9_])[A-Za-z0-9_]++="[^"]*+"'
+_PAIR = r'(?<!\w)\w+="[^"]*"'
 
 # The five entities that XML predefines.
 _ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
@@ -31,13 +31,17 @@ def attribute(pairs: Column, name: str) -> Column:
 
 def attribute_map(pairs: Column) -> Column:
     """All attributes as a map of undecoded values. The last value of a repeated name wins."""
-    names = F.array_distinct(F.transform(pairs, lambda pair: F.substring_index(pair, "=", 1)))
+    names = F.array_distinct(F.transform(pairs, _name))
 
-    def entry(name: Column) -> Column:
-        named = F.filter(pairs, lambda pair: F.substring_index(pair, "=", 1) == name)
-        return F.struct(name, _value(F.try_element_at(named, F.lit(-1))))
+    def last_pair(name: Column) -> Column:
+        return F.try_element_at(F.filter(pairs, lambda pair: _name(pair) == name), F.lit(-1))
 
-    return F.map_from_entries(F.transform(names, entry))
+    unique = F.when(F.size(names) == F.size(pairs), pairs).otherwise(F.transform(names, last_pair))
+    return F.map_from_entries(F.transform(unique, lambda pair: F.struct(_name(pair), _value(pair))))
+
+
+def _name(pair: Column) -> Column:
+    return F.substring_index(pair, "=", 1)
 
 
 def _value(pair: Column) -> Column:
@@ -46,7 +50,7 @@ def _value(pair: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode entities and numeric character codes once; invalid ones stay as they are."""
-    pieces = F.regexp_extract_all(text, F.lit(f"{_ESCAPE}|&|[^&]++"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"{_ESCAPE}|&|[^&]+"), 0)
     decoded = F.array_join(F.transform(pieces, _decode_piece), "")
     return F.when(text.contains("&"), decoded).otherwise(text)
 

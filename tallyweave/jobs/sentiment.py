@@ -15,6 +15,7 @@ from tallyweave.functions.numbers import band
 from tallyweave.functions.times import utc_date
 from tallyweave.learning.sentiment_model import SentimentModel
 from tallyweave.operators.sentiment import NO_TEXT, Scorer, label_sentiment, sentiment_counts
+from tallyweave.scratch import materialize
 from tallyweave.sinks.connector import ConnectorTable
 from tallyweave.sinks.preview import preview_rows, show_preview
 from tallyweave.sinks.tables import AppendTable, TotalsTable
@@ -51,9 +52,8 @@ def start_sentiment_counts(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         if show:
-            with cached(label_sentiment(preview_rows(batch), scorer)) as first:
-                show_preview(first, f"Batch {batch_id}: classes", "country", "cls")
-                show_preview(first, f"Batch {batch_id}: texts", "country", "text")
+            first = label_sentiment(preview_rows(batch), scorer)
+            show_preview(first, batch_id, ["country", "cls"], ["country", "text"])
         counts.upsert(sentiment_counts(label_sentiment(batch, scorer)), batch_id)
         if mirror is not None:
             changed = counts.read_batch(batch_id).select(*counts.key)
@@ -129,8 +129,7 @@ def start_post_preview(
     def preview(batch: DataFrame, batch_id: int) -> None:
         previews.append(label_sentiment(preview_rows(batch), scorer), batch_id)
         if show:
-            shown = previews.read_batch(batch_id)
-            show_preview(shown, f"Batch {batch_id}", "country", "cls", "text")
+            show_preview(previews.read_batch(batch_id), batch_id, ["country", "cls", "text"])
 
     day = utc_date(F.col("received_at")).alias("batch_day")
     tracked = tracking.select(posts).select(day, "seq", "country", "text")
@@ -178,12 +177,14 @@ def start_sentiment_by_age(
 ) -> StreamingQuery:
     """Keep table `age_counts` at the tracked posts per class and ten-year band of author age.
 
-    `authors` has one row of `id` and `age` per author. Posts are counted per author before the
-    join, so a prolific author brings at most five rows to it.
+    `authors` has one row of `id` and `age` per author, and is read when the job starts. Posts are
+    counted per author before the join, so a prolific author brings at most five rows to it.
     """
     schema = "age_band int, cls int, post_count bigint"
     counts = TotalsTable(posts.sparkSession, f"{output}/age_counts", schema, ["age_band", "cls"])
-    bands = authors.select(F.col("id").alias("author_id"), band(F.col("age")).alias("age_band"))
+    bands = materialize(
+        authors.select(F.col("id").alias("author_id"), band(F.col("age")).alias("age_band"))
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         per_author = label_sentiment(batch, scorer).groupBy("author_id", "cls").count()

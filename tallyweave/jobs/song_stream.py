@@ -16,12 +16,12 @@ from tallyweave.operators.similarity.prefix_filter import (
 from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD, keep_similar
 from tallyweave.scratch import materialize
 from tallyweave.sinks.tables import AppendTable, KeyedTable
-from tallyweave.sources.songs import tag_id_sets, tag_names
+from tallyweave.sources.songs import tag_names
 from tallyweave.streaming.runner import for_each_batch
 
 _SCHEMAS = {
     "songs": "id bigint, title string, artist string, set_id bigint",
-    "tag_sets": "id bigint, fingerprint binary, elements array<string>",
+    "tag_sets": "id bigint, elements array<string>",
     "signatures": (
         "signature bigint, id bigint, size int, most_common int, as_larger boolean,"
         " as_smaller boolean"
@@ -54,15 +54,15 @@ class StoredSongGraph:
     def add(self, songs: DataFrame, batch_id: int) -> None:
         """Add songs whose ids are above all stored ones, and record what they match."""
         songs = materialize(songs)
-        known = self._sets.read(before=batch_id).select("fingerprint")
-        self._sets.append(distinct_sets(songs).join(known, "fingerprint", "left_anti"), batch_id)
+        known = self._sets.read(before=batch_id).select("elements")
+        self._sets.append(distinct_sets(songs).join(known, "elements", "left_anti"), batch_id)
         self._songs.append(memberships(songs, self._sets.read()), batch_id)
         self._link_new_sets(batch_id)
         self.matches.append(self.read().earlier_matches(self._songs.read_batch(batch_id)), batch_id)
 
     def _link_new_sets(self, batch_id: int) -> None:
         new_sets, threshold = self._sets.read_batch(batch_id), self._threshold
-        if self._tag_counts.is_new():
+        if self._tag_counts.read().isEmpty():
             self._tag_counts.upsert(element_counts(new_sets), batch_id)
         self._signatures.append(signatures(new_sets, self._tag_counts.read(), threshold), batch_id)
 
@@ -85,12 +85,14 @@ def start_song_matching(
 ) -> StreamingQuery:
     """Match each song of a stream of tag lines, in rising line order, against all earlier ones.
 
-    Table `matches` gets a row for every song that is linked to an earlier one.
+    Table `matches` gets a row for every song that is linked to an earlier one. The catalogue and the
+    dictionary are read once, when the job starts.
     """
     graph = StoredSongGraph(tag_file_lines.sparkSession, output, threshold)
+    catalogue, dictionary = materialize(catalogue), materialize(dictionary)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        tagged = catalogue.join(tag_names(tag_id_sets(batch), dictionary), "id")
+        tagged = catalogue.join(tag_names(batch, dictionary), "id")
         graph.add(as_sets(tagged, min_tags), batch_id)
 
     return for_each_batch(tag_file_lines, add, graph.matches.path, interval)

@@ -28,11 +28,11 @@ def cluster_by_tags(songs: DataFrame, k: int = STYLES, max_iterations: int = 25)
     if not named.count:
         return songs.withColumn("cluster_id", F.lit(0))
     vocabulary = CountVectorizer(inputCol="_terms", outputCol="_tags").fit(named.rows)
-    vectors = Normalizer(inputCol="_tags", outputCol="features").transform(
-        vocabulary.transform(named.rows)
-    )
+    unit_length = Normalizer(inputCol="_tags", outputCol="features")
+    vectors = unit_length.transform(vocabulary.transform(named.rows))
+    vectors = materialize(vectors.select(*songs.columns, "features"))
     means = KMeans(k=k, seed=_SEED, maxIter=max_iterations, tol=1e-3, predictionCol="cluster_id")
-    return means.fit(vectors).transform(vectors).select(*songs.columns, "cluster_id")
+    return means.fit(vectors).transform(vectors).drop("features")
 
 
 def cluster_by_power_iteration(

@@ -10,7 +10,7 @@ from tallyweave.operators.graph.fanout import Fanout
 from tallyweave.operators.skew import lookup_join
 from tallyweave.scratch import materialize, stage
 
-_STEPS_PER_WRITE = 6
+_STEPS_PER_WRITE = 5
 
 
 def pagerank(
@@ -22,8 +22,9 @@ def pagerank(
     alike. That gift only rescales the solution, so it is left to one normalisation at the end.
 
     From `score = 1`, the step `score = 1 + damping * inflow` adds one term of a positive series.
-    After `k` steps, the share of any score that is still missing is at most `k` times the
-    largest relative gain of the last step, which is the stopping test.
+    If a step raises no score by more than the factor `1 + gain`, then the share of any score that
+    is still missing is at most `gain` times the sum of the shares that were missing before each
+    step so far. That bound is the stopping test.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -31,7 +32,7 @@ def pagerank(
     if not state.count:
         return state.rows
 
-    steps, missing_share = 0, 1.0
+    missing_share, missed_so_far = 1.0, 0.0
     with Fanout(materialize(_transitions(state.rows, edges, damping))) as fanout:
         while missing_share > tolerance / (1 + tolerance):
             scores = state.rows
@@ -40,8 +41,8 @@ def pagerank(
             gain = F.max(F.col("score") / F.col("last_score") - 1)
             previous, state = state, stage(scores, gain=gain, mean=F.avg("score"))
             previous.release()
-            steps += _STEPS_PER_WRITE
-            missing_share = steps * state.metrics["gain"]
+            missed_so_far += _STEPS_PER_WRITE * missing_share
+            missing_share = min(missing_share, missed_so_far * state.metrics["gain"])
     return state.rows.select("id", (F.col("score") / state.metrics["mean"]).alias("score"))
 
 

@@ -1,10 +1,13 @@
 """Strongly connected components by two-way colouring.
 
-Every vertex gets a random priority and learns the lowest one that reaches it and the lowest one
-it reaches. If the two are the same, it lies in that vertex's component. Otherwise the pair still
-names a part of the graph that holds its whole component, so edges between parts can go. Small
-parts are finished side by side in single tasks and large ones are coloured again (compare
-Slota, Rajamanickam and Madduri, IPDPS 2014).
+Pivots get distinct priorities, and every vertex learns the lowest one that reaches it and the
+lowest one that it reaches. If the two are the same, it lies in that pivot's component. Otherwise
+the pair still names a part of the graph that holds its whole component, so edges between parts
+can go. Small parts are finished side by side in single tasks and large ones are coloured again
+(compare Slota, Rajamanickam and Madduri, IPDPS 2014).
+
+The first colouring has one pivot, the busiest vertex, which removes the giant component of a
+social graph for the price of two searches. In later ones every vertex is a pivot.
 """
 
 from __future__ import annotations
@@ -22,11 +25,12 @@ from tallyweave.operators.graph.components import name_by_lowest_id
 from tallyweave.operators.graph.edges import degrees, simple_edges
 from tallyweave.operators.graph.paths import spread_minimum
 from tallyweave.operators.groups import visit_groups
+from tallyweave.operators.ranking import first_rows
 from tallyweave.operators.skew import lookup_both_ends, lookup_join
 from tallyweave.scratch import materialize, stage
 
-_MAX_EDGES_IN_TASK = 100_000
-_LOWEST_PRIORITY = -(2**63)
+_MAX_EDGES_IN_TASK = 200_000
+_BY_VERTEX_ID = -1
 
 
 def strong_components(
@@ -37,66 +41,64 @@ def strong_components(
     `component_size` counts those ids. `ids` must include the ends of all edges.
     """
     edges = materialize(simple_edges(edges))
+    settled = F.coalesce(F.col("upstream") == F.col("downstream"), F.lit(False))
+    part = F.struct("upstream", "downstream").alias("part")
+    leaders = StructType.fromDDL("id bigint, leader bigint")
     found = []
     for attempt in count():
         colours = materialize(_colour(edges, attempt))
-        settled = F.col("upstream") == F.col("downstream")
         found.append(colours.where(settled).select("id", _root(attempt, "upstream")))
 
-        parts = colours.where(~settled).select("id", F.xxhash64("upstream", "downstream").alias("part"))
-        inside = lookup_both_ends(edges, parts).where(F.col("src_part") == F.col("dst_part"))
-        inside = materialize(inside.selectExpr("src_part AS part", "src", "dst"))
+        ends = lookup_both_ends(edges, colours.where(~settled).select("id", part))
+        inside = materialize(
+            ends.where("src_part = dst_part").selectExpr("src_part AS part", "src", "dst")
+        )
         sizes = inside.groupBy("part").count()
         large = stage(sizes.where(F.col("count") > max_edges_in_task).select("part"))
 
         small = lookup_join(inside, large.rows, "part", "left_anti")
-        fields = StructType.fromDDL("id bigint, leader bigint")
-        finished = visit_groups(small, ["part"], "src", _components_of_part, fields)
-        found.append(finished.select("id", _root(-1, "leader")))
+        finished = visit_groups(small, ["part"], "src", _components_of_part, leaders)
+        found.append(finished.select("id", _root(_BY_VERTEX_ID, "leader")))
         if not large.count:
             break
         edges = materialize(lookup_join(inside, large.rows, "part", "left_semi").drop("part"))
 
     rooted = ids.join(reduce(DataFrame.union, found), "id", "left")
-    return name_by_lowest_id(rooted.withColumn("root", F.coalesce("root", _root(-1, "id"))))
+    alone = _root(_BY_VERTEX_ID, "id")
+    return name_by_lowest_id(rooted.withColumn("root", F.coalesce("root", alone)))
 
 
 def _root(attempt: int, mark: str) -> Column:
-    """A component's mark: a priority of that colouring, or a vertex id under attempt -1."""
+    """A component's mark: a pivot's priority in that colouring, or else a vertex id."""
     return F.struct(F.lit(attempt).alias("attempt"), F.col(mark).alias("mark")).alias("root")
 
 
 def _colour(edges: DataFrame, attempt: int) -> DataFrame:
     """The lowest priority `upstream` and `downstream` of each vertex that could be on a cycle."""
     traffic = F.col("in_deg").cast("double") * F.col("out_deg")
-    passable = stage(degrees(edges).where(traffic > 0), hub=F.max_by("id", traffic))
-    # Priorities are a permutation of the ids that puts the busiest vertex first, because that
-    # vertex most likely lies in the largest component.
-    hub = F.lit(passable.metrics["hub"]).cast("bigint")
-    priority = (
-        F.xxhash64(F.lit(attempt), "id")
-        .bitwiseXOR(F.xxhash64(F.lit(attempt), hub))
-        .bitwiseXOR(F.lit(_LOWEST_PRIORITY))
-    )
+    passable = materialize(degrees(edges).where(traffic > 0))
+    pivots = passable if attempt else first_rows(passable, [traffic.desc(), "id"], 1)
 
-    def copy_of(vertex: str, forward: bool) -> Column:
+    def twin(vertex: str, forward: bool) -> Column:
         return F.struct(F.col(vertex).alias("vertex"), F.lit(forward).alias("forward"))
 
-    def copy_of_edge(tail: str, head: str, forward: bool) -> Column:
-        return F.struct(copy_of(tail, forward).alias("src"), copy_of(head, forward).alias("dst"))
+    def twin_edge(tail: str, head: str, forward: bool) -> Column:
+        return F.struct(twin(tail, forward).alias("src"), twin(head, forward).alias("dst"))
 
-    # Both directions spread at once, over the graph and a reversed copy of it.
-    twin_edges = lookup_both_ends(edges, passable.rows.select("id"), "left_semi").select(
-        F.inline(F.array(copy_of_edge("src", "dst", True), copy_of_edge("dst", "src", False)))
+    # Both directions spread at once, over the graph and a reversed twin of it. The priorities are
+    # distinct because xxhash64 permutes the 64-bit integers.
+    twin_edges = F.array(twin_edge("src", "dst", True), twin_edge("dst", "src", False))
+    seeds = pivots.select(
+        F.xxhash64(F.lit(attempt), "id").alias("value"),
+        F.explode(F.array(twin("id", True), twin("id", False))).alias("id"),
     )
-    seeds = passable.rows.select(
-        priority.alias("value"), F.explode(F.array(copy_of("id", True), copy_of("id", False))).alias("id")
+    lowest = spread_minimum(edges.select(F.inline(twin_edges)), seeds, hop_cost=0)
+    reached = lowest.select("id.*", "value").groupBy(F.col("vertex").alias("id"))
+    colours = reached.agg(
+        F.min(F.when(F.col("forward"), F.col("value"))).alias("upstream"),
+        F.min(F.when(~F.col("forward"), F.col("value"))).alias("downstream"),
     )
-    lowest = spread_minimum(materialize(twin_edges), seeds, hop_cost=0)
-    return lowest.groupBy(F.col("id.vertex").alias("vertex")).agg(
-        F.min(F.when(F.col("id.forward"), F.col("value"))).alias("upstream"),
-        F.min(F.when(~F.col("id.forward"), F.col("value"))).alias("downstream"),
-    ).withColumnRenamed("vertex", "id")
+    return passable.select("id").join(colours, "id", "left")
 
 
 def _components_of_part(edges: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:

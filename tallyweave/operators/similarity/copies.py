@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.sets import fingerprint
 from tallyweave.operators.skew import lookup_both_ends, lookup_join
 from tallyweave.scratch import materialize
 from tallyweave.session import shuffle_partitions
@@ -14,16 +13,13 @@ _ROWS_PER_SHARD = 250
 
 
 def distinct_sets(items: DataFrame) -> DataFrame:
-    """One row per distinct set, with its `fingerprint` and, as its `id`, that of its first item."""
-    sets = items.groupBy("elements").agg(F.min("id").alias("id"))
-    return sets.withColumn("fingerprint", fingerprint(F.col("elements")))
+    """One row per distinct set, whose `id` is the lowest id of its items."""
+    return items.groupBy("elements").agg(F.min("id").alias("id"))
 
 
 def memberships(items: DataFrame, sets: DataFrame) -> DataFrame:
     """The items with a `set_id` in place of their elements."""
-    printed = items.withColumn("fingerprint", fingerprint(F.col("elements"))).drop("elements")
-    set_ids = sets.select("fingerprint", F.col("id").alias("set_id"))
-    return lookup_join(printed, set_ids, "fingerprint").drop("fingerprint")
+    return lookup_join(items, sets.withColumnRenamed("id", "set_id"), "elements").drop("elements")
 
 
 def own_links(sets: DataFrame) -> DataFrame:

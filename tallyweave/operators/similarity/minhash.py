@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.sets import is_similar
 from tallyweave.operators.skew import tiled_join
 from tallyweave.scratch import materialize
+from tallyweave.session import shuffle_partitions
 
 
 def minhash_candidates(
@@ -25,14 +26,16 @@ def minhash_candidates(
         raise ValueError("the threshold must be above 0 and below 1")
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes_per_band)))
 
-    def lowest_hash(number: int) -> Column:
-        hashes = F.transform("hashed", lambda element: F.xxhash64(element, "band", F.lit(number)))
-        return F.array_min(hashes)
-
-    hashed = sets.select("id", F.transform("elements", lambda e: F.xxhash64(e)).alias("hashed"))
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    bucket = F.xxhash64(*map(lowest_hash, range(hashes_per_band))).alias("bucket")
-    buckets = materialize(banded.select(bucket, "id", F.size("hashed").alias("size")))
+    # Partitioned by id beforehand, the exploded rows are aggregated without ever being shuffled.
+    banded = (
+        sets.repartition(shuffle_partitions(sets.sparkSession), "id")
+        .select("id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+        .withColumn("element", F.xxhash64("element"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    )
+    lowest = [F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(hashes_per_band)]
+    per_band = banded.groupBy("id", "size", "band").agg(F.xxhash64(*lowest).alias("bucket"))
+    buckets = materialize(per_band.select("bucket", "id", "size"))
 
     sides = [buckets.toDF("bucket", end, f"{end}_size") for end in ("src", "dst")]
     sizes = ("src_size", "dst_size")

@@ -21,6 +21,7 @@ SALT = "_salt"
 
 _SAMPLE_FRACTION = 0.01
 _MIN_HOT_ROWS = 2_000
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -34,6 +35,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that is worth parsing in parallel but too small to have a split per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _SMALLEST_SPLIT // 4 < estimated_bytes(rows) < _SMALLEST_SPLIT * cores // 2:
+        return rows.repartition(cores, key)
+    return rows
+
+
 def _busiest(rows: DataFrame, key: Sequence[str], min_share: float) -> list[int]:
     """Hashes of the commonest keys that reach `min_share`, at most two per shuffle partition."""
     sampled = (

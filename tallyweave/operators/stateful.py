@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyweave.operators.groups import visit_groups
 from tallyweave.operators.running import order_block
-from tallyweave.scratch import Staged, stage
+from tallyweave.scratch import materialize
 
 State = tuple
 
@@ -24,7 +24,8 @@ class Step:
     """How one row changes the state of its key.
 
     `apply(state, *values)` gets the state, or None for a key's first row, and the row's `inputs`.
-    It returns the new state and the row's outputs, as tuples shaped like the two schemas.
+    It returns the new state and the row's outputs, as tuples shaped like the two schemas. It may
+    be called more than once for a row, so it must have no side effects.
 
     `combine(earlier, later)` is optional. From the state after some rows, and the state that
     the following rows reach when they start from None, it gives the state after both. With it a
@@ -51,11 +52,6 @@ class StepResult:
 
     outputs: DataFrame
     closing: DataFrame
-    _block_states: Staged
-
-    def release(self) -> None:
-        """Free the intermediate storage once both results have been used."""
-        self._block_states.release()
 
 
 def map_with_state(
@@ -81,11 +77,10 @@ def map_with_state(
         states = ends.withColumn(_BLOCK, F.lit(None).cast("int"))
         states = states if opening is None else states.unionByName(opening)
 
-    staged = stage(states)
-    starts = staged.rows.where(F.col(_BLOCK).isNotNull())
-    closing = staged.rows.where(F.col(_BLOCK).isNull())
+    states = materialize(states)
+    starts = states.where(F.col(_BLOCK).isNotNull())
     outputs = _run_blocks(events, starts, key, order, step, emit_outputs=True)
-    return StepResult(outputs.drop(_BLOCK), closing.drop(_BLOCK), staged)
+    return StepResult(outputs.drop(_BLOCK), states.where(F.col(_BLOCK).isNull()).drop(_BLOCK))
 
 
 def _run_blocks(

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.scratch import scratch_folder
 from tallyweave.sinks.tables import read_output
-from tallyweave.streaming.replay import replay_in_order
+from tallyweave.streaming.replay import StartJob, replay_in_order
 
-Job = Callable[..., StreamingQuery]
 
-
-def backfill(job: Job, stream: DataFrame, table: str, **arguments) -> DataFrame:
+def backfill(job: StartJob, stream: DataFrame, table: str, **arguments) -> DataFrame:
     """Run `job` on all that `stream` holds now, and return the job's `table`."""
     output = scratch_folder(stream.sparkSession, table).path
     job(stream, output=output, **arguments).awaitTermination()
     return read_output(stream.sparkSession, f"{output}/{table}")
 
 
-def backfill_in_order(job: Job, rows: DataFrame, order: str, table: str, **arguments) -> DataFrame:
+def backfill_in_order(job: StartJob, rows: DataFrame, order: str, table: str, **arguments) -> DataFrame:
     """Stream `rows` through `job` by rising `order`, and return the job's `table`."""
     output = scratch_folder(rows.sparkSession, table).path
-    replay_in_order(rows, order, lambda stream: job(stream, output=output, **arguments))
+    replay_in_order(rows, order, partial(job, output=output, **arguments))
     return read_output(rows.sparkSession, f"{output}/{table}")

@@ -12,11 +12,15 @@ from tallyweave.operators.heavy_keys import heavy_keys
 from tallyweave.operators.running import running_totals
 from tallyweave.plans.backfill import backfill, backfill_in_order
 from tallyweave.scratch import scratch_folder
+from tallyweave.sinks.tables import read_output
 from tallyweave.sinks.topics import publish, to_messages
 from tallyweave.sources.messages import numeric_messages, read_message_stream
-from tallyweave.sources.tables import read_rows, read_table, table_path
+from tallyweave.sources.tables import read_rows, read_table, stream_table, table_path
+from tallyweave.streaming.aggregates import keep_current
+from tallyweave.streaming.redelivery import offset_bit, offset_word
 
 _ARCHIVE_END = "2021-04-08T00:00:00Z"
+_WITH_TRIAL_TOPIC = "avg,avg_trial"
 _LATE_AFTER_MICROS = 3_600_000_000
 _QUANTILE_ACCURACY = 1_000
 
@@ -42,6 +46,31 @@ def message_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(spark, destination, "kv_messages").select("topic", "msg_key", "msg_value")
 
 
+def kv_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean likes per receiver, from streaming the edges onto a topic and averaging that topic."""
+    folder = scratch_folder(spark, "topic").path
+    likes = stream_table(spark, data_dir, "like_edges")
+    messages = to_messages(likes, F.col("dst_id"), F.col("likes"))
+    publish(messages, f"{folder}/messages", f"{folder}/checkpoint").awaitTermination()
+    consumed = read_message_stream(spark, f"{folder}/messages")
+    return backfill(averages.start_running_average, consumed, "avg")
+
+
+def kv_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime means from one subscription to both the main topic and its trial topic."""
+    stream = read_message_stream(spark, table_path(data_dir, "kv_messages"), _WITH_TRIAL_TOPIC)
+    return backfill(averages.start_running_average, stream, "avg", topics=_WITH_TRIAL_TOPIC)
+
+
+def keyed_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime means, upserted into a narrow table of a `word` and a 32-bit `count`."""
+    path = scratch_folder(spark, "words").path
+    means = averages.lifetime_means(_stream(spark, data_dir))
+    narrow = means.selectExpr("msg_key AS word", "float(avg_value) AS count")
+    keep_current(narrow, path, key=["word"]).awaitTermination()
+    return read_output(spark, path)
+
+
 def message_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries, missing offsets and rows that came an hour or more late, for each log."""
     log = ["topic", "shard_no"]
@@ -49,20 +78,26 @@ def message_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     clocks = _table(spark, data_dir).select(
         *log, "seq", "log_offset", sent.alias("sent"), sent.alias("newest")
     )
-    offsets = F.count_distinct("log_offset")
-    first, last = F.min("log_offset"), F.max("log_offset")
-    return (
+    # Distinct offsets are counted as bits, 64 to a row, which spares shuffling each of them.
+    per_word = (
         running_totals(clocks, log, "seq", {"newest": F.max})
-        .groupBy(*log)
+        .groupBy(*log, offset_word())
         .agg(
-            F.count("*").alias("deliveries"),
-            (F.count("*") - offsets).alias("redeliveries"),
-            first.alias("first_offset"),
-            last.alias("last_offset"),
-            (last - (offsets - 1) - first).alias("missing_offsets"),
-            F.count_if(F.col("newest") - F.col("sent") >= _LATE_AFTER_MICROS).alias("late_rows"),
+            F.count("*").alias("rows"),
+            F.bit_count(F.bit_or(offset_bit())).alias("offsets"),
+            F.min("log_offset").alias("first"),
+            F.max("log_offset").alias("last"),
+            F.count_if(F.col("newest") - F.col("sent") >= _LATE_AFTER_MICROS).alias("late"),
         )
     )
+    return per_word.groupBy(*log).agg(
+        F.sum("rows").alias("deliveries"),
+        (F.sum("rows") - F.sum("offsets")).alias("redeliveries"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        (F.max("last") - (F.sum("offsets") - 1) - F.min("first")).alias("missing_offsets"),
+        F.sum("late").alias("late_rows"),
+    )
 
 
 def running_average_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """The results of `messages`, stated independently in DuckDB SQL for the tests to compare with."""
 
-VALID_MESSAGES = r"""
+
+def _valid_messages(topics: str) -> str:
+    return rf"""
 WITH valid AS (
     SELECT * REPLACE (make_timestamp(epoch_us(sent_at)) AS sent_at),
            try_cast(trim(msg_value, ' ') AS DOUBLE) AS value
     FROM kv_messages
-    WHERE topic = 'avg' AND msg_key IS NOT NULL
+    WHERE topic IN ({topics}) AND msg_key IS NOT NULL
       AND regexp_full_match(trim(msg_value, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN')
 )
 """
 
+
+VALID_MESSAGES = _valid_messages("'avg'")
+
 KV_DECODE = f"{VALID_MESSAGES} SELECT seq, msg_key, value FROM valid"
 
 MESSAGE_PUBLISH_JOB = """
@@ -17,6 +22,19 @@ SELECT 'avg' AS topic, dst_id::VARCHAR AS msg_key, likes::VARCHAR AS msg_value
 FROM like_edges WHERE likes IS NOT NULL
 """
 
+KV_STREAM_SINK = """
+SELECT dst_id::VARCHAR AS msg_key, avg(likes) AS avg_value
+FROM like_edges WHERE likes IS NOT NULL GROUP BY ALL
+"""
+
+KV_STREAM_SOURCE = f"""{_valid_messages("'avg', 'avg_trial'")}
+SELECT msg_key, avg(value) AS avg_value FROM valid GROUP BY ALL
+"""
+
+KEYED_UPSERT_SINK = f"""{VALID_MESSAGES}
+SELECT msg_key AS word, avg(value)::FLOAT AS count FROM valid GROUP BY ALL
+"""
+
 MESSAGE_LOG_AUDIT = """
 SELECT topic, shard_no, count(*) AS deliveries,
        count(*) - count(DISTINCT log_offset) AS redeliveries,

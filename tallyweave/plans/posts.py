@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,22 @@ from tallyweave.jobs import post_feed, sentiment
 from tallyweave.jobs.training import train_sentiment_model
 from tallyweave.learning.sentiment_model import usable_sentences
 from tallyweave.operators.ranking import top_k_per_group
-from tallyweave.operators.sentiment import NEUTRAL, Scorer, label_sentiment, lexicon_scorer
+from tallyweave.operators.sentiment import (
+    NEUTRAL,
+    Scorer,
+    label_sentiment,
+    lexicon_scorer,
+    sentiment_counts,
+)
 from tallyweave.operators.skew import lookup_join
 from tallyweave.plans.backfill import backfill, backfill_in_order
-from tallyweave.scratch import materialize, scratch_folder
+from tallyweave.scratch import scratch_folder
 from tallyweave.sinks.tables import read_output
 from tallyweave.sources import posts as post_source
 from tallyweave.sources.posts import PANDEMIC_KEYWORDS, Tracking
 from tallyweave.sources.social import member_vertices
 from tallyweave.sources.tables import read_table, table_path
+from tallyweave.streaming.aggregates import keep_current
 from tallyweave.streaming.replay import replay
 
 _CLASS_COLUMNS = ("very_negative", "negative", "neutral", "positive", "very_positive")
@@ -92,6 +101,15 @@ def sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(job, _stream(spark, data_dir), "sentiment_count", scorer=scorer)
 
 
+def sentiment_counts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored counts per country and class of all located posts, whatever their topic or language."""
+    located = post_source.by_country(post_source.with_place(_stream(spark, data_dir)))
+    counts = sentiment_counts(label_sentiment(located, _scorer(spark, data_dir)))
+    path = scratch_folder(spark, "counts").path
+    keep_current(counts, path, key=["country", "cls"]).awaitTermination()
+    return read_output(spark, path)
+
+
 def sentiment_counts_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every tracked post of the stream, the new count of its country and class."""
     job, scorer = sentiment.start_counts_per_event, _scorer(spark, data_dir)
@@ -101,11 +119,8 @@ def sentiment_counts_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten posts shown for each micro-batch when the posts are replayed one day at a time."""
     output, scorer = scratch_folder(spark, "previews").path, _scorer(spark, data_dir)
-    replay(
-        _table(spark, data_dir),
-        utc_day_number(F.col("received_at")),
-        lambda stream: sentiment.start_post_preview(stream, scorer, output),
-    )
+    job = partial(sentiment.start_post_preview, scorer=scorer, output=output)
+    replay(_table(spark, data_dir), utc_day_number(F.col("received_at")), job)
     return read_output(spark, f"{output}/previews")
 
 
@@ -122,7 +137,7 @@ def sentiment_by_author_age(spark: SparkSession, data_dir: str) -> DataFrame:
         sentiment.start_sentiment_by_age,
         _stream(spark, data_dir),
         "age_counts",
-        authors=materialize(member_vertices(read_table(spark, data_dir, "members")).drop("name")),
+        authors=member_vertices(read_table(spark, data_dir, "members")),
         scorer=_scorer(spark, data_dir),
     )
 

@@ -78,6 +78,12 @@ SELECT country, cls, coalesce(country, 'null') || cls AS country_key, label, cou
 FROM tracked GROUP BY ALL
 """
 
+SENTIMENT_COUNTS_LATEST = f"""{LABELLED_POSTS}
+SELECT country, cls, coalesce(country, 'null') || cls AS country_key, label,
+       count(*) FILTER (cls < 5) AS post_count
+FROM labelled WHERE place IS NOT NULL GROUP BY ALL
+"""
+
 SENTIMENT_COUNTS_PER_EVENT = f"""{LABELLED_POSTS}
 SELECT seq, country, cls, label,
        row_number() OVER (PARTITION BY country, cls ORDER BY seq) AS post_count

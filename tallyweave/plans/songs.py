@@ -44,6 +44,17 @@ def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return song_files.tagged_songs(*_lines(spark, data_dir))
 
 
+def _coded_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs with a number for each tag name, for queries that only compare tags."""
+    catalogue, tag_file, _ = _lines(spark, data_dir)
+    codes = song_files.coded(_dictionary(spark, data_dir))
+    return song_files.with_tags(song_files.catalogue(catalogue), tag_file, materialize(codes))
+
+
+def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return song_files.dictionary(read_lines(spark, table_path(data_dir, "tag_lines")))
+
+
 def _tag_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tag ids of every line of the tag file, with no dictionary applied."""
     lines = read_lines(spark, table_path(data_dir, "song_tag_lines"))
@@ -69,7 +80,7 @@ def song_tagging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag names on every line of the tag file that has a known tag id."""
     _, tag_file, dictionary = _lines(spark, data_dir)
-    names = song_files.tag_names(song_files.tag_id_sets(tag_file), song_files.dictionary(dictionary))
+    names = song_files.tag_names(tag_file, song_files.dictionary(dictionary))
     return _per_song(names, _tag_text())
 
 
@@ -89,7 +100,7 @@ def song_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue, tag_file, dictionary = _lines(spark, data_dir)
     shown = materialize(first_rows(song_files.catalogue(catalogue), ["id"], _PREVIEW_SONGS))
     their_lines = lookup_join(tag_file, shown.selectExpr("id AS line_no"), "line_no", "left_semi")
-    tagged = song_files.with_tags(shown, their_lines, dictionary)
+    tagged = song_files.with_tags(shown, their_lines, song_files.dictionary(dictionary))
     return _per_song(tagged, "title", "artist", _tag_text())
 
 
@@ -142,8 +153,8 @@ def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("artist", F.struct(-F.col("count"), "artist")).alias("top_artist"),
         )
     )
-    dictionary = song_files.dictionary(read_lines(spark, table_path(data_dir, "tag_lines")))
-    return dictionary.selectExpr("name AS tag").distinct().join(usage, "tag", "left").fillna(0)
+    names = _dictionary(spark, data_dir).selectExpr("name AS tag").distinct()
+    return names.join(usage, "tag", "left").fillna(0)
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +198,8 @@ def duplicate_song_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_song_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affinity matrix: both directions of all pairs with a Jaccard similarity above 0.7."""
-    return both_directions(SimilarityGraph.build(as_sets(_songs(spark, data_dir)).drop(*SONG_IDENTITY)).pairs())
+    sets = as_sets(_coded_songs(spark, data_dir)).drop(*SONG_IDENTITY)
+    return both_directions(SimilarityGraph.build(sets).pairs())
 
 
 def similarity_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +234,8 @@ def new_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         tag_file,
         "line_no",
         "matches",
-        catalogue=materialize(song_files.catalogue(catalogue)),
-        dictionary=materialize(song_files.dictionary(dictionary)),
+        catalogue=song_files.catalogue(catalogue),
+        dictionary=song_files.dictionary(dictionary),
     )
     return _per_song(matches)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import atexit
 import contextlib
 import tempfile
+from collections.abc import Iterator
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
@@ -23,6 +25,7 @@ from tallyweave.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, OwnFolder] = {}
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,12 +39,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder on shared storage that lasts until this process exits."""
+    """A new folder on shared storage that lasts until its scope ends or this process exits."""
     parent = shared_folder(spark)
     if parent not in _run_folders:
         _run_folders[parent] = OwnFolder(spark, parent, "tallyweave")
         atexit.register(_remove_at_exit, _run_folders[parent])
-    return OwnFolder(spark, _run_folders[parent].path, label)
+    folder = OwnFolder(spark, _run_folders[parent].path, label)
+    if (short_lived := _scoped_folders.get()) is not None:
+        short_lived.append(folder)
+    return folder
+
+
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def _remove_at_exit(folder: OwnFolder) -> None:

@@ -6,10 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_BYTES_PER_TASK = 256 * 2**20
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat the same plans; let them share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _SQL_DEFAULTS = {
@@ -58,6 +64,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The input size of a micro-batch that gives every task of the cluster a full load."""
+    return _BYTES_PER_TASK * shuffle_partitions(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

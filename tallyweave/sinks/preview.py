@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyweave.operators.ranking import top_k
@@ -14,7 +16,10 @@ def preview_rows(batch: DataFrame, order: str = "seq", count: int = PREVIEW_ROWS
     return top_k(batch, [order], count).withColumnRenamed("rank", "row_no")
 
 
-def show_preview(preview: DataFrame, title: str, *columns: str, count: int = PREVIEW_ROWS) -> None:
-    """Print some columns of `preview_rows` in full and in arrival order."""
-    print(title)
-    preview.orderBy("row_no").select(*columns).show(count, truncate=False)
+def show_preview(preview: DataFrame, batch_id: int, *views: Sequence[str]) -> None:
+    """Print the result of `preview_rows` in full, once for each view, which is a list of columns."""
+    rows = sorted(preview.collect(), key=lambda row: row["row_no"])
+    for columns in views if rows else ():
+        print(f"Batch {batch_id}: {', '.join(columns)}")
+        for row in rows:
+            print(tuple(row[column] for column in columns))

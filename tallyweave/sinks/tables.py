@@ -39,8 +39,7 @@ class _Batches:
         return files.exists(self._spark, self._folder(batch_id))
 
     def ids(self, before: int | None = None) -> list[int]:
-        parts = (name.partition("=") for name in files.children(self._spark, self._path))
-        found = sorted(int(number) for column, _, number in parts if column == _BATCH)
+        found = files.partition_numbers(self._spark, self._path, _BATCH)
         return [batch_id for batch_id in found if before is None or batch_id < before]
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
@@ -155,7 +154,7 @@ class KeyedTable(Table):
         snapshot = self._snapshots.ids()[-1:]
         pending = [n for n in applied if n < batch_id and (not snapshot or n > snapshot[0])]
         if len(pending) >= self.COMPACT_AFTER:
-            self._snapshots.add(pending[-1], self._merged(before=batch_id))
+            self._snapshots.add(pending[-1], self._worth_keeping(self._merged(before=batch_id)))
             # What the previous snapshot and later changes hold stays, for readers under way.
             for previous in snapshot:
                 self._snapshots.remove_own(before=previous)
@@ -190,6 +189,9 @@ class KeyedTable(Table):
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, _BATCH)
 
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED))
+
 
 class TotalsTable(KeyedTable):
     """One row of counters per key, where an upsert adds to the stored row."""
@@ -219,6 +221,9 @@ class VersionedTable(KeyedTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, F.struct(DELETED, self.version))
 
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 _KINDS = {
     kind.__name__: kind

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators.ranking import number_rows
+from tallyweave.operators.skew import use_all_cores
 from tallyweave.sources.tables import LINES
 
 
@@ -16,6 +17,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ends in `.parquet` is taken to hold lines that are numbered already.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES).parquet(path)
+        return use_all_cores(spark.read.schema(LINES).parquet(path), "line_no")
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return number_rows(spark.read.text(path), split, "line_no").withColumnRenamed("value", "line")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyweave.functions.evaluation import once
 from tallyweave.functions.numbers import numeric_id
@@ -64,22 +65,36 @@ def tag_id_sets(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("line_no").alias("id"), once(tag_ids).alias("tag_ids"))
 
 
-def tag_names(id_sets: DataFrame, tags: DataFrame) -> DataFrame:
-    """The sorted distinct `tags` of every `id` that has a tag id in the dictionary `tags`."""
-    uses = id_sets.select("id", F.explode("tag_ids").alias("tag_id"))
-    named = lookup_join(uses, tags, "tag_id")
+def tag_codes(tags: DataFrame) -> DataFrame:
+    """Each distinct `name` of a dictionary with a number as its `code`."""
+    return tags.groupBy("name").agg(F.min("tag_id").alias("code"))
+
+
+def coded(tags: DataFrame) -> DataFrame:
+    """The dictionary with codes for names. Comparing tags is much cheaper by number."""
+    return lookup_join(tags, tag_codes(tags), "name").selectExpr("tag_id", "code AS name")
+
+
+def tag_names(tag_file_lines: DataFrame, tags: DataFrame) -> DataFrame:
+    """The sorted distinct `tags` of every `id` whose line has a tag of the dictionary `tags`.
+
+    The short raw lines are shuffled, and their partitioning then serves both the grouping here
+    and a join to the catalogue.
+    """
+    id_sets = tag_id_sets(tag_file_lines.repartition("line_no"))
+    named = lookup_join(id_sets.select("id", F.explode("tag_ids").alias("tag_id")), tags, "tag_id")
     return named.groupBy("id").agg(F.sort_array(F.collect_set("name")).alias("tags"))
 
 
-def with_tags(songs: DataFrame, tag_file_lines: DataFrame, dictionary_lines: DataFrame) -> DataFrame:
-    """Add the names of its `tags` to every song; the list is empty for an untagged one."""
-    names = tag_names(tag_id_sets(tag_file_lines), dictionary(dictionary_lines))
-    tags = F.coalesce("tags", F.array().cast("array<string>"))
-    return songs.join(names, "id", "left").withColumn("tags", tags)
+def with_tags(songs: DataFrame, tag_file_lines: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add its `tags`, as the dictionary `tags` names them, to every song; none if it is untagged."""
+    no_tags = F.array().cast(ArrayType(tags.schema["name"].dataType))
+    tagged = songs.join(tag_names(tag_file_lines, tags), "id", "left")
+    return tagged.withColumn("tags", F.coalesce("tags", no_tags))
 
 
 def tagged_songs(
     catalogue_lines: DataFrame, tag_file_lines: DataFrame, dictionary_lines: DataFrame
 ) -> DataFrame:
     """`id`, `title`, `artist` and `tags` of every song."""
-    return with_tags(catalogue(catalogue_lines), tag_file_lines, dictionary_lines)
+    return with_tags(catalogue(catalogue_lines), tag_file_lines, dictionary(dictionary_lines))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyweave import files
+from tallyweave.session import batch_bytes
 
 LINES = "line_no bigint, line string"
 
@@ -46,13 +48,21 @@ def stream_rows(
 ) -> DataFrame:
     """Stream the files at `path`, and those that land there later, with the schema of `name`.
 
-    `options` go to the file source; `maxBytesPerTrigger` bounds the size of a micro-batch.
+    `options` go to the file source. Unless they set a limit of their own, a backlog is taken in
+    micro-batches that are sized to the cluster.
     """
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file becomes a pattern.
         folder, file_name = posixpath.split(path)
         path = posixpath.join(folder, "{" + file_name + "}")
-    return spark.readStream.format(file_format).schema(SCHEMAS[name]).options(**options).load(path)
+    return file_stream(spark, **options).format(file_format).schema(SCHEMAS[name]).load(path)
+
+
+def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A stream reader with these options and a limit on the size of a micro-batch."""
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes(spark)))
+    return spark.readStream.options(**options)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

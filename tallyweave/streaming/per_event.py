@@ -51,6 +51,5 @@ def start_map_with_state(
             result = map_with_state(batch, key, order, step, opening)
             events.append(result.outputs, batch_id)
             states.upsert(result.closing, batch_id)
-            result.release()
 
     return for_each_batch(stream.select(*key, order, *step.inputs), advance, events.path, interval)

@@ -13,6 +13,16 @@ _WORD = ["topic", "shard_no", "word_no"]
 _SCHEMA = "topic string, shard_no int, word_no bigint, seen bigint, seen_before bigint"
 
 
+def offset_word() -> Column:
+    """Which run of 64 offsets a message's `log_offset` lies in."""
+    return F.shiftright("log_offset", 6)
+
+
+def offset_bit() -> Column:
+    """The bit that stands for a message's `log_offset` within its run."""
+    return F.expr("shiftleft(1L, int(log_offset & 63))")
+
+
 class SeenOffsets:
     """The offsets that a job has taken, as bit masks of 64 neighbouring offsets per row.
 
@@ -26,13 +36,8 @@ class SeenOffsets:
     def keep_unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Record the batch's log positions, and return the messages no earlier batch brought."""
         missing = F.raise_error("a message without a log offset cannot be deduplicated")
-        offset = F.coalesce("log_offset", missing)
-        placed = messages.withColumns(
-            {
-                "word_no": F.shiftright(offset, 6),
-                "_bit": F.expr("shiftleft(1L, int(log_offset & 63))"),
-            }
-        )
+        word = F.coalesce(offset_word(), missing)
+        placed = messages.withColumns({"word_no": word, "_bit": offset_bit()})
         arrived = placed.groupBy(*_WORD).agg(F.bit_or("_bit").alias("arrived"))
         stored = self._words.read(before=batch_id, matching=arrived.select(*_WORD))
         known = F.coalesce("seen", F.lit(0))

@@ -1,8 +1,8 @@
 """Backfilling a streaming job from an archived table, in the order in which the rows arrived.
 
 A file stream takes files in the order of their modification times, which says nothing about
-the rows in an archive. A replay cuts the archive into ordered batches in one parallel write and
-hands them to the job one by one; the job resumes from its checkpoint for each.
+the rows in an archive. A replay cuts the archive into ordered batches in one parallel write, and
+moves each into the stream's landing folder once the job has finished the one before.
 """
 
 from __future__ import annotations
@@ -17,35 +17,35 @@ from tallyweave import files
 from tallyweave.operators.running import order_block
 from tallyweave.operators.skew import estimated_bytes
 from tallyweave.scratch import scratch_folder
-from tallyweave.session import shuffle_partitions
+from tallyweave.session import batch_bytes
 
-StartJob = Callable[[DataFrame], StreamingQuery]
+StartJob = Callable[..., StreamingQuery]
 
 _BATCH = "replay_batch"
-_BYTES_PER_TASK = 256 * 2**20
 _MIN_BATCHES = 2
 
 
 def replay(rows: DataFrame, batch_number: Column, start_job: StartJob) -> None:
-    """Feed `rows` to a job as one micro-batch per `batch_number`, lowest first.
+    """Feed `rows` to a job as one micro-batch per `batch_number`, lowest first, then stop it.
 
-    `batch_number` is a non-null integer. `start_job` gets the stream and must start a query that
-    stops when it has caught up.
+    `batch_number` is a non-null integer. The job is started as `start_job(stream, interval=...)`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder.path}/waiting", f"{folder.path}/landing"
     rows.withColumn(_BATCH, batch_number).write.partitionBy(_BATCH).parquet(waiting)
-    parts = (name.partition("=") for name in files.children(spark, waiting))
-    numbers = sorted(int(number) for column, _, number in parts if column == _BATCH)
-
     files.make_folder(spark, landing)
+
     stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-    if not numbers:
-        start_job(stream).awaitTermination()
-    for number in numbers:
-        files.move(spark, f"{waiting}/{_BATCH}={number}", f"{landing}/{number}")
-        start_job(stream).awaitTermination()
+    query = start_job(stream, interval="0 seconds")
+    try:
+        for number in files.partition_numbers(spark, waiting, _BATCH):
+            files.move(spark, f"{waiting}/{_BATCH}={number}", f"{landing}/{number}")
+            # The first wait can be ended by a trigger that listed the folder before the move.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
     folder.remove()
 
 
@@ -54,6 +54,6 @@ def replay_in_order(
 ) -> None:
     """Feed `rows` to a job in batches of rising `order`, by default sized to fill the cluster."""
     if batches is None:
-        batch_bytes = _BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        batches = max(_MIN_BATCHES, math.ceil(estimated_bytes(rows) / batch_bytes))
+        full_batches = math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession))
+        batches = max(_MIN_BATCHES, full_batches)
     replay(rows, order_block(rows, order, batches), start_job)

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyweave.scratch import scratch_scope
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -33,7 +35,12 @@ def for_each_batch(
     Tables recognise a replay by its batch id, and ids belong to a checkpoint. The checkpoint
     therefore lives inside the job's main table, so that neither is used without the other.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy_up)
     return start(writer, f"{table_path}/_checkpoint", interval)
 
 
