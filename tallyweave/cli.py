@@ -34,7 +34,7 @@ from tallyweave.sources.lines import read_lines
 from tallyweave.sources.messages import DEFAULT_TOPIC, read_message_stream
 from tallyweave.sources.posts import PANDEMIC_KEYWORDS, Tracking, read_feed_stream, read_post_stream
 from tallyweave.sources.social import like_edges, member_vertices
-from tallyweave.sources.tables import file_stream, read_rows, stream_rows
+from tallyweave.sources.tables import read_rows, stream_files, stream_rows
 
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -56,13 +56,14 @@ _SENTIMENT_JOBS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command line, in a new session unless one is given, and return the exit status."""
     try:
         args = build_parser().parse_args(argv)
     except SystemExit as stop:
         return 1 if stop.code else 0
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args)
+        args.command(spark or build_session(), args)
     except Exception:
         logging.getLogger("tallyweave").exception("%s failed", args.name)
         return 1
@@ -150,7 +151,7 @@ def _add_message_commands(commands: _Commands) -> None:
     def send(spark: SparkSession, args: Namespace) -> None:
         rows = spark.read.parquet(args.table)
         if args.checkpoint:
-            rows = file_stream(spark).schema(rows.schema).parquet(args.table)
+            rows = stream_files(spark, args.table, rows.schema)
         messages = to_messages(rows, F.col(args.key), F.col(args.value), args.topic)
         if query := publish(messages, args.destination, args.checkpoint, args.interval):
             query.awaitTermination()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.evaluation import once
 from tallyweave.functions.text import mentions
 from tallyweave.functions.times import utc_time_with_zone
-from tallyweave.sources.tables import file_stream, stream_rows
+from tallyweave.sources.tables import stream_files, stream_rows
 
 # The terms that mark a post as being about the pandemic.
 PANDEMIC_KEYWORDS = ("covid19", "covid-19", "coronavirus", "pandemic")
@@ -74,7 +74,7 @@ def read_feed_stream(spark: SparkSession, location: str, **options: str) -> Data
     split = F.struct(
         "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"
     )
-    lines = file_stream(spark, **options).text(location)
+    lines = stream_files(spark, location, "value string", "text", **options)
     return lines.select(split.alias("split"), F.col("value").alias("line"))
 
 

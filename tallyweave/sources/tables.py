@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallyweave import files
 from tallyweave.session import batch_bytes
@@ -43,10 +43,14 @@ def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_rows(
-    spark: SparkSession, path: str, name: str, file_format: str = "parquet", **options: str
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
-    """Stream the files at `path`, and those that land there later, with the schema of `name`.
+    """Stream the files at `path`, and those that land there later.
 
     `options` go to the file source. Unless they set a limit of their own, a backlog is taken in
     micro-batches that are sized to the cluster.
@@ -55,14 +59,16 @@ def stream_rows(
         # The file source takes a folder or a pattern, so a lone file becomes a pattern.
         folder, file_name = posixpath.split(path)
         path = posixpath.join(folder, "{" + file_name + "}")
-    return file_stream(spark, **options).format(file_format).schema(SCHEMAS[name]).load(path)
-
-
-def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
-    """A stream reader with these options and a limit on the size of a micro-batch."""
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(batch_bytes(spark)))
-    return spark.readStream.options(**options)
+    return spark.readStream.format(file_format).schema(schema).options(**options).load(path)
+
+
+def stream_rows(
+    spark: SparkSession, path: str, name: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Stream files at any path with the declared schema of table `name`."""
+    return stream_files(spark, path, SCHEMAS[name], file_format, **options)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

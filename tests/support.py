@@ -14,11 +14,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyweave.sources.tables import SCHEMAS
 
+# Settings under which small test tables are treated like tables too large for one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
@@ -109,6 +117,20 @@ def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None]) -
         return {case: pool.submit(check, case) for case in cases}
 
 
+def forget_last_commit(table: Path) -> None:
+    """Leave a job's checkpoint as if it had crashed just before finishing its last batch."""
+    commits = table / "_checkpoint" / "commits"
+    last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task produces."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
