@@ -30,7 +30,7 @@ from tallyweave.session import build_session
 from tallyweave.sinks.tables import read_output, write_output
 from tallyweave.sinks.topics import publish, to_messages
 from tallyweave.sources import songs as song_files
-from tallyweave.sources.lines import read_lines
+from tallyweave.sources.lines import read_lines, scan_lines
 from tallyweave.sources.messages import DEFAULT_TOPIC, read_message_stream
 from tallyweave.sources.posts import PANDEMIC_KEYWORDS, Tracking, read_feed_stream, read_post_stream
 from tallyweave.sources.social import like_edges, member_vertices
@@ -117,8 +117,8 @@ def _paced(parser: ArgumentParser, interval: str = averages.DEFAULT_INTERVAL) ->
 
 
 def _add_user_commands(commands: _Commands) -> None:
-    def top(spark: SparkSession, args: Namespace) -> None:
-        leaders = leaderboard.export_leaderboard(read_lines(spark, args.dump), args.output, args.k)
+    def rank(spark: SparkSession, args: Namespace) -> None:
+        leaders = leaderboard.export_leaderboard(scan_lines(spark, args.dump), args.output, args.k)
         leaders.show(args.k, truncate=False)
 
     def live(spark: SparkSession, args: Namespace) -> None:
@@ -126,16 +126,18 @@ def _add_user_commands(commands: _Commands) -> None:
         query = leaderboard.start_live_leaderboard(lines, args.output, args.k, args.interval)
         query.awaitTermination()
 
-    def load(job: Callable, spark: SparkSession, args: Namespace) -> None:
-        job(read_lines(spark, args.dump), args.output)
+    def cells(spark: SparkSession, args: Namespace) -> None:
+        leaderboard.export_user_cells(scan_lines(spark, args.dump), args.output)
 
-    ranked = commands.add("leaderboard", top, leaderboard.export_leaderboard, "dump", "output")
+    def load(spark: SparkSession, args: Namespace) -> None:
+        user_table.load_user_export(read_lines(spark, args.dump), args.output)
+
+    ranked = commands.add("leaderboard", rank, leaderboard.export_leaderboard, "dump", "output")
     job = leaderboard.start_live_leaderboard
     for parser in (ranked, _paced(commands.add("live-leaderboard", live, job, "lines", "output"))):
         parser.add_argument("-k", type=int, default=leaderboard.LEADERS, help="users to keep")
-    loads = {"user-cells": leaderboard.export_user_cells, "load-users": user_table.load_user_export}
-    for name, job in loads.items():
-        commands.add(name, partial(load, job), job, "dump", "output")
+    commands.add("user-cells", cells, leaderboard.export_user_cells, "dump", "output")
+    commands.add("load-users", load, user_table.load_user_export, "dump", "output")
 
 
 def _add_message_commands(commands: _Commands) -> None:
@@ -245,8 +247,7 @@ def _add_graph_commands(commands: _Commands) -> None:
 
 def _add_song_commands(commands: _Commands) -> None:
     def tagged(spark: SparkSession, args: Namespace) -> DataFrame:
-        paths = (args.catalogue, args.tags, args.dictionary)
-        return song_files.tagged_songs(*(read_lines(spark, path) for path in paths))
+        return song_files.read_tagged_songs(spark, args.catalogue, args.tags, args.dictionary)
 
     def store(job: Callable, spark: SparkSession, args: Namespace) -> None:
         job(tagged(spark, args), args.output)
@@ -259,8 +260,8 @@ def _add_song_commands(commands: _Commands) -> None:
     def match(spark: SparkSession, args: Namespace) -> None:
         song_stream.start_song_matching(
             stream_rows(spark, args.tags, "song_tag_lines"),
-            song_files.catalogue(read_lines(spark, args.catalogue)),
-            song_files.dictionary(read_lines(spark, args.dictionary)),
+            song_files.catalogue(scan_lines(spark, args.catalogue)),
+            song_files.dictionary(scan_lines(spark, args.dictionary)),
             args.output,
             args.threshold,
             args.min_tags,
@@ -290,7 +291,8 @@ def _add_query_commands(commands: _Commands) -> None:
         read_output(spark, args.table).show(args.rows, truncate=False)
 
     querying = commands.add("query", query, query)
-    querying.add_argument("query", choices=list(named_queries()), metavar="NAME", help="%(choices)s")
+    names = list(named_queries())
+    querying.add_argument("query", choices=names, metavar="NAME", help="%(choices)s")
     querying.add_argument("data_dir")
     querying.add_argument("--output", help="also store the whole result as a table here")
     for parser in (querying, commands.add("show", show, show, "table")):

@@ -164,7 +164,8 @@ def start_sliding_sentiment(
         windows.upsert(totals.withColumn("window_start", F.col("window.start")), batch_id)
 
     dated = tracking.select(posts).where(F.col("created_at").isNotNull())
-    return for_each_batch(dated.select("country", "created_at", "text"), add, windows.path, interval)
+    tracked = dated.select("country", "created_at", "text")
+    return for_each_batch(tracked, add, windows.path, interval)
 
 
 def start_sentiment_by_age(

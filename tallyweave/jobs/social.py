@@ -9,12 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweave.operators.graph import Graph
 from tallyweave.operators.graph.components import connected_components
 from tallyweave.operators.graph.edges import degrees
+from tallyweave.scratch import scratch_scope
 from tallyweave.sinks.tables import write_output
 from tallyweave.sources.social import like_edges, like_graph, member_rows
 from tallyweave.streaming.aggregates import keep_current
 
 AGE_LIMIT = 30
 
+# The wording of the report lines.
+_LIKED_LINE = "User %s is called %s and is liked by %s people."
+_OLDEST_LINE = "%s is the oldest follower of %s."
+_AVERAGE_LINE = "The average age of %s's followers is %s."
+_NO_FOLLOWERS_LINE = "%s does not have any followers."
+_COMPONENT_LINE = "%s is in component %s"
+
 
 def follower_ages(graph: Graph) -> DataFrame:
     """The oldest follower and the mean follower age of each member with a follower of known age.
@@ -58,10 +66,10 @@ def member_profiles(graph: Graph, age_limit: int = AGE_LIMIT) -> DataFrame:
 def follower_lines() -> list[Column]:
     """Readable sentences about a row of `follower_profiles`."""
     has_followers = F.col("avg_follower_age").isNotNull()
-    nobody = F.format_string("%s does not have any followers.", "name")
-    liked = F.format_string("User %s is called %s and is liked by %s people.", "id", "name", "in_deg")
-    oldest = F.format_string("%s is the oldest follower of %s.", "oldest_follower_name", "name")
-    average = F.format_string("The average age of %s's followers is %s.", "name", "avg_follower_age")
+    nobody = F.format_string(_NO_FOLLOWERS_LINE, "name")
+    liked = F.format_string(_LIKED_LINE, "id", "name", "in_deg")
+    oldest = F.format_string(_OLDEST_LINE, "oldest_follower_name", "name")
+    average = F.format_string(_AVERAGE_LINE, "name", "avg_follower_age")
     return [
         liked.alias("liked_line"),
         F.when(has_followers, oldest).otherwise(nobody).alias("oldest_line"),
@@ -71,10 +79,11 @@ def follower_lines() -> list[Column]:
 
 def component_line() -> Column:
     """A readable sentence about a member's component; null if they are in none."""
-    sentence = F.format_string("%s is in component %s", "name", "component")
+    sentence = F.format_string(_COMPONENT_LINE, "name", "component")
     return F.when(F.col("component").isNotNull(), sentence).alias("component_line")
 
 
+@scratch_scope()
 def write_profiles(
     members: DataFrame, likes: DataFrame, output: str, age_limit: int = AGE_LIMIT
 ) -> DataFrame:
@@ -108,6 +117,8 @@ def store_graph(members: DataFrame, likes: DataFrame, output: str) -> Graph:
     )
 
 
-def start_live_degrees(edges: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_live_degrees(
+    edges: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep table `degrees` at each member's in-degree and out-degree while edges stream in."""
     return keep_current(degrees(edges), f"{output}/degrees", ["id"], interval)

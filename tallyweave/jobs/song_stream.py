@@ -14,11 +14,13 @@ from tallyweave.operators.similarity.prefix_filter import (
     signatures,
 )
 from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD, keep_similar
+from tallyweave.operators.similarity.summaries import earlier_matches
 from tallyweave.scratch import materialize
 from tallyweave.sinks.tables import AppendTable, KeyedTable
 from tallyweave.sources.songs import tag_names
 from tallyweave.streaming.runner import for_each_batch
 
+_TAG_COUNTS = "element string, count bigint"
 _SCHEMAS = {
     "songs": "id bigint, title string, artist string, set_id bigint",
     "tag_sets": "id bigint, elements array<string>",
@@ -38,10 +40,12 @@ class StoredSongGraph:
     tags, so the tag counts of the first batch fix that order for good.
     """
 
-    def __init__(self, spark: SparkSession, output: str, threshold: float = DEFAULT_THRESHOLD) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, threshold: float = DEFAULT_THRESHOLD
+    ) -> None:
         self._threshold = threshold
         self._tag_counts = KeyedTable(
-            spark, f"{output}/tag_counts", "element string, count bigint", ["element"], threshold=threshold
+            spark, f"{output}/tag_counts", _TAG_COUNTS, ["element"], threshold=threshold
         )
         self._songs, self._sets, self._signatures, self._links, self.matches = (
             AppendTable(spark, f"{output}/{name}", schema) for name, schema in _SCHEMAS.items()
@@ -58,7 +62,8 @@ class StoredSongGraph:
         self._sets.append(distinct_sets(songs).join(known, "elements", "left_anti"), batch_id)
         self._songs.append(memberships(songs, self._sets.read()), batch_id)
         self._link_new_sets(batch_id)
-        self.matches.append(self.read().earlier_matches(self._songs.read_batch(batch_id)), batch_id)
+        newcomers = self._songs.read_batch(batch_id)
+        self.matches.append(earlier_matches(self.read(), newcomers), batch_id)
 
     def _link_new_sets(self, batch_id: int) -> None:
         new_sets, threshold = self._sets.read_batch(batch_id), self._threshold
@@ -85,8 +90,8 @@ def start_song_matching(
 ) -> StreamingQuery:
     """Match each song of a stream of tag lines, in rising line order, against all earlier ones.
 
-    Table `matches` gets a row for every song that is linked to an earlier one. The catalogue and the
-    dictionary are read once, when the job starts.
+    Table `matches` gets a row for every song that is linked to an earlier one. The catalogue and
+    the dictionary are read once, when the job starts.
     """
     graph = StoredSongGraph(tag_file_lines.sparkSession, output, threshold)
     catalogue, dictionary = materialize(catalogue), materialize(dictionary)

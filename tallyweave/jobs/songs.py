@@ -1,12 +1,10 @@
 """Jobs over a tagged song catalogue: storing it, merging duplicates and linking similar songs.
 
-`songs` is the result of `tallyweave.sources.songs.tagged_songs`.
+`songs` is the result of `tallyweave.sources.songs.read_tagged_songs`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ from tallyweave.operators.graph.edges import both_directions
 from tallyweave.operators.similarity import SimilarityGraph
 from tallyweave.operators.similarity.prefix_filter import prefix_candidates
 from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD
+from tallyweave.operators.similarity.set_graph import CandidateSearch
 from tallyweave.operators.skew import lookup_join, tiled_join
-from tallyweave.scratch import materialize
+from tallyweave.scratch import materialize, scratch_scope
 from tallyweave.sinks.tables import write_output
 
 # Entries that agree in these columns are the same song.
@@ -32,9 +31,9 @@ def song_graph(
     songs: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     min_tags: int = MIN_TAGS,
-    candidates: Callable[[DataFrame, float], DataFrame] = prefix_candidates,
+    candidates: CandidateSearch = prefix_candidates,
 ) -> SimilarityGraph:
-    """Link different songs that have at least `min_tags` tags each and similar tag sets."""
+    """Link the different songs of a written table that have `min_tags` tags and similar sets."""
     return SimilarityGraph.build(as_sets(songs, min_tags), threshold, SONG_IDENTITY, candidates)
 
 
@@ -43,6 +42,7 @@ def write_tagged_catalogue(songs: DataFrame, output: str) -> DataFrame:
     return write_output(songs, f"{output}/tagged_songs")
 
 
+@scratch_scope()
 def write_similarity_graph(
     songs: DataFrame, output: str, threshold: float = DEFAULT_THRESHOLD, min_tags: int = MIN_TAGS
 ) -> DataFrame:
@@ -64,6 +64,7 @@ def duplicate_pairs(songs: DataFrame) -> DataFrame:
     return tiled_join(*sides, SONG_IDENTITY).where(F.col("src") < F.col("dst")).select("src", "dst")
 
 
+@scratch_scope()
 def merge_duplicates(songs: DataFrame, output: str) -> DataFrame:
     """Write `merged_songs`, one per title and artist with all their tags, and return it.
 

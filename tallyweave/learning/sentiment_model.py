@@ -45,7 +45,8 @@ class SentimentModel:
     @classmethod
     def train(cls, rated: DataFrame) -> SentimentModel:
         """Learn from the usable sentences of the `train` fold."""
-        examples = stage(_with_terms(usable_sentences(rated, "train"), "text").select("_terms", "cls"))
+        sentences = _with_terms(usable_sentences(rated, "train"), "text")
+        examples = stage(sentences.select("_terms", "cls"))
         if not examples.count:
             raise ValueError("there are no usable training sentences")
         vocabulary = CountVectorizer(inputCol="_terms", outputCol="_counts").fit(examples.rows)

@@ -46,7 +46,6 @@ def cluster_by_power_iteration(
     the start vectors are random projections of the tags rather than noise. Songs with equal
     sets move as one point, weighted by their number.
     """
-    songs = materialize(songs.select("id", "elements"))
     graph = SimilarityGraph.build(songs)
     axes = [f"axis_{number}" for number in range(dimensions)]
     copies = graph.members.groupBy(F.col("set_id").alias("id")).agg(F.count("*").alias("copies"))
@@ -60,7 +59,8 @@ def cluster_by_power_iteration(
     points = start.rows
     with Fanout(graph.directed_links().select("src", "dst", "weight")) as fanout:
         for step in range(1, steps + 1):
-            points = fanout.send(points).groupBy(F.col("dst").alias("id")).agg(own_copies, *averages)
+            pulled = fanout.send(points).groupBy(F.col("dst").alias("id"))
+            points = pulled.agg(own_copies, *averages)
             if step % _STEPS_PER_WRITE == 0 or step == steps:
                 points = materialize(points)
 

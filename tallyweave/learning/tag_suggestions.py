@@ -11,7 +11,7 @@ from tallyweave.operators.ranking import top_k, top_k_per_group
 from tallyweave.operators.similarity.prefix_filter import element_counts
 from tallyweave.operators.skew import lookup_join
 from tallyweave.scratch import materialize, stage
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import shuffle_partitions
 
 _MIN_RULE_SONGS = 2
 # Added to a rule's denominator, so that no rule is certain and rare ones count for less.
@@ -31,7 +31,7 @@ def hide_one_tag(songs: DataFrame, min_tags: int) -> DataFrame:
 
 
 def suggest_tags(
-    known: DataFrame, songs: DataFrame, k: int = 10, min_confidence: float = 0.15
+    known: DataFrame, songs: DataFrame, k: int = 10, min_confidence: float = 0.3
 ) -> DataFrame:
     """The `k` likeliest missing tags of each of `songs`, learned from the `known` songs.
 
@@ -40,10 +40,12 @@ def suggest_tags(
     commonest tags fill any places that they leave.
     """
     confidence = F.col("count") / (F.col("src_count") + _DOUBT)
+    # Whole millionths add up to the same sum in any order, which keeps ties repeatable.
+    evidence = (-F.log1p(-confidence) * 1e6).cast("bigint")
     rules = (
         both_directions(element_pairs(known, _MIN_RULE_SONGS))
         .where(confidence >= min_confidence)
-        .select("src", F.col("dst").alias("tag"), (-F.log1p(-confidence)).alias("evidence"))
+        .select("src", F.col("dst").alias("tag"), evidence.alias("evidence"))
     )
     songs = stage(songs.select("id", "elements"), most_tags=F.max(F.size("elements")))
     commonest = top_k(
@@ -52,14 +54,15 @@ def suggest_tags(
 
     # One partitioning by song serves the joins, the sum and the ranking that follow.
     by_song = songs.rows.repartition(shuffle_partitions(known.sparkSession), "id")
-    by_rule = lookup_join(by_song.withColumn("src", F.explode("elements")), materialize(rules), "src")
+    own_tags = by_song.withColumn("src", F.explode("elements"))
+    by_rule = lookup_join(own_tags, materialize(rules), "src")
     places = F.explode(F.sequence(F.lit(1), F.size("elements") + k))
     by_popularity = lookup_join(by_song.withColumn("popularity", places), commonest, "popularity")
     scored = (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
         .where(~F.array_contains("elements", F.col("tag")))
         .groupBy("id", "tag")
-        .agg(F.round(F.sum("evidence"), 9).alias("evidence"), F.min("popularity").alias("popularity"))
+        .agg(F.sum("evidence").alias("evidence"), F.min("popularity").alias("popularity"))
     )
     best_first = [F.desc_nulls_last("evidence"), F.asc_nulls_last("popularity"), "tag"]
     return top_k_per_group(scored, ["id"], best_first, k).select("id", "rank", "tag")

@@ -19,35 +19,40 @@ from pyspark.sql import functions as F
 from tallyweave.operators.graph.edges import both_directions
 from tallyweave.operators.skew import SALT, HotKeys, lookup_join
 from tallyweave.scratch import materialize, stage
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import shuffle_partitions
 
 _EDGES_IN_MEMORY = 1_000_000
 _MIN_EDGES_PER_TASK = 100_000
 
 
 def connected_components(
-    ids: DataFrame, edges: DataFrame, min_edges_per_task: int = _MIN_EDGES_PER_TASK
+    ids: DataFrame,
+    edges: DataFrame,
+    size: Column | None = None,
+    min_edges_per_task: int = _MIN_EDGES_PER_TASK,
 ) -> DataFrame:
     """Every `id` with its `component`, the lowest id it is joined to, and the `component_size`.
 
-    Direction is ignored. `ids` must hold each id once and include the ends of all edges.
+    Direction is ignored. `ids` must hold each id once and include the ends of all edges. A
+    vertex adds 1 to the size of its component, or the value of `size` in its row of `ids`.
     """
     # xxhash64 permutes the 64-bit integers. Shuffled ids make a sorted chain shrink as fast as
     # any other graph.
     scrambled = {name: F.xxhash64(F.col(name).cast("bigint")) for name in ("id", "src", "dst")}
     links = edges.select(scrambled["src"].alias("src"), scrambled["dst"].alias("dst"))
-    roots = _roots(links, min_edges_per_task)
-    rooted = ids.select("id", scrambled["id"].alias("node")).join(roots, "node", "left")
-    return name_by_lowest_id(rooted.select("id", F.coalesce("root", "node").alias("root")))
+    size = F.lit(1) if size is None else size
+    nodes = ids.select("id", size.alias("size"), scrambled["id"].alias("node"))
+    rooted = nodes.join(_roots(links, min_edges_per_task), "node", "left")
+    return name_by_lowest_id(rooted.select("id", "size", F.coalesce("root", "node").alias("root")))
 
 
 def name_by_lowest_id(rooted: DataFrame) -> DataFrame:
-    """Turn groups marked by an arbitrary `root` into `component` and `component_size`."""
+    """Give `component` and `component_size` to rows of `id`, `size` and an arbitrary `root`."""
     rooted = materialize(rooted)
     groups = rooted.groupBy("root").agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size")
+        F.min("id").alias("component"), F.sum("size").alias("component_size")
     )
-    return lookup_join(rooted, groups, "root").drop("root")
+    return lookup_join(rooted, groups, "root").select("id", "component", "component_size")
 
 
 def _roots(links: DataFrame, min_edges_per_task: int) -> DataFrame:
@@ -79,7 +84,9 @@ def _contract(links: DataFrame, tasks: int) -> DataFrame:
         placed = hot.split(around, by=["dst"]).repartition(tasks, "src", SALT).drop(SALT)
     else:
         placed = around.repartition(tasks, "src")
-    return placed.mapInArrow(_label_chunks, "node bigint, local_root bigint")
+    # Sorted links fall into the same chunks again if the task has to be repeated.
+    ordered = placed.sortWithinPartitions("src", "dst")
+    return ordered.mapInArrow(_label_chunks, "node bigint, local_root bigint")
 
 
 def _label_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ def simple_edges(edges: DataFrame) -> DataFrame:
 
 def neighbor_pairs(edges: DataFrame) -> DataFrame:
     """Each pair of different vertices that an edge joins, once, with `src < dst`."""
-    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     return simple_edges(ordered)
 
 

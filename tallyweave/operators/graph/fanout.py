@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyweave.operators.skew import SALT, HotKeys
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import shuffle_partitions
 
 
 class Fanout:

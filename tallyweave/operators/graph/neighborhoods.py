@@ -41,7 +41,7 @@ def triangle_counts(ids: DataFrame, edges: DataFrame) -> DataFrame:
         above.selectExpr("low AS middle", "above AS above_middle"),
         "middle",
     )
-    found = sides.select("low", "middle", F.explode(F.array_intersect("above", "above_middle")).alias("top"))
+    found = sides.withColumn("top", F.explode(F.array_intersect("above", "above_middle")))
     corners = found.select(F.explode(F.array("low", "middle", "top")).alias("id"))
     triangles = corners.groupBy("id").agg(F.count("*").alias("triangles"))
 

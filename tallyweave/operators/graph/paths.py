@@ -31,7 +31,8 @@ def spread_minimum(edges: DataFrame, seeds: DataFrame, hop_cost: int) -> DataFra
             senders = state.rows.where("fell").drop("fell")
             sent = fanout.send(senders).withColumn("hops", F.lit(1))
             if (shortcuts := next(shortcut_tables)) is not None:
-                sent = sent.unionByName(shortcuts.join(senders.withColumnRenamed("id", "src"), "src"))
+                leapt = shortcuts.join(senders.withColumnRenamed("id", "src"), "src")
+                sent = sent.unionByName(leapt)
             offers = sent.select(
                 F.col("dst").alias("id"), (F.col("value") + F.col("hops") * hop_cost).alias("value")
             )

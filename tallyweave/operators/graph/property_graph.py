@@ -67,13 +67,16 @@ class Graph:
         which is null if there is none.
         """
         values = [name for name in table.columns if name != "id"]
-        joined = self.vertices.join(table.select("id", F.struct(*values).alias("other")), "id", "left")
+        others = table.select("id", F.struct(*values).alias("other"))
+        joined = self.vertices.join(others, "id", "left")
         return Graph(joined.withColumns(updates).drop("other"), self.edges)
 
     def join_vertices(self, table: DataFrame, **updates: Column) -> Graph:
         """Like `outer_join_vertices`, but a vertex without a table row keeps its attributes."""
         matched = F.col("other").isNotNull()
-        guarded = {name: F.when(matched, new).otherwise(F.col(name)) for name, new in updates.items()}
+        guarded = {
+            name: F.when(matched, new).otherwise(F.col(name)) for name, new in updates.items()
+        }
         return self.outer_join_vertices(table, **guarded)
 
     def subgraph(self, vertex_test: Column | None = None, edge_test: Column | None = None) -> Graph:
@@ -97,7 +100,8 @@ class Graph:
             return F.struct(F.col(end).alias("id"), *known).alias(end)
 
         joined = lookup_both_ends(self.edges, self.vertices, "left", ends)
-        return joined.select(vertex("src"), F.struct(*self.edges.columns).alias("edge"), vertex("dst"))
+        edge = F.struct(*self.edges.columns).alias("edge")
+        return joined.select(vertex("src"), edge, vertex("dst"))
 
     def aggregate_neighbors(self, *, ends: Sequence[str] = ENDS, **merged: Column) -> DataFrame:
         """Merge values sent along the edges at each destination `id`. No edge, no row.

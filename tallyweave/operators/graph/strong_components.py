@@ -64,8 +64,8 @@ def strong_components(
         edges = materialize(lookup_join(inside, large.rows, "part", "left_semi").drop("part"))
 
     rooted = ids.join(reduce(DataFrame.union, found), "id", "left")
-    alone = _root(_BY_VERTEX_ID, "id")
-    return name_by_lowest_id(rooted.withColumn("root", F.coalesce("root", alone)))
+    root = F.coalesce("root", _root(_BY_VERTEX_ID, "id"))
+    return name_by_lowest_id(rooted.withColumns({"root": root, "size": F.lit(1)}))
 
 
 def _root(attempt: int, mark: str) -> Column:

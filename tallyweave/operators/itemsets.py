@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.skew import lookup_both_ends, lookup_join
 from tallyweave.scratch import materialize, stage
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import shuffle_partitions
 
 
 def frequent_itemsets(sets: DataFrame, min_count: int, max_size: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import shuffle_partitions
 
 Measures = Mapping[str, Callable[[str], Column]]
 

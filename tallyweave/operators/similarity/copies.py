@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.skew import lookup_both_ends, lookup_join
 from tallyweave.scratch import materialize
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import shuffle_partitions
 
 _ROWS_PER_SHARD = 250
 

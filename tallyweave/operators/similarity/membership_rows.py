@@ -33,18 +33,20 @@ def similar_owners(
 
     gathered = lookup_join(rows, sizes.rows.where(F.col("size") <= max_array_size), "id")
     sets = gathered.groupBy("id").agg(F.sort_array(F.collect_list("element")).alias("elements"))
-    pairs = SimilarityGraph.build(sets, threshold).pairs()
+    pairs = SimilarityGraph.build(materialize(sets), threshold).pairs()
     if not sizes.metrics["oversized"]:
         return pairs
 
     large = sizes.rows.where(F.col("size") > max_array_size * threshold)
-    large_pairs = _count_overlaps(materialize(lookup_join(rows, large, "id")), threshold, max_array_size)
+    large_rows = materialize(lookup_join(rows, large, "id"))
+    large_pairs = _count_overlaps(large_rows, threshold, max_array_size)
     return pairs.unionByName(large_pairs)
 
 
 def _count_overlaps(rows: DataFrame, threshold: float, max_array_size: int) -> DataFrame:
     sides = [
-        rows.selectExpr("element", f"id AS {end}_id", f"size AS {end}_size") for end in ("src", "dst")
+        rows.selectExpr("element", f"id AS {end}_id", f"size AS {end}_size")
+        for end in ("src", "dst")
     ]
     smaller, larger = F.least("src_size", "dst_size"), F.greatest("src_size", "dst_size")
     common, combined = F.col("count"), F.col("src_size") + F.col("dst_size") - F.col("count")

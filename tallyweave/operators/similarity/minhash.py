@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.sets import is_similar
 from tallyweave.operators.skew import tiled_join
 from tallyweave.scratch import materialize
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import shuffle_partitions
 
 
 def minhash_candidates(

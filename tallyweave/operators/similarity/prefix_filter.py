@@ -11,15 +11,16 @@ from __future__ import annotations
 import math
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.sets import is_similar
 from tallyweave.operators.skew import lookup_join, tiled_join
 from tallyweave.scratch import materialize
 
-_WIDEST_SIGNATURE = 3
-_SIGNATURE_BUDGET = 200
+# How many signatures of each width a set may have before a narrower width is used.
+_SIGNATURE_BUDGETS = {1: math.inf, 2: 500, 3: 40}
+_WIDEST_SIGNATURE = max(_SIGNATURE_BUDGETS)
 _LARGEST_BANDED_SIZE = 1_024
 _LARGEST_SIZE = 2**31 - 1
 
@@ -46,15 +47,15 @@ def size_bands(threshold: float) -> list[tuple[int, int, int]]:
 
     def width_for(size: int) -> int:
         least_common = math.floor(size * threshold) + 1
-        widths = range(2, min(least_common, _WIDEST_SIGNATURE) + 1)
-        spare = size - least_common
-        return max((w for w in widths if math.comb(spare + w, w) <= _SIGNATURE_BUDGET), default=1)
-
-    starts = [
-        (next(sizes), width)
-        for width, sizes in groupby([*range(1, _LARGEST_BANDED_SIZE), _LARGEST_SIZE], width_for)
-    ]
-    starts = [(min(size, _LARGEST_BANDED_SIZE), width) for size, width in starts]
+        return max(
+            width
+            for width, budget in _SIGNATURE_BUDGETS.items()
+            if width <= least_common and math.comb(size - least_common + width, width) <= budget
+        )
+
+    widths = {size: width_for(size) for size in range(1, _LARGEST_BANDED_SIZE + 1)}
+    widths[_LARGEST_BANDED_SIZE + 1] = 1
+    starts = [(next(sizes), width) for width, sizes in groupby(widths, widths.get)]
     ends = [size - 1 for size, _ in starts[1:]] + [_LARGEST_SIZE]
     return [(smallest, largest, width) for (smallest, width), largest in zip(starts, ends)]
 
@@ -66,19 +67,14 @@ def signatures(sets: DataFrame, counts: DataFrame, threshold: float) -> DataFram
     its larger set: `as_larger` and `as_smaller` say for which role a signature is needed.
     `most_common` is the overlap a pair can still reach if these are its first shared elements.
     """
-    bands = F.array(
-        *(
-            F.struct(*(F.lit(n).alias(name) for n, name in zip(band, ("smallest", "largest", "width"))))
-            for band in size_bands(threshold)
-        )
-    )
+    bands = F.array(*(F.struct(*map(F.lit, band)) for band in size_bands(threshold)))
     size, width = F.col("size"), F.col("width")
     partner_size = F.greatest(size, F.col("smallest"))
     least_common = (F.floor(partner_size * float(threshold)) + 1).cast("int")
     most_common = size - F.col("position_0") - 1 + width
     chosen = (
         _rarest_first(sets, counts)
-        .select("*", F.inline(bands))
+        .select("*", F.inline(bands).alias("smallest", "largest", "width"))
         .where((size <= F.col("largest")) & (size >= least_common))
         .withColumn("position_0", F.explode(F.sequence(width - 1, size - least_common + width - 1)))
         .withColumns(
@@ -92,7 +88,8 @@ def signatures(sets: DataFrame, counts: DataFrame, threshold: float) -> DataFram
     )
     for taken in range(1, _WIDEST_SIGNATURE):
         earlier = F.sequence(width - taken - 1, F.col(f"position_{taken - 1}") - 1)
-        chosen = chosen.withColumn(f"position_{taken}", F.explode_outer(F.when(width > taken, earlier)))
+        position = F.explode_outer(F.when(width > taken, earlier))
+        chosen = chosen.withColumn(f"position_{taken}", position)
     picked = [F.get("ordered", F.col(f"position_{n}")) for n in range(_WIDEST_SIGNATURE)]
     signature = F.xxhash64("smallest", *picked).alias("signature")
     return chosen.select(signature, "id", "size", "most_common", "as_larger", "as_smaller")
@@ -110,20 +107,19 @@ def _rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def matching_signatures(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a set in `smaller` and a larger one in `larger` that may be similar, with repeats."""
+    """Pairs of a set in `smaller` and a larger one in `larger` that may be similar; may repeat."""
 
     def side(signed: DataFrame, role: str, end: str) -> DataFrame:
         return signed.where(role).selectExpr(
             "signature", f"id AS {end}", f"size AS {end}_size", f"most_common AS {end}_most"
         )
 
-    def place(end: str) -> Column:
-        return F.struct(F.col(f"{end}_size").alias("size"), F.col(end).alias("id"))
-
+    sides = side(smaller, "as_smaller", "src"), side(larger, "as_larger", "dst")
     most_common = F.least("src_most", "dst_most")
     fewest_combined = F.col("src_size") + F.col("dst_size") - most_common
     return (
-        tiled_join(side(smaller, "as_smaller", "src"), side(larger, "as_larger", "dst"), "signature")
-        .where(is_similar(most_common, fewest_combined, threshold) & (place("src") < place("dst")))
+        tiled_join(*sides, "signature")
+        .where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
+        .where(is_similar(most_common, fewest_combined, threshold))
         .select("src", "dst")
     )

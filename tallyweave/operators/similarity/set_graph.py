@@ -1,8 +1,8 @@
 """The similarity graph of many items, held in a form that does not grow with their copies.
 
 Items with equal sets behave alike, so the graph stores links between distinct sets, and which
-set each item has. `n` copies cost `n` rows instead of `n * n`. Neighbours, clusters and roll-ups
-are computed from this form; only `pairs` spells out the links between items.
+set each item has. `n` copies cost `n` rows instead of `n * n`. Only `pairs` spells out the links
+between items; everything in `summaries` is computed from the compact form.
 """
 
 from __future__ import annotations
@@ -13,10 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.graph.components import connected_components
 from tallyweave.operators.graph.edges import both_directions
-from tallyweave.operators.ranking import top_k_per_group
-from tallyweave.operators.running import running_totals
 from tallyweave.operators.similarity.copies import (
     distinct_sets,
     expand_links,
@@ -25,17 +22,18 @@ from tallyweave.operators.similarity.copies import (
 )
 from tallyweave.operators.similarity.prefix_filter import prefix_candidates
 from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD, keep_similar
-from tallyweave.operators.skew import lookup_both_ends, lookup_join
 from tallyweave.scratch import materialize
 
+CandidateSearch = Callable[[DataFrame, float], DataFrame]
+
 
 def different_items(pairs: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The pairs whose ends differ in one of the `identity` attributes, such as `src_title`."""
 
-    def of(end: str) -> Column:
+    def identity_of(end: str) -> Column:
         return F.struct(*(F.col(f"{end}_{name}").alias(name) for name in identity))
 
-    return pairs.where(of("src") != of("dst"))
+    return pairs.where(identity_of("src") != identity_of("dst"))
 
 
 @dataclass(frozen=True)
@@ -56,13 +54,14 @@ class SimilarityGraph:
         items: DataFrame,
         threshold: float = DEFAULT_THRESHOLD,
         identity: Sequence[str] = ("id",),
-        candidates: Callable[[DataFrame, float], DataFrame] = prefix_candidates,
+        candidates: CandidateSearch = prefix_candidates,
     ) -> SimilarityGraph:
         """Link the items whose `elements` are more similar than `threshold`.
 
         Empty sets match nothing and are left out. Every candidate pair is checked exactly.
+        `items` is read twice, so pass a written table rather than a long plan.
         """
-        items = materialize(items.where(F.size("elements") > 0))
+        items = items.where(F.size("elements") > 0)
         sets = materialize(distinct_sets(items))
         similar = keep_similar(candidates(sets, threshold), sets, threshold)
         links = materialize(similar.unionByName(own_links(sets)))
@@ -70,140 +69,30 @@ class SimilarityGraph:
 
     def pairs(self, *attributes: str) -> DataFrame:
         """Every link between items once, with `src_id < dst_id` and both ends' `attributes`."""
-        carried = list(dict.fromkeys(["id", *attributes]))
-        needed = dict.fromkeys([*carried, *self.identity])
+        shown = dict.fromkeys(["id", *attributes])
+        needed = dict.fromkeys([*shown, *self.identity])
         expanded = expand_links(self.links, self.members.select("set_id", *needed))
-        in_order = F.col("src_id") < F.col("dst_id")
-        once = different_items(expanded, self.identity).where(in_order | (F.col("src") != F.col("dst")))
-        ordered = [
-            F.when(in_order, F.col(f"{end}_{name}")).otherwise(F.col(f"{other}_{name}")).alias(f"{end}_{name}")
-            for end, other in (("src", "dst"), ("dst", "src"))
-            for name in carried
-        ]
-        return once.select(*ordered, "common", "combined", "weight")
-
-    def nearest(self, k: int) -> DataFrame:
-        """For each `id`, the `k` linked items of highest `weight`; ties go to the lowest id.
-
-        All copies of a set share one shortlist. An item strikes only its own identity from it,
-        so the best `2 * k`, with at most `k` of any identity, always leave it its best `k`.
-        """
-
-        def shortlist(rows: DataFrame, owner: str, ordering: list[Column | str]) -> DataFrame:
-            varied = top_k_per_group(rows, [owner, "neighbor_identity"], ordering, k).drop("rank")
-            return top_k_per_group(varied, [owner], ordering, 2 * k).drop("rank")
-
-        best_first = [F.desc("weight"), "neighbor_id"]
-        members = self._identified()
-        offered = shortlist(members.toDF("dst", "neighbor_id", "neighbor_identity"), "dst", ["neighbor_id"])
-        per_set = shortlist(lookup_join(self.directed_links(), offered, "dst"), "src", best_first)
-        choices = lookup_join(members, per_set.withColumnRenamed("src", "set_id"), "set_id")
-        allowed = choices.where(F.col("identity") != F.col("neighbor_identity"))
-        ranked = top_k_per_group(allowed, ["id"], best_first, k)
-        return ranked.select("id", "rank", "neighbor_id", "weight")
-
-    def clusters(self) -> DataFrame:
-        """Every `id` with the lowest id that a chain of links joins it to, and their number.
-
-        A link between sets joins all their items, unless these all have one and the same
-        identity, in which case it joins none. So components are found among sets.
-        """
-        sole_identity = F.when(F.min("identity") == F.max("identity"), F.min("identity"))
-        sets = materialize(
-            self._identified()
-            .groupBy(F.col("set_id").alias("id"))
-            .agg(sole_identity.alias("sole"), F.count("*").alias("copies"))
-        )
-        joins_items = F.coalesce(F.col("src_sole") != F.col("dst_sole"), F.lit(True))
-        live = materialize(lookup_both_ends(self.links, sets).where(joins_items).select("src", "dst"))
-        linked = live.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        components = materialize(connected_components(linked, live).join(sets.drop("sole"), "id"))
-        sizes = components.groupBy("component").agg(F.sum("copies").alias("items"))
-        per_set = lookup_join(components, sizes, "component").withColumnRenamed("id", "set_id")
-        return lookup_join(self.members, per_set, "set_id", "left").select(
-            "id",
-            F.coalesce("component", "id").alias("cluster_id"),
-            F.coalesce("items", F.lit(1)).alias("cluster_size"),
-        )
 
-    def roll_up(self, attribute: str) -> DataFrame:
-        """The links between each two values of an identity attribute, counted without listing them.
-
-        The result has the `low` and the `high` value, `link_count`, `mean_weight` and `max_weight`.
-        """
-        if attribute not in self.identity:
-            raise ValueError(f"{attribute} is not one of the identity attributes")
-        shares = materialize(self.members.groupBy("set_id", F.col(attribute).alias("value")).count())
-        links = F.col("src_count") * F.col("dst_count")
-        values = ("src_value", "dst_value")
-        is_counted = F.when(
-            F.col("src") == F.col("dst"), F.col("src_value") < F.col("dst_value")
-        ).otherwise(F.col("src_value") != F.col("dst_value"))
-        return (
-            expand_links(self.links, shares)
-            .where(is_counted)
-            .groupBy(F.least(*values).alias("low"), F.greatest(*values).alias("high"))
-            .agg(
-                F.sum(links).alias("link_count"),
-                (F.sum(links * F.col("weight")) / F.sum(links)).alias("mean_weight"),
-                F.max("weight").alias("max_weight"),
-            )
-        )
-
-    def earlier_matches(self, newcomers: DataFrame) -> DataFrame:
-        """For those `newcomers` among the members that are linked to items with lower ids:
-        their `match_count`, and the `best_match_id` with its `weight`.
+        # Two copies meet in both orders; items of different sets meet once, in either order.
+        in_order = F.col("src_id") < F.col("dst_id")
+        single = expanded.where(in_order | (F.col("src") != F.col("dst")))
 
-        A count is a running total over the members of each linked set, less a running total over
-        those of the newcomer's own identity, so copies are never paired.
-        """
-        links = self.directed_links().selectExpr("src AS set_id", "dst", "weight")
-        probes = materialize(
-            lookup_join(self._identified(newcomers), links, "set_id").selectExpr(
-                "dst AS set_id", "id", "identity", "weight"
-            )
-        )
-        probed = probes.select("set_id").distinct()
-        members = lookup_join(self._identified(), probed, "set_id", "left_semi")
-
-        # Rows that tie on id are a newcomer's probe of its own set and its own membership.
-        events = (
-            members.withColumn("earlier", F.lit(1))
-            .unionByName(probes.withColumn("earlier", F.lit(0)), allowMissingColumns=True)
-            .groupBy("set_id", "id", "identity")
-            .agg(F.max("earlier").alias("earlier"), F.max("weight").alias("weight"))
-        )
-        events = materialize(events)
-        scopes = events.withColumn("scope", F.explode(F.array(F.lit(None), "identity")))
-        signed = F.when(F.col("scope").isNull(), F.col("earlier")).otherwise(-F.col("earlier"))
-        counts = (
-            running_totals(scopes, ["set_id", "scope"], "id", {"earlier": F.sum})
-            .where(F.col("weight").isNotNull())
-            .groupBy("id")
-            .agg(F.sum(signed).alias("match_count"))
-        )
+        def ordered(name: str, swapped: str) -> Column:
+            return F.when(in_order, F.col(name)).otherwise(F.col(swapped)).alias(name)
 
-        firsts = (
-            events.where(F.col("earlier") == 1)
-            .groupBy("set_id", F.col("identity").alias("match_identity"))
-            .agg(F.min("id").alias("match_id"))
-        )
-        leaders = top_k_per_group(firsts, ["set_id"], ["match_id"], 2)
-        is_match = (F.col("match_id") < F.col("id")) & (F.col("match_identity") != F.col("identity"))
-        best_id = F.min_by("match_id", F.struct(-F.col("weight"), "match_id"))
-        best = (
-            lookup_join(probes, leaders, "set_id")
-            .where(is_match)
-            .groupBy("id")
-            .agg(best_id.alias("best_match_id"), F.max("weight").alias("weight"))
+        return different_items(single, self.identity).select(
+            *(ordered(f"src_{name}", f"dst_{name}") for name in shown),
+            *(ordered(f"dst_{name}", f"src_{name}") for name in shown),
+            "common",
+            "combined",
+            "weight",
         )
-        return counts.join(best, "id")
 
     def directed_links(self) -> DataFrame:
         """The links between sets in both directions; that of a set to itself only once."""
         is_own = F.col("src") == F.col("dst")
         return both_directions(self.links.where(~is_own)).union(self.links.where(is_own))
 
-    def _identified(self, members: DataFrame | None = None) -> DataFrame:
-        members = self.members if members is None else members
+    def identified(self, members: DataFrame) -> DataFrame:
+        """`set_id`, `id` and the struct `identity` of some or all members."""
         return members.select("set_id", "id", F.struct(*self.identity).alias("identity"))

@@ -12,61 +12,35 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.session import shuffle_partitions
+from tallyweave.sizing import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
 
-_SAMPLE_FRACTION = 0.01
+_ROWS_PER_SAMPLE = 100
 _MIN_HOT_ROWS = 2_000
-_SMALLEST_SPLIT = 4 * 2**20
+_MIN_TILE_ROWS = 200
+# Tiles reach their tasks by hash, which evens out only if every task gets several.
+_TILES_PER_TASK = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer sizes `rows` within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def _sampled_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.sample(1 / _ROWS_PER_SAMPLE, seed=0).select(F.xxhash64(*key).alias("_hash"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for `rows`: the size of the files if they are a written table."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out a table that is worth parsing in parallel but too small to have a split per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _SMALLEST_SPLIT // 4 < estimated_bytes(rows) < _SMALLEST_SPLIT * cores // 2:
-        return rows.repartition(cores, key)
-    return rows
-
-
-def _busiest(rows: DataFrame, key: Sequence[str], min_share: float) -> list[int]:
-    """Hashes of the commonest keys that reach `min_share`, at most two per shuffle partition."""
-    sampled = (
-        rows.sample(_SAMPLE_FRACTION, seed=0)
-        .select(F.xxhash64(*key).alias("hash"))
-        .rollup("hash")
-        .count()
-        .where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLE_FRACTION)
-        .orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-        .take(2 * shuffle_partitions(rows.sparkSession) + 1)
-    )
-    if not sampled:
-        return []
-    total, *keys = sampled
-    return [row["hash"] for row in keys if row["count"] >= total["count"] * min_share]
-
-
-def _every_slot(is_hot: Column, slots: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.when(is_hot, slots - 1).otherwise(0)))
+def _each_below(limit: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), limit - 1))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would each fill a good part of a shuffle partition. False if there are none."""
+    """The keys that would each fill half a shuffle partition or more. False if there are none.
+
+    By that definition there are at most two per partition.
+    """
 
     key: tuple[str, ...]
     hashes: tuple[int, ...]
@@ -75,7 +49,18 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         partitions = shuffle_partitions(rows.sparkSession)
-        hashes = [] if fits_broadcast(rows) else _busiest(rows, key, 0.5 / partitions)
+        if fits_broadcast(rows):
+            return cls(tuple(key), (), partitions)
+        # The first row of the roll-up is the total of all keys.
+        counts = (
+            _sampled_hashes(rows, key)
+            .rollup("_hash")
+            .count()
+            .where(F.col("count") * _ROWS_PER_SAMPLE >= _MIN_HOT_ROWS)
+            .orderBy(F.desc("count"), F.asc_nulls_first("_hash"))
+            .take(2 * partitions + 1)
+        )
+        hashes = [key_hash for key_hash, n in counts[1:] if 2 * partitions * n >= counts[0][1]]
         return cls(tuple(key), tuple(hashes), partitions)
 
     def __bool__(self) -> bool:
@@ -92,7 +77,7 @@ class HotKeys:
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add a `SALT` column, repeating the row of each hot key once per salt."""
-        return rows.withColumn(SALT, _every_slot(self._is_hot(), self.salts))
+        return rows.withColumn(SALT, _each_below(F.when(self._is_hot(), self.salts).otherwise(1)))
 
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.key).isin(*self.hashes)
@@ -127,35 +112,67 @@ def lookup_both_ends(
     """Join each of the `ends` columns to a table keyed by `id`, giving `src_name` and the like."""
     joined = pairs
     for end in ends:
-        renamed = lookup.toDF(*(end if name == "id" else f"{end}_{name}" for name in lookup.columns))
-        joined = lookup_join(joined, renamed, end, how, keys_like=pairs)
+        names = [end if name == "id" else f"{end}_{name}" for name in lookup.columns]
+        joined = lookup_join(joined, lookup.toDF(*names), end, how, keys_like=pairs)
     return joined
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Inner join for keys with many rows on both sides.
+    """Inner join for keys that may have many rows on both sides.
 
     The pairs of a busy key are cut into a grid of tiles that go to different tasks. Both inputs
     are read twice, so pass written tables rather than long plans.
     """
     key = _shared_key(left, right, key)
-    busy = _busiest(left.select(*key).union(right.select(*key)), key, min_share=0.0)
-    if not busy:
+    grids = _grids(left, right, key)
+    if grids is None:
         return left.join(right, key)
 
-    partitions = shuffle_partitions(left.sparkSession)
-    side = 2 * math.isqrt(partitions)
-    is_busy = F.xxhash64(*key).isin(busy)
-    tile = [*key, "_tile_row", "_tile_column"]
+    tile = [*key, "_left_part", "_right_part"]
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        slot = F.when(is_busy, F.pmod(F.hash(*rows.columns), side)).otherwise(0)
-        dealt = rows.withColumn(own, slot).withColumn(other, _every_slot(is_busy, side))
-        return dealt.repartition(partitions, *tile)
+        parts = {side: F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other)}
+        return (
+            rows.join(F.broadcast(grids), F.xxhash64(*key) == F.col("_hash"), "left")
+            .withColumn(f"_{own}_part", F.pmod(F.xxhash64(*rows.columns), parts[own]))
+            .withColumn(f"_{other}_part", _each_below(parts[other]))
+            .drop(*grids.columns)
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    joined = deal(left, "left", "right").join(deal(right, "right", "left").hint("merge"), tile)
+    return joined.drop("_left_part", "_right_part")
+
 
-    by_row = deal(left, "_tile_row", "_tile_column")
-    by_column = deal(right, "_tile_column", "_tile_row")
-    return by_row.join(by_column.hint("merge"), tile).drop("_tile_row", "_tile_column")
+def _grids(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """Into how many parts to cut each side of the busiest keys, at most two per partition.
+
+    Tiles are about square, so the long side of a lopsided key is split but not repeated.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    sampled = _sampled_hashes(left, key).withColumn("is_left", F.lit(True))
+    sampled = sampled.union(_sampled_hashes(right, key).withColumn("is_left", F.lit(False)))
+    sizes = [
+        ((F.count_if(is_side) + 0.5) * _ROWS_PER_SAMPLE).alias(name)
+        for name, is_side in (("left_rows", F.col("is_left")), ("right_rows", ~F.col("is_left")))
+    ]
+    busiest = (
+        sampled.groupBy("_hash")
+        .agg(*sizes)
+        .where(F.col("left_rows") + F.col("right_rows") >= _MIN_HOT_ROWS)
+        .orderBy(F.desc(F.col("left_rows") * F.col("right_rows")))
+        .take(2 * partitions)
+    )
+    if not busiest:
+        return None
+
+    tiles = _TILES_PER_TASK * partitions
+    pairs = sum(left_rows * right_rows for _, left_rows, right_rows in busiest)
+    tile_rows = max(_MIN_TILE_ROWS, math.sqrt(pairs / tiles))
+    hashes, *sides = zip(*busiest)
+    parts = [[min(tiles, math.ceil(rows / tile_rows)) for rows in side] for side in sides]
+    grids = pa.table([hashes, *parts], names=["_hash", "_left_parts", "_right_parts"])
+    return left.sparkSession.createDataFrame(grids)
 
 
 def _shared_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> list[str]:

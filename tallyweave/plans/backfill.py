@@ -18,7 +18,9 @@ def backfill(job: StartJob, stream: DataFrame, table: str, **arguments) -> DataF
     return read_output(stream.sparkSession, f"{output}/{table}")
 
 
-def backfill_in_order(job: StartJob, rows: DataFrame, order: str, table: str, **arguments) -> DataFrame:
+def backfill_in_order(
+    job: StartJob, rows: DataFrame, order: str, table: str, **arguments
+) -> DataFrame:
     """Stream `rows` through `job` by rising `order`, and return the job's `table`."""
     output = scratch_folder(rows.sparkSession, table).path
     replay_in_order(rows, order, partial(job, output=output, **arguments))

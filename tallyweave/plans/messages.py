@@ -125,8 +125,9 @@ def running_average_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def running_average_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime means from an archive of what was sent before 8 April 2021 and a stream of the rest."""
-    is_archived = F.coalesce(F.col("sent_at") < F.to_timestamp_ltz(F.lit(_ARCHIVE_END)), F.lit(False))
+    """Lifetime means from an archive of all sent before 8 April 2021 and a stream of the rest."""
+    archive_end = F.to_timestamp_ltz(F.lit(_ARCHIVE_END))
+    is_archived = F.coalesce(F.col("sent_at") < archive_end, F.lit(False))
     archive = _table(spark, data_dir).where(is_archived)
     live = _stream(spark, data_dir).where(~is_archived)
     totals = backfill(averages.start_warm_average, live, "totals", archive=archive)

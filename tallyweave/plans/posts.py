@@ -102,7 +102,7 @@ def sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_counts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored counts per country and class of all located posts, whatever their topic or language."""
+    """Stored counts per country and class of all located posts, on any topic, in any language."""
     located = post_source.by_country(post_source.with_place(_stream(spark, data_dir)))
     counts = sentiment_counts(label_sentiment(located, _scorer(spark, data_dir)))
     path = scratch_folder(spark, "counts").path
@@ -144,7 +144,9 @@ def sentiment_by_author_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries side by side: their five class counts, mean class and rank by mood."""
-    class_counts = [F.count_if(F.col("cls") == cls).alias(n) for cls, n in enumerate(_CLASS_COLUMNS)]
+    class_counts = [
+        F.count_if(F.col("cls") == cls).alias(name) for cls, name in enumerate(_CLASS_COLUMNS)
+    ]
     return (
         country_projection(spark, data_dir)
         .groupBy("country")
@@ -182,7 +184,8 @@ def country_top_tone_words(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country", "tone", "word")
         .agg(F.count("*").alias("occurrences"))
     )
-    best = top_k_per_group(counts, ["country", "tone"], [F.desc("occurrences"), "word"], _TONE_WORDS)
+    commonest_first = [F.desc("occurrences"), "word"]
+    best = top_k_per_group(counts, ["country", "tone"], commonest_first, _TONE_WORDS)
     return best.select("country", "tone", "rank", "word", "occurrences")
 
 

@@ -53,7 +53,7 @@ def social_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def members_aged_30_plus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members who are at least 30, with a report line each."""
     aged = _graph(spark, data_dir).vertices.where(F.col("age") >= AGE_LIMIT)
-    return _per_member(aged, "name", "age", F.format_string("%s is %s", "name", "age").alias("line"))
+    return _per_member(aged.withColumn("line", F.format_string("%s is %s", "name", "age")))
 
 
 def map_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +62,22 @@ def map_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_member(graph.map_vertices(name=F.col("name"), age_band=band(F.col("age"))).vertices)
 
 
+def _told(graph: Graph, verb: str, *fields: str) -> DataFrame:
+    """Each edge with these fields of both its ends, and a sentence about it."""
+    ends = [f"{end}.{field} AS {end}_{field}" for end in ("src", "dst") for field in fields]
+    line = f"format_string('%s {verb} %s', src.name, dst.name) AS line"
+    return graph.triplets().selectExpr(*ends, "edge.likes", line)
+
+
 def like_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who likes whom: every edge with the name and age of both its ends."""
-    ends = [f"{end}.{field} AS {end}_{field}" for end in ("src", "dst") for field in ("id", "name", "age")]
-    line = "format_string('%s likes %s', src.name, dst.name) AS line"
-    return _graph(spark, data_dir).triplets().selectExpr(*ends, "edge.likes", line)
+    return _told(_graph(spark, data_dir), "likes", "id", "name", "age")
 
 
 def strong_like_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serious relationships: edges with more than five likes, with the names of both ends."""
     strong = _graph(spark, data_dir).subgraph(edge_test=F.col("likes") > _CASUAL_LIKES)
-    ends = [f"{end}.{field} AS {end}_{field}" for end in ("src", "dst") for field in ("id", "name")]
-    line = "format_string('%s loves %s', src.name, dst.name) AS line"
-    return strong.triplets().selectExpr(*ends, "edge.likes", line)
+    return _told(strong, "loves", "id", "name")
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +161,8 @@ def subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def older_strong_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges of over five likes between members over 30, and a bare row for those left without."""
-    kept = _graph(spark, data_dir).subgraph(F.col("age") > AGE_LIMIT, F.col("likes") > _CASUAL_LIKES)
+    is_older, is_strong = F.col("age") > AGE_LIMIT, F.col("likes") > _CASUAL_LIKES
+    kept = _graph(spark, data_dir).subgraph(is_older, is_strong)
     kept_edges = materialize(kept.edges)
     untouched = kept.vertices.join(edges.degrees(kept_edges), "id", "left_anti")
     rows = kept_edges.unionByName(untouched.selectExpr("id AS src"), allowMissingColumns=True)
@@ -209,7 +213,8 @@ def member_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_taste_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of members who like nearly the same six or more people, such as fake accounts."""
     liked = _graph(spark, data_dir).edges.where(F.col("src") != F.col("dst"))
-    pairs = similar_owners(liked.selectExpr("src AS id", "dst AS element"), min_size=_MIN_TASTE_SIZE)
+    tastes = liked.selectExpr("src AS id", "dst AS element")
+    pairs = similar_owners(tastes, min_size=_MIN_TASTE_SIZE)
     return pairs.withColumnsRenamed({"src_id": "low_id", "dst_id": "high_id"})
 
 
@@ -270,7 +275,7 @@ def label_spread_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_follower_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how large each member's audience is: themselves and followers up to three steps away."""
+    """About how large each member's audience is: themselves and followers within three steps."""
     graph = _graph(spark, data_dir)
     return _per_member(neighborhoods.estimate_reach(graph.ids(), graph.edges))
 

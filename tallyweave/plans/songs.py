@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from tallyweave.functions.numbers import numeric_id
 from tallyweave.jobs import songs as song_jobs
 from tallyweave.jobs.song_stream import start_song_matching
-from tallyweave.jobs.songs import MIN_TAGS, SONG_IDENTITY, as_sets, song_graph
+from tallyweave.jobs.songs import MIN_TAGS, as_sets, song_graph
 from tallyweave.learning.styles import cluster_by_power_iteration, cluster_by_tags
 from tallyweave.learning.tag_suggestions import hide_one_tag, suggest_tags
 from tallyweave.operators.graph import Graph
 from tallyweave.operators.graph.edges import both_directions
 from tallyweave.operators.itemsets import element_pairs, frequent_itemsets
 from tallyweave.operators.ranking import first_rows
-from tallyweave.operators.similarity import SimilarityGraph
+from tallyweave.operators.similarity import SimilarityGraph, summaries
 from tallyweave.operators.similarity.minhash import minhash_candidates
 from tallyweave.operators.similarity.scores import score_pairs
-from tallyweave.operators.skew import lookup_join
+from tallyweave.operators.skew import lookup_both_ends, lookup_join
 from tallyweave.plans.backfill import backfill_in_order
 from tallyweave.scratch import materialize, scratch_folder, stage
 from tallyweave.sources import songs as song_files
@@ -30,6 +30,7 @@ from tallyweave.sources.tables import table_path
 
 _FILES = ("song_lines", "song_tag_lines", "tag_lines")
 _PREVIEW_SONGS = 5
+_NEIGHBORS = 10
 _MIN_SONGS_PER_TAG_PAIR = 5
 _MIN_SONGS_PER_TAG_SET = 25
 _MIN_PERCENT_PER_TAG_SET = 1
@@ -41,14 +42,20 @@ def _lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return song_files.tagged_songs(*_lines(spark, data_dir))
+    return song_files.read_tagged_songs(spark, *(table_path(data_dir, name) for name in _FILES))
 
 
-def _coded_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs with a number for each tag name, for queries that only compare tags."""
+def _coded_songs(spark: SparkSession, data_dir: str, min_tags: int = MIN_TAGS) -> DataFrame:
+    """A written table of the songs with `min_tags` tags, each tag name given as a number."""
     catalogue, tag_file, _ = _lines(spark, data_dir)
     codes = song_files.coded(_dictionary(spark, data_dir))
-    return song_files.with_tags(song_files.catalogue(catalogue), tag_file, materialize(codes))
+    songs = song_files.with_tags(song_files.catalogue(catalogue), tag_file, codes)
+    return materialize(songs.where(F.size("tags") >= min_tags))
+
+
+def _tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`id` and `elements` of every song that has a tag."""
+    return as_sets(_coded_songs(spark, data_dir, min_tags=1)).select("id", "elements")
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +119,7 @@ def song_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     numbered = tag_file.withColumn("id", F.col("line_no"))
     uses = song_files.tag_id_sets(tag_file).selectExpr("id AS line_no", "explode(tag_ids) AS id")
+    unknown_uses = lookup_join(uses, _last_lines(tag_lines), "id", "left_anti")
     has_bad_token = (F.col("line") != song_files.NO_TAGS) & F.exists(
         song_files.tag_tokens(F.col("line")), lambda token: numeric_id(token).isNull()
     )
@@ -122,7 +130,7 @@ def song_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ("tag_lines", "superseded", _superseded(tag_lines)),
         ("song_tag_lines", "no_song", numbered.join(_last_lines(song_lines), "id", "left_anti")),
         ("song_tag_lines", "bad_token", tag_file.where(has_bad_token)),
-        ("song_tag_lines", "unknown_tag", lookup_join(uses, _last_lines(tag_lines), "id", "left_anti")),
+        ("song_tag_lines", "unknown_tag", unknown_uses),
     ]
     labelled = (
         lines.select(F.lit(table).alias("source_table"), "line_no", F.lit(problem).alias("problem"))
@@ -159,21 +167,23 @@ def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of tags that five or more songs have together, with their Jaccard index and lift."""
-    tagged = stage(as_sets(_songs(spark, data_dir), min_tags=1).select("id", "elements"))
+    tagged = _tag_sets(spark, data_dir)
+    names = _dictionary(spark, data_dir).withColumnRenamed("tag_id", "id")
     both, first, second = F.col("count"), F.col("src_count"), F.col("dst_count")
-    return element_pairs(tagged.rows, _MIN_SONGS_PER_TAG_PAIR).select(
-        F.col("src").alias("tag_a"),
-        F.col("dst").alias("tag_b"),
+    return lookup_both_ends(element_pairs(tagged, _MIN_SONGS_PER_TAG_PAIR), names).select(
+        F.least("src_name", "dst_name").alias("tag_a"),
+        F.greatest("src_name", "dst_name").alias("tag_b"),
         both.alias("both_count"),
         (both / (first + second - both)).alias("jaccard"),
-        (both * float(tagged.count) / (first.cast("double") * second)).alias("lift"),
+        (both * float(tagged.count()) / (first.cast("double") * second)).alias("lift"),
     )
 
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of up to four tag ids that 1% of the tagged songs, and at least 25, have in full."""
     tagged = stage(_tag_id_sets(spark, data_dir).where(F.size("elements") > 0))
-    min_count = max(_MIN_SONGS_PER_TAG_SET, math.ceil(tagged.count * _MIN_PERCENT_PER_TAG_SET / 100))
+    by_share = math.ceil(tagged.count * _MIN_PERCENT_PER_TAG_SET / 100)
+    min_count = max(_MIN_SONGS_PER_TAG_SET, by_share)
     return frequent_itemsets(tagged.rows, min_count, _LARGEST_TAG_SET).select(
         F.array_join(F.col("items").cast("array<string>"), " ").alias("tag_ids"),
         F.size("items").alias("set_size"),
@@ -198,20 +208,19 @@ def duplicate_song_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_song_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affinity matrix: both directions of all pairs with a Jaccard similarity above 0.7."""
-    sets = as_sets(_coded_songs(spark, data_dir)).drop(*SONG_IDENTITY)
-    return both_directions(SimilarityGraph.build(sets).pairs())
+    return both_directions(SimilarityGraph.build(_tag_sets(spark, data_dir)).pairs())
 
 
 def similarity_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affinity matrix with its diagonal, on which every tagged song matches itself."""
-    sets = materialize(as_sets(_songs(spark, data_dir), min_tags=1).drop(*SONG_IDENTITY))
-    others = both_directions(SimilarityGraph.build(sets).pairs()).select("src_id", "dst_id", "weight")
-    return others.union(sets.select("id", "id", F.lit(1.0)))
+    sets = _tag_sets(spark, data_dir)
+    others = both_directions(SimilarityGraph.build(sets).pairs())
+    return others.select("src_id", "dst_id", "weight").union(sets.select("id", "id", F.lit(1.0)))
 
 
 def different_item_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each similar pair once, however few tags it has, unless both entries are the same song."""
-    return song_graph(_songs(spark, data_dir), min_tags=1).pairs()
+    return song_graph(_coded_songs(spark, data_dir, min_tags=1), min_tags=1).pairs()
 
 
 def similarity_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +231,7 @@ def similarity_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all links of the similarity graph, found by MinHash and each checked exactly."""
-    graph = song_graph(_songs(spark, data_dir), candidates=minhash_candidates)
+    graph = song_graph(_coded_songs(spark, data_dir), candidates=minhash_candidates)
     return graph.pairs().select("src_id", "dst_id", "weight")
 
 
@@ -242,23 +251,24 @@ def new_song_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar songs of each song in the similarity graph."""
-    return _per_song(song_graph(_songs(spark, data_dir)).nearest(10))
+    graph = song_graph(_coded_songs(spark, data_dir))
+    return _per_song(summaries.nearest_neighbors(graph, _NEIGHBORS))
 
 
 def artist_similarity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who sounds like whom: the number and weight of the links between each two artists."""
-    links = song_graph(_songs(spark, data_dir)).roll_up("artist")
+    links = summaries.roll_up(song_graph(_coded_songs(spark, data_dir)), "artist")
     return links.withColumnsRenamed({"low": "artist_a", "high": "artist_b"})
 
 
 def song_similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every well-tagged song, following chains of similarity links."""
-    return _per_song(song_graph(_songs(spark, data_dir)).clusters())
+    return _per_song(summaries.clusters(song_graph(_coded_songs(spark, data_dir))))
 
 
 def song_power_iteration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of twenty clusters for every tagged song, by power iteration on the affinity matrix."""
-    return _per_song(cluster_by_power_iteration(as_sets(_songs(spark, data_dir))))
+    return _per_song(cluster_by_power_iteration(_tag_sets(spark, data_dir)))
 
 
 def song_tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

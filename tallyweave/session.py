@@ -1,4 +1,4 @@
-"""Session setup, and the session settings that operators size their work by."""
+"""Starting a Spark session with settings that suit the library's jobs."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_BYTES_PER_TASK = 256 * 2**20
-
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -62,13 +60,3 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")
-
-
-def batch_bytes(spark: SparkSession) -> int:
-    """The input size of a micro-batch that gives every task of the cluster a full load."""
-    return _BYTES_PER_TASK * shuffle_partitions(spark)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a large shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

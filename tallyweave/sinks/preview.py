@@ -17,7 +17,7 @@ def preview_rows(batch: DataFrame, order: str = "seq", count: int = PREVIEW_ROWS
 
 
 def show_preview(preview: DataFrame, batch_id: int, *views: Sequence[str]) -> None:
-    """Print the result of `preview_rows` in full, once for each view, which is a list of columns."""
+    """Print the result of `preview_rows` in full, once for each list of columns in `views`."""
     rows = sorted(preview.collect(), key=lambda row: row["row_no"])
     for columns in views if rows else ():
         print(f"Batch {batch_id}: {', '.join(columns)}")

@@ -237,6 +237,8 @@ def _description(spark: SparkSession, path: str) -> dict:
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has written."""
+    if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
+        raise FileNotFoundError(f"there is no table at {path}")
     description = _description(spark, path)
     return _KINDS[description.pop("kind")](spark, path, **description).read()
 

@@ -1,4 +1,8 @@
-"""Text files as tables of `line_no` and `line`."""
+"""Text files as tables of `line_no` and `line`.
+
+A folder counts as its files in name order. Splits are read in parallel, and no result depends
+on where they fall. A path that ends in `.parquet` holds lines that are numbered already.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.operators.ranking import number_rows
-from tallyweave.operators.skew import use_all_cores
-from tallyweave.sources.tables import LINES
+from tallyweave.sizing import use_all_cores
+from tallyweave.sources.tables import LINES, is_parquet
+
+_SPLIT = ("_metadata.file_path", "_metadata.file_block_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of a folder's files in name order, numbered from 0.
+    """The lines numbered from 0. Numbering text writes it to scratch storage once."""
+    if is_parquet(path):
+        return use_all_cores(spark.read.schema(LINES).parquet(path), "line_no")
+    return number_rows(spark.read.text(path), F.struct(*_SPLIT), "line_no").toDF("line_no", "line")
 
-    Splits are read in parallel, and the numbers do not depend on where they fall. A path that
-    ends in `.parquet` is taken to hold lines that are numbered already.
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines in a single lazy pass, for jobs that only ask which of two lines is later.
+
+    For text, `line_no` is then not a number but a position that sorts like one.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return use_all_cores(spark.read.schema(LINES).parquet(path), "line_no")
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return number_rows(spark.read.text(path), split, "line_no").withColumnRenamed("value", "line")
+    if is_parquet(path):
+        return read_lines(spark, path)
+    position = F.struct(*_SPLIT, F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.evaluation import once
 from tallyweave.functions.text import mentions
 from tallyweave.functions.times import utc_time_with_zone
-from tallyweave.sources.tables import stream_files, stream_rows
+from tallyweave.sources.tables import is_parquet, stream_files, stream_rows
 
 # The terms that mark a post as being about the pandemic.
 PANDEMIC_KEYWORDS = ("covid19", "covid-19", "coronavirus", "pandemic")
@@ -69,7 +69,7 @@ def read_feed_stream(spark: SparkSession, location: str, **options: str) -> Data
     A location that ends in `.parquet` holds `seq` and `line`. Any other is a landing folder of
     text files, whose lines come with the `split` they lie in, to be numbered batch by batch.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if is_parquet(location):
         return stream_rows(spark, location, "post_feed", **options)
     split = F.struct(
         "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"

@@ -5,7 +5,7 @@ Malformed lines are dropped, and the last well-formed line of an id is the curre
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -13,6 +13,7 @@ from tallyweave.functions.evaluation import once
 from tallyweave.functions.numbers import numeric_id
 from tallyweave.operators.latest import latest_per_key
 from tallyweave.operators.skew import lookup_join
+from tallyweave.sources.lines import read_lines, scan_lines
 
 NO_TAGS = "#"
 
@@ -65,14 +66,9 @@ def tag_id_sets(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("line_no").alias("id"), once(tag_ids).alias("tag_ids"))
 
 
-def tag_codes(tags: DataFrame) -> DataFrame:
-    """Each distinct `name` of a dictionary with a number as its `code`."""
-    return tags.groupBy("name").agg(F.min("tag_id").alias("code"))
-
-
 def coded(tags: DataFrame) -> DataFrame:
-    """The dictionary with codes for names. Comparing tags is much cheaper by number."""
-    return lookup_join(tags, tag_codes(tags), "name").selectExpr("tag_id", "code AS name")
+    """The dictionary with each name replaced by its lowest tag id, which is cheaper to compare."""
+    return tags.withColumn("name", F.min("tag_id").over(Window.partitionBy("name")))
 
 
 def tag_names(tag_file_lines: DataFrame, tags: DataFrame) -> DataFrame:
@@ -87,14 +83,18 @@ def tag_names(tag_file_lines: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def with_tags(songs: DataFrame, tag_file_lines: DataFrame, tags: DataFrame) -> DataFrame:
-    """Add its `tags`, as the dictionary `tags` names them, to every song; none if it is untagged."""
+    """Add its `tags`, as the dictionary `tags` names them, to every song, untagged ones too."""
     no_tags = F.array().cast(ArrayType(tags.schema["name"].dataType))
     tagged = songs.join(tag_names(tag_file_lines, tags), "id", "left")
     return tagged.withColumn("tags", F.coalesce("tags", no_tags))
 
 
-def tagged_songs(
-    catalogue_lines: DataFrame, tag_file_lines: DataFrame, dictionary_lines: DataFrame
+def read_tagged_songs(
+    spark: SparkSession, catalogue_path: str, tag_file_path: str, dictionary_path: str
 ) -> DataFrame:
-    """`id`, `title`, `artist` and `tags` of every song."""
-    return with_tags(catalogue(catalogue_lines), tag_file_lines, dictionary(dictionary_lines))
+    """`id`, `title`, `artist` and `tags` of every song in the three files."""
+    return with_tags(
+        catalogue(scan_lines(spark, catalogue_path)),
+        read_lines(spark, tag_file_path),
+        dictionary(scan_lines(spark, dictionary_path)),
+    )

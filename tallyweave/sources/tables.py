@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyweave import files
-from tallyweave.session import batch_bytes
+from tallyweave.sizing import batch_bytes
 
 LINES = "line_no bigint, line string"
 
@@ -38,6 +38,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet at any path with the declared schema of table `name`."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave import files
 from tallyweave.operators.running import order_block
-from tallyweave.operators.skew import estimated_bytes
 from tallyweave.scratch import scratch_folder
-from tallyweave.session import batch_bytes
+from tallyweave.sizing import batch_bytes, estimated_bytes
 
 StartJob = Callable[..., StreamingQuery]
 

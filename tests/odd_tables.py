@@ -94,7 +94,8 @@ def _posts() -> list[tuple]:
     rows = []
     for n in range(300):
         topic = _random.choice(near_misses if n % 5 == 0 else topics)
-        text = _sentence() + _random.choice([" ", ". ", "!", "?\n", "\n"]) + topic + " " + _sentence()
+        opening = _sentence() + _random.choice([" ", ". ", "!", "?\n", "\n"])
+        text = f"{opening}{topic} {_sentence()}"
         received_at = _START + timedelta(minutes=13 * n)
         rows.append(
             (
@@ -120,7 +121,8 @@ def _post_feed() -> list[tuple]:
         [
             '{"delete":{"id":1}}',
             '{"id":1,"text":"deleted beforehand"}',
-            '{"id":2,"created_at":"2021-04-01T04:20:00Z","user":{"id":2},"text":"a\\nb","lang":"en",'
+            '{"id":2,"created_at":"2021-04-01T04:20:00Z","user":{"id":2},'
+            '"text":"a\\nb","lang":"en",'
             '"place":{"country":"Aland","town":"x"},"quoted":{"id":3,"lang":"sv"}}',
             '{"place":{},"id":-3,"created_at":"2021-04-31T00:00:00Z","user":{"id":"x"}}',
             '{"id":4,"place":"nowhere","user":[1],"lang":"en","created_at":"2021-04-01 04:20:00"}',
@@ -153,11 +155,12 @@ def _post_feed() -> list[tuple]:
 
 
 def _rated_sentences() -> list[tuple]:
+    ratings = [0, 1, 2, 3, 4, 4, -1, 9, None]
     rows = [
-        (n, _sentence(), _random.choice([0, 1, 2, 3, 4, 4, -1, 9, None]), "train" if n % 4 else "test")
-        for n in range(120)
+        (n, _sentence(), _random.choice(ratings), "train" if n % 4 else "test") for n in range(120)
     ]
-    return [*rows, *rows[:9], (200, None, 2, "train"), (201, "...", 2, "train"), (202, "", 0, "test")]
+    wordless = [(200, None, 2, "train"), (201, "...", 2, "train"), (202, "", 0, "test")]
+    return [*rows, *rows[:9], *wordless]
 
 
 def _members() -> list[tuple]:
@@ -195,7 +198,8 @@ def _like_edges() -> list[tuple]:
 
 def _song_lines() -> list[tuple]:
     regular = [
-        f"{n}\t{_random.choice(['Same', 'Same', f'Song {n}'])}\tArtist {n % 3}" for n in range(10, 130)
+        f"{n}\t{_random.choice(['Same', 'Same', f'Song {n}'])}\tArtist {n % 3}"
+        for n in range(10, 130)
     ]
     return _numbered(
         [

@@ -98,7 +98,10 @@ def test_leaderboard_from_a_text_dump_is_the_same_after_a_rerun(spark, tmp_path)
 
 def test_exports_merge_by_id_and_loading_one_again_changes_nothing(spark, tmp_path):
     first = write_lines(
-        tmp_path / "first.xml", "junk", '<row Id="1" Reputation="1"/>', '<row Id="2" Reputation="2"/>'
+        tmp_path / "first.xml",
+        "junk",
+        '<row Id="1" Reputation="1"/>',
+        '<row Id="2" Reputation="2"/>',
     )
     second = write_lines(tmp_path / "second.xml", '<row Id="2" Reputation="20"/>', '<row Id="3"/>')
     for export in (first, second, first):
@@ -114,7 +117,7 @@ def test_exports_merge_by_id_and_loading_one_again_changes_nothing(spark, tmp_pa
 def test_similarity_graph_from_three_text_files(spark, tmp_path):
     # These songs are made up for the test.
     inputs = [
-        write_lines(tmp_path / "songs.txt", '0\t"Open\tAda', "2\tShut \\/\tBo", "3\tFew\tBo", "bad"),
+        write_lines(tmp_path / "songs.txt", '0\t"Open\tAda', "2\tShut \\/\tBo", "3\tFew\tBo", "x"),
         write_lines(tmp_path / "tags.txt", "0 1 2", "#", "0 1 2 3", "0 1"),
         write_lines(tmp_path / "names.txt", "0, rock", "1, pop", "2, 80's", "3, r&b"),
     ]

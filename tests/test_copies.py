@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallyweave.operators.similarity import SimilarityGraph
+from tallyweave.operators.similarity import SimilarityGraph, summaries
 from tests import brute_force
 from tests.support import assert_rows, frame
 
@@ -57,14 +57,15 @@ def test_nearest(graph, best_first):
         for key, neighbors in best_first.items()
         for rank, neighbor in enumerate(neighbors[:10], start=1)
     ]
-    assert_rows(graph.nearest(10), expected)
+    assert_rows(summaries.nearest_neighbors(graph, 10), expected)
 
 
 def test_clusters(graph, items, links):
-    assert_rows(graph.clusters(), brute_force.components(items, [link[:2] for link in links]))
+    expected = brute_force.components(items, [link[:2] for link in links])
+    assert_rows(summaries.clusters(graph), expected)
 
 
 def test_earlier_matches(graph, best_first):
     earlier = {key: [n for n in found if n[0] < key] for key, found in best_first.items()}
     expected = [(key, len(found), *found[0]) for key, found in earlier.items() if found]
-    assert_rows(graph.earlier_matches(graph.members), expected)
+    assert_rows(summaries.earlier_matches(graph, graph.members), expected)

@@ -52,7 +52,9 @@ class Truth:
 def within(estimates: dict, exact: dict, share: float, slack: int) -> float:
     """The part of the estimates that is off by at most `share` or `slack`, whichever is more."""
     assert estimates.keys() == exact.keys()
-    return fmean(abs(estimates[key] - true) <= max(share * true, slack) for key, true in exact.items())
+    return fmean(
+        abs(estimates[key] - true) <= max(share * true, slack) for key, true in exact.items()
+    )
 
 
 def is_function_of(pairs) -> bool:

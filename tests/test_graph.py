@@ -98,7 +98,8 @@ def test_vertex_joins_differ_only_on_unmatched_vertices(spark, example):
 
 def test_stored_graph_keeps_every_edge_and_has_all_its_ends(spark, example, tmp_path):
     likes = [(1, 1, None), (1, 77, 2), (1, 77, 2)]
-    stored = social.store_graph(example[0], frame(spark, likes, SCHEMAS["like_edges"]), str(tmp_path))
+    edges = frame(spark, likes, SCHEMAS["like_edges"])
+    stored = social.store_graph(example[0], edges, str(tmp_path))
     assert_rows(stored.edges, likes)
     assert_rows(stored.vertices.select("id"), zip([1, 2, 3, 4, 5, 6, 77]))
     assert Graph.without_edges(stored.vertices).triplets().isEmpty()
@@ -116,7 +117,7 @@ def test_union_find_within_a_task(edges):
 def test_strong_components_within_a_task(edges):
     leaders = dict(strong_components._components_of_part(edges))
     expected = {row[0]: row[1] for row in brute_force.strong_components(ends_of(edges), edges)}
-    lowest = {member: min(m for m in leaders if leaders[m] == leaders[member]) for member in leaders}
+    lowest = {own: min(m for m in leaders if leaders[m] == leaders[own]) for own in leaders}
     assert lowest == expected
 
 

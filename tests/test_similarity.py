@@ -58,7 +58,7 @@ def test_no_pair_is_missed_at_any_threshold(case, joined):
 @given(st.floats(0, 1, exclude_max=True))
 def test_size_bands_cover_all_sizes_with_widths_that_any_match_can_fill(threshold):
     bands = size_bands(threshold)
-    assert [smallest for smallest, *_ in bands] == [1, *(largest + 1 for _, largest, _ in bands[:-1])]
+    assert [band[0] for band in bands] == [1, *(largest + 1 for _, largest, _ in bands[:-1])]
     assert all(width <= math.floor(smallest * threshold) + 1 for smallest, _, width in bands)
 
 
@@ -71,7 +71,8 @@ def test_a_threshold_that_everything_or_nothing_passes_is_refused(threshold):
 def test_scores_of_given_pairs(spark):
     sizes = {0: 0, 1: 0, 6: 6, 7: 7, 8: 8, 10: 10, 63: 63, 90: 90}
     sets = as_frame(spark, {key: range(size) for key, size in sizes.items()})
-    pairs = frame(spark, [(7, 6), (8, 6), (7, 10), (63, 90), (0, 1), (6, 404)], "src long, dst long")
+    given_pairs = [(7, 6), (8, 6), (7, 10), (63, 90), (0, 1), (6, 404)]
+    pairs = frame(spark, given_pairs, "src bigint, dst bigint")
     assert_rows(
         score_pairs(pairs, sets).select("common", "combined", "weight"),
         [(6, 7, 0.8571428571428571), (6, 8, 0.75), (7, 10, 0.7), (63, 90, 0.7), (0, 0, 0.0)],

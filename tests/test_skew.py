@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweave.jobs.averages import smoothing_step
+from tallyweave.operators import skew
 from tallyweave.operators.graph import Graph
 from tallyweave.operators.graph.components import connected_components
 from tallyweave.operators.graph.fanout import Fanout
@@ -38,12 +39,14 @@ def as_if_large(spark):
 def events(spark, as_if_large):
     """Half of the rows have key 0, and a few have none."""
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 101 > 0 THEN id % 997 END AS key"
-    return spark.range(ROWS, numPartitions=32).selectExpr("id AS seq", key, "double(id % 13) AS value")
+    numbers = spark.range(ROWS, numPartitions=32)
+    return numbers.selectExpr("id AS seq", key, "double(id % 13) AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_spreads_a_hot_key(spark, events, how):
-    lookup = spark.range(1 if how == "left_anti" else 0, 900).selectExpr("id AS key", "-id AS found")
+    first_key = 1 if how == "left_anti" else 0
+    lookup = spark.range(first_key, 900).selectExpr("id AS key", "-id AS found")
     joined = lookup_join(events, lookup, "key", how)
     assert "Broadcast" not in physical_plan(joined)
     assert_rows(joined, rows_of(events.join(lookup, "key", how)))
@@ -73,6 +76,15 @@ def test_tiled_join_spreads_the_pairs_of_a_busy_key(spark, as_if_large):
     assert largest_partition_share(joined) < BALANCED
 
 
+def test_tiled_join_splits_the_long_side_of_a_lopsided_key_without_repeating_it(spark, events):
+    few = spark.range(3_000).selectExpr("id % 1000 AS key", "id AS other")
+    (grid,) = skew._grids(events, few, ["key"]).collect()
+    assert grid["_left_parts"] > 10 and grid["_right_parts"] == 1
+    joined = tiled_join(events, few, "key")
+    assert_rows(joined, rows_of(events.join(few, "key")))
+    assert largest_partition_share(joined) < BALANCED
+
+
 def test_running_totals_equal_a_plain_window(spark, events):
     rows = events.withColumn("high", F.nullif("value", F.lit(0.0)))
     opening = spark.sql("SELECT 0L AS key, 100D AS value, 5D AS high")
@@ -118,7 +130,8 @@ def test_graph_operators_spread_a_hub(spark, events):
     edges = events.dropna().selectExpr("key AS src", "seq AS dst")
     vertices = spark.range(ROWS).withColumn("age", F.col("id") % 80)
     triplets = Graph(vertices, edges).triplets()
-    assert triplets.where("src.age = src.id % 80 AND dst.age = dst.id % 80").count() == edges.count()
+    right = triplets.where("src.age = src.id % 80 AND dst.age = dst.id % 80")
+    assert right.count() == edges.count()
 
     with Fanout(edges) as fanout:
         sent = fanout.send(vertices)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions import binary, numbers, text, times, xml
 from tallyweave.operators.sentiment import external_model_scorer, label_sentiment, lexicon_scorer
-from tallyweave.sources.lines import read_lines
+from tallyweave.sources.lines import read_lines, scan_lines
 from tallyweave.sources.tables import read_table
 from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
@@ -28,6 +28,8 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
     splits = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, splits):
         assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines))
+        scanned = scan_lines(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [row.line for row in scanned] == lines
 
 
 def test_numbers_are_parsed_strictly(spark):
@@ -80,7 +82,8 @@ def test_words_and_keywords(spark):
 def test_a_lexicon_too_large_to_inline_gives_the_same_classes(spark, odd_dir):
     posts, lexicon = (read_table(spark, odd_dir, name) for name in ("posts", "sentiment_lexicon"))
     inlined = label_sentiment(posts, lexicon_scorer(lexicon)).select("seq", "cls")
-    joined = label_sentiment(posts, lexicon_scorer(lexicon, max_inline_words=2)).select("seq", "cls")
+    by_join = lexicon_scorer(lexicon, max_inline_words=2)
+    joined = label_sentiment(posts, by_join).select("seq", "cls")
     assert "Exchange" not in physical_plan(inlined)
     assert_rows(joined, rows_of(inlined))
 

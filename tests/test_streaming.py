@@ -64,9 +64,12 @@ class Feeder:
 
 def test_running_average_upserts_only_changed_keys(spark, tmp_path):
     mirror = ConnectorTable(
-        "parquet", {"path": str(tmp_path / "mirror")}, {"word": "msg_key", "count": "float(avg_value)"}
+        "parquet",
+        {"path": str(tmp_path / "mirror")},
+        columns={"word": "msg_key", "count": "float(avg_value)"},
     )
-    job = Feeder(spark, tmp_path, "kv_messages", partial(averages.start_running_average, mirror=mirror))
+    start = partial(averages.start_running_average, mirror=mirror)
+    job = Feeder(spark, tmp_path, "kv_messages", start)
     job.send()
     assert_rows(job.table("avg"), [])
     job.send(("a", 1), ("b", 10), ("a", 3))
@@ -135,10 +138,12 @@ def test_a_step_without_combine_carries_its_state_across_batches(spark, tmp_path
         return (seen,), (" ".join(f"{number:g}" for number in seen),)
 
     step = Step(["value"], "recent array<double>", "last_two string", remember)
-    job = Feeder(spark, tmp_path, "kv_messages", partial(averages.start_smoothed_average, step=step))
+    start = partial(averages.start_smoothed_average, step=step)
+    job = Feeder(spark, tmp_path, "kv_messages", start)
     job.send(("a", 1), ("b", 2), ("a", 3))
     job.send(("a", 4))
-    assert_rows(job.table("events"), [(0, "a", "1"), (1, "b", "2"), (2, "a", "1 3"), (3, "a", "3 4")])
+    expected = [(0, "a", "1"), (1, "b", "2"), (2, "a", "1 3"), (3, "a", "3 4")]
+    assert_rows(job.table("events"), expected)
 
 
 def test_deduplication_refuses_messages_without_offsets(spark, tmp_path):
@@ -204,7 +209,9 @@ def test_published_messages_feed_the_running_average(spark, tmp_path):
 
 
 def test_kafka_records_take_the_shape_of_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     messages = from_kafka_records(frame(spark, [("é".encode(), b"7", "avg", 2, 40, NOON)], schema))
     assert messages.dtypes == frame(spark, [], SCHEMAS["kv_messages"]).dtypes
     assert_rows(messages, [(40, "avg", 2, 40, NOON, "é", "7")])

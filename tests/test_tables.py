@@ -69,7 +69,7 @@ def test_a_failed_write_is_invisible_even_to_plain_readers(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.append(frame(spark, [("a", 1)], SCHEMA), 0)
     with pytest.raises(Exception, match="simulated failure"):
-        table.append(spark.range(1).selectExpr("raise_error('simulated failure') key", "id value"), 1)
+        table.append(spark.sql("SELECT raise_error('simulated failure') key, 1 value"), 1)
     table.append(frame(spark, [("b", 2)], SCHEMA), 1)
     assert_rows(spark.read.parquet(str(tmp_path)), [("a", 1, 0), ("b", 2, 1)])
 
