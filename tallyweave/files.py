@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,18 +28,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def _list(spark: SparkSession, path: str):
+    file_system, location = _resolve(spark, path)
+    return spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder; none if the folder is missing."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return [child.getName() for child in _list(spark, path)] if exists(spark, path) else []
 
 
 def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers of the `column=N` folders inside a folder, in rising order."""
-    parts = (name.partition("=") for name in children(spark, path))
-    return sorted(int(number) for name, _, number in parts if name == column)
+    if not exists(spark, path):
+        return []
+    # Fetched as one text, because thousands of separate calls to the JVM would take seconds.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(_list(spark, path))
+    return sorted(map(int, re.findall(rf"/{column}=(-?[0-9]+)[,}}]", listing)))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -41,20 +41,18 @@ def start_sentiment_counts(
     tracking: Tracking = Tracking(),
     interval: str | None = None,
     mirror: ConnectorTable | None = None,
-    show: bool = True,
 ) -> StreamingQuery:
     """Keep table `sentiment_count` at the number of tracked posts per country and class.
 
-    With `show`, each micro-batch prints its first ten countries with their class and with their
-    text. Changed counts also go to `mirror`, if there is one.
+    Each micro-batch prints its first ten countries with their class and with their text. Changed
+    counts also go to `mirror`, if there is one.
     """
     counts = _count_table(posts, output)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        if show:
-            first = label_sentiment(preview_rows(batch), scorer)
-            show_preview(first, batch_id, ["country", "cls"], ["country", "text"])
-        counts.upsert(sentiment_counts(label_sentiment(batch, scorer)), batch_id)
+        with cached(label_sentiment(batch, scorer)) as labelled:
+            counts.upsert(sentiment_counts(labelled), batch_id)
+            show_preview(preview_rows(labelled), batch_id, ["country", "cls"], ["country", "text"])
         if mirror is not None:
             changed = counts.read_batch(batch_id).select(*counts.key)
             mirror.upsert(counts.read(matching=changed), batch_id)
@@ -120,7 +118,6 @@ def start_post_preview(
     output: str,
     tracking: Tracking = Tracking(),
     interval: str | None = None,
-    show: bool = True,
 ) -> StreamingQuery:
     """Print the first ten tracked posts of every micro-batch, and log them in table `previews`."""
     schema = "batch_day date, row_no int, seq bigint, country string, cls int, text string"
@@ -128,8 +125,7 @@ def start_post_preview(
 
     def preview(batch: DataFrame, batch_id: int) -> None:
         previews.append(label_sentiment(preview_rows(batch), scorer), batch_id)
-        if show:
-            show_preview(previews.read_batch(batch_id), batch_id, ["country", "cls", "text"])
+        show_preview(previews.read_batch(batch_id), batch_id, ["country", "cls", "text"])
 
     day = utc_date(F.col("received_at")).alias("batch_day")
     tracked = tracking.select(posts).select(day, "seq", "country", "text")

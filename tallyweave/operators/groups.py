@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ARROW_ROWS = 10_000
+_PLAIN_TYPES = (pa.bool_(), pa.int32(), pa.int64(), pa.float64(), pa.string())
 
 
 def visit_groups(
@@ -32,7 +33,7 @@ def visit_groups(
 
     def keyed_records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, tuple]]:
         for batch in batches:
-            columns = [column.to_pylist() for column in batch.columns]
+            columns = [_to_list(column) for column in batch.columns]
             yield from zip(zip(*columns[:width]), zip(*columns[width:]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,3 +48,13 @@ def visit_groups(
     others = [name for name in rows.columns if name not in group]
     ordered = rows.select(*group, *others).repartition(*group).sortWithinPartitions(*group, order)
     return ordered.mapInArrow(run, schema)
+
+
+def _to_list(column: pa.Array) -> list:
+    """The same as `to_pylist`, but by way of numpy where possible, which is many times faster."""
+    if column.null_count:
+        present = iter(_to_list(column.drop_null()))
+        return [next(present) if valid else None for valid in _to_list(column.is_valid())]
+    if column.type in _PLAIN_TYPES:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()

@@ -147,6 +147,7 @@ def country_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     class_counts = [
         F.count_if(F.col("cls") == cls).alias(name) for cls, name in enumerate(_CLASS_COLUMNS)
     ]
+    # The ranking sees one row per country.
     return (
         country_projection(spark, data_dir)
         .groupBy("country")

@@ -1,75 +1,29 @@
-"""Parquet tables that a batch or stream can write to again without harm.
+"""Parquet tables that a rerun job or a replayed micro-batch can write to again without harm.
 
-Plain Parquet has no merge, so every write goes to a new numbered folder, which a rename makes
-visible in one step. Writing a number that is already there changes nothing, and that is what
-makes a replayed micro-batch safe. Reading `before` a number shows the table as that batch
-found it. A table has one writer at a time.
+Plain Parquet has no merge, so every write adds a numbered batch, and the kind of table says how
+batches combine when it is read. Reading `before` a number shows the table as that batch found it.
 """
 
 from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyweave import files
 from tallyweave.operators.latest import latest_per_key
+from tallyweave.sinks.batches import BATCH, Batches
 
 DELETED = "_deleted"
 
-_BATCH = "batch_id"
 _DESCRIPTION = "_table.json"
 
 
-class _Batches:
-    """The `batch_id=N` folders under one path."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._written: dict[int, files.OwnFolder] = {}
-
-    def __contains__(self, batch_id: int) -> bool:
-        return files.exists(self._spark, self._folder(batch_id))
-
-    def ids(self, before: int | None = None) -> list[int]:
-        found = files.partition_numbers(self._spark, self._path, _BATCH)
-        return [batch_id for batch_id in found if before is None or batch_id < before]
-
-    def add(self, batch_id: int, rows: DataFrame) -> None:
-        if batch_id in self:
-            # A stateful stream saves its state only when every row of the batch has been read.
-            rows.write.format("noop").mode("append").save()
-            return
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        folder = files.OwnFolder(self._spark, self._path, "_unfinished")
-        rows.select(*typed).write.parquet(folder.path)
-        folder.publish(self._folder(batch_id))
-        self._written[batch_id] = folder
-
-    def read(self, batch_ids: Iterable[int]) -> DataFrame:
-        schema = StructType([*self._schema, StructField(_BATCH, LongType())])
-        folders = [self._folder(batch_id) for batch_id in batch_ids]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(*nulls).where(F.lit(False))
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
-
-    def remove_own(self, before: int) -> None:
-        """Remove outdated folders, but only those that this very object wrote."""
-        for batch_id in [written for written in self._written if written < before]:
-            self._written.pop(batch_id).remove()
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/{_BATCH}={batch_id}"
-
-
 class Table:
     """A table folder. Opening it creates it if it is missing and checks its layout if not."""
 
@@ -79,9 +33,10 @@ class Table:
         self.path = path
         self.schema = schema.toNullable()
         description = {"kind": type(self).__name__, "schema": self.schema.toDDL(), **layout}
-        if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
+        stored = _description(spark, path)
+        if stored is None:
             files.write_text(spark, f"{path}/{_DESCRIPTION}", json.dumps(description))
-        elif (stored := _description(spark, path)) != description:
+        elif stored != description:
             raise ValueError(f"{path} holds {stored}, not {description}")
 
 
@@ -90,45 +45,44 @@ class AppendTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
-        self._batches = _Batches(spark, path, self.schema)
+        self._batches = Batches(spark, path, self.schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._batches.add(batch_id, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._batches.read(self._batches.ids(before)).drop(_BATCH)
+        return self._batches.read(self._batches.ids(before)).drop(BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._batches.read([batch_id]).drop(_BATCH)
+        return self._batches.read([batch_id]).drop(BATCH)
 
 
 class SnapshotTable(Table):
     """A table that is replaced as a whole. Readers see the newest complete version."""
 
-    KEPT_VERSIONS = 16
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
-        self._versions = _Batches(spark, path, self.schema)
+        self._versions = Batches(spark, path, self.schema)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if batch_id is None:
-            batch_id = max(self._versions.ids(), default=-1) + 1
+        batch_id = _next_or_same(self.path, self._versions, batch_id)
         self._versions.add(batch_id, rows)
-        self._versions.remove_own(before=batch_id - self.KEPT_VERSIONS)
+        # If this batch is replayed, it will need the version before it again.
+        self._versions.tidy_up(needed=self._versions.ids()[-2:])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._versions.read(self._versions.ids(before)[-1:]).drop(_BATCH)
+        return self._versions.read(self._versions.ids(before)[-1:]).drop(BATCH)
 
 
 class KeyedTable(Table):
     """One row per key, where a later batch replaces or deletes the row of an earlier one.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. Every
-    `COMPACT_AFTER` batches the changes are folded into a snapshot, which keeps reads short.
+    An upsert writes only the changed rows. To keep reads short, every `FOLD` batches are folded
+    into one, every `FOLD` of those again, and so on. A row is thus rewritten only a logarithmic
+    number of times, however large the table grows.
     """
 
-    COMPACT_AFTER = 32
+    FOLD = 16
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], **layout
@@ -136,8 +90,8 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, key=list(key), **layout)
         self.key = list(key)
         stored = StructType([*self.schema, StructField(DELETED, BooleanType())])
-        self._changes = _Batches(spark, f"{path}/changes", stored)
-        self._snapshots = _Batches(spark, f"{path}/snapshots", stored)
+        self._changes = Batches(spark, f"{path}/changes", stored)
+        self._folds = Batches(spark, f"{path}/folded", stored)
 
     def is_new(self) -> bool:
         """Whether nothing has been upserted yet."""
@@ -145,52 +99,62 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Apply at most one row per key. A true `DELETED` column, if present, removes the key."""
-        applied = self._changes.ids()
-        newest = max(applied, default=-1)
-        if batch_id is None:
-            batch_id = newest + 1
-        elif batch_id < newest:
-            raise ValueError(f"{self.path} is at batch {newest} and cannot take batch {batch_id}")
-        snapshot = self._snapshots.ids()[-1:]
-        pending = [n for n in applied if n < batch_id and (not snapshot or n > snapshot[0])]
-        if len(pending) >= self.COMPACT_AFTER:
-            self._snapshots.add(pending[-1], self._worth_keeping(self._merged(before=batch_id)))
-            # What the previous snapshot and later changes hold stays, for readers under way.
-            for previous in snapshot:
-                self._snapshots.remove_own(before=previous)
-                self._changes.remove_own(before=previous + 1)
+        batch_id = _next_or_same(self.path, self._changes, batch_id)
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         self._changes.add(batch_id, rows)
+        if batch_id > 0 and batch_id % self.FOLD == 0 and batch_id - 1 not in self._folds:
+            self._fold(last=batch_id - 1)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that agree with a row of `matching`, if it is given.
 
         The columns of `matching` must be key columns. Null equals null.
         """
-        return self._merged(before, matching).where(~F.col(DELETED)).select(*self.schema.names)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch upserted."""
-        return self._changes.read([batch_id]).where(~F.col(DELETED)).select(*self.schema.names)
-
-    def _merged(self, before: int | None, matching: DataFrame | None = None) -> DataFrame:
-        snapshot = self._snapshots.ids(before)[-1:]
-        changes = [n for n in self._changes.ids(before) if not snapshot or n > snapshot[0]]
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
+        folds, changes = self._parts(before)
+        rows = self._read_parts(folds, changes)
         if matching is not None:
             wanted = matching.toDF(*(f"_wanted_{name}" for name in matching.columns)).distinct()
             same = (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns)
             rows = rows.join(wanted, reduce(operator.and_, same), "left_semi")
-        return self._merge(rows) if len(snapshot) + len(changes) > 1 else rows
+        if len(folds) + len(changes) > 1:
+            rows = self._merge(rows)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that the latest batch, whose id this is, upserted."""
+        return self._changes.read([batch_id]).where(~F.col(DELETED)).select(*self.schema.names)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, _BATCH)
+        return latest_per_key(rows, self.key, BATCH)
+
+    def _span(self, last: int) -> range:
+        """The batches in the fold that ends with `last`, whose number is a power of `FOLD`."""
+        length = self.FOLD
+        while (last + 1) % (length * self.FOLD) == 0:
+            length *= self.FOLD
+        return range(last + 1 - length, last + 1)
+
+    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The folds and the single batches that together hold each batch exactly once."""
+        spans: list[range] = []
+        for last in reversed(self._folds.ids(before)):
+            if not spans or last < spans[-1].start:
+                spans.append(self._span(last))
+        single = [n for n in self._changes.ids(before) if not any(n in span for span in spans)]
+        return [span[-1] for span in spans], single
+
+    def _read_parts(self, folds: list[int], changes: list[int]) -> DataFrame:
+        rows = self._changes.read(changes)
+        return rows.union(self._folds.read(folds)) if folds else rows
 
-    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(DELETED))
+    def _fold(self, last: int) -> None:
+        span = self._span(last)
+        inside = ([n for n in part if n in span] for part in self._parts(before=span.stop))
+        self._folds.add(last, self._merge(self._read_parts(*inside)))
+        folds, changes = self._parts()
+        self._folds.tidy_up(needed=folds)
+        self._changes.tidy_up(needed=changes)
 
 
 class TotalsTable(KeyedTable):
@@ -221,9 +185,6 @@ class VersionedTable(KeyedTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, F.struct(DELETED, self.version))
 
-    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
-        return rows
-
 
 _KINDS = {
     kind.__name__: kind
@@ -231,15 +192,11 @@ _KINDS = {
 }
 
 
-def _description(spark: SparkSession, path: str) -> dict:
-    return json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION}"))
-
-
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has written."""
-    if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
-        raise FileNotFoundError(f"there is no table at {path}")
     description = _description(spark, path)
+    if description is None:
+        raise FileNotFoundError(f"there is no table at {path}")
     return _KINDS[description.pop("kind")](spark, path, **description).read()
 
 
@@ -248,3 +205,16 @@ def write_output(rows: DataFrame, path: str) -> DataFrame:
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _description(spark: SparkSession, path: str) -> dict | None:
+    location = f"{path}/{_DESCRIPTION}"
+    return json.loads(files.read_text(spark, location)) if files.exists(spark, location) else None
+
+
+def _next_or_same(path: str, batches: Batches, batch_id: int | None) -> int:
+    """The id to write under. Only the newest batch can be a replay; an older id is a mistake."""
+    newest = max(batches.ids(), default=-1)
+    if batch_id is not None and batch_id < newest:
+        raise ValueError(f"{path} is at batch {newest} and cannot take batch {batch_id}")
+    return newest + 1 if batch_id is None else batch_id

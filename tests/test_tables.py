@@ -1,4 +1,4 @@
-"""Output tables and scratch storage: replays, compaction, and what may be removed."""
+"""Output tables and scratch storage: replays, folding, and what may be removed."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.scratch import materialize, scratch_scope, shared_folder, stage
+from tallyweave.sinks import batches
 from tallyweave.sinks.tables import (
     AppendTable,
     KeyedTable,
+    SnapshotTable,
     TotalsTable,
     VersionedTable,
     read_output,
@@ -24,8 +26,9 @@ CHANGES = f"{SCHEMA}, _deleted boolean"
 
 
 @pytest.fixture
-def compact_often(monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+def fold_often(monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FOLD", 2)
+    monkeypatch.setattr(batches, "GRACE_SECONDS", 0)
 
 
 def batches_in(folder: Path) -> list[int]:
@@ -46,19 +49,38 @@ def test_upserts_replace_and_delete_by_key(spark, tmp_path):
         table.upsert(frame(spark, [], SCHEMA), 0)
 
 
-def test_compaction_keeps_totals_and_removes_only_its_own_folders(spark, tmp_path, compact_often):
+def test_folding_keeps_totals_and_removes_only_its_own_folders(spark, tmp_path, fold_often):
     one = frame(spark, [("a", 1)], SCHEMA)
-    TotalsTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(one, 0)
+    earlier_run = TotalsTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch_id in (-1, 0):
+        earlier_run.upsert(one, batch_id)
     table = TotalsTable(spark, str(tmp_path), SCHEMA, ["key"])
-    for batch_id in (1, 2, 3, 4, 5, 6, 6):
+    for batch_id in (1, 2, 3, 4, 4, 5, 6):
         table.upsert(one, batch_id)
-    assert_rows(table.read(), [("a", 7)])
-    assert_rows(table.read(before=6), [("a", 6)])
-    assert batches_in(tmp_path / "changes") == [0, 4, 5, 6]
-    assert batches_in(tmp_path / "snapshots") == [3, 5]
+        assert_rows(table.read(), [("a", batch_id + 2)])
+    assert_rows(table.read(before=6), [("a", 7)])
+    assert batches_in(tmp_path / "changes") == [-1, 0, 6]
+    assert batches_in(tmp_path / "folded") == [3, 5]
 
 
-def test_a_deletion_outlasts_compaction_and_newer_versions(spark, tmp_path, compact_often):
+def test_a_deletion_in_a_small_fold_still_hides_the_row_of_a_large_one(spark, tmp_path, fold_often):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch_id, key in enumerate("abbbabb"):
+        table.upsert(frame(spark, [(key, batch_id, batch_id == 4)], CHANGES))
+    assert_rows(table.read(), [("b", 6)])
+
+
+def test_replaced_versions_stay_for_a_grace_period(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    for value in range(3):
+        table.replace(frame(spark, [("a", value)], SCHEMA))
+    assert batches_in(tmp_path) == [0, 1, 2]
+    monkeypatch.setattr(batches, "GRACE_SECONDS", 0)
+    table.replace(frame(spark, [("a", 3)], SCHEMA))
+    assert batches_in(tmp_path) == [2, 3]
+
+
+def test_a_deletion_outlasts_folding_and_newer_versions(spark, tmp_path, fold_often):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], version="value")
     for row in [("a", 1, True), ("b", 5, False), ("b", 3, False), ("c", 1, False), ("a", 9, False)]:
         table.upsert(frame(spark, [row], CHANGES))
