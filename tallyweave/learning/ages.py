@@ -10,6 +10,7 @@ from tallyweave.operators.skew import lookup_join
 from tallyweave.scratch import materialize, stage
 
 _TRUST_IN_ESTIMATES = 0.5
+_WEIGHT_OF_MEAN = 0.05
 
 
 def estimate_ages(
@@ -18,16 +19,19 @@ def estimate_ages(
     """Add `estimated_age` to the `wanted` ids, from the `known` rows of `id` and `age`.
 
     An unknown age becomes the weighted mean of the neighbours' ages, in which a neighbour with
-    many edges says less. Estimates then take part, at a discount, in the further steps. A member
-    whom no age reaches gets the mean known age.
+    many edges says less. Estimates then take part, at a discount, in the further steps. The mean
+    known age always has a small say, so it prevails for a member who has only hubs or nobody.
     """
     known = stage(known.select("id", "age"), mean=F.avg("age"))
+    mean_age = known.metrics["mean"] or 0.0
     neighbors = both_directions(materialize(neighbor_pairs(edges)))
     voices = materialize(out_degrees(neighbors).join(known.rows, "id", "left"))
     listeners = voices.where(F.col("age").isNull()).selectExpr("id AS dst")
     channels = materialize(lookup_join(neighbors, listeners, "dst", "left_semi"))
 
     trust = F.when(F.col("age").isNull(), _TRUST_IN_ESTIMATES).otherwise(1.0)
+    weighted_ages = F.sum(F.col("said") * F.col("weight")) + _WEIGHT_OF_MEAN * mean_age
+    estimate = (weighted_ages / (F.sum("weight") + _WEIGHT_OF_MEAN)).alias("estimated_age")
     speakers = voices.withColumn("estimated_age", F.lit(None).cast("double"))
     for _ in range(steps):
         said = speakers.select(
@@ -35,12 +39,8 @@ def estimate_ages(
             F.coalesce("age", "estimated_age").alias("said"),
             (trust / F.sqrt("out_deg")).alias("weight"),
         ).where(F.col("said").isNotNull())
-        heard = (
-            lookup_join(channels, said, "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg((F.sum(F.col("said") * F.col("weight")) / F.sum("weight")).alias("estimated_age"))
-        )
+        heard = lookup_join(channels, said, "src").groupBy(F.col("dst").alias("id")).agg(estimate)
         speakers = materialize(voices.join(heard, "id", "left"))
 
     estimates = wanted.join(speakers.select("id", "estimated_age"), "id", "left")
-    return estimates.fillna(known.metrics["mean"] or 0.0, ["estimated_age"])
+    return estimates.fillna(mean_age, ["estimated_age"])

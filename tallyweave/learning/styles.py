@@ -15,6 +15,7 @@ from tallyweave.scratch import materialize, stage
 STYLES = 20
 
 _SEED = 1
+_MAX_TAGS = 2**18
 _STEPS_PER_WRITE = 4
 
 
@@ -22,17 +23,18 @@ def cluster_by_tags(songs: DataFrame, k: int = STYLES, max_iterations: int = 25)
     """Add a `cluster_id` below `k` to songs with non-empty `elements`, by k-means.
 
     A song is a vector of length 1 with equal entries for its tags, so equal sets share a cluster
-    and a song with many tags weighs no more than one with few.
+    and a song with many tags weighs no more than one with few. The centres are dense, so they
+    span at most the `_MAX_TAGS` commonest tags.
     """
     named = stage(songs.withColumn("_terms", F.col("elements").cast("array<string>")))
     if not named.count:
         return songs.withColumn("cluster_id", F.lit(0))
-    vocabulary = CountVectorizer(inputCol="_terms", outputCol="_tags").fit(named.rows)
+    indexer = CountVectorizer(inputCol="_terms", outputCol="_tags", vocabSize=_MAX_TAGS)
+    vocabulary = indexer.fit(named.rows)
     unit_length = Normalizer(inputCol="_tags", outputCol="features")
     vectors = unit_length.transform(vocabulary.transform(named.rows))
     vectors = materialize(vectors.select(*songs.columns, "features"))
-    means = KMeans(k=k, seed=_SEED, maxIter=max_iterations, tol=1e-3, predictionCol="cluster_id")
-    return means.fit(vectors).transform(vectors).drop("features")
+    return _k_means(vectors, k, maxIter=max_iterations)
 
 
 def cluster_by_power_iteration(
@@ -65,11 +67,17 @@ def cluster_by_power_iteration(
                 points = materialize(points)
 
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(points)
-    means = KMeans(k=k, seed=_SEED, tol=1e-3, weightCol="copies", predictionCol="cluster_id")
-    per_set = means.fit(vectors).transform(vectors).selectExpr("id AS set_id", "cluster_id")
+    per_set = _k_means(vectors, k, weightCol="copies").selectExpr("id AS set_id", "cluster_id")
     return lookup_join(graph.members, per_set, "set_id").select("id", "cluster_id")
 
 
+def _k_means(vectors: DataFrame, k: int, **options) -> DataFrame:
+    """Replace `features` by a `cluster_id`."""
+    # The block solver fails when there are fewer than `k` distinct points.
+    means = KMeans(k=k, seed=_SEED, tol=1e-3, solver="row", predictionCol="cluster_id", **options)
+    return means.fit(vectors).transform(vectors).drop("features")
+
+
 def _projection(axis: str) -> Column:
     """The set's unit vector, projected on a fixed direction with entries of +1 and -1."""
     positive = F.size(F.filter("elements", lambda element: F.xxhash64(element, F.lit(axis)) > 0))

@@ -90,7 +90,7 @@ KEY_SESSION_AVERAGES = f"""{VALID_MESSAGES}, marked AS (
                         + INTERVAL 30 MINUTE AS opens
     FROM valid WHERE sent_at IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY msg_key ORDER BY sent_at) AS session
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY msg_key ORDER BY sent_at) AS session
     FROM marked
 )
 SELECT msg_key, min(sent_at) AS first_at, max(sent_at) AS last_at,

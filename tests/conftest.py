@@ -41,5 +41,5 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), TABLES)
