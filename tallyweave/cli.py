@@ -27,6 +27,7 @@ from tallyweave.operators.sentiment import lexicon_scorer
 from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD
 from tallyweave.plans import named_queries
 from tallyweave.session import build_session
+from tallyweave.sinks.connector import ConnectorTable
 from tallyweave.sinks.tables import read_output, write_output
 from tallyweave.sinks.topics import publish, to_messages
 from tallyweave.sources import songs as song_files
@@ -39,7 +40,6 @@ from tallyweave.sources.tables import read_rows, stream_files, stream_rows
 Command = Callable[[SparkSession, Namespace], object]
 
 _MESSAGE_JOBS = {
-    "running-average": averages.start_running_average,
     "deduplicated-average": averages.start_deduplicated_average,
     "hourly-average": averages.start_hourly_average,
     "session-averages": averages.start_session_averages,
@@ -49,7 +49,6 @@ _MESSAGE_JOBS = {
 }
 _FEED_JOBS = {"ingest-feed": post_feed.start_feed_ingest, "post-store": post_feed.start_post_store}
 _SENTIMENT_JOBS = {
-    "sentiment": sentiment.start_sentiment_counts,
     "sentiment-per-event": sentiment.start_counts_per_event,
     "sliding-sentiment": sentiment.start_sliding_sentiment,
     "post-preview": sentiment.start_post_preview,
@@ -116,9 +115,26 @@ def _paced(parser: ArgumentParser, interval: str = averages.DEFAULT_INTERVAL) ->
     return parser
 
 
+def _mirrored(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--mirror", metavar="FORMAT", help="also upsert through this connector")
+    for name, shape in (("option", "NAME=VALUE"), ("column", "NAME=SQL")):
+        parser.add_argument(f"--mirror-{name}", metavar=shape, action="append", default=[])
+    return parser
+
+
+def _mirror(args: Namespace) -> ConnectorTable | None:
+    options, columns = (
+        dict(pair.split("=", 1) for pair in pairs)
+        for pairs in (args.mirror_option, args.mirror_column)
+    )
+    return ConnectorTable(args.mirror, options, columns) if args.mirror else None
+
+
 def _add_user_commands(commands: _Commands) -> None:
     def rank(spark: SparkSession, args: Namespace) -> None:
         leaders = leaderboard.export_leaderboard(scan_lines(spark, args.dump), args.output, args.k)
+        if mirror := _mirror(args):
+            mirror.upsert(leaders)
         leaders.show(args.k, truncate=False)
 
     def live(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +149,7 @@ def _add_user_commands(commands: _Commands) -> None:
         user_table.load_user_export(read_lines(spark, args.dump), args.output)
 
     ranked = commands.add("leaderboard", rank, leaderboard.export_leaderboard, "dump", "output")
+    _mirrored(ranked)
     job = leaderboard.start_live_leaderboard
     for parser in (ranked, _paced(commands.add("live-leaderboard", live, job, "lines", "output"))):
         parser.add_argument("-k", type=int, default=leaderboard.LEADERS, help="users to keep")
@@ -146,6 +163,9 @@ def _add_message_commands(commands: _Commands) -> None:
         query = job(stream, output=args.output, topics=args.topics, interval=args.interval)
         query.awaitTermination()
 
+    def average(spark: SparkSession, args: Namespace) -> None:
+        consume(partial(averages.start_running_average, mirror=_mirror(args)), spark, args)
+
     def warm(spark: SparkSession, args: Namespace) -> None:
         archive = read_rows(spark, args.archive, "kv_messages")
         consume(partial(averages.start_warm_average, archive=archive), spark, args)
@@ -158,10 +178,10 @@ def _add_message_commands(commands: _Commands) -> None:
         if query := publish(messages, args.destination, args.checkpoint, args.interval):
             query.awaitTermination()
 
-    consumers = [
-        commands.add(name, partial(consume, job), job, "messages", "output")
-        for name, job in _MESSAGE_JOBS.items()
-    ]
+    job = averages.start_running_average
+    consumers = [_mirrored(commands.add("running-average", average, job, "messages", "output"))]
+    for name, job in _MESSAGE_JOBS.items():
+        consumers.append(commands.add(name, partial(consume, job), job, "messages", "output"))
     job = averages.start_warm_average
     consumers.append(commands.add("warm-average", warm, job, "archive", "messages", "output"))
     for parser in consumers:
@@ -190,6 +210,9 @@ def _add_post_commands(commands: _Commands) -> None:
             scorer = training.newest_model(spark, args.model).score
         track(partial(job, scorer=scorer), spark, args)
 
+    def count(spark: SparkSession, args: Namespace) -> None:
+        score(partial(sentiment.start_sentiment_counts, mirror=_mirror(args)), spark, args)
+
     def by_age(spark: SparkSession, args: Namespace) -> None:
         authors = member_vertices(read_rows(spark, args.members, "members"))
         score(partial(sentiment.start_sentiment_by_age, authors=authors), spark, args)
@@ -213,7 +236,8 @@ def _add_post_commands(commands: _Commands) -> None:
         _paced(commands.add(name, partial(from_feed, job), job, "feed", "output"))
     job = post_feed.start_tracked_posts
     add_tracker("track-posts", partial(track, job), job)
-    scored = [add_tracker(name, partial(score, job), job) for name, job in _SENTIMENT_JOBS.items()]
+    scored = [_mirrored(add_tracker("sentiment", count, sentiment.start_sentiment_counts))]
+    scored += [add_tracker(name, partial(score, job), job) for name, job in _SENTIMENT_JOBS.items()]
     job = sentiment.start_sentiment_by_age
     for parser in (*scored, add_tracker("sentiment-by-age", by_age, job, "members")):
         scorers = parser.add_mutually_exclusive_group(required=True)

@@ -11,6 +11,6 @@ def once(expression: Column) -> Column:
 
     The optimizer pushes a filter below a projection by copying the projected expression into
     it, which repeats a regular expression or a JSON parse for every use. It leaves the output
-    of a generator alone. Use it as the whole value of a `withColumn`.
+    of a generator alone. Use it as a whole column, not inside another expression.
     """
     return F.explode(F.array(expression))

@@ -1,4 +1,4 @@
-"""Words, sentences and keywords of free text in any script."""
+"""Words, sentences and keywords of free text in any script, and lines for reports."""
 
 from __future__ import annotations
 
@@ -35,3 +35,15 @@ def mentions(text: Column, keywords: Sequence[str]) -> Column:
     # The left edge is matched outright: Java's look-behind sees only half of a surrogate pair.
     pattern = f"[^{_LETTER_OR_DIGIT}](?iu:{choices})(?![{_LETTER_OR_DIGIT}])"
     return F.concat(F.lit(" "), text).rlike(pattern)
+
+
+def fill_in(template: str, *columns: str) -> Column:
+    """The template with a column's value for each `%s`; a null is written as `null`.
+
+    This gives the same text as `format_string`, which parses the template again for every row.
+    """
+    first, *gaps = template.split("%s")
+    pieces = [F.lit(first)]
+    for name, gap in zip(columns, gaps, strict=True):
+        pieces += [F.coalesce(F.col(name).cast("string"), F.lit("null")), F.lit(gap)]
+    return F.concat(*pieces)

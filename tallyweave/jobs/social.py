@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweave.functions.text import fill_in
 from tallyweave.operators.graph import Graph
 from tallyweave.operators.graph.components import connected_components
 from tallyweave.operators.graph.edges import degrees
@@ -66,10 +67,10 @@ def member_profiles(graph: Graph, age_limit: int = AGE_LIMIT) -> DataFrame:
 def follower_lines() -> list[Column]:
     """Readable sentences about a row of `follower_profiles`."""
     has_followers = F.col("avg_follower_age").isNotNull()
-    nobody = F.format_string(_NO_FOLLOWERS_LINE, "name")
-    liked = F.format_string(_LIKED_LINE, "id", "name", "in_deg")
-    oldest = F.format_string(_OLDEST_LINE, "oldest_follower_name", "name")
-    average = F.format_string(_AVERAGE_LINE, "name", "avg_follower_age")
+    nobody = fill_in(_NO_FOLLOWERS_LINE, "name")
+    liked = fill_in(_LIKED_LINE, "id", "name", "in_deg")
+    oldest = fill_in(_OLDEST_LINE, "oldest_follower_name", "name")
+    average = fill_in(_AVERAGE_LINE, "name", "avg_follower_age")
     return [
         liked.alias("liked_line"),
         F.when(has_followers, oldest).otherwise(nobody).alias("oldest_line"),
@@ -79,7 +80,7 @@ def follower_lines() -> list[Column]:
 
 def component_line() -> Column:
     """A readable sentence about a member's component; null if they are in none."""
-    sentence = F.format_string(_COMPONENT_LINE, "name", "component")
+    sentence = fill_in(_COMPONENT_LINE, "name", "component")
     return F.when(F.col("component").isNotNull(), sentence).alias("component_line")
 
 

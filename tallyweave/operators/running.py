@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,24 +13,21 @@ from tallyweave.sizing import shuffle_partitions
 
 Measures = Mapping[str, Callable[[str], Column]]
 
+BLOCK = "_block"
 
-def order_block(rows: DataFrame, order: str, blocks: int | None = None) -> Column:
-    """A block number that rises with the integer column `order` and splits `rows` about evenly.
+
+def with_order_blocks(rows: DataFrame, order: str, blocks: int | None = None) -> DataFrame:
+    """Add a `BLOCK` number that rises with the numeric column `order` and splits `rows` evenly.
 
     There is one block per shuffle partition unless `blocks` says otherwise.
     """
     blocks = blocks or shuffle_partitions(rows.sparkSession)
     shares = [block / blocks for block in range(1, blocks)]
-    quantiles = rows.approxQuantile(order, shares, 0.25 / blocks) if shares else []
-    if not quantiles:
-        return F.lit(0)
-    cuts = F.lit(sorted(set(quantiles)))
-
-    def advance(block: Column, step: Column) -> Column:
-        return F.when(F.col(order) > F.get(cuts, block + step - 1), block + step).otherwise(block)
-
-    halving_steps = [2**power for power in reversed(range(len(quantiles).bit_length()))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / blocks))) if shares else []
+    if not cuts:
+        return rows.withColumn(BLOCK, F.lit(0))
+    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol=BLOCK)
+    return cutter.transform(rows).withColumn(BLOCK, F.coalesce(F.col(BLOCK).cast("int"), F.lit(0)))
 
 
 def running_totals(
@@ -47,19 +46,19 @@ def running_totals(
     of `order`; each block is totalled, and the totals of earlier blocks are carried into it as
     one extra row. No window then sees more than one block, or one row per block.
     """
-    blocked = rows.withColumn("_block", order_block(rows, order))
-    totals = blocked.groupBy(*key, "_block").agg(
+    blocked = with_order_blocks(rows, order)
+    totals = blocked.groupBy(*key, BLOCK).agg(
         *(merge(name).alias(name) for name, merge in measures.items())
     )
     if opening is not None:
-        totals = totals.unionByName(opening.select(*key, *measures, F.lit(-1).alias("_block")))
+        totals = totals.unionByName(opening.select(*key, *measures, F.lit(-1).alias(BLOCK)))
 
-    earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.withColumns(
         {name: merge(name).over(earlier) for name, merge in measures.items()}
     )
     so_far = (
-        Window.partitionBy(*key, "_block")
+        Window.partitionBy(*key, BLOCK)
         .orderBy(F.desc("_carried"), order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -71,6 +71,7 @@ def signatures(sets: DataFrame, counts: DataFrame, threshold: float) -> DataFram
     size, width = F.col("size"), F.col("width")
     partner_size = F.greatest(size, F.col("smallest"))
     least_common = (F.floor(partner_size * float(threshold)) + 1).cast("int")
+    # A signature's elements are chosen from right to left: `position_0` is that of its last one.
     most_common = size - F.col("position_0") - 1 + width
     chosen = (
         _rarest_first(sets, counts)

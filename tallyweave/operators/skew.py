@@ -23,8 +23,8 @@ SALT = "_salt"
 _ROWS_PER_SAMPLE = 100
 _MIN_HOT_ROWS = 2_000
 _MIN_TILE_ROWS = 200
-# Tiles reach their tasks by hash, which evens out only if every task gets several.
-_TILES_PER_TASK = 8
+# Salts and tiles reach their tasks by hash, which evens out only if every task gets several.
+_PIECES_PER_TASK = 8
 
 
 def _sampled_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -49,8 +49,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
         partitions = shuffle_partitions(rows.sparkSession)
+        salts = _PIECES_PER_TASK * partitions
         if fits_broadcast(rows):
-            return cls(tuple(key), (), partitions)
+            return cls(tuple(key), (), salts)
         # The first row of the roll-up is the total of all keys.
         counts = (
             _sampled_hashes(rows, key)
@@ -61,7 +62,7 @@ class HotKeys:
             .take(2 * partitions + 1)
         )
         hashes = [key_hash for key_hash, n in counts[1:] if 2 * partitions * n >= counts[0][1]]
-        return cls(tuple(key), tuple(hashes), partitions)
+        return cls(tuple(key), tuple(hashes), salts)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -166,7 +167,7 @@ def _grids(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame |
     if not busiest:
         return None
 
-    tiles = _TILES_PER_TASK * partitions
+    tiles = _PIECES_PER_TASK * partitions
     pairs = sum(left_rows * right_rows for _, left_rows, right_rows in busiest)
     tile_rows = max(_MIN_TILE_ROWS, math.sqrt(pairs / tiles))
     hashes, *sides = zip(*busiest)

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.operators.groups import visit_groups
-from tallyweave.operators.running import order_block
+from tallyweave.operators.running import BLOCK, with_order_blocks
 from tallyweave.scratch import materialize
 
 State = tuple
 
-_BLOCK = "_block"
 _CARRIED = "_carried"
 
 
@@ -64,23 +63,24 @@ def map_with_state(
     batch at a time, so no key has to fit in memory.
     """
     state_names = step.state_fields().names
-    block = order_block(rows, order) if step.combine else F.lit(0)
-    events = rows.select(*key, block.alias(_BLOCK), order, *step.inputs)
+    blocked = with_order_blocks(rows, order, blocks=None if step.combine else 1)
+    events = blocked.select(*key, BLOCK, order, *step.inputs)
     if opening is not None:
-        opening = opening.select(*key, F.lit(0).alias(_BLOCK), *state_names)
+        opening = opening.select(*key, F.lit(0).alias(BLOCK), *state_names)
 
+    # `states` holds the state before each block, and under a null block the one after the last.
     if step.combine:
         summaries = _run_blocks(events, None, key, order, step, emit_outputs=False)
         states = _chain_blocks(summaries, opening, key, step)
     else:
         ends = _run_blocks(events, opening, key, order, step, emit_outputs=False)
-        states = ends.withColumn(_BLOCK, F.lit(None).cast("int"))
+        states = ends.withColumn(BLOCK, F.lit(None).cast("int"))
         states = states if opening is None else states.unionByName(opening)
 
     states = materialize(states)
-    starts = states.where(F.col(_BLOCK).isNotNull())
+    starts = states.where(F.col(BLOCK).isNotNull())
     outputs = _run_blocks(events, starts, key, order, step, emit_outputs=True)
-    return StepResult(outputs.drop(_BLOCK), states.where(F.col(_BLOCK).isNull()).drop(_BLOCK))
+    return StepResult(outputs.drop(BLOCK), states.where(F.col(BLOCK).isNull()).drop(BLOCK))
 
 
 def _run_blocks(
@@ -95,7 +95,7 @@ def _run_blocks(
     apply, state_fields = step.apply, step.state_fields()
     rows = events.withColumn(_CARRIED, F.lit(None).cast(state_fields))
     if starts is not None:
-        carried = starts.select(*key, _BLOCK, F.struct(*state_fields.names).alias(_CARRIED))
+        carried = starts.select(*key, BLOCK, F.struct(*state_fields.names).alias(_CARRIED))
         rows = rows.unionByName(carried, allowMissingColumns=True)
 
     def visit(records: Iterable[tuple]) -> Iterator[tuple]:
@@ -111,7 +111,7 @@ def _run_blocks(
             yield state
 
     fields = [events.schema[order], *step.output_fields()] if emit_outputs else state_fields.fields
-    return visit_groups(rows, [*key, _BLOCK], order, visit, StructType(fields))
+    return visit_groups(rows, [*key, BLOCK], order, visit, StructType(fields))
 
 
 def _chain_blocks(
@@ -120,7 +120,7 @@ def _chain_blocks(
     """The state before each block of a key, and after its last one under a null block."""
     combine = step.combine
     if opening is not None:
-        summaries = summaries.unionByName(opening.withColumn(_BLOCK, F.lit(-1)))
+        summaries = summaries.unionByName(opening.withColumn(BLOCK, F.lit(-1)))
 
     def visit(records: Iterable[tuple]) -> Iterator[tuple]:
         state = None
@@ -130,4 +130,4 @@ def _chain_blocks(
             state = tuple(summary) if state is None else combine(state, tuple(summary))
         yield None, *state
 
-    return visit_groups(summaries, key, _BLOCK, visit, summaries.drop(*key).schema)
+    return visit_groups(summaries, key, BLOCK, visit, summaries.drop(*key).schema)

@@ -120,7 +120,8 @@ def post_stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten posts shown for each micro-batch when the posts are replayed one day at a time."""
     output, scorer = scratch_folder(spark, "previews").path, _scorer(spark, data_dir)
     job = partial(sentiment.start_post_preview, scorer=scorer, output=output)
-    replay(_table(spark, data_dir), utc_day_number(F.col("received_at")), job)
+    posts = _table(spark, data_dir).withColumn("day", utc_day_number(F.col("received_at")))
+    replay(posts, "day", job)
     return read_output(spark, f"{output}/previews")
 
 

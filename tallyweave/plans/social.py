@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import band
+from tallyweave.functions.text import fill_in
 from tallyweave.jobs import social
 from tallyweave.jobs.social import AGE_LIMIT
 from tallyweave.learning.ages import estimate_ages
@@ -53,7 +54,7 @@ def social_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def members_aged_30_plus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members who are at least 30, with a report line each."""
     aged = _graph(spark, data_dir).vertices.where(F.col("age") >= AGE_LIMIT)
-    return _per_member(aged.withColumn("line", F.format_string("%s is %s", "name", "age")))
+    return _per_member(aged.withColumn("line", fill_in("%s is %s", "name", "age")))
 
 
 def map_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,9 @@ def map_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _told(graph: Graph, verb: str, *fields: str) -> DataFrame:
     """Each edge with these fields of both its ends, and a sentence about it."""
-    ends = [f"{end}.{field} AS {end}_{field}" for end in ("src", "dst") for field in fields]
-    line = f"format_string('%s {verb} %s', src.name, dst.name) AS line"
-    return graph.triplets().selectExpr(*ends, "edge.likes", line)
+    ends = [F.col(end)[field].alias(f"{end}_{field}") for end in ("src", "dst") for field in fields]
+    line = fill_in(f"%s {verb} %s", "src.name", "dst.name").alias("line")
+    return graph.triplets().select(*ends, "edge.likes", line)
 
 
 def like_triplets(spark: SparkSession, data_dir: str) -> DataFrame:

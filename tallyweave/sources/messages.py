@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.evaluation import once
 from tallyweave.functions.numbers import decimal_number
 from tallyweave.sources.tables import stream_rows
+from tallyweave.sources.validation import keep_valid
 
 DEFAULT_TOPIC = "avg"
 
@@ -65,11 +66,14 @@ def keyed_messages(messages: DataFrame, topics: str = DEFAULT_TOPIC) -> DataFram
     return on_topics(messages, topics).where(F.col("msg_key").isNotNull())
 
 
-def numeric_messages(messages: DataFrame, topics: str = DEFAULT_TOPIC) -> DataFrame:
-    """The keyed messages that hold a number, with that number as `value`. NaN is a number."""
-    return (
-        keyed_messages(messages, topics)
-        .withColumn("value", once(decimal_number(F.col("msg_value"))))
-        .where(F.col("value").isNotNull())
-        .drop("msg_value")
-    )
+def numeric_messages(
+    messages: DataFrame, topics: str = DEFAULT_TOPIC, strict: bool = False
+) -> DataFrame:
+    """The keyed messages that hold a number, with that number as `value`. NaN is a number.
+
+    If `strict`, a value that is present but not a number is an error.
+    """
+    value = once(decimal_number(F.col("msg_value")))
+    decoded = keyed_messages(messages, topics).withColumn("value", value)
+    complaint = F.concat(F.lit("not a number: "), "msg_value")
+    return keep_valid(decoded, F.col("value").isNotNull(), complaint, strict).drop("msg_value")

@@ -1,6 +1,7 @@
 """The three files of a tagged song catalogue, each given as a table of `line_no` and `line`.
 
-Malformed lines are dropped, and the last well-formed line of an id is the current one.
+The last well-formed line of an id is the current one. Malformed lines are dropped, unless
+`strict` makes them an error.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from tallyweave.functions.numbers import numeric_id
 from tallyweave.operators.latest import latest_per_key
 from tallyweave.operators.skew import lookup_join
 from tallyweave.sources.lines import read_lines, scan_lines
+from tallyweave.sources.validation import keep_valid
 
 NO_TAGS = "#"
 
@@ -40,18 +42,20 @@ def checked_dictionary_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _current(checked: DataFrame) -> DataFrame:
-    return latest_per_key(checked.where(F.col("id").isNotNull()), ["id"], "line_no").drop("line_no")
+def _current(checked: DataFrame, strict: bool) -> DataFrame:
+    complaint = F.concat(F.lit("malformed line "), F.col("line_no").cast("string"))
+    well_formed = keep_valid(checked, F.col("id").isNotNull(), complaint, strict)
+    return latest_per_key(well_formed, ["id"], "line_no").drop("line_no")
 
 
-def catalogue(lines: DataFrame) -> DataFrame:
+def catalogue(lines: DataFrame, strict: bool = False) -> DataFrame:
     """`id`, `title` and `artist` of every song."""
-    return _current(checked_catalogue_lines(lines))
+    return _current(checked_catalogue_lines(lines), strict)
 
 
-def dictionary(lines: DataFrame) -> DataFrame:
+def dictionary(lines: DataFrame, strict: bool = False) -> DataFrame:
     """`tag_id` and `name` of every tag."""
-    return _current(checked_dictionary_lines(lines)).withColumnRenamed("id", "tag_id")
+    return _current(checked_dictionary_lines(lines), strict).withColumnRenamed("id", "tag_id")
 
 
 def tag_tokens(line: Column) -> Column:

@@ -14,6 +14,7 @@ from tallyweave.functions.numbers import whole_number
 from tallyweave.functions.times import utc_time_with_millis
 from tallyweave.functions.xml import attribute, attribute_map, attribute_pairs, decode_entities
 from tallyweave.operators.latest import latest_per_key
+from tallyweave.sources.validation import keep_valid
 
 
 def _attribute(name: str) -> Column:
@@ -26,7 +27,8 @@ def _with_pairs(lines: DataFrame) -> DataFrame:
 
 def xml_rows(lines: DataFrame) -> DataFrame:
     """Every line with the map of its raw `attributes`, whatever their names."""
-    return _with_pairs(lines).select("line_no", attribute_map(F.col("pairs")).alias("attributes"))
+    attributes = once(attribute_map(F.col("pairs")))
+    return _with_pairs(lines).select("line_no", attributes.alias("attributes"))
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
@@ -48,13 +50,16 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def user_lines(lines: DataFrame, **attributes: str) -> DataFrame:
+def user_lines(lines: DataFrame, strict: bool = False, **attributes: str) -> DataFrame:
     """`line_no`, `id` and `reputation` of the lines that hold a user. Works on a stream too.
 
-    Each keyword adds a column with the raw value of an attribute: `location="Location"`.
+    Each further keyword adds a column with the raw value of an attribute: `location="Location"`.
+    If `strict`, a score that is not a number is an error.
     """
     extra = [_attribute(name).alias(column) for column, name in attributes.items()]
-    valid = checked_lines(lines).where(F.col("problem").isNull())
+    problem = F.col("problem")
+    complaint = F.when(problem == "bad_reputation", F.format_string("bad score of user %s", "id"))
+    valid = keep_valid(checked_lines(lines), problem.isNull(), complaint, strict)
     return valid.select("line_no", "id", "reputation", *extra)
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave import files
-from tallyweave.operators.running import order_block
+from tallyweave.operators.running import BLOCK, with_order_blocks
 from tallyweave.scratch import scratch_folder
 from tallyweave.sizing import batch_bytes, estimated_bytes
 
@@ -24,18 +24,19 @@ _BATCH = "replay_batch"
 _MIN_BATCHES = 2
 
 
-def replay(rows: DataFrame, batch_number: Column, start_job: StartJob) -> None:
-    """Feed `rows` to a job as one micro-batch per `batch_number`, lowest first, then stop it.
+def replay(rows: DataFrame, batch_column: str, start_job: StartJob) -> None:
+    """Feed `rows` to a job as one micro-batch per `batch_column` value, lowest first, then stop it.
 
-    `batch_number` is a non-null integer. The job is started as `start_job(stream, interval=...)`.
+    The values are non-null integers. The job is started as `start_job(stream, interval=...)`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder.path}/waiting", f"{folder.path}/landing"
-    rows.withColumn(_BATCH, batch_number).write.partitionBy(_BATCH).parquet(waiting)
+    rows.withColumnRenamed(batch_column, _BATCH).write.partitionBy(_BATCH).parquet(waiting)
     files.make_folder(spark, landing)
 
-    stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+    schema = rows.drop(batch_column).schema
+    stream = spark.readStream.schema(schema).parquet(landing, recursiveFileLookup=True)
     query = start_job(stream, interval="0 seconds")
     try:
         for number in files.partition_numbers(spark, waiting, _BATCH):
@@ -55,4 +56,4 @@ def replay_in_order(
     if batches is None:
         full_batches = math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession))
         batches = max(_MIN_BATCHES, full_batches)
-    replay(rows, order_block(rows, order, batches), start_job)
+    replay(with_order_blocks(rows, order, batches), BLOCK, start_job)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyweave.cli import build_parser, main
 from tallyweave.sinks.tables import read_output
 from tests.odd_tables import TABLES
-from tests.support import assert_rows, side_by_side
+from tests.support import assert_rows, rows_of, side_by_side
 
 SONG_FILES = "song_lines song_tag_lines tag_lines"
 
@@ -143,6 +143,28 @@ def test_published_rows_can_be_averaged(spark, odd_dir, tmp_path, streamed):
     assert read_output(spark, f"{tmp_path}/avg").count() == len(liked)
 
 
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        ("leaderboard {data}/user_dump.parquet {out} -k 1", "id", "11"),
+        ("running-average {data}/kv_messages.parquet {out} --once", "upper(msg_key)", "RARE"),
+        (
+            "sentiment {data}/posts.parquet {out} --once"
+            " --lexicon {data}/sentiment_lexicon.parquet",
+            "country_key",
+            "Aland2",
+        ),
+    ],
+)
+def test_results_can_be_mirrored_through_a_connector(
+    spark, odd_dir, tmp_path, command, column, expected
+):
+    words = [word.format(data=odd_dir, out=tmp_path) for word in command.split()]
+    mirror = ["--mirror", "parquet", "--mirror-option", f"path={tmp_path}/mirror"]
+    assert main([*words, *mirror, "--mirror-column", f"key={column}"], spark) == 0
+    assert (expected,) in rows_of(spark.read.parquet(f"{tmp_path}/mirror"))
+
+
 def test_default_batch_intervals():
     parse = build_parser().parse_args
     assert parse(["running-average", "in", "out"]).interval == "2 seconds"

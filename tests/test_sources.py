@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from tallyweave.functions import binary, numbers, text, times, xml
 from tallyweave.operators.sentiment import external_model_scorer, label_sentiment, lexicon_scorer
 from tallyweave.sources.lines import read_lines, scan_lines
-from tallyweave.sources.tables import read_table
+from tallyweave.sources.messages import numeric_messages
+from tallyweave.sources.songs import catalogue, dictionary
+from tallyweave.sources.tables import SCHEMAS, read_table
+from tallyweave.sources.user_dump import user_lines
+from tests.odd_tables import TABLES
 from tests.support import assert_rows, frame, physical_plan, rows_of, settings
 
 
@@ -40,6 +44,22 @@ def test_numbers_are_parsed_strictly(spark):
     assert_maps(spark, numbers.band, {-1: -10, 0: 0, 39: 30, None: None}, "int")
 
 
+@pytest.mark.parametrize(
+    ("reader", "table", "complaint"),
+    [
+        (user_lines, "user_dump", "bad score of user 2"),
+        (numeric_messages, "kv_messages", "not a number"),
+        (catalogue, "song_lines", "malformed line 12"),
+        (dictionary, "tag_lines", "malformed line 12"),
+    ],
+)
+def test_a_strict_reader_fails_only_on_a_malformed_row(spark, odd_dir, reader, table, complaint):
+    sound = frame(spark, TABLES[table][: 4 if table == "user_dump" else 3], SCHEMAS[table])
+    assert reader(sound, strict=True).count() == reader(sound).count() > 0
+    with pytest.raises(Exception, match=complaint):
+        reader(read_table(spark, odd_dir, table), strict=True).collect()
+
+
 def test_times_are_utc(spark):
     leap_day = {"2020-02-29T23:59:59.999": datetime(2020, 2, 29, 23, 59, 59, 999_000)}
     impossible = dict.fromkeys(["2021-02-29T00:00:00.000", "2021-01-01T24:00:00.000", "2021-01-01"])
