@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,44 +12,50 @@ from tallyweave.operators.graph.fanout import Fanout
 from tallyweave.operators.skew import lookup_both_ends
 from tallyweave.scratch import materialize, stage
 
-_ITERATIONS_BEFORE_SHORTCUTS = 10
+_STEADY_ITERATIONS_BEFORE_SHORTCUTS = 6
 
 
 def spread_minimum(edges: DataFrame, seeds: DataFrame, hop_cost: int) -> DataFrame:
     """For every `id` that a seed reaches, the lowest seed `value` plus `hop_cost` per edge.
 
-    Only the vertices whose value just fell send in the next iteration. If that goes on for
-    long, shortcuts of doubling length are laid over chains, which would otherwise take one
-    iteration per vertex.
+    Only the vertices whose value just fell send in the next iteration. In a social graph their
+    number rises and falls steeply. If it stays level instead, the value is creeping along chains,
+    one vertex per iteration, and shortcuts of doubling length are laid over those.
     """
-    shortcut_tables = chain(repeat(None, _ITERATIONS_BEFORE_SHORTCUTS), _chain_shortcuts(edges))
     fell = F.count_if("fell")
     state = stage(seeds.select("id", "value", F.lit(True).alias("fell")), fell=fell)
+    shortcut_tables, shortcuts, steady_iterations = _chain_shortcuts(edges), None, 0
     with Fanout(edges) as fanout:
         while state.metrics["fell"]:
+            if steady_iterations >= _STEADY_ITERATIONS_BEFORE_SHORTCUTS:
+                shortcuts = next(shortcut_tables, shortcuts)
             senders = state.rows.where("fell").drop("fell")
             sent = fanout.send(senders).withColumn("hops", F.lit(1))
-            if (shortcuts := next(shortcut_tables)) is not None:
+            if shortcuts is not None:
                 leapt = shortcuts.join(senders.withColumnRenamed("id", "src"), "src")
                 sent = sent.unionByName(leapt)
-            offers = sent.select(
-                F.col("dst").alias("id"), (F.col("value") + F.col("hops") * hop_cost).alias("value")
-            )
-            lowest = (
-                state.rows.select("id", "value", F.col("value").alias("held"))
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(
-                    F.min("value").alias("value"),
-                    (~F.min("value").eqNullSafe(F.min("held"))).alias("fell"),
-                )
-            )
-            previous, state = state, stage(lowest, fell=fell)
+            previous, state = state, stage(_lowest(state.rows, sent, hop_cost), fell=fell)
             previous.release()
+            steady_iterations += 0.5 < state.metrics["fell"] / previous.metrics["fell"] < 2
     return state.rows.drop("fell")
 
 
-def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame | None]:
+def _lowest(held: DataFrame, sent: DataFrame, hop_cost: int) -> DataFrame:
+    """Each vertex's lowest `value` among its own and those sent to it, and whether it `fell`."""
+    offered = F.col("value") + F.col("hops") * hop_cost
+    offers = sent.select(F.col("dst").alias("id"), offered.alias("value"))
+    return (
+        held.select("id", "value", F.col("value").alias("held"))
+        .unionByName(offers, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.min("value").alias("value"),
+            (~F.min("value").eqNullSafe(F.min("held"))).alias("fell"),
+        )
+    )
+
+
+def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """Yield ever larger tables of real paths: those of 2 hops, then also 4, 8 and so on.
 
     Only vertices with at most two neighbours take part, so each length adds at most two
@@ -67,7 +72,6 @@ def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame | None]:
         longest = paths.rows.withColumn("hops", F.lit(hops))
         shortcuts = longest if shortcuts is None else shortcuts.union(longest)
         yield shortcuts
-    yield from repeat(shortcuts)
 
 
 def hop_distances(ids: DataFrame, edges: DataFrame, targets: DataFrame) -> DataFrame:
