@@ -13,12 +13,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.edges import both_directions
 from tallyweave.operators.skew import SALT, HotKeys, lookup_join
-from tallyweave.scratch import materialize, stage
+from tallyweave.scratch import materialize, rereadable, stage
 from tallyweave.sizing import shuffle_partitions
 
 _EDGES_IN_MEMORY = 1_000_000
@@ -39,7 +39,7 @@ def connected_components(
     # xxhash64 permutes the 64-bit integers. Shuffled ids make a sorted chain shrink as fast as
     # any other graph.
     scrambled = {name: F.xxhash64(F.col(name).cast("bigint")) for name in ("id", "src", "dst")}
-    links = edges.select(scrambled["src"].alias("src"), scrambled["dst"].alias("dst"))
+    links = rereadable(edges.select(scrambled["src"].alias("src"), scrambled["dst"].alias("dst")))
     size = F.lit(1) if size is None else size
     nodes = ids.select("id", size.alias("size"), scrambled["id"].alias("node"))
     rooted = nodes.join(_roots(links, min_edges_per_task), "node", "left")
@@ -63,24 +63,25 @@ def _roots(links: DataFrame, min_edges_per_task: int) -> DataFrame:
     while tasks:
         # A node has one row for each chunk of edges that it was in, however many edges it has.
         lowest = F.min("local_root").over(Window.partitionBy("node"))
-        level = stage(_contract(links, tasks).withColumn("root", lowest), ties=F.count_if(is_tie))
-        levels.append(level.rows.where(~is_tie).select("node", "root").distinct())
-        links = level.rows.where(is_tie).selectExpr("root AS src", "local_root AS dst").distinct()
+        contracted = _contract(links, tasks, many_repeats=bool(levels))
+        level = stage(contracted.withColumn("root", lowest), ties=F.count_if(is_tie))
+        levels.append(level.rows.where(~is_tie).select("node", "root"))
+        links = level.rows.where(is_tie).selectExpr("root AS src", "local_root AS dst")
         tasks = min(most_tasks, math.ceil(level.metrics["ties"] / min_edges_per_task))
 
-    roots = levels.pop()
+    roots = levels.pop().distinct()
     while levels:
-        above = roots.selectExpr("node AS root", "root AS final")
-        joined = lookup_join(levels.pop(), above, "root", "left")
+        above, below = roots.selectExpr("node AS root", "root AS final"), levels.pop()
+        joined = lookup_join(below.distinct(), above, "root", "left", keys_like=below)
         roots = joined.select("node", F.coalesce("final", "root").alias("root"))
         roots = materialize(roots) if levels else roots
     return roots
 
 
-def _contract(links: DataFrame, tasks: int) -> DataFrame:
+def _contract(links: DataFrame, tasks: int, many_repeats: bool) -> DataFrame:
     """Bring each node's links together and label them by their component within the task."""
-    around = both_directions(links)
-    if hot := HotKeys.find(around, ["src"]):
+    around = both_directions(links.distinct() if many_repeats else links)
+    if hot := HotKeys.find(both_directions(links), ["src"]):
         placed = hot.split(around, by=["dst"]).repartition(tasks, "src", SALT).drop(SALT)
     else:
         placed = around.repartition(tasks, "src")
@@ -95,13 +96,13 @@ def _label_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         chunk.append(batch)
         size += batch.num_rows
         if size >= _EDGES_IN_MEMORY:
-            yield _label_by_lowest_node(pa.Table.from_batches(chunk))
+            yield label_by_lowest_node(pa.Table.from_batches(chunk))
             chunk, size = [], 0
     if size:
-        yield _label_by_lowest_node(pa.Table.from_batches(chunk))
+        yield label_by_lowest_node(pa.Table.from_batches(chunk))
 
 
-def _label_by_lowest_node(edges: pa.Table) -> pa.RecordBatch:
+def label_by_lowest_node(edges: pa.Table) -> pa.RecordBatch:
     """Union-find over whole arrays: hang higher roots under lower ones, then flatten."""
     ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     nodes, positions = np.unique(ends, return_inverse=True)

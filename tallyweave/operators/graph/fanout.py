@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweave.operators.skew import SALT, HotKeys
-from tallyweave.sizing import shuffle_partitions
+from tallyweave.scratch import rereadable
+from tallyweave.sizing import fits_broadcast, shuffle_partitions
 
 
 class Fanout:
@@ -16,6 +18,7 @@ class Fanout:
     """
 
     def __init__(self, edges: DataFrame) -> None:
+        edges = rereadable(edges)
         self._hot = HotKeys.find(edges, ["src"])
         self._key = ["src", SALT] if self._hot else ["src"]
         salted = self._hot.split(edges, by=["dst"]) if self._hot else edges
@@ -30,8 +33,13 @@ class Fanout:
         self._edges.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
-        """The edges that leave the ids in `values`, each with the columns of its source."""
+        """The edges that leave the ids in `values`, each with the columns of its source.
+
+        Values within the session's broadcast threshold reach the edges without a shuffle.
+        """
         values = values.withColumnRenamed("id", "src")
+        if fits_broadcast(values):
+            return self._edges.join(F.broadcast(values), "src").drop(SALT)
         if self._hot:
             values = self._hot.replicate(values)
         return self._edges.join(values.hint("merge"), self._key).drop(SALT)

@@ -3,7 +3,8 @@
 Adaptive execution splits a skewed partition only when both join inputs come straight from a
 shuffle, and it looks at input bytes rather than at the pairs a key produces. The joins here
 find hot keys beforehand and salt just those. A sample decides which keys count as hot; it
-never changes which rows come out.
+never changes which rows come out. Taking a sample runs the whole plan beneath it, so a costly
+input is written down first and then read twice.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.scratch import rereadable
 from tallyweave.sizing import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
@@ -48,6 +50,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
+        """Take one pass over the key of `rows`, which should be `rereadable`."""
         partitions = shuffle_partitions(rows.sparkSession)
         salts = _PIECES_PER_TASK * partitions
         if fits_broadcast(rows):
@@ -94,14 +97,17 @@ def lookup_join(
     """Join `rows` to a table with few rows per key, as an inner, left, semi or anti join.
 
     The lookup is broadcast if its size allows; otherwise the hot keys of `rows` are salted. If
-    `rows` is costly to compute, `keys_like` can name a cheaper table to find its hot keys in.
+    `rows` is costly to compute, `keys_like` can name a cheap table to find its hot keys in, which
+    saves writing `rows` down.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     key = _shared_key(rows, lookup, key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = HotKeys.find(rows if keys_like is None else keys_like, key)
+    if keys_like is None:
+        rows = keys_like = rereadable(rows)
+    hot = HotKeys.find(keys_like, key)
     if not hot:
         return rows.join(lookup, key, how)
     return hot.split(rows).join(hot.replicate(lookup), [*key, SALT], how).drop(SALT)
@@ -111,6 +117,8 @@ def lookup_both_ends(
     pairs: DataFrame, lookup: DataFrame, how: str = "inner", ends: Sequence[str] = ("src", "dst")
 ) -> DataFrame:
     """Join each of the `ends` columns to a table keyed by `id`, giving `src_name` and the like."""
+    if not fits_broadcast(lookup):
+        pairs = rereadable(pairs)
     joined = pairs
     for end in ends:
         names = [end if name == "id" else f"{end}_{name}" for name in lookup.columns]
@@ -121,10 +129,10 @@ def lookup_both_ends(
 def tiled_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
-    The pairs of a busy key are cut into a grid of tiles that go to different tasks. Both inputs
-    are read twice, so pass written tables rather than long plans.
+    The pairs of a busy key are cut into a grid of tiles that go to different tasks.
     """
     key = _shared_key(left, right, key)
+    left, right = rereadable(left), rereadable(right)
     grids = _grids(left, right, key)
     if grids is None:
         return left.join(right, key)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.files import OwnFolder
 from tallyweave.session import is_local
+from tallyweave.sizing import is_costly
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -100,3 +101,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "stage").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """`rows` in a form that is cheap to read twice: as it is if a mere scan, else written down."""
+    return materialize(rows) if is_costly(rows) else rows

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MEBIBYTE = 2**20
 _BYTES_PER_TASK = 256 * _MEBIBYTE
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window|MapIn\w+|\w+EvalPython) ", re.MULTILINE)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def is_costly(rows: DataFrame) -> bool:
+    """Whether computing `rows` takes a join, a grouping, a window or Python, not just a scan."""
+    return bool(_COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()))
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a table that is worth parsing in parallel but too small to have a split per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
