@@ -80,7 +80,8 @@ def look_up(
     keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
     lookup = table.select("key", F.struct(*table.drop("key").columns).alias("found"))
     if keys_like is None:
-        joined = keyed.join(lookup, "key", "left")
+        # With a key per row the table grows with the corpus, so it is never broadcast.
+        joined = keyed.join(lookup.hint("shuffle_hash"), "key", "left")
     else:
         joined = lookup_join(keyed, lookup, "key", "left", keys_like)
     name = spare_name(rows)
