@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.jobs.songs import MIN_TAGS, SONG_IDENTITY, as_sets
+from tallyweave.operators.pruning import in_key_order, near_keys
 from tallyweave.operators.similarity import SimilarityGraph
 from tallyweave.operators.similarity.copies import distinct_sets, memberships, own_links
 from tallyweave.operators.similarity.prefix_filter import (
@@ -24,11 +26,13 @@ _TAG_COUNTS = "element string, count bigint"
 _SCHEMAS = {
     "songs": "id bigint, title string, artist string, set_id bigint",
     "tag_sets": "id bigint, elements array<string>",
+    "set_index": "hash bigint, id bigint",
     "signatures": (
         "signature bigint, id bigint, size int, most_common int, as_larger boolean,"
         " as_smaller boolean"
     ),
     "links": "src bigint, dst bigint, common int, combined int, weight double",
+    "backlinks": "src bigint, dst bigint, weight double",
     "matches": "id bigint, match_count bigint, best_match_id bigint, weight double",
 }
 
@@ -37,7 +41,8 @@ class StoredSongGraph:
     """The tables of a growing graph: its songs, their distinct tag sets and the links of those.
 
     The signatures of earlier sets are kept as an index. They are valid for one order of the
-    tags, so the tag counts of the first batch fix that order for good.
+    tags, so the tag counts of the first batch fix that order for good. Every table is sorted by
+    what it is looked up by, so that a batch reads the parts it touches and not the whole graph.
     """
 
     def __init__(
@@ -47,36 +52,62 @@ class StoredSongGraph:
         self._tag_counts = KeyedTable(
             spark, f"{output}/tag_counts", _TAG_COUNTS, ["element"], threshold=threshold
         )
-        self._songs, self._sets, self._signatures, self._links, self.matches = (
-            AppendTable(spark, f"{output}/{name}", schema) for name, schema in _SCHEMAS.items()
-        )
+        self._tables = {
+            name: AppendTable(spark, f"{output}/{name}", schema)
+            for name, schema in _SCHEMAS.items()
+        }
+        self.matches = self._tables["matches"]
 
     def read(self) -> SimilarityGraph:
         """The graph so far; its `pairs` are the links between songs."""
-        return SimilarityGraph(self._songs.read(), self._links.read(), SONG_IDENTITY)
+        songs, links = (self._tables[name].read() for name in ("songs", "links"))
+        return SimilarityGraph(songs, links, SONG_IDENTITY)
 
     def add(self, songs: DataFrame, batch_id: int) -> None:
         """Add songs whose ids are above all stored ones, and record what they match."""
-        songs = materialize(songs)
-        known = self._sets.read(before=batch_id).select("elements")
-        self._sets.append(distinct_sets(songs).join(known, "elements", "left_anti"), batch_id)
-        self._songs.append(memberships(songs, self._sets.read()), batch_id)
-        self._link_new_sets(batch_id)
-        newcomers = self._songs.read_batch(batch_id)
-        self.matches.append(earlier_matches(self.read(), newcomers), batch_id)
-
-    def _link_new_sets(self, batch_id: int) -> None:
-        new_sets, threshold = self._sets.read_batch(batch_id), self._threshold
+        songs, set_hash = materialize(songs), F.xxhash64("elements").alias("hash")
+        alike = self._near("set_index", songs.select(set_hash), before=batch_id).select("id")
+        known = self._near("tag_sets", alike, before=batch_id)
+        unknown = distinct_sets(songs).join(known.select("elements"), "elements", "left_anti")
+        new_sets = self._store("tag_sets", unknown, "id", batch_id)
+        self._store("set_index", new_sets.select(set_hash, "id"), "hash", batch_id)
+        members = memberships(songs, known.unionByName(new_sets))
+        newcomers = self._store("songs", members, "set_id", batch_id)
+        self._link(new_sets, batch_id)
+        self.matches.append(earlier_matches(self._around(newcomers), newcomers), batch_id)
+
+    def _link(self, new_sets: DataFrame, batch_id: int) -> None:
+        threshold = self._threshold
         if self._tag_counts.read().isEmpty():
             self._tag_counts.upsert(element_counts(new_sets), batch_id)
-        self._signatures.append(signatures(new_sets, self._tag_counts.read(), threshold), batch_id)
-
-        new = self._signatures.read_batch(batch_id)
-        candidates = matching_signatures(self._signatures.read(), new, threshold).union(
-            matching_signatures(new, self._signatures.read(before=batch_id), threshold)
-        )
-        similar = keep_similar(candidates.distinct(), self._sets.read(), threshold)
-        self._links.append(similar.unionByName(own_links(new_sets)), batch_id)
+        signed = signatures(new_sets, self._tag_counts.read(), threshold)
+        new = self._store("signatures", signed, "signature", batch_id)
+        old = self._near("signatures", new.select("signature"), before=batch_id)
+        pairs = matching_signatures(old.union(new), new, threshold)
+        candidates = materialize(pairs.union(matching_signatures(new, old, threshold)).distinct())
+
+        ends = candidates.select(F.explode(F.array("src", "dst")).alias("id"))
+        similar = keep_similar(candidates, self._near("tag_sets", ends), threshold)
+        links = self._store("links", similar.unionByName(own_links(new_sets)), "src", batch_id)
+        self._store("backlinks", links.where("src != dst"), "dst", batch_id)
+
+    def _around(self, newcomers: DataFrame) -> SimilarityGraph:
+        """A part of the graph with all links of the newcomers' sets and the songs at their ends."""
+        touching = []
+        for name, end in (("links", "src"), ("backlinks", "dst")):
+            sets = newcomers.select(F.col("set_id").alias(end))
+            near = self._near(name, sets).join(sets.distinct(), end, "left_semi")
+            touching.append(near.select("src", "dst", "weight"))
+        links = materialize(DataFrame.union(*touching).distinct())
+        ends = links.select(F.explode(F.array("src", "dst")).alias("set_id"))
+        return SimilarityGraph(self._near("songs", ends), links, SONG_IDENTITY)
+
+    def _store(self, name: str, rows: DataFrame, order: str, batch_id: int) -> DataFrame:
+        self._tables[name].append(rows.sortWithinPartitions(order), batch_id)
+        return self._tables[name].read_batch(batch_id)
+
+    def _near(self, name: str, keys: DataFrame, before: int | None = None) -> DataFrame:
+        return near_keys(self._tables[name].read(before), keys)
 
 
 def start_song_matching(
@@ -94,10 +125,11 @@ def start_song_matching(
     the dictionary are read once, when the job starts.
     """
     graph = StoredSongGraph(tag_file_lines.sparkSession, output, threshold)
-    catalogue, dictionary = materialize(catalogue), materialize(dictionary)
+    catalogue, dictionary = materialize(in_key_order(catalogue, ["id"])), materialize(dictionary)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        tagged = catalogue.join(tag_names(batch, dictionary), "id")
+        named = materialize(tag_names(batch, dictionary))
+        tagged = near_keys(catalogue, named.select("id")).join(named, "id")
         graph.add(as_sets(tagged, min_tags), batch_id)
 
     return for_each_batch(tag_file_lines, add, graph.matches.path, interval)

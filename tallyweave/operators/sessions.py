@@ -39,6 +39,19 @@ def session_pieces(
     )
 
 
+def within_reach(pieces: DataFrame, gap: timedelta) -> Column:
+    """A test for the stored sessions that lie near enough in time for one of `pieces` to join."""
+    span = pieces.agg(F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at")))
+    first, last = span.first()
+    if first is None:
+        return F.lit(False)
+    since, until = (
+        F.timestamp_micros(F.lit(micros))
+        for micros in (first - _microseconds(gap), last + _microseconds(gap))
+    )
+    return (F.col("last_at") >= since) & (F.col("first_at") <= until)
+
+
 def session_changes(
     stored: DataFrame, pieces: DataFrame, key: Sequence[str], gap: timedelta
 ) -> DataFrame:

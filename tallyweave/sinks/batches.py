@@ -17,6 +17,9 @@ from tallyweave import files
 
 BATCH = "batch_id"
 
+# Where batches of earlier runs go once they are superseded. Parquet readers skip such a name.
+RETIRED = "_retired"
+
 # How long a folder that is no longer needed stays, for the sake of readers who are under way.
 GRACE_SECONDS = 30 * 60
 
@@ -60,12 +63,20 @@ class Batches:
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
 
     def tidy_up(self, needed: Collection[int]) -> None:
-        """Remove the other batches after a grace period, but only those this very object wrote."""
+        """Retire the other batches once they have been unneeded for a grace period."""
         now = time.monotonic()
-        for batch_id in self._written.keys() - set(needed):
+        for batch_id in set(self.ids()) - set(needed):
             if now - self._unneeded_since.setdefault(batch_id, now) >= GRACE_SECONDS:
-                self._written.pop(batch_id).remove()
+                self.retire(batch_id)
                 del self._unneeded_since[batch_id]
 
+    def retire(self, batch_id: int) -> None:
+        """Remove a batch that this very object wrote. Any other is kept, out of readers' sight."""
+        if batch_id in self._written:
+            self._written.pop(batch_id).remove()
+        else:
+            files.make_folder(self._spark, f"{self._path}/{RETIRED}")
+            files.move(self._spark, self._folder(batch_id), f"{self._path}/{RETIRED}/{batch_id}")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/{BATCH}={batch_id}"

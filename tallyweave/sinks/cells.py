@@ -7,16 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.pruning import in_key_order
 from tallyweave.sinks.tables import write_output
 
+CELLS = "row_key binary, family string, qualifier string, value binary"
+CELL_KEY = ("row_key", "family", "qualifier")
+
 
 def to_cells(
-    rows: DataFrame, row_key: Column, family: str, values: Mapping[str, Column]
+    rows: DataFrame, row_key: Column, family: str, values: Mapping[str, Column], *carried: str
 ) -> DataFrame:
-    """One cell per row and qualifier. The row key and the values must be binary."""
+    """One cell per row and qualifier, with the `carried` columns. Keys and values are binary."""
     named = [value.alias(qualifier) for qualifier, value in values.items()]
-    wide = rows.select(row_key.alias("row_key"), F.lit(family).alias("family"), *named)
-    return wide.unpivot(["row_key", "family"], list(values), "qualifier", "value")
+    wide = rows.select(row_key.alias("row_key"), F.lit(family).alias("family"), *carried, *named)
+    return wide.unpivot(["row_key", "family", *carried], list(values), "qualifier", "value")
 
 
 def from_cells(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> DataFrame:
@@ -29,5 +33,5 @@ def from_cells(cells: DataFrame, family: str, qualifiers: Sequence[str]) -> Data
 
 
 def write_cells(cells: DataFrame, path: str) -> DataFrame:
-    """Store cells with every file in key order, as a bulk load needs; return them as stored."""
-    return write_output(cells.sortWithinPartitions("row_key", "family", "qualifier"), path)
+    """Store cells in sorted files of disjoint key ranges, as a bulk load needs; return them."""
+    return write_output(in_key_order(cells, ["row_key"], "family", "qualifier"), path)

@@ -11,12 +11,13 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyweave import files
 from tallyweave.operators.latest import latest_per_key
+from tallyweave.operators.pruning import in_key_order, near_keys
 from tallyweave.sinks.batches import BATCH, Batches
 
 DELETED = "_deleted"
@@ -70,6 +71,11 @@ class SnapshotTable(Table):
         # If this batch is replayed, it will need the version before it again.
         self._versions.tidy_up(needed=self._versions.ids()[-2:])
 
+    def keep_only_newest(self) -> None:
+        """Retire all earlier versions, so that any Parquet reader can read the folder."""
+        for batch_id in self._versions.ids()[:-1]:
+            self._versions.retire(batch_id)
+
     def read(self, before: int | None = None) -> DataFrame:
         return self._versions.read(self._versions.ids(before)[-1:]).drop(BATCH)
 
@@ -79,7 +85,8 @@ class KeyedTable(Table):
 
     An upsert writes only the changed rows. To keep reads short, every `FOLD` batches are folded
     into one, every `FOLD` of those again, and so on. A row is thus rewritten only a logarithmic
-    number of times, however large the table grows.
+    number of times, however large the table grows. Files are sorted by key, so that looking up a
+    few keys reads only a few pages.
     """
 
     FOLD = 16
@@ -102,18 +109,27 @@ class KeyedTable(Table):
         batch_id = _next_or_same(self.path, self._changes, batch_id)
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._changes.add(batch_id, rows)
+        self._changes.add(batch_id, rows.sortWithinPartitions(*self.key))
         if batch_id > 0 and batch_id % self.FOLD == 0 and batch_id - 1 not in self._folds:
             self._fold(last=batch_id - 1)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        reached: Column | None = None,
+    ) -> DataFrame:
         """The current rows; only those that agree with a row of `matching`, if it is given.
 
-        The columns of `matching` must be key columns. Null equals null.
+        The columns of `matching` must be key columns. Null equals null. `reached` is a further
+        test for the scan; once a key's row passes it, all its later versions must.
         """
         folds, changes = self._parts(before)
         rows = self._read_parts(folds, changes)
+        if reached is not None:
+            rows = rows.where(reached)
         if matching is not None:
+            rows = near_keys(rows, matching)
             wanted = matching.toDF(*(f"_wanted_{name}" for name in matching.columns)).distinct()
             same = (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns)
             rows = rows.join(wanted, reduce(operator.and_, same), "left_semi")
@@ -151,7 +167,7 @@ class KeyedTable(Table):
     def _fold(self, last: int) -> None:
         span = self._span(last)
         inside = ([n for n in part if n in span] for part in self._parts(before=span.stop))
-        self._folds.add(last, self._merge(self._read_parts(*inside)))
+        self._folds.add(last, in_key_order(self._merge(self._read_parts(*inside)), self.key))
         folds, changes = self._parts()
         self._folds.tidy_up(needed=folds)
         self._changes.tidy_up(needed=changes)
@@ -201,9 +217,10 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_output(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the contents of the table at `path`, and return them as stored."""
+    """Make `rows` all that any reader finds in the table at `path`, and return them as stored."""
     table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
+    table.keep_only_newest()
     return table.read()
 
 

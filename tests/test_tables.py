@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweave.operators.pruning import near_keys
 from tallyweave.scratch import materialize, scratch_scope, shared_folder, stage
 from tallyweave.sinks import batches
 from tallyweave.sinks.tables import (
@@ -19,7 +20,7 @@ from tallyweave.sinks.tables import (
     read_output,
     write_output,
 )
-from tests.support import assert_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, settings
 
 SCHEMA = "key string, value bigint"
 CHANGES = f"{SCHEMA}, _deleted boolean"
@@ -59,10 +60,33 @@ def test_folding_keeps_totals_and_removes_only_its_own_folders(spark, tmp_path,
         table.upsert(one, batch_id)
         assert_rows(table.read(), [("a", batch_id + 2)])
     assert_rows(table.read(before=6), [("a", 7)])
-    assert batches_in(tmp_path / "changes") == [-1, 0, 6]
+    assert batches_in(tmp_path / "changes") == [-1, 6]
+    retired = tmp_path / "changes" / batches.RETIRED
+    assert [folder.name for folder in retired.iterdir()] == ["0"]
     assert batches_in(tmp_path / "folded") == [3, 5]
 
 
+def test_a_lookup_of_ten_keys_reads_no_more_of_a_hundred_times_the_state(spark, tmp_path):
+    def rows_scanned(size):
+        table = KeyedTable(spark, f"{tmp_path}/{size}", "key bigint, value bigint", ["key"])
+        table.upsert(spark.range(size, numPartitions=1).selectExpr("id AS key", "-id AS value"))
+        found = table.read(matching=spark.range(size - 10, size + 10).toDF("key"))
+        assert len(found.collect()) == 10
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        assert 10 <= rows_scanned(2_000_000) <= rows_scanned(20_000)
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 2_000])
+def test_narrowing_a_scan_keeps_every_wanted_key_and_null(spark, wanted):
+    stored = spark.range(9_000).selectExpr("nullif(id, 100) AS key")
+    keys = spark.range(100, 100 + wanted).selectExpr("nullif(id, 100) AS key")
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(near_keys(stored, keys), keys.collect())
+
+
 def test_a_deletion_in_a_small_fold_still_hides_the_row_of_a_large_one(spark, tmp_path, fold_often):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch_id, key in enumerate("abbbabb"):
