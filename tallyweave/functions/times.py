@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,8 @@ def utc_day_number(instant: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(utc_day_number(instant))
+
+
+def shifted(time: Column, span: timedelta) -> Column:
+    """The instant exactly `span` later, whatever the clocks of the session's zone do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(time) + span // timedelta(microseconds=1))

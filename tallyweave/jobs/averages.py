@@ -6,14 +6,17 @@ folder after a stop. A NaN value makes every mean that includes it NaN.
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweave.functions.times import shifted
 from tallyweave.operators.latest import latest_per_key
-from tallyweave.operators.sessions import ABSORBED, session_changes, session_pieces
+from tallyweave.operators.sessions import ABSORBED, session_changes, session_pieces, within_reach
 from tallyweave.operators.stateful import State, Step
 from tallyweave.sinks.connector import ConnectorTable
 from tallyweave.sinks.tables import DELETED, AppendTable, KeyedTable, TotalsTable
@@ -26,6 +29,9 @@ from tallyweave.streaming.runner import cached, for_each_batch
 DEFAULT_INTERVAL = "2 seconds"
 SESSION_GAP = timedelta(minutes=30)
 
+# Spark's watermark starts in 1970, so hours are windowed this much later than they are.
+_EPOCH_SHIFT = timedelta(days=750_000)
+
 _KEY = ["msg_key"]
 _TOTALS = "msg_key string, msg_count bigint, value_sum double"
 
@@ -109,10 +115,12 @@ def start_hourly_average(
     hours = (
         numeric_messages(messages, topics)
         .where(F.col("sent_at").isNotNull())
+        .withColumn("sent_at", shifted(F.col("sent_at"), _EPOCH_SHIFT))
         .withWatermark("sent_at", lateness)
         .groupBy(*_KEY, F.window("sent_at", "1 hour"))
         .agg(F.count("*").alias("msg_count"), F.avg("value").alias("avg_value"))
-        .select(*_KEY, F.col("window.start").alias("hour_start"), "msg_count", "avg_value")
+        .withColumn("hour_start", shifted(F.col("window.start"), -_EPOCH_SHIFT))
+        .select(*_KEY, "hour_start", "msg_count", "avg_value")
     )
     hourly = AppendTable(messages.sparkSession, f"{output}/hourly", hours.schema)
     return for_each_batch(hours, hourly.append, hourly.path, interval)
@@ -135,7 +143,7 @@ def start_session_averages(
     def extend(batch: DataFrame, batch_id: int) -> None:
         counters = {"msg_count": F.count("*"), "value_sum": F.sum("value")}
         with cached(session_pieces(batch, _KEY, "sent_at", gap, **counters)) as pieces:
-            stored = sessions.read(before=batch_id, matching=pieces.select(*_KEY))
+            stored = sessions.read(batch_id, pieces.select(*_KEY), within_reach(pieces, gap))
             changes = session_changes(stored, pieces, _KEY, gap)
             sessions.upsert(changes.withColumnRenamed(ABSORBED, DELETED), batch_id)
 
@@ -162,26 +170,39 @@ def start_average_per_event(
 
 
 def smoothing_step(keep: float = 0.9, take: float = 0.1) -> Step:
-    """A level that becomes `keep * level + take * value`, and a flag for a record high."""
+    """A level that becomes `keep * level + take * value`, and a flag for a record high.
+
+    Any run of values turns a level into `faded(level) + added`, where `added` is what the run
+    would make of a level of 0. Nothing is subtracted, so an infinite level stays infinite.
+    """
 
-    def apply(state: State | None, value: float) -> tuple[State, tuple]:
+    def faded(level: np.ndarray | float, rows: np.ndarray | int) -> np.ndarray | float:
+        return np.maximum(keep**rows, math.ulp(0.0)) * level
+
+    def apply(state: State | None, values: np.ndarray) -> tuple[State, tuple]:
+        added, reach, rows = take * values, 1, np.arange(len(values))
+        with np.errstate(invalid="ignore", over="ignore"):
+            while reach < len(values):
+                added[reach:] += faded(added[:-reach], reach)
+                reach *= 2
+            count, level, added_before, high = state or (0, None, 0.0, -math.inf)
+            rest = faded(level, rows + 1) if state else faded((1 - take) * values[0], rows)
+            levels, all_added = added + rest, added[-1] + faded(added_before, len(values))
+        highs = np.maximum.accumulate(np.concatenate([[high], values]))
+        is_record = values > highs[:-1]
         if state is None:
-            return (1, value, value, value), (value, True)
-        count, first, level, high = state
-        level = keep * level + take * value
-        return (count + 1, first, level, max(high, value)), (level, value > high)
+            levels[0], is_record[0] = values[0], True
+        return (count + len(values), levels[-1], all_added, highs[-1]), (levels, is_record)
 
     def combine(earlier: State, later: State) -> State:
-        count, first, level, high = earlier
-        later_count, later_first, later_level, later_high = later
-        # The later rows started from their own first value; what that got wrong decays with them.
-        start_error = keep * level + take * later_first - later_first
-        level = later_level + keep ** (later_count - 1) * start_error
-        return count + later_count, first, level, max(high, later_high)
+        count, level, added, high = earlier
+        rows, _, later_added, later_high = later
+        level, added = (float(faded(before, rows)) + later_added for before in (level, added))
+        return count + rows, level, added, max(high, later_high)
 
     return Step(
         inputs=["value"],
-        state_schema="msg_count bigint, first_value double, level double, high double",
+        state_schema="msg_count bigint, level double, added double, high double",
         output_schema="smoothed double, record_high boolean",
         apply=apply,
         combine=combine,

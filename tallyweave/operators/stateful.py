@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from tallyweave.operators.groups import visit_groups
 from tallyweave.operators.running import BLOCK, with_order_blocks
 from tallyweave.scratch import materialize
 
 State = tuple
+Apply = Callable[..., tuple[State, Sequence]]
 
-_CARRIED = "_carried"
+_STATE = "_state"
 
 
 @dataclass(frozen=True)
 class Step:
-    """How one row changes the state of its key.
+    """How a run of rows changes the state of their key.
 
-    `apply(state, *values)` gets the state, or None for a key's first row, and the row's `inputs`.
-    It returns the new state and the row's outputs, as tuples shaped like the two schemas. It may
-    be called more than once for a row, so it must have no side effects.
+    `apply(state, *columns)` gets the state, or None at a key's first row, and a numpy array per
+    name in `inputs` with the key's next rows. It returns the new state as a tuple shaped like its
+    schema, and an array per output with a value for each row. Runs may be cut anywhere and be
+    applied more than once, so it must have no side effects.
 
     `combine(earlier, later)` is optional. From the state after some rows, and the state that
     the following rows reach when they start from None, it gives the state after both. With it a
@@ -35,7 +41,7 @@ class Step:
     inputs: Sequence[str]
     state_schema: str
     output_schema: str
-    apply: Callable[..., tuple[State, tuple]]
+    apply: Apply
     combine: Callable[[State, State], State] | None = None
 
     def state_fields(self) -> StructType:
@@ -45,6 +51,19 @@ class Step:
         return StructType.fromDDL(self.output_schema)
 
 
+def row_by_row(apply_to_row: Callable[..., tuple[State, tuple]]) -> Apply:
+    """A slow `Step.apply` from a function of a state and one row's values, if none fits arrays."""
+
+    def apply(state: State | None, *columns: np.ndarray) -> tuple[State, Sequence]:
+        rows = []
+        for values in zip(*(column.tolist() for column in columns)):
+            state, outputs = apply_to_row(state, *values)
+            rows.append(outputs)
+        return state, [np.fromiter(column, object) for column in zip(*rows)]
+
+    return apply
+
+
 @dataclass(frozen=True)
 class StepResult:
     """One output row per input row, and the closing state of every key that was seen."""
@@ -58,9 +77,9 @@ def map_with_state(
 ) -> StepResult:
     """Run `step` over each key's rows by rising `order`, starting from the `opening` states.
 
-    A first pass finds the state with which every block of rows starts; a second runs the
-    blocks side by side from those states. Spark sorts the rows, and Python sees them one Arrow
-    batch at a time, so no key has to fit in memory.
+    If the step can `combine`, a first pass finds the state with which every block of rows starts,
+    and a second runs the blocks side by side. Otherwise one pass does all. Spark sorts the rows,
+    and Python sees them one Arrow batch at a time, so no key has to fit in memory.
     """
     state_names = step.state_fields().names
     blocked = with_order_blocks(rows, order, blocks=None if step.combine else 1)
@@ -68,50 +87,63 @@ def map_with_state(
     if opening is not None:
         opening = opening.select(*key, F.lit(0).alias(BLOCK), *state_names)
 
-    # `states` holds the state before each block, and under a null block the one after the last.
+    def last_states(applied: DataFrame) -> DataFrame:
+        return applied.where(F.col(_STATE).isNotNull()).select(*key, BLOCK, f"{_STATE}.*")
+
     if step.combine:
-        summaries = _run_blocks(events, None, key, order, step, emit_outputs=False)
-        states = _chain_blocks(summaries, opening, key, step)
+        summaries = last_states(_run_blocks(events, None, key, order, step))
+        # The state before each block, and under a null block the one after the last.
+        states = materialize(_chain_blocks(summaries, opening, key, step))
+        applied = _run_blocks(events, states.where(F.col(BLOCK).isNotNull()), key, order, step)
+        closing = states.where(F.col(BLOCK).isNull())
     else:
-        ends = _run_blocks(events, opening, key, order, step, emit_outputs=False)
-        states = ends.withColumn(BLOCK, F.lit(None).cast("int"))
-        states = states if opening is None else states.unionByName(opening)
-
-    states = materialize(states)
-    starts = states.where(F.col(BLOCK).isNotNull())
-    outputs = _run_blocks(events, starts, key, order, step, emit_outputs=True)
-    return StepResult(outputs.drop(BLOCK), states.where(F.col(BLOCK).isNull()).drop(BLOCK))
+        applied = materialize(_run_blocks(events, opening, key, order, step))
+        closing = last_states(applied)
+    return StepResult(applied.drop(BLOCK, _STATE), closing.drop(BLOCK))
 
 
 def _run_blocks(
-    events: DataFrame,
-    starts: DataFrame | None,
-    key: Sequence[str],
-    order: str,
-    step: Step,
-    emit_outputs: bool,
+    events: DataFrame, starts: DataFrame | None, key: Sequence[str], order: str, step: Step
 ) -> DataFrame:
-    """Apply the step within each block, giving every row's outputs or the block's last state."""
-    apply, state_fields = step.apply, step.state_fields()
-    rows = events.withColumn(_CARRIED, F.lit(None).cast(state_fields))
+    """Apply the step within each block: every row's outputs, and on its last row the state."""
+    group, state_fields = [*key, BLOCK], step.state_fields()
+    rows = events.withColumn(_STATE, F.lit(None).cast(state_fields))
     if starts is not None:
-        carried = starts.select(*key, BLOCK, F.struct(*state_fields.names).alias(_CARRIED))
+        carried = starts.select(*group, F.struct(*state_fields.names).alias(_STATE))
         rows = rows.unionByName(carried, allowMissingColumns=True)
-
-    def visit(records: Iterable[tuple]) -> Iterator[tuple]:
+    # A carried state sorts first, and is handed to the block's first row.
+    in_order = Window.partitionBy(*group).orderBy(F.col(_STATE).isNull(), order)
+    edges = {
+        "_opening": F.lag(_STATE).over(in_order),
+        "_closes": F.lead(F.lit(False), 1, True).over(in_order),
+    }
+    marked = rows.withColumns(edges).where(F.col(_STATE).isNull()).drop(_STATE)
+
+    kept = events.select(*group, order).schema
+    schema = StructType([*kept, *step.output_fields(), StructField(_STATE, state_fields)])
+    arrow_schema = to_arrow_schema(schema.toNullable())
+    *output_types, state_type = arrow_schema.types[len(kept) :]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
-        for position, *values, start in records:
-            if start is not None:
-                state = tuple(start.values())
-                continue
-            state, outputs = apply(state, *values)
-            if emit_outputs:
-                yield position, *outputs
-        if not emit_outputs:
-            yield state
-
-    fields = [events.schema[order], *step.output_fields()] if emit_outputs else state_fields.fields
-    return visit_groups(rows, [*key, BLOCK], order, visit, StructType(fields))
+        for batch in batches:
+            columns = [batch[name].to_numpy(zero_copy_only=False) for name in step.inputs]
+            closes = batch["_closes"].to_numpy(zero_copy_only=False)
+            opens = np.flatnonzero(batch["_opening"].is_valid())
+            openings = dict(zip(opens, batch["_opening"].take(opens).to_pylist()))
+            runs, closing = [], [None] * len(batch)
+            for start, stop in pairwise([0, *np.flatnonzero(closes[:-1]) + 1, len(batch)]):
+                if start in openings:
+                    state = tuple(openings[start].values())
+                state, outputs = step.apply(state, *(column[start:stop] for column in columns))
+                runs.append(outputs)
+                if closes[stop - 1]:
+                    closing[stop - 1], state = state, None
+            outputs = map(pa.array, map(np.concatenate, zip(*runs)), output_types)
+            results = [*batch.select(kept.names).columns, *outputs, pa.array(closing, state_type)]
+            yield pa.record_batch(results, schema=arrow_schema)
+
+    return marked.mapInArrow(run, schema.toNullable())
 
 
 def _chain_blocks(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tallyweave.sources.messages import numeric_messages, read_message_stream
 from tallyweave.sources.tables import read_rows, read_table, stream_table, table_path
 from tallyweave.streaming.aggregates import keep_current
 from tallyweave.streaming.redelivery import offset_bit, offset_word
+from tallyweave.streaming.replay import replay_repeatably
 
 _ARCHIVE_END = "2021-04-08T00:00:00Z"
 _WITH_TRIAL_TOPIC = "avg,avg_trial"
@@ -136,8 +139,10 @@ def running_average_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_average_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final mean per key of every hour that has closed, after an hour's wait for stragglers."""
-    messages = _table(spark, data_dir)
-    return backfill_in_order(averages.start_hourly_average, messages, "seq", "hourly")
+    output = scratch_folder(spark, "hourly").path
+    job = partial(averages.start_hourly_average, output=output)
+    replay_repeatably(_table(spark, data_dir), "seq", job)
+    return read_output(spark, f"{output}/hourly")
 
 
 def key_session_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's own per-key state functions hand all of a key's rows in a micro-batch to one task, in no
 particular order. These run the batch operators, which sort and split hot keys, on each
 micro-batch, and carry one row of state per key between batches in a table. Batches must arrive
-in rising `order`.
+in rising `order`, and an event without one fails the job.
 """
 
 from __future__ import annotations
@@ -21,10 +21,16 @@ from tallyweave.sinks.tables import AppendTable, KeyedTable, TotalsTable
 from tallyweave.streaming.runner import cached, for_each_batch
 
 
+def _ordered(events: DataFrame, order: str) -> DataFrame:
+    missing = F.raise_error(f"an event without {order} has no place in its key's history")
+    return events.where(F.coalesce(order, missing).isNotNull())
+
+
 def continue_totals(batch: DataFrame, batch_id: int, totals: TotalsTable, order: str) -> DataFrame:
     """Add a batch to `totals`, and return its rows with each counter as the sum so far."""
     counters = [name for name in totals.schema.names if name not in totals.key]
-    added = batch.groupBy(*totals.key).agg(*(F.sum(name).alias(name) for name in counters))
+    sums = [F.sum(name).alias(name) for name in counters]
+    added = _ordered(batch, order).groupBy(*totals.key).agg(*sums)
     totals.upsert(added, batch_id)
     opening = totals.read(before=batch_id, matching=totals.read_batch(batch_id).select(*totals.key))
     return running_totals(batch, totals.key, order, dict.fromkeys(counters, F.sum), opening)
@@ -52,4 +58,5 @@ def start_map_with_state(
             events.append(result.outputs, batch_id)
             states.upsert(result.closing, batch_id)
 
-    return for_each_batch(stream.select(*key, order, *step.inputs), advance, events.path, interval)
+    inputs = _ordered(stream, order).select(*key, order, *step.inputs)
+    return for_each_batch(inputs, advance, events.path, interval)

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave import files
@@ -22,6 +23,7 @@ StartJob = Callable[..., StreamingQuery]
 
 _BATCH = "replay_batch"
 _MIN_BATCHES = 2
+_ROWS_PER_REPEATABLE_BATCH = 10**9
 
 
 def replay(rows: DataFrame, batch_column: str, start_job: StartJob) -> None:
@@ -57,3 +59,15 @@ def replay_in_order(
         full_batches = math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession))
         batches = max(_MIN_BATCHES, full_batches)
     replay(with_order_blocks(rows, order, batches), BLOCK, start_job)
+
+
+def replay_repeatably(rows: DataFrame, order: str, start_job: StartJob) -> None:
+    """Feed `rows` to a job in equal stretches of `order` that depend on nothing but the rows.
+
+    This is for jobs in which the batches decide which rows are late.
+    """
+    count, low, high = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
+    batches = max(_MIN_BATCHES, math.ceil(count / _ROWS_PER_REPEATABLE_BATCH))
+    width = (high - low) // batches + 1 if count else 1
+    stretch = F.expr(f"(CAST({order} AS DECIMAL(20)) - {low or 0}) DIV {width}")
+    replay(rows.withColumn(BLOCK, stretch), BLOCK, start_job)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from tallyweave.operators.graph.fanout import Fanout
 from tallyweave.operators.ranking import rank_all, top_k, top_k_per_group
 from tallyweave.operators.running import running_totals
 from tallyweave.operators.skew import HotKeys, lookup_join, tiled_join
-from tallyweave.operators.stateful import map_with_state
+from tallyweave.operators.stateful import Step, map_with_state
 from tests import brute_force
 from tests.support import (
     AS_IF_LARGE,
@@ -101,17 +104,43 @@ def test_running_totals_equal_a_plain_window(spark, events):
 
 
 def test_a_step_with_combine_equals_one_pass_in_order(events):
-    step, states, expected = smoothing_step(), {}, []
+    states, expected = {}, []
     for seq, key, value in sorted(rows_of(events)):
-        states[key], outputs = step.apply(states.get(key), value)
-        expected.append((key, seq, *outputs))
-
-    result = map_with_state(events, ["key"], "seq", step)
-    assert_rows(result.outputs, expected)
-    assert_rows(result.closing, [(key, *state) for key, state in states.items()])
+        count, level, high = states.get(key, (0, value, -math.inf))
+        level = 0.9 * level + 0.1 * value
+        states[key] = (count + 1, level, max(high, value))
+        expected.append((key, seq, level, value > high))
+
+    with settings(events.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        result = map_with_state(events, ["key"], "seq", smoothing_step())
+        assert_rows(result.outputs, expected)
+    assert_rows(result.closing.drop("added"), [(key, *state) for key, state in states.items()])
     assert largest_partition_share(result.outputs) < BALANCED
 
 
+def test_an_infinite_level_stays_infinite_across_blocks(spark):
+    value = "IF(id BETWEEN 1 AND 10000, double('inf'), 1D) AS value"
+    rows = spark.range(40_000).selectExpr("id AS seq", "0 AS key", value)
+    outputs = map_with_state(rows, ["key"], "seq", smoothing_step()).outputs
+    assert_rows(outputs.groupBy("smoothed").count(), [(1.0, 1), (math.inf, 39_999)])
+
+
+def test_a_step_without_combine_sees_each_row_once_and_in_runs(spark):
+    calls, rows_seen = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def add_up(state, values):
+        calls.add(1)
+        rows_seen.add(len(values))
+        totals = np.cumsum(values) + (state[0] if state else 0)
+        return (totals[-1],), (totals,)
+
+    rows = spark.range(900).selectExpr("id AS seq", "id % 3 AS key", "1L AS value")
+    result = map_with_state(rows, ["key"], "seq", Step(["value"], "n bigint", "n bigint", add_up))
+    assert_rows(result.outputs, [(seq % 3, seq, seq // 3 + 1) for seq in range(900)])
+    assert_rows(result.closing, [(key, 300) for key in range(3)])
+    assert (calls.value, rows_seen.value) == (3, 900)
+
+
 def test_full_ranking_splits_a_tie(events):
     ordering = [F.desc("key"), "seq"]
     expected = events.select(F.row_number().over(Window.orderBy(*ordering)), "*")
