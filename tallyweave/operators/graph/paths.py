@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,59 +11,85 @@ from pyspark.sql import functions as F
 from tallyweave.operators.graph.edges import degrees, neighbor_pairs, simple_edges
 from tallyweave.operators.graph.fanout import Fanout
 from tallyweave.operators.skew import lookup_both_ends
-from tallyweave.scratch import materialize, stage
+from tallyweave.scratch import Staged, materialize, stage
+from tallyweave.sizing import fits_broadcast
 
 _STEADY_ITERATIONS_BEFORE_SHORTCUTS = 6
+_MAX_CHANGE_TABLES = 8
 
 
 def spread_minimum(edges: DataFrame, seeds: DataFrame, hop_cost: int) -> DataFrame:
     """For every `id` that a seed reaches, the lowest seed `value` plus `hop_cost` per edge.
 
-    Only the vertices whose value just fell send in the next iteration. In a social graph their
-    number rises and falls steeply. If it stays level instead, the value is creeping along chains,
-    one vertex per iteration, and shortcuts of doubling length are laid over those.
+    An iteration writes only the vertices whose value fell, and only those send in the next. In a
+    social graph their number rises and falls steeply. If it stays level instead, the value is
+    creeping along chains, and shortcuts of doubling length are laid over those.
     """
-    fell = F.count_if("fell")
-    state = stage(seeds.select("id", "value", F.lit(True).alias("fell")), fell=fell)
+    senders = stage(seeds.select("id", "value"))
+    changes = [senders]
     shortcut_tables, shortcuts, steady_iterations = _chain_shortcuts(edges), None, 0
     with Fanout(edges) as fanout:
-        while state.metrics["fell"]:
+        while senders.count:
             if steady_iterations >= _STEADY_ITERATIONS_BEFORE_SHORTCUTS:
                 shortcuts = next(shortcut_tables, shortcuts)
-            senders = state.rows.where("fell").drop("fell")
-            sent = fanout.send(senders).withColumn("hops", F.lit(1))
+            sent = fanout.send(senders.rows).withColumn("hops", F.lit(1))
             if shortcuts is not None:
-                leapt = shortcuts.join(senders.withColumnRenamed("id", "src"), "src")
+                leapt = shortcuts.join(senders.rows.withColumnRenamed("id", "src"), "src")
                 sent = sent.unionByName(leapt)
-            previous, state = state, stage(_lowest(state.rows, sent, hop_cost), fell=fell)
-            previous.release()
-            steady_iterations += 0.5 < state.metrics["fell"] / previous.metrics["fell"] < 2
-    return state.rows.drop("fell")
+            held = _together(changes)
+            if fits_broadcast(senders.rows) and not fits_broadcast(held):
+                # With few senders, looking up their receivers beats shuffling all that is held.
+                sent = materialize(sent)
+                held = held.join(sent.selectExpr("dst AS id"), "id", "left_semi")
+            previous, senders = senders, stage(_fallen(held, sent, hop_cost))
+            changes = [*_merge_smallest(changes), senders]
+            steady_iterations += 0.5 < senders.count / previous.count < 2
+    return materialize(_lowest(_together(changes)))
 
 
-def _lowest(held: DataFrame, sent: DataFrame, hop_cost: int) -> DataFrame:
-    """Each vertex's lowest `value` among its own and those sent to it, and whether it `fell`."""
+def _together(tables: list[Staged]) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows for table in tables))
+
+
+def _merge_smallest(tables: list[Staged]) -> list[Staged]:
+    """Keep the list short. Its large tables stay as they are, so they are not written again."""
+    if len(tables) < _MAX_CHANGE_TABLES:
+        return tables
+    largest, second, third, *small = sorted(tables, key=lambda table: -table.count)
+    merged = stage(_lowest(_together(small)))
+    for table in small:
+        table.release()
+    return [largest, second, third, merged]
+
+
+def _lowest(values: DataFrame) -> DataFrame:
+    return values.groupBy("id").agg(F.min("value").alias("value"))
+
+
+def _fallen(held: DataFrame, sent: DataFrame, hop_cost: int) -> DataFrame:
+    """The vertices that were sent a lower `value` than they held, with the lowest one."""
     offered = F.col("value") + F.col("hops") * hop_cost
-    offers = sent.select(F.col("dst").alias("id"), offered.alias("value"))
     return (
-        held.select("id", "value", F.col("value").alias("held"))
-        .unionByName(offers, allowMissingColumns=True)
+        sent.select(F.col("dst").alias("id"), offered.alias("value"))
+        .unionByName(held.withColumnRenamed("value", "held"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(
-            F.min("value").alias("value"),
-            (~F.min("value").eqNullSafe(F.min("held"))).alias("fell"),
-        )
+        .agg(F.min("value").alias("value"), F.min("held").alias("held"))
+        .where("held IS NULL OR value < held")
+        .drop("held")
     )
 
 
 def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """Yield ever larger tables of real paths: those of 2 hops, then also 4, 8 and so on.
 
-    Only vertices with at most two neighbours take part, so each length adds at most two
-    shortcuts per vertex.
+    Leaves are peeled off first, since no path leads through one. Of the rest, only vertices with
+    at most two neighbours take part, so each length adds at most two shortcuts per vertex.
     """
-    thin = degrees(neighbor_pairs(edges)).where(F.col("in_deg") + F.col("out_deg") <= 2)
-    paths = stage(lookup_both_ends(edges, thin.select("id"), "left_semi"))
+    neighbors = F.col("in_deg") + F.col("out_deg")
+    pairs = materialize(neighbor_pairs(edges))
+    inner = materialize(degrees(pairs).where(neighbors > 1).select("id"))
+    thin = degrees(lookup_both_ends(pairs, inner, "left_semi")).where(neighbors <= 2)
+    paths = stage(lookup_both_ends(edges, materialize(thin.select("id")), "left_semi"))
     shortcuts, hops = None, 1
     # A chain with room for twice the length has more than `hops` paths of the present one.
     while paths.count > hops:

@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.edges import degrees, simple_edges
-from tallyweave.operators.ranking import top_k, top_k_per_group
+from tallyweave.operators.ranking import rank_all, top_k_per_group
 from tallyweave.operators.skew import lookup_join, tiled_join
 from tallyweave.scratch import materialize, stage
 
 _MIN_HUB_PATHS = 1_000_000
-_MAX_HUBS = 63
-_LONGEST_HEAD = 1_000
 
 
 def two_step_suggestions(
@@ -44,11 +42,10 @@ def two_step_suggestions(
 
 
 def _hubs(edges: DataFrame, k: int, min_paths: int) -> DataFrame:
-    """The vertices on the most paths, each as `via` with a `bit` of its own."""
+    """The vertices that lie on at least `min_paths` paths, as `via`."""
     paths = F.col("in_deg").cast("double") * F.col("out_deg")
     busy = degrees(edges).where((paths >= min_paths) & (F.least("in_deg", "out_deg") > k))
-    ranked = top_k(busy, [paths.desc(), "id"], _MAX_HUBS)
-    return ranked.selectExpr("id AS via", "shiftleft(1L, rank - 1) AS bit")
+    return busy.selectExpr("id AS via")
 
 
 def _paths(first_steps: DataFrame, second_steps: DataFrame) -> DataFrame:
@@ -72,45 +69,37 @@ def _count_new(paths: DataFrame, first_steps: DataFrame) -> DataFrame:
 def _counts_with_hubs(
     first_steps: DataFrame, second_steps: DataFrame, hubs: DataFrame, k: int
 ) -> DataFrame:
-    marked = first_steps.join(F.broadcast(hubs), "via", "left")
-    # The head must outlast the member itself and all its targets, which are no candidates. The
-    # few members who would need a longer head have all their paths listed instead.
-    sharers = materialize(
-        marked.groupBy("id")
-        .agg(F.bit_or("bit").alias("hub_set"), (F.count("*") + 1 + k).alias("head"))
-        .where(F.col("hub_set").isNotNull() & (F.col("head") <= _LONGEST_HEAD))
+    to_hubs = lookup_join(first_steps, hubs, "via", "left_semi")
+    chosen = materialize(
+        to_hubs.groupBy("id").agg(F.sort_array(F.collect_list("via")).alias("hubs"))
     )
-    listed_steps = lookup_join(marked, sharers, "id", "left", keys_like=first_steps).where(
-        F.col("bit").isNull() | F.col("hub_set").isNull()
-    )
-    listed = _paths(materialize(listed_steps.select("id", "via")), second_steps)
-
-    hub_counts = materialize(_hub_counts(sharers, hubs, second_steps))
-    ranking = top_k_per_group(
-        hub_counts, ["hub_set"], [F.desc("hub_paths"), "suggested_id"], _LONGEST_HEAD
-    )
-    places = sharers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("head").cast("int"))))
-    heads = lookup_join(places, ranking, ["hub_set", "rank"]).select(
-        "id", "suggested_id", F.lit(0).alias("paths")
-    )
-
-    candidates = materialize(_count_new(listed.union(heads), first_steps))
-    with_set = lookup_join(candidates, sharers, "id", "left").fillna(0, ["hub_set"])
+    # A combination of hubs is named after its first member.
+    hub_sets = materialize(chosen.groupBy("hubs").agg(F.min("id").alias("hub_set")))
+    # The head must outlast the member itself and all its targets, which are no candidates.
+    needs = first_steps.groupBy("id").agg((F.count("*") + 1 + k).alias("head"))
+    sharers = materialize(lookup_join(chosen, hub_sets, "hubs").drop("hubs").join(needs, "id"))
+
+    set_hubs = hub_sets.select("hub_set", F.explode("hubs").alias("via"))
+    reached = tiled_join(set_hubs, second_steps, "via").groupBy("hub_set", "suggested_id")
+    hub_counts = materialize(reached.agg(F.count("*").alias("hub_paths")))
+
+    listed = _paths(lookup_join(first_steps, hubs, "via", "left_anti"), second_steps)
+    candidates = materialize(_count_new(listed.union(_heads(sharers, hub_counts)), first_steps))
+    with_set = lookup_join(candidates, sharers.drop("head"), "id", "left")
+    # A member without hubs gets its own id, which names no combination and is no hot key.
+    with_set = with_set.withColumn("hub_set", F.coalesce("hub_set", "id"))
     total = F.col("via_count") + F.coalesce("hub_paths", F.lit(0))
     return lookup_join(with_set, hub_counts, ["hub_set", "suggested_id"], "left").select(
         "id", "suggested_id", total.alias("via_count")
     )
 
 
-def _hub_counts(sharers: DataFrame, hubs: DataFrame, second_steps: DataFrame) -> DataFrame:
-    """For every combination of hubs in use, how many of them point at each candidate."""
-    bits = F.lit([1 << position for position in range(_MAX_HUBS)]).cast("array<bigint>")
-    set_hubs = (
-        sharers.select("hub_set")
-        .distinct()
-        .withColumn("bit", F.explode(bits))
-        .where(F.col("hub_set").bitwiseAND(F.col("bit")) != 0)
-        .join(F.broadcast(hubs), "bit")
+def _heads(sharers: DataFrame, hub_counts: DataFrame) -> DataFrame:
+    """For each member, as candidates without paths yet, the head of its hubs' ranking."""
+    ranking = rank_all(hub_counts, ["hub_set", F.desc("hub_paths"), "suggested_id"])
+    ends = ranking.groupBy("hub_set").agg(F.min("rank").alias("top"), F.max("rank").alias("bottom"))
+    ranks = F.sequence("top", F.least(F.col("top") + F.col("head") - 1, "bottom"))
+    places = lookup_join(sharers, materialize(ends), "hub_set").select(
+        "id", F.explode(ranks).alias("rank")
     )
-    reached = tiled_join(materialize(set_hubs), second_steps, "via")
-    return reached.groupBy("hub_set", "suggested_id").agg(F.count("*").alias("hub_paths"))
+    return lookup_join(places, ranking, "rank").selectExpr("id", "suggested_id", "0 AS paths")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import social
-from tallyweave.operators.graph import Graph, components, paths, strong_components
+from tallyweave.operators.graph import Graph, components, paths, strong_components, suggestions
 from tallyweave.operators.graph.pagerank import pagerank
 from tallyweave.operators.graph.suggestions import two_step_suggestions
 from tallyweave.sinks.tables import read_output
@@ -108,7 +108,7 @@ def test_stored_graph_keeps_every_edge_and_has_all_its_ends(spark, example, tmp_
 @given(small_graphs)
 def test_union_find_within_a_task(edges):
     table = pa.table(dict(zip(("src", "dst"), zip(*edges))))
-    labelled = components._label_by_lowest_node(table)
+    labelled = components.label_by_lowest_node(table)
     expected = [row[:2] for row in brute_force.components(ends_of(edges), edges)]
     assert_rows(pa.Table.from_batches([labelled]), expected)
 
@@ -155,6 +155,22 @@ def test_hop_distances_cross_long_chains_in_few_iterations(spark, monkeypatch):
     assert len(sends) < 30
 
 
+def test_a_chain_with_a_leaf_on_every_vertex_takes_few_small_writes(spark, monkeypatch):
+    edges = [*pairwise(range(300, -1, -1)), *((1_000 + n, n) for n in range(301))]
+    sent_by = []
+    send = paths.Fanout.send
+
+    def counting_send(fanout, values):
+        sent_by.append(values.count())
+        return send(fanout, values)
+
+    monkeypatch.setattr(paths.Fanout, "send", counting_send)
+    target = frame(spark, [(0,)], "id bigint")
+    found = paths.hop_distances(*as_frames(spark, ends_of(edges), edges), target)
+    assert_rows(found.drop("next_id"), [(n, n % 1_000 + n // 1_000) for n in ends_of(edges)])
+    assert len(sent_by) < 40 and sum(sent_by) == len(ends_of(edges))
+
+
 def test_pagerank_with_dead_ends_cycles_and_repeated_edges(spark):
     edges = [*tangle(4, 60, 110), (100, 101), (101, 100), (102, 100), *pairwise(range(200, 230))]
     ids = [*ends_of(edges), 9_999]
@@ -175,3 +191,19 @@ def test_suggestions_through_hubs_are_exact(spark):
     edges = [*tangle(5, 80, 200), *around_hubs, (900, 901), (901, 900), *likes_everyone]
     found = two_step_suggestions(as_frames(spark, [], edges)[1], k=3, min_hub_paths=500)
     assert_rows(found, brute_force.suggestions(edges, k=3))
+
+
+def test_the_paths_through_a_hundred_hubs_are_never_listed(spark, monkeypatch):
+    draw, hubs = random.Random(6), range(1_000, 1_100)
+    edges = [(member, hub) for hub in hubs for member in draw.sample(range(60), 15)]
+    edges += [(hub, target) for hub in hubs for target in draw.sample(range(100, 200), 15)]
+    listed, list_paths = [], suggestions._paths
+
+    def keeping_paths(*steps):
+        listed.append(list_paths(*steps))
+        return listed[-1]
+
+    monkeypatch.setattr(suggestions, "_paths", keeping_paths)
+    found = two_step_suggestions(as_frames(spark, [], edges)[1], k=3, min_hub_paths=200)
+    assert_rows(found, brute_force.suggestions(edges, k=3))
+    assert [paths_listed.count() for paths_listed in listed] == [0]
