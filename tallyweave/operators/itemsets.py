@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.skew import lookup_both_ends, lookup_join
+from tallyweave.operators.skew import HotKeys, lookup_both_ends, lookup_join
 from tallyweave.scratch import materialize, stage
 from tallyweave.sizing import shuffle_partitions
 
@@ -45,13 +45,16 @@ def frequent_itemsets(sets: DataFrame, min_count: int, max_size: int) -> DataFra
             .withColumn("position", F.explode(later))
             .withColumn(names[-1], F.get("basket", F.col("position")))
         )
-        counts = extended.groupBy(*names).agg(F.sum("copies").alias("count"))
-        frequent = stage(counts.where(F.col("count") >= min_count))
+        counts = extended.groupBy(*names).agg(
+            F.sum("copies").alias("count"), F.count("*").alias("uses")
+        )
+        frequent = stage(counts.where(F.col("count") >= min_count), uses=F.sum("uses"))
         if not frequent.count:
             break
         levels.append(frequent.rows.select(F.array(*names).alias("items"), "count"))
         if size < max_size:
-            held = lookup_join(extended, frequent.rows.drop("count"), names, "left_semi")
+            hot = HotKeys.among(frequent.rows, names, F.col("uses") / frequent.metrics["uses"])
+            held = lookup_join(extended, frequent.rows.select(*names), names, "left_semi", hot)
     return reduce(DataFrame.union, levels)
 
 

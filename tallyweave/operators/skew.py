@@ -67,6 +67,13 @@ class HotKeys:
         hashes = [key_hash for key_hash, n in counts[1:] if 2 * partitions * n >= counts[0][1]]
         return cls(tuple(key), tuple(hashes), salts)
 
+    @classmethod
+    def among(cls, counts: DataFrame, key: Sequence[str], share: Column) -> HotKeys:
+        """The hot ones in a table with one row per key, which knows each key's `share` of rows."""
+        partitions = shuffle_partitions(counts.sparkSession)
+        hot = counts.where(2 * partitions * share >= 1).select(F.xxhash64(*key)).collect()
+        return cls(tuple(key), tuple(row[0] for row in hot), _PIECES_PER_TASK * partitions)
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
@@ -92,13 +99,13 @@ def lookup_join(
     lookup: DataFrame,
     key: str | Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key, as an inner, left, semi or anti join.
 
     The lookup is broadcast if its size allows; otherwise the hot keys of `rows` are salted. If
-    `rows` is costly to compute, `keys_like` can name a cheap table to find its hot keys in, which
-    saves writing `rows` down.
+    `rows` is costly to compute, `keys_like` can give its hot keys or a cheap table to find them in,
+    which saves writing `rows` down.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
@@ -107,7 +114,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     if keys_like is None:
         rows = keys_like = rereadable(rows)
-    hot = HotKeys.find(keys_like, key)
+    hot = keys_like if isinstance(keys_like, HotKeys) else HotKeys.find(keys_like, key)
     if not hot:
         return rows.join(lookup, key, how)
     return hot.split(rows).join(hot.replicate(lookup), [*key, SALT], how).drop(SALT)

@@ -98,3 +98,25 @@ def test_frequent_itemsets_stop_at_the_largest_size(spark):
     )
     found = frequent_itemsets(as_frame(spark, sets), min_count=9, max_size=3)
     assert_rows(found, [(list(items), count) for items, count in counts.items() if count >= 9])
+
+
+def test_a_worked_example_of_tagged_songs(spark):
+    # The tags of eight example songs, whose similar pairs and scores are known.
+    radio = ["rap", "wdzh-fm", "wjlb-fm", "whtd-fm", "wkqi-fm"]
+    country = ["new country", "modern country", "country", "great song", "my favorite"]
+    worship = ["rock", "worship", "christian", "contemporary christian", "christian rock"]
+    tags = [
+        [*radio, "hip hop", "2010"],
+        [*radio, "hip hop"],
+        [*radio, "hip-hop"],
+        [*country, "2010"],
+        [*country, "female vocalists"],
+        [*worship, "good stuff"],
+        [*worship, "favorites"],
+        [*worship, "favorites", "uplifting", "powerful"],
+    ]
+    songs = frame(spark, enumerate(tags), "id bigint, elements array<string>")
+    assert_rows(
+        SimilarityGraph.build(songs).pairs().select("src_id", "dst_id", "weight"),
+        [(0, 1, 6 / 7), (1, 2, 5 / 7), (3, 4, 5 / 7), (5, 6, 5 / 7), (6, 7, 0.75)],
+    )
