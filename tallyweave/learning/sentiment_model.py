@@ -1,7 +1,8 @@
 """A five-class sentence sentiment model, learned from rated sentences.
 
 The classes are ordered, so the model learns one tone per word by sparse linear regression, and
-cuts the scale of summed tones so that each class gets its share of the training sentences.
+cuts the scale of summed tones so that each class gets its share of the training sentences. Words
+are hashed to their places, so there is no vocabulary and none is left out.
 """
 
 from __future__ import annotations
@@ -12,20 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, CountVectorizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.files import OwnFolder
 from tallyweave.functions.text import words
+from tallyweave.learning.hashing import term_hasher
 from tallyweave.operators.sentiment import HIGHEST
 from tallyweave.scratch import stage
 
 _TONE_BINS_PER_CLASS = 100
 _MAX_ITERATIONS = 30
-# Every sentence gets this term, so the vocabulary is never empty. It cannot occur as a word.
-_ANY_SENTENCE = "<sentence>"
+_SLOTS_PER_WORD = 12
+_MAX_SLOTS = 2**22
 
 
 def usable_sentences(rated: DataFrame, fold: str) -> DataFrame:
@@ -35,7 +37,7 @@ def usable_sentences(rated: DataFrame, fold: str) -> DataFrame:
 
 
 def _with_terms(rows: DataFrame, text: str) -> DataFrame:
-    return rows.withColumn("_terms", F.array_append(words(F.col(text)), _ANY_SENTENCE))
+    return rows.withColumn("_terms", words(F.col(text)))
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,8 @@ class SentimentModel:
         examples = stage(sentences.select("_terms", "cls"))
         if not examples.count:
             raise ValueError("there are no usable training sentences")
-        vocabulary = CountVectorizer(inputCol="_terms", outputCol="_counts").fit(examples.rows)
-        counted = vocabulary.transform(examples.rows)
+        hasher = term_hasher(examples.rows, "_terms", "_counts", _SLOTS_PER_WORD, _MAX_SLOTS)
+        counted = hasher.transform(examples.rows)
         tones = LinearRegression(
             featuresCol="_counts",
             labelCol="cls",
@@ -63,7 +65,7 @@ class SentimentModel:
         ).fit(counted)
         limits = [-math.inf, *_class_limits(tones.transform(counted)), math.inf]
         classes = Bucketizer(splits=limits, inputCol="_tone", outputCol="_class")
-        return cls(PipelineModel([vocabulary, tones, classes]))
+        return cls(PipelineModel([hasher, tones, classes]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SentimentModel:

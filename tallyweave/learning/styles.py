@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.learning.hashing import term_hasher
 from tallyweave.operators.graph.fanout import Fanout
 from tallyweave.operators.similarity import SimilarityGraph
 from tallyweave.operators.skew import lookup_join
@@ -15,7 +16,7 @@ from tallyweave.scratch import materialize, stage
 STYLES = 20
 
 _SEED = 1
-_MAX_TAGS = 2**18
+_MAX_DIMENSIONS = 2**18
 _STEPS_PER_WRITE = 4
 
 
@@ -23,16 +24,15 @@ def cluster_by_tags(songs: DataFrame, k: int = STYLES, max_iterations: int = 25)
     """Add a `cluster_id` below `k` to songs with non-empty `elements`, by k-means.
 
     A song is a vector of length 1 with equal entries for its tags, so equal sets share a cluster
-    and a song with many tags weighs no more than one with few. The centres are dense, so they
-    span at most the `_MAX_TAGS` commonest tags.
+    and a song with many tags weighs no more than one with few. The centres are dense, so tags
+    are hashed to a bounded number of dimensions, in which every tag counts however rare it is.
     """
     named = stage(songs.withColumn("_terms", F.col("elements").cast("array<string>")))
     if not named.count:
         return songs.withColumn("cluster_id", F.lit(0))
-    indexer = CountVectorizer(inputCol="_terms", outputCol="_tags", vocabSize=_MAX_TAGS)
-    vocabulary = indexer.fit(named.rows)
+    hasher = term_hasher(named.rows, "_terms", "_tags", 1, _MAX_DIMENSIONS)
     unit_length = Normalizer(inputCol="_tags", outputCol="features")
-    vectors = unit_length.transform(vocabulary.transform(named.rows))
+    vectors = unit_length.transform(hasher.transform(named.rows))
     vectors = materialize(vectors.select(*songs.columns, "features"))
     return _k_means(vectors, k, maxIter=max_iterations)
 

@@ -31,6 +31,9 @@ SCHEMAS = {
     "song_lines": LINES,
     "song_tag_lines": LINES,
     "tag_lines": LINES,
+    "post_trees": "post_id bigint, tree string",
+    "tree_words": "word string, vector array<double>",
+    "tree_weights": "weight_id bigint, layer string, out_no int, i int, j int, weight double",
 }
 
 
