@@ -21,6 +21,7 @@ from tallyweave.jobs import (
     song_stream,
     songs,
     training,
+    trends,
     user_table,
 )
 from tallyweave.operators.sentiment import lexicon_scorer
@@ -28,12 +29,19 @@ from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD
 from tallyweave.plans import named_queries
 from tallyweave.session import build_session
 from tallyweave.sinks.connector import ConnectorTable
+from tallyweave.sinks.store import KeyedStore
 from tallyweave.sinks.tables import read_output, write_output
 from tallyweave.sinks.topics import publish, to_messages
 from tallyweave.sources import songs as song_files
 from tallyweave.sources.lines import read_lines, scan_lines
 from tallyweave.sources.messages import DEFAULT_TOPIC, read_message_stream
-from tallyweave.sources.posts import PANDEMIC_KEYWORDS, Tracking, read_feed_stream, read_post_stream
+from tallyweave.sources.posts import (
+    FEED_TOPIC,
+    PANDEMIC_KEYWORDS,
+    Tracking,
+    read_feed_stream,
+    read_post_stream,
+)
 from tallyweave.sources.social import like_edges, member_vertices
 from tallyweave.sources.tables import read_rows, stream_files, stream_rows
 
@@ -130,11 +138,17 @@ def _mirror(args: Namespace) -> ConnectorTable | None:
     return ConnectorTable(args.mirror, options, columns) if args.mirror else None
 
 
+def _stored(parser: ArgumentParser) -> ArgumentParser:
+    about = "the store is a namespace in this connector's catalog, not a folder"
+    parser.add_argument("--connector", metavar="FORMAT", help=about)
+    return parser
+
+
 def _add_user_commands(commands: _Commands) -> None:
     def rank(spark: SparkSession, args: Namespace) -> None:
         leaders = leaderboard.export_leaderboard(scan_lines(spark, args.dump), args.output, args.k)
         if mirror := _mirror(args):
-            mirror.upsert(leaders)
+            mirror.upsert(read_output(spark, f"{args.output}/topten"))
         leaders.show(args.k, truncate=False)
 
     def live(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +157,13 @@ def _add_user_commands(commands: _Commands) -> None:
         query.awaitTermination()
 
     def cells(spark: SparkSession, args: Namespace) -> None:
-        leaderboard.export_user_cells(scan_lines(spark, args.dump), args.output)
+        stored = leaderboard.export_user_cells(scan_lines(spark, args.dump), args.output)
+        if mirror := _mirror(args):
+            mirror.upsert(stored)
+
+    def sync(spark: SparkSession, args: Namespace) -> None:
+        store = KeyedStore(args.store, args.connector)
+        leaderboard.sync_cell_store(read_lines(spark, args.dump), store)
 
     def load(spark: SparkSession, args: Namespace) -> None:
         user_table.load_user_export(read_lines(spark, args.dump), args.output)
@@ -153,7 +173,8 @@ def _add_user_commands(commands: _Commands) -> None:
     job = leaderboard.start_live_leaderboard
     for parser in (ranked, _paced(commands.add("live-leaderboard", live, job, "lines", "output"))):
         parser.add_argument("-k", type=int, default=leaderboard.LEADERS, help="users to keep")
-    commands.add("user-cells", cells, leaderboard.export_user_cells, "dump", "output")
+    _mirrored(commands.add("user-cells", cells, leaderboard.export_user_cells, "dump", "output"))
+    _stored(commands.add("sync-cells", sync, leaderboard.sync_cell_store, "dump", "store"))
     commands.add("load-users", load, user_table.load_user_export, "dump", "output")
 
 
@@ -199,7 +220,7 @@ def _add_post_commands(commands: _Commands) -> None:
         job(read_feed_stream(spark, args.feed), args.output, args.interval).awaitTermination()
 
     def track(job: Callable, spark: SparkSession, args: Namespace) -> None:
-        posts = read_post_stream(spark, args.posts, args.format)
+        posts = read_post_stream(spark, args.posts, args.format, args.topic)
         tracking = Tracking(args.keywords, args.language)
         job(posts, output=args.output, tracking=tracking, interval=args.interval).awaitTermination()
 
@@ -213,6 +234,15 @@ def _add_post_commands(commands: _Commands) -> None:
     def count(spark: SparkSession, args: Namespace) -> None:
         score(partial(sentiment.start_sentiment_counts, mirror=_mirror(args)), spark, args)
 
+    def count_into_store(spark: SparkSession, args: Namespace) -> None:
+        store = KeyedStore(args.store, args.connector)
+        score(partial(sentiment.start_stored_sentiment, store=store), spark, args)
+
+    def rising(spark: SparkSession, args: Namespace) -> None:
+        posts = read_post_stream(spark, args.posts, args.format, args.topic)
+        job = partial(trends.start_trending_hashtags, interval=args.interval)
+        job(posts, args.output, args.keywords).awaitTermination()
+
     def by_age(spark: SparkSession, args: Namespace) -> None:
         authors = member_vertices(read_rows(spark, args.members, "members"))
         score(partial(sentiment.start_sentiment_by_age, authors=authors), spark, args)
@@ -225,19 +255,29 @@ def _add_post_commands(commands: _Commands) -> None:
         rated = read_rows(spark, args.rated, "rated_sentences")
         track(partial(sentiment.start_model_sentiment, rated_sentences=rated), spark, args)
 
-    def add_tracker(name: str, command: Command, job: Callable, *paths: str) -> ArgumentParser:
+    def add_reader(name: str, command: Command, job: Callable, *paths: str) -> ArgumentParser:
         parser = commands.add(name, command, job, "posts", *paths, "output")
-        parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+        formats = ["parquet", "json", "feed", "topic"]
+        parser.add_argument("--format", default="parquet", choices=formats, help="of a folder")
+        parser.add_argument("--topic", default=FEED_TOPIC, help="topic with the raw feed")
         parser.add_argument("--keywords", nargs="+", default=PANDEMIC_KEYWORDS, help="to track")
-        parser.add_argument("--language", default="en", help="language code to track")
         return _paced(parser, sentiment.DEFAULT_INTERVAL)
 
+    def add_tracker(name: str, command: Command, job: Callable, *paths: str) -> ArgumentParser:
+        parser = add_reader(name, command, job, *paths)
+        parser.add_argument("--language", default="en", help="language code to track")
+        return parser
+
+    add_reader("trending-hashtags", rising, trends.start_trending_hashtags)
     for name, job in _FEED_JOBS.items():
         _paced(commands.add(name, partial(from_feed, job), job, "feed", "output"))
     job = post_feed.start_tracked_posts
     add_tracker("track-posts", partial(track, job), job)
     scored = [_mirrored(add_tracker("sentiment", count, sentiment.start_sentiment_counts))]
     scored += [add_tracker(name, partial(score, job), job) for name, job in _SENTIMENT_JOBS.items()]
+    job = sentiment.start_stored_sentiment
+    scored.append(_stored(add_tracker("feed-sentiment", count_into_store, job, "store")))
+    scored[-1].set_defaults(format="feed")
     job = sentiment.start_sentiment_by_age
     for parser in (*scored, add_tracker("sentiment-by-age", by_age, job, "members")):
         scorers = parser.add_mutually_exclusive_group(required=True)

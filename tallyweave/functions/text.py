@@ -37,6 +37,12 @@ def mentions(text: Column, keywords: Sequence[str]) -> Column:
     return F.concat(F.lit(" "), text).rlike(pattern)
 
 
+def hashtags(text: Column) -> Column:
+    """The lower-cased runs of letters, digits and `_` after each `#` that follows none of those."""
+    pattern = f"[^{_LETTER_OR_DIGIT}_]#([{_LETTER_OR_DIGIT}_]+)"
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(pattern), 1), F.lower)
+
+
 def fill_in(template: str, *columns: str) -> Column:
     """The template with a column's value for each `%s`; a null is written as `null`.
 

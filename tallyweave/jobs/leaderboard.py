@@ -8,10 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.functions.binary import bytes_to_int, bytes_to_text, int_to_bytes, text_to_bytes
 from tallyweave.functions.numbers import whole_number
-from tallyweave.operators.ranking import first_rows, top_k
-from tallyweave.sinks.cells import from_cells, to_cells, write_cells
+from tallyweave.operators.latest import latest_per_key
+from tallyweave.operators.ranking import first_rows, top_k, top_k_per_group
+from tallyweave.scratch import materialize, scratch_scope
+from tallyweave.sinks.cells import CELL_KEY, CELLS, from_cells, to_cells, write_cells
+from tallyweave.sinks.store import KeyedStore
 from tallyweave.sinks.tables import KeyedTable, SnapshotTable
-from tallyweave.sources.user_dump import current_scores
+from tallyweave.sources.user_dump import current_scores, scores_by_export
 from tallyweave.streaming.runner import for_each_batch
 
 LEADERS = 10
@@ -23,11 +26,11 @@ def best_first() -> list[Column]:
     return [F.desc("reputation"), whole_number(F.col("id")).asc_nulls_last(), F.asc("id")]
 
 
-def users_to_cells(users: DataFrame) -> DataFrame:
+def users_to_cells(users: DataFrame, *carried: str) -> DataFrame:
     """Cells `info:id` and `info:reputation`, keyed by user id."""
     user_id = text_to_bytes(F.col("id"))
     values = {"id": user_id, "reputation": int_to_bytes(F.col("reputation"))}
-    return to_cells(users, user_id, FAMILY, values)
+    return to_cells(users, user_id, FAMILY, values, *carried)
 
 
 def users_from_cells(cells: DataFrame) -> DataFrame:
@@ -50,6 +53,24 @@ def export_user_cells(lines: DataFrame, output: str) -> DataFrame:
     return write_cells(users_to_cells(current_scores(lines)), f"{output}/user_cells")
 
 
+@scratch_scope()
+def sync_cell_store(lines: DataFrame, store: KeyedStore, k: int = LEADERS) -> DataFrame:
+    """Put the cells of each export's users into table `users`, and of its `k` best into `topten`.
+
+    Exports apply in order and delete nothing, so former leaders stay. Only the last put of each
+    cell is sent, with its `export_no`. Returns the stored cells with their `table_name`.
+    """
+    scores = materialize(scores_by_export(lines))
+    leaders = top_k_per_group(scores, ["export_no"], best_first(), k)
+
+    def put(name: str, users: DataFrame) -> DataFrame:
+        table = store.table(lines.sparkSession, name, f"{CELLS}, export_no bigint", CELL_KEY)
+        table.upsert(users_to_cells(latest_per_key(users, ["id"], "export_no"), "export_no"))
+        return table.read().withColumn("table_name", F.lit(name))
+
+    return put("users", scores).unionByName(put("topten", leaders))
+
+
 def start_live_leaderboard(
     lines: DataFrame, output: str, k: int = LEADERS, interval: str | None = None
 ) -> StreamingQuery:

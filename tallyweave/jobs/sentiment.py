@@ -6,6 +6,8 @@ also one that joins or runs a model, and lets several outputs share one scoring
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +16,12 @@ from tallyweave import files
 from tallyweave.functions.numbers import band
 from tallyweave.functions.times import utc_date
 from tallyweave.learning.sentiment_model import SentimentModel
+from tallyweave.operators.pruning import in_key_order, near_keys
 from tallyweave.operators.sentiment import NO_TEXT, Scorer, label_sentiment, sentiment_counts
 from tallyweave.scratch import materialize
 from tallyweave.sinks.connector import ConnectorTable
 from tallyweave.sinks.preview import preview_rows, show_preview
+from tallyweave.sinks.store import KeyedStore, StoreTable
 from tallyweave.sinks.tables import AppendTable, TotalsTable
 from tallyweave.sources.posts import Tracking
 from tallyweave.streaming.per_event import continue_totals
@@ -40,19 +44,23 @@ def start_sentiment_counts(
     output: str,
     tracking: Tracking = Tracking(),
     interval: str | None = None,
-    mirror: ConnectorTable | None = None,
+    mirror: ConnectorTable | StoreTable | None = None,
+    preview: bool = True,
 ) -> StreamingQuery:
     """Keep table `sentiment_count` at the number of tracked posts per country and class.
 
-    Each micro-batch prints its first ten countries with their class and with their text. Changed
-    counts also go to `mirror`, if there is one.
+    With `preview`, each micro-batch prints its first ten countries with their class and with their
+    text. Changed counts also go to `mirror`, if there is one.
     """
     counts = _count_table(posts, output)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        with cached(label_sentiment(batch, scorer)) as labelled:
+        labelled = label_sentiment(batch, scorer)
+        with cached(labelled) if preview else nullcontext():
             counts.upsert(sentiment_counts(labelled), batch_id)
-            show_preview(preview_rows(labelled), batch_id, ["country", "cls"], ["country", "text"])
+            if preview:
+                views = ["country", "cls"], ["country", "text"]
+                show_preview(preview_rows(labelled), batch_id, *views)
         if mirror is not None:
             changed = counts.read_batch(batch_id).select(*counts.key)
             mirror.upsert(counts.read(matching=changed), batch_id)
@@ -61,6 +69,22 @@ def start_sentiment_counts(
     return for_each_batch(tracked, count, counts.path, interval)
 
 
+def start_stored_sentiment(
+    posts: DataFrame,
+    scorer: Scorer,
+    store: KeyedStore,
+    output: str,
+    tracking: Tracking = Tracking(),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep table `sentiment_count` of a keyed store at the posts per country and class.
+
+    The table is created if it is missing. The job's own totals and checkpoint go to `output`.
+    """
+    table = store.table(posts.sparkSession, "sentiment_count", _COUNTS, ["country", "cls"])
+    return start_sentiment_counts(posts, scorer, output, tracking, interval, table, preview=False)
+
+
 def start_model_sentiment(
     posts: DataFrame,
     rated_sentences: DataFrame,
@@ -175,17 +199,19 @@ def start_sentiment_by_age(
     """Keep table `age_counts` at the tracked posts per class and ten-year band of author age.
 
     `authors` has one row of `id` and `age` per author, and is read when the job starts. Posts are
-    counted per author before the join, so a prolific author brings at most five rows to it.
+    counted per author before the join, so a prolific author brings at most five rows to it, and
+    only the batch's authors are looked up.
     """
     schema = "age_band int, cls int, post_count bigint"
     counts = TotalsTable(posts.sparkSession, f"{output}/age_counts", schema, ["age_band", "cls"])
-    bands = materialize(
-        authors.select(F.col("id").alias("author_id"), band(F.col("age")).alias("age_band"))
-    )
+    banded = authors.select(F.col("id").alias("author_id"), band(F.col("age")).alias("age_band"))
+    bands = materialize(in_key_order(banded, ["author_id"]))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_author = label_sentiment(batch, scorer).groupBy("author_id", "cls").count()
-        per_band = per_author.join(bands, "author_id", "left").groupBy("age_band", "cls")
+        per_author = materialize(label_sentiment(batch, scorer).groupBy("author_id", "cls").count())
+        writers = per_author.select("author_id")
+        known = near_keys(bands, writers).join(writers, "author_id", "left_semi")
+        per_band = per_author.join(known, "author_id", "left").groupBy("age_band", "cls")
         counts.upsert(per_band.agg(F.sum("count").alias("post_count")), batch_id)
 
     tracked = tracking.select(posts).select("author_id", "text")

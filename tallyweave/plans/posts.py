@@ -11,24 +11,27 @@ from tallyweave.functions.text import first_sentence, mentions, words
 from tallyweave.functions.times import utc_date, utc_day_number
 from tallyweave.jobs import post_feed, sentiment
 from tallyweave.jobs.training import train_sentiment_model
+from tallyweave.jobs.trends import start_trending_hashtags
 from tallyweave.learning.sentiment_model import usable_sentences
+from tallyweave.learning.tree_model import classify_trees
 from tallyweave.operators.ranking import top_k_per_group
 from tallyweave.operators.sentiment import (
     NEUTRAL,
+    NO_TEXT,
     Scorer,
+    label_of,
     label_sentiment,
     lexicon_scorer,
-    sentiment_counts,
 )
 from tallyweave.operators.skew import lookup_join
 from tallyweave.plans.backfill import backfill, backfill_in_order
 from tallyweave.scratch import scratch_folder
+from tallyweave.sinks.store import KeyedStore
 from tallyweave.sinks.tables import read_output
 from tallyweave.sources import posts as post_source
 from tallyweave.sources.posts import PANDEMIC_KEYWORDS, Tracking
 from tallyweave.sources.social import member_vertices
 from tallyweave.sources.tables import read_table, table_path
-from tallyweave.streaming.aggregates import keep_current
 from tallyweave.streaming.replay import replay
 
 _CLASS_COLUMNS = ("very_negative", "negative", "neutral", "positive", "very_positive")
@@ -103,11 +106,42 @@ def sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_counts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts per country and class of all located posts, on any topic, in any language."""
-    located = post_source.by_country(post_source.with_place(_stream(spark, data_dir)))
-    counts = sentiment_counts(label_sentiment(located, _scorer(spark, data_dir)))
-    path = scratch_folder(spark, "counts").path
-    keep_current(counts, path, key=["country", "cls"]).awaitTermination()
-    return read_output(spark, path)
+    return backfill(
+        sentiment.start_sentiment_counts,
+        _stream(spark, data_dir),
+        "sentiment_count",
+        scorer=_scorer(spark, data_dir),
+        tracking=Tracking(keywords=None, language=None),
+        preview=False,
+    )
+
+
+def feed_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts per country and class in a keyed store once the raw feed has been consumed."""
+    folder, scorer = scratch_folder(spark, "feed_sentiment").path, _scorer(spark, data_dir)
+    posts = post_source.read_post_stream(spark, table_path(data_dir, "post_feed"), "feed")
+    store = KeyedStore(f"{folder}/store")
+    sentiment.start_stored_sentiment(posts, scorer, store, folder).awaitTermination()
+    return read_output(spark, f"{store.namespace}/sentiment_count")
+
+
+def trending_hashtags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten hashtags on the pandemic that gained the most authors over the day before."""
+    return backfill(start_trending_hashtags, _stream(spark, data_dir), "trends")
+
+
+def parse_tree_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's class by the pretrained tree model; that of missing text if it has no tree."""
+    trees, vectors, weights = (
+        read_table(spark, data_dir, name) for name in ("post_trees", "tree_words", "tree_weights")
+    )
+    classes = classify_trees(trees.withColumnRenamed("post_id", "id"), vectors, weights)
+    posts = _table(spark, data_dir).select("seq", "post_id")
+    return (
+        lookup_join(posts, classes.withColumnRenamed("id", "post_id"), "post_id", "left")
+        .fillna(NO_TEXT, ["cls"])
+        .select("seq", "post_id", "cls", label_of(F.col("cls")).alias("label"), "probability")
+    )
 
 
 def sentiment_counts_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +197,7 @@ def keyword_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     found = [F.when(mentions(F.col("text"), [word]), word) for word in PANDEMIC_KEYWORDS]
     day_before = Window.partitionBy("keyword").orderBy(F.unix_date("post_day")).rangeBetween(-1, -1)
     return (
-        label_sentiment(dated, _scorer(spark, data_dir))
+        label_sentiment(post_source.with_keywords(dated), _scorer(spark, data_dir))
         .withColumn("keyword", F.explode(F.array(*found)))
         .where(F.col("keyword").isNotNull())
         .groupBy("keyword", utc_date(F.col("created_at")).alias("post_day"))

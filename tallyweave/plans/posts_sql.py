@@ -78,6 +78,32 @@ SELECT country, cls, coalesce(country, 'null') || cls AS country_key, label, cou
 FROM tracked GROUP BY ALL
 """
 
+FEED_SENTIMENT_JOB = f"""{_FEED}, posts AS (
+    SELECT seq, text, lang, created_at, created_at AS received_at,
+           CASE WHEN has_place THEN struct_pack(country) END AS place
+    FROM feed WHERE post_id IS NOT NULL
+)
+SELECT * FROM ({SENTIMENT_JOB})
+"""
+
+TRENDING_HASHTAGS_JOB = rf"""
+WITH counts AS (
+    SELECT post_day, lower(tag) AS hashtag, count(DISTINCT author_id) AS authors
+    FROM (SELECT make_timestamp(epoch_us(created_at))::DATE AS post_day, author_id,
+                 unnest(regexp_extract_all(' ' || text, '[^\pL\pN_]#([\pL\pN_]+)', 1)) AS tag
+          FROM posts WHERE author_id IS NOT NULL AND created_at IS NOT NULL AND {_ON_TOPIC})
+    GROUP BY ALL
+), compared AS (
+    SELECT today.*, coalesce(earlier.authors, 0) AS previous_authors
+    FROM counts today LEFT JOIN counts earlier
+        ON earlier.hashtag = today.hashtag AND earlier.post_day = today.post_day - 1
+)
+SELECT post_day, (row_number() OVER rising)::INTEGER AS rank, hashtag, authors, previous_authors
+FROM compared WHERE authors > previous_authors
+WINDOW rising AS (PARTITION BY post_day ORDER BY authors - previous_authors DESC, hashtag)
+QUALIFY rank <= 10
+"""
+
 SENTIMENT_COUNTS_LATEST = f"""{LABELLED_POSTS}
 SELECT country, cls, coalesce(country, 'null') || cls AS country_key, label,
        count(*) FILTER (cls < 5) AS post_count

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import leaderboard
@@ -12,6 +12,7 @@ from tallyweave.operators import ranking
 from tallyweave.operators.skew import lookup_join
 from tallyweave.plans.backfill import backfill_in_order
 from tallyweave.scratch import scratch_folder, stage
+from tallyweave.sinks.store import KeyedStore
 from tallyweave.sources import user_dump
 from tallyweave.sources.lines import read_lines
 from tallyweave.sources.tables import table_path
@@ -21,6 +22,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, table_path(data_dir, "user_dump"))
 
 
+def _cell_in_hex() -> list[Column | str]:
+    row_key, value = (F.hex(name).alias(f"{name}_hex") for name in ("row_key", "value"))
+    return [row_key, "family", "qualifier", value]
+
+
 def user_dump_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw attribute of every line, whatever its name."""
     rows = user_dump.xml_rows(_lines(spark, data_dir))
@@ -66,12 +72,14 @@ def user_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide-column cells exported for every user, with bytes shown in hexadecimal."""
     output = scratch_folder(spark, "user_cells").path
-    return leaderboard.export_user_cells(_lines(spark, data_dir), output).select(
-        F.hex("row_key").alias("row_key_hex"),
-        "family",
-        "qualifier",
-        F.hex("value").alias("value_hex"),
-    )
+    return leaderboard.export_user_cells(_lines(spark, data_dir), output).select(*_cell_in_hex())
+
+
+def cell_store_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells in a keyed store after it got the users and the top ten of each export in turn."""
+    store = KeyedStore(scratch_folder(spark, "store").path)
+    cells = leaderboard.sync_cell_store(_lines(spark, data_dir), store)
+    return cells.select("table_name", *_cell_in_hex(), "export_no")
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,25 @@ UNION ALL
 SELECT hex(id), 'info', 'reputation', printf('%08X', reputation::BIGINT & 4294967295) FROM users
 """
 
+CELL_STORE_SYNC_JOB = f"""{_USERS}, exports AS (
+    SELECT line_no,
+           count(*) FILTER (starts_with(line, '<?xml')) OVER (ORDER BY line_no) AS export_no
+    FROM user_dump
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY export_no {_BEST_FIRST}) AS place
+    FROM (SELECT * FROM user_lines JOIN exports USING (line_no)
+          QUALIFY line_no = max(line_no) OVER (PARTITION BY export_no, id))
+), stored AS (
+    SELECT * FROM (SELECT 'users' AS table_name, * FROM ranked
+                   UNION ALL SELECT 'topten', * FROM ranked WHERE place <= 10)
+    QUALIFY export_no = max(export_no) OVER (PARTITION BY table_name, id)
+)
+SELECT table_name, hex(id) AS row_key_hex, 'info' AS family,
+       unnest(['id', 'reputation']) AS qualifier,
+       unnest([hex(id), printf('%08X', reputation::BIGINT & 4294967295)]) AS value_hex, export_no
+FROM stored
+"""
+
 TOP_K = f"""{_USERS}
 SELECT (row_number() OVER ({_BEST_FIRST}))::INTEGER AS rank,
        line_no, id, reputation, attrs['DisplayName'] AS display_name

@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyweave.functions.evaluation import once
 from tallyweave.functions.text import mentions
 from tallyweave.functions.times import utc_time_with_zone
-from tallyweave.sources.tables import is_parquet, stream_files, stream_rows
+from tallyweave.sources.messages import kafka_brokers, read_message_stream
+from tallyweave.sources.tables import SCHEMAS, is_parquet, stream_files, stream_rows
 
 # The terms that mark a post as being about the pandemic.
 PANDEMIC_KEYWORDS = ("covid19", "covid-19", "coronavirus", "pandemic")
 
+FEED_TOPIC = "posts"
+
 _FEED_RECORD = (
     "struct<id: bigint, created_at: string, user: struct<id: bigint>, text: string, lang: string,"
     " place: struct<country: string, town: string>, delete: struct<id: bigint>>"
@@ -45,22 +50,68 @@ def by_country(posts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tracking:
-    """Which posts a job follows: located ones in one language that mention a keyword."""
+    """Which posts a job follows: located ones in one language that mention a keyword.
+
+    Without `keywords` or without a `language`, any will do.
+    """
 
-    keywords: Sequence[str] = PANDEMIC_KEYWORDS
-    language: str = "en"
+    keywords: Sequence[str] | None = PANDEMIC_KEYWORDS
+    language: str | None = "en"
 
     def select(self, posts: DataFrame) -> DataFrame:
         """The tracked posts of a table or stream, each with its `country`."""
-        located = in_language(with_place(posts), self.language)
-        return by_country(with_keywords(located, self.keywords))
+        tracked = with_place(posts)
+        if self.language is not None:
+            tracked = in_language(tracked, self.language)
+        if self.keywords is not None:
+            tracked = with_keywords(tracked, self.keywords)
+        return by_country(tracked)
 
 
 def read_post_stream(
-    spark: SparkSession, location: str, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    location: str,
+    file_format: str = "parquet",
+    topic: str = FEED_TOPIC,
+    **options: str,
 ) -> DataFrame:
-    """Stream typed posts from a landing folder of Parquet or JSON files."""
-    return stream_rows(spark, location, "posts", file_format, **options)
+    """Stream typed posts from a landing folder, or from a `topic` at `kafka://brokers`.
+
+    A folder holds typed posts as `parquet` or `json`, raw JSON lines as a `feed`, or messages in
+    place of a `topic`. Raw lines that are no posts are skipped. Parquet may also be the table that
+    the feed ingest writes; with neither kind of place columns it is an error.
+    """
+    if file_format == "topic" or kafka_brokers(location):
+        messages = read_message_stream(spark, location, topic, **options)
+        return _posts_in(messages.selectExpr("seq", "sent_at AS received_at", "msg_value AS line"))
+    if file_format == "feed":
+        return _posts_in(read_feed_stream(spark, location, **options))
+    if file_format != "parquet":
+        return stream_rows(spark, location, "posts", file_format, **options)
+
+    _check_place_columns(spark, location)
+    either_kind = f"{SCHEMAS['posts']}, has_place boolean, country string"
+    rows = stream_files(spark, location, either_kind, recursiveFileLookup="true", **options)
+    flat_place = F.struct("country", F.lit(None).cast("string").alias("town"))
+    place = F.when(F.col("has_place"), flat_place).otherwise(F.col("place"))
+    return rows.withColumn("place", place).drop("has_place", "country")
+
+
+def _check_place_columns(spark: SparkSession, location: str) -> None:
+    """A missing column reads as null, which would silently leave no post to track."""
+    try:
+        columns = set(spark.read.parquet(location, recursiveFileLookup=True).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    if "place" not in columns and not {"has_place", "country"} <= columns:
+        raise ValueError(f"the posts at {location} have neither place nor has_place and country")
+
+
+def _posts_in(feed: DataFrame) -> DataFrame:
+    """The typed posts among raw lines. `seq` and `received_at` are null if the feed lacks them."""
+    return parse_feed(feed).where("post_id IS NOT NULL").to(StructType.fromDDL(SCHEMAS["posts"]))
 
 
 def read_feed_stream(spark: SparkSession, location: str, **options: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tallyweave.functions.numbers import whole_number
 from tallyweave.functions.times import utc_time_with_millis
 from tallyweave.functions.xml import attribute, attribute_map, attribute_pairs, decode_entities
 from tallyweave.operators.latest import latest_per_key
+from tallyweave.operators.running import running_totals
+from tallyweave.scratch import materialize
 from tallyweave.sources.validation import keep_valid
 
 
@@ -69,6 +71,25 @@ def current_scores(lines: DataFrame) -> DataFrame:
     return user_lines(lines).groupBy("id").agg(latest)
 
 
+def scores_by_export(lines: DataFrame) -> DataFrame:
+    """`id` and `reputation` from each user's last line in each export, with its `export_no`.
+
+    A line that starts with an XML declaration opens the next export; lines before any are export 0.
+    """
+    opens = F.col("line").startswith("<?xml")
+    marked = materialize(
+        checked_lines(lines)
+        .where(opens | F.col("problem").isNull())
+        .select("line_no", "id", "reputation", "problem", opens.cast("bigint").alias("export_no"))
+    )
+    return (
+        running_totals(marked, [], "line_no", {"export_no": F.sum})
+        .where(F.col("problem").isNull())
+        .groupBy("export_no", "id")
+        .agg(F.max_by("reputation", "line_no").alias("reputation"))
+    )
+
+
 def current_users(lines: DataFrame, **attributes: str) -> DataFrame:
     """Each user's last line, with the columns of `user_lines`."""
     return latest_per_key(user_lines(lines, **attributes), ["id"], "line_no")

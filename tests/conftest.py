@@ -29,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -39,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

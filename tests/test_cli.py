@@ -19,6 +19,7 @@ SONG_FILES = "song_lines song_tag_lines tag_lines"
 # Each command line, with table names for their paths, and a table that it must fill.
 COMMANDS = {
     "user-cells user_dump OUT": "user_cells",
+    "sync-cells user_dump OUT": "topten",
     "load-users user_dump OUT": "quarantine",
     "live-leaderboard user_dump OUT --once -k 3": "leaders",
     "running-average kv_messages OUT --once --topics avg,AVG": "avg",
@@ -33,6 +34,7 @@ COMMANDS = {
     "post-store post_feed OUT --once": "current_posts",
     "track-posts posts OUT --once --keywords good bad --language EN": "tracked_posts",
     "sentiment posts OUT --once --lexicon sentiment_lexicon": "sentiment_count",
+    "feed-sentiment post_feed STORE OUT --once --lexicon sentiment_lexicon": "db/sentiment_count",
     "sentiment-per-event posts OUT --once --lexicon sentiment_lexicon": "events",
     "sliding-sentiment posts OUT --once --lexicon sentiment_lexicon": "windows",
     "post-preview posts OUT --once --lexicon sentiment_lexicon": "previews",
@@ -61,7 +63,7 @@ def commands_run(request, spark, odd_dir, tmp_path_factory):
     def check(command):
         output = str(folder / command.split()[0])
         paths = {name: f"{odd_dir}/{name}.parquet" for name in TABLES}
-        paths.update(OUT=output, DATA=odd_dir)
+        paths.update(OUT=output, STORE=f"{output}/db", DATA=odd_dir)
         assert main([paths.get(word, word) for word in command.split()], spark) == 0
         assert not read_output(spark, f"{output}/{COMMANDS[command]}").isEmpty()
 
@@ -82,9 +84,9 @@ def test_leaderboard_from_a_text_dump_is_the_same_after_a_rerun(spark, tmp_path)
         '<row Id="9" Reputation="-1" />',
         '<row Id="7" Reputation="-2" />',
     )
-    for _ in range(2):
+    for _ in range(3):
         assert main(["leaderboard", dump, str(tmp_path), "-k", "2"], spark) == 0
-    cells = read_output(spark, f"{tmp_path}/topten")
+    cells = spark.read.parquet(f"{tmp_path}/topten")
     assert_rows(
         cells.select(F.col("row_key").cast("string"), "family", "qualifier", F.hex("value")),
         [
@@ -146,7 +148,8 @@ def test_published_rows_can_be_averaged(spark, odd_dir, tmp_path, streamed):
 @pytest.mark.parametrize(
     ("command", "column", "expected"),
     [
-        ("leaderboard {data}/user_dump.parquet {out} -k 1", "id", "11"),
+        ("leaderboard {data}/user_dump.parquet {out} -k 1", "string(row_key)", "11"),
+        ("user-cells {data}/user_dump.parquet {out}", "qualifier", "reputation"),
         ("running-average {data}/kv_messages.parquet {out} --once", "upper(msg_key)", "RARE"),
         (
             "sentiment {data}/posts.parquet {out} --once"

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import sentiment, training
+from tallyweave.learning.hashing import term_hasher
 from tallyweave.learning.sentiment_model import SentimentModel
 from tallyweave.learning.styles import cluster_by_power_iteration, cluster_by_tags
 from tallyweave.learning.tag_suggestions import hide_one_tag, suggest_tags
+from tallyweave.learning.tree_model import classify_trees
 from tallyweave.operators.sentiment import sentiment_counts
+from tallyweave.plans.posts import parse_tree_sentiment
 from tallyweave.plans.social import member_age_estimates
 from tallyweave.sinks.tables import read_output
-from tallyweave.sources.tables import SCHEMAS, stream_rows
+from tallyweave.sources.tables import SCHEMAS, read_table, stream_rows
 from tests.odd_tables import TABLES
 from tests.support import assert_rows, frame, rows_of, write_parquet, write_tables
 
@@ -80,3 +87,47 @@ def test_a_hidden_tag_is_suggested_from_the_other_songs(spark):
     tested = songs.where(F.col("hidden").isNotNull())
     assert_rows(tested, [(-2, [1, 3], 2)])
     assert_rows(suggest_tags(songs, tested), [(-2, 1, 2), (-2, 2, 9)])
+
+
+def test_the_rarest_of_more_terms_than_slots_still_counts(spark):
+    common = spark.range(600_000).selectExpr("array(string(id % 300000)) AS terms")
+    rarest = frame(spark, [(["rarest"],)], "terms array<string>")
+    hasher = term_hasher(common.union(rarest), "terms", "counts", 1, max_slots=2**18)
+    counts = hasher.transform(rarest).first().counts
+    assert (counts.size, counts.numNonzeros()) == (2**18, 1)
+
+
+def test_trees_are_classified_as_by_plain_recursion(spark, sample_dir):
+    words = read_table(spark, sample_dir, "tree_words")
+    weights = read_table(spark, sample_dir, "tree_weights")
+    vectors, terms = dict(rows_of(words)), rows_of(weights)
+
+    def layer(name, inputs):
+        x, outputs = [1.0, *inputs], Counter()
+        for _, of_layer, out_no, i, j, weight in terms:
+            if of_layer == name:
+                outputs[out_no] += weight * x[i] * x[j]
+        return [outputs[out_no] for out_no in sorted(outputs)]
+
+    def vector(tokens):
+        if (token := next(tokens)) != "(":
+            return vectors.get(token.lower(), vectors["<unk>"])
+        return [math.tanh(value) for value in layer("compose", vector(tokens) + vector(tokens))]
+
+    def classified(tree):
+        scores = layer("classify", vector(iter(re.findall(r"\(|[^() ]+", tree))))
+        return scores.index(max(scores)), math.exp(max(scores)) / sum(map(math.exp, scores))
+
+    a, b, c = [word for word in sorted(vectors) if word.isascii() and word.isalpha()][:3]
+    sound = [a, "unlisted", f"({a} {b})", f"({b.upper()} {a})", f"(({a} {b}) ({c} (x {a})))"]
+    sound.append("(" * 200 + a + f" {b})" * 200)
+    broken = [None, "", f"({a})", f"({a} {b} {c})", f"(({a} {b}) {c}", f"({a} {b}) {c}", "( )"]
+    trees = frame(spark, enumerate(broken + sound), "id bigint, tree string")
+    expected = [(len(broken) + n, *classified(tree)) for n, tree in enumerate(sound)]
+    assert_rows(classify_trees(trees, words, weights), expected)
+
+
+def test_every_sample_post_gets_a_class_from_the_tree_model(spark, sample_dir):
+    classes = Counter(row.cls for row in parse_tree_sentiment(spark, sample_dir).collect())
+    assert classes.total() == read_table(spark, sample_dir, "posts").count()
+    assert sorted(classes) == list(range(6)) and classes[5] < 0.1 * classes.total()

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import importlib
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tallyweave.operators import skew
 from tallyweave.plans import named_queries
 from tests.odd_tables import TABLES
-from tests.support import assert_matches_sql, physical_plan, side_by_side, write_tables
+from tests.support import assert_matches_sql, physical_plan, settings, side_by_side, write_tables
 
 QUERIES = named_queries()
 SQL = {
@@ -16,18 +19,56 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-NEED_TRAINING_DATA = {"sentiment_model_training", "model_sentiment_stream"}
+NEED_A_MODEL = {"sentiment_model_training", "model_sentiment_stream", "parse_tree_sentiment"}
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Queries that take other routes once their tables are too large to broadcast.
+JOIN_HEAVY = [
+    "similarity_graph_job",
+    "duplicate_song_scores",
+    "new_song_matches",
+    "frequent_tag_sets",
+    "social_graph_job",
+    "running_average_deduplicated",
+    "sentiment_by_author_age",
+]
 
 
 @pytest.fixture(scope="module")
 def on_sample(request, spark, sample_dir):
+    """Checks the plan of every table that a query writes on its way, too."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_no_slow_step(writer._df)
+        write(writer, *arguments, **options)
+
+    def assert_no_slow_step(rows):
+        plan = physical_plan(rows)
+        assert not [step for step in SLOW_STEPS if step in plan]
+
     def check(name):
         result = QUERIES[name](spark, sample_dir)
-        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert slow_step not in physical_plan(result)
+        assert_no_slow_step(result)
         assert_matches_sql(result, SQL[name], sample_dir)
 
-    return side_by_side(request, check)
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(request, spark, odd_dir):
+    sample = skew._sampled_hashes
+
+    def checked_sample(rows, key):
+        assert "Join" not in physical_plan(rows)
+        return sample(rows, key)
+
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), SQL[name], odd_dir)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(skew, "_sampled_hashes", checked_sample):
+            return side_by_side(request, check)
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +98,33 @@ def test_query_matches_sql_on_odd_rows(case, on_odd_rows):
     on_odd_rows[case].result()
 
 
-@pytest.mark.parametrize("case", [name for name in QUERIES if name not in NEED_TRAINING_DATA])
+@pytest.mark.parametrize("case", [name for name in QUERIES if name not in NEED_A_MODEL])
 def test_query_gives_no_rows_for_empty_tables(case, on_nothing):
     on_nothing[case].result()
+
+
+@pytest.mark.parametrize("case", JOIN_HEAVY)
+def test_no_join_is_run_just_to_find_its_hot_keys(case, without_broadcasts):
+    without_broadcasts[case].result()
+
+
+def test_counts_are_the_same_with_a_very_large_lexicon(spark, odd_dir, tmp_path):
+    lexicon = [*TABLES["sentiment_lexicon"], *((f"unused{n}", 1) for n in range(30_000))]
+    data_dir = write_tables(tmp_path, {**TABLES, "sentiment_lexicon": lexicon})
+    name = "sentiment_counts_latest"
+    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], odd_dir)
+
+
+def test_posts_without_a_keyword_are_not_scored(spark, tmp_path):
+    now = TABLES["posts"][0][1]
+    texts = ["about covid19", "about cats"]
+    posts = [(n, now, n, 1, now, text, "en", None) for n, text in enumerate(texts)]
+    data_dir, scored = write_tables(tmp_path, {"posts": posts}), []
+
+    def scorer(rows):
+        scored.extend(row.sentence for row in rows.collect())
+        return rows.selectExpr("*", "2 AS cls")
+
+    with patch("tallyweave.plans.posts._scorer", return_value=scorer):
+        QUERIES["keyword_daily_sentiment"](spark, data_dir)
+    assert scored == ["about covid19"]

@@ -14,10 +14,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import averages, hot_keys, leaderboard, post_feed, sentiment, song_stream
+from tallyweave.jobs.trends import start_trending_hashtags
 from tallyweave.operators.heavy_keys import heavy_keys
 from tallyweave.operators.sentiment import lexicon_scorer
-from tallyweave.operators.stateful import Step
+from tallyweave.operators.stateful import Step, row_by_row
 from tallyweave.plans import songs_sql
+from tallyweave.plans.messages import hourly_average_closed_windows
 from tallyweave.sinks.connector import ConnectorTable
 from tallyweave.sinks.tables import read_output
 from tallyweave.sinks.topics import publish, to_messages
@@ -27,7 +29,7 @@ from tallyweave.sources.posts import Tracking, read_feed_stream
 from tallyweave.sources.tables import SCHEMAS, read_table, stream_rows, stream_table
 from tallyweave.streaming.replay import replay_in_order
 from tallyweave.streaming.runner import for_each_batch
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_parquet
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, settings, write_parquet
 
 NOON = datetime(2021, 4, 1, 12)
 
@@ -115,6 +117,53 @@ def test_a_closed_hour_is_final(spark, tmp_path):
     assert_rows(job.table("hourly"), [("a", at(0), 2, 2.0), ("b", at(60), 1, 5.0)])
 
 
+def test_hours_before_1970_count(spark, tmp_path):
+    hours = [datetime(1969, 12, 31, 20) + timedelta(hours=n) for n in range(8)]
+    job = Feeder(spark, tmp_path, "kv_messages", averages.start_hourly_average)
+    job.feed((n, "avg", 0, n, hour.replace(minute=30), "a", "1") for n, hour in enumerate(hours))
+    assert_rows(job.table("hourly"), [("a", hour, 1, 1.0) for hour in hours[:6]])
+
+
+def test_hourly_means_do_not_depend_on_the_size_of_the_cluster(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tallyweave.sizing._BYTES_PER_TASK", 500)
+    results = []
+    for partitions in ("1", "9"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append(hourly_average_closed_windows(spark, odd_dir))
+    assert_rows(results[0], rows_of(results[1]))
+
+
+@pytest.mark.parametrize("job", [averages.start_average_per_event, averages.start_smoothed_average])
+def test_per_event_jobs_refuse_messages_without_an_order(spark, tmp_path, job):
+    with pytest.raises(StreamingQueryException, match="without seq"):
+        Feeder(spark, tmp_path, "kv_messages", job).feed([(None, "avg", 0, 0, NOON, "a", "1")])
+
+
+def test_a_late_post_corrects_the_trends_of_its_day_and_the_next(spark, tmp_path):
+    def post(day, author, text):
+        return 0, NOON, 0, author, at(day * 24 * 60), text, None, None
+
+    first, second = NOON.date(), at(24 * 60).date()
+    job = Feeder(spark, tmp_path, "posts", partial(start_trending_hashtags, k=2))
+    # These posts are made up for the test.
+    job.feed(
+        [
+            post(1, 1, "#Masks#glued ##é_1 pandemic x#no 𐐀#no #masks"),
+            post(1, 2, "#masks #zinc covid19"),
+            post(1, 2, "#MASKS covid19"),
+            post(1, None, "#masks covid19"),
+            post(1, 3, "#masks off topic"),
+        ]
+    )
+    assert_rows(job.table("trends"), [(second, 1, "masks", 2, 0), (second, 2, "zinc", 1, 0)])
+    job.feed([post(day, 2, "#masks #zinc covid19") for day in (0, 1)])
+    job.feed([post(0, 7, "#masks covid19")])
+    assert_rows(
+        job.table("trends"),
+        [(first, 1, "masks", 2, 0), (first, 2, "zinc", 1, 0), (second, 1, "é_1", 1, 0)],
+    )
+
+
 def test_key_summary_stays_small_and_within_its_error(spark, tmp_path):
     draw = random.Random(1)
     job = Feeder(spark, tmp_path, "kv_messages", partial(hot_keys.start_key_summary, counters=40))
@@ -137,7 +186,7 @@ def test_a_step_without_combine_carries_its_state_across_batches(spark, tmp_path
         seen = [*(state[0] if state else []), value][-2:]
         return (seen,), (" ".join(f"{number:g}" for number in seen),)
 
-    step = Step(["value"], "recent array<double>", "last_two string", remember)
+    step = Step(["value"], "recent array<double>", "last_two string", row_by_row(remember))
     start = partial(averages.start_smoothed_average, step=step)
     job = Feeder(spark, tmp_path, "kv_messages", start)
     job.send(("a", 1), ("b", 2), ("a", 3))
