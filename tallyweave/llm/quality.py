@@ -6,6 +6,7 @@ cookie notices do. Lines are counted by hash, so no text is shuffled to find the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,25 +105,42 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeat_words(found: Column) -> Column:
-    """Sort the windows by hash, so that a repeated one lies beside its like."""
+    """Sort the windows by hash, so that a repeated one lies beside its like.
 
-    def window_at(start: Column) -> Column:
-        members = [found[start + step] for step in range(_WINDOW_WORDS)]
-        return F.struct(F.xxhash64(*members).alias("hash"), start.alias("start"))
+    Plain numbers sort far faster than structs. So all windows are first sorted as one number, half
+    hash and half start, and only those that meet another are sorted again by their whole hash.
+    """
+
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(found[start + step] for step in range(_WINDOW_WORDS)))
 
-    def covered(windows: Column) -> Column:
-        def is_repeated(window: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (window.hash == before.hash) | (window.hash == after.hash)
+    def packed(start: Column) -> Column:
+        return F.shiftleft(window_hash(start), 32) + start
 
-        def positions(window: Column) -> Column:
-            return F.array(*(window.start + step for step in range(_WINDOW_WORDS)))
+    def unpacked(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(window_hash(start).alias("hash"), start.alias("start"))
 
-        repeated = F.filter(windows, is_repeated)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
+    def positions(window: Column) -> Column:
+        return F.array(*(window.start + step for step in range(_WINDOW_WORDS)))
 
     starts = F.sequence(F.lit(0), F.size(found) - _WINDOW_WORDS)
-    return let(F.sort_array(F.transform(starts, window_at)), covered)
+    suspects = _not_alone(F.transform(starts, packed), lambda number: F.shiftright(number, 32))
+    repeated = _not_alone(F.transform(suspects, unpacked), lambda window: window.hash)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, positions))))
+
+
+def _not_alone(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their `key` with another. Values must sort by their key first."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        def has_company(value: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(value) == key(before)) | (key(value) == key(after))
+
+        return F.filter(ordered, has_company)
+
+    return let(F.sort_array(values), beside_their_like)
 
 
 def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
