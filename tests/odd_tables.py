@@ -150,6 +150,9 @@ def _post_feed() -> list[tuple]:
             '{"delete":{"id":4}}',
             '{"delete":{"id":404}}',
             '{"id":1,"text":"still deleted"}',
+            '{"id":9,"text":"good \\u0043ovid19","lang":"en","place":{"country":"Aland"}}',
+            '{"id":9,"text":"bad pandemic","lang":"en","place":{}}',
+            '{"id":10,"text":"good pandemic","lang":"en","place":"nowhere"}',
         ]
     )
 
@@ -263,6 +266,24 @@ def _tag_lines() -> list[tuple]:
     )
 
 
+def _post_trees() -> list[tuple]:
+    sound = ["good", "unlisted", "(good bad)", "(BAD good)", "((good bad) (é (x good)))"]
+    deep = "(" * 200 + "good" + " bad)" * 200
+    broken = [None, "", "(good)", "(good bad é)", "((good bad) é", "(good bad) é", "( )"]
+    return [*enumerate([*broken, *sound, deep]), (99_999, "good")]
+
+
+def _tree_weights() -> list[tuple]:
+    terms = [
+        (layer, out_no, i, j, _random.uniform(-0.6, 0.6))
+        for layer, outputs, inputs in (("compose", (1, 2), 4), ("classify", range(5), 2))
+        for out_no in outputs
+        for i in range(inputs + 1)
+        for j in (0, i)
+    ]
+    return [(number, *term) for number, term in enumerate(terms)]
+
+
 TABLES = {
     "user_dump": _user_dump(),
     "kv_messages": _messages(),
@@ -275,4 +296,7 @@ TABLES = {
     "song_lines": _song_lines(),
     "song_tag_lines": _song_tag_lines(),
     "tag_lines": _tag_lines(),
+    "post_trees": _post_trees(),
+    "tree_words": [("<unk>", [0.1, 0.2]), ("good", [1.0, 0.3]), ("bad", [-1.0, 0.5])],
+    "tree_weights": _tree_weights(),
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cached_property
@@ -224,6 +225,45 @@ def song_tag_suggestions(rows, truth):
         assert hits >= 2 * sum(tag in commonest_missing(song) for song, tag in hidden.items())
 
 
+def parse_tree_sentiment(rows, truth):
+    vectors = dict(truth.rows("SELECT word, vector FROM tree_words"))
+    terms = "SELECT out_no, i, j, weight FROM tree_weights WHERE layer = '{}'"
+    compose, classify = (
+        [np.array(column) for column in zip(*truth.rows(terms.format(layer)))]
+        for layer in ("compose", "classify")
+    )
+
+    def apply(layer, *inputs):
+        (out_no, i, j, weight), x = layer, np.concatenate([[1.0], *inputs])
+        return np.bincount(out_no, weight * x[i] * x[j])
+
+    def classified(tree):
+        """Replace each word, then each innermost pair, by the number of its vector."""
+        nodes = []
+
+        def numbered(vector):
+            nodes.append(vector)
+            return str(len(nodes) - 1)
+
+        def embedded(word):
+            return numbered(vectors.get(word[0].lower(), vectors["<unk>"]))
+
+        def merged(pair):
+            return numbered(np.tanh(apply(compose, nodes[int(pair[1])], nodes[int(pair[2])])[1:]))
+
+        rest, merges = re.sub(r"[^() ]+", embedded, tree or ""), 1
+        while merges:
+            rest, merges = re.subn(r"\((\d+) (\d+)\)", merged, rest)
+        if not rest.isdigit():
+            return 5, None
+        odds = np.exp(apply(classify, nodes[int(rest)]))
+        return int(odds.argmax()), pytest.approx(odds.max() / odds.sum())
+
+    trees = truth.rows("SELECT seq, tree FROM posts LEFT JOIN post_trees USING (post_id)")
+    found = [(seq, cls, probability) for seq, _, cls, _, probability in sorted(rows)]
+    assert found == [(seq, *classified(tree)) for seq, tree in sorted(trees)]
+
+
 CASES = [f"{name}-{data}" for name in QUERIES if name not in SQL for data in ("sample", "odd")]
 
 
