@@ -30,7 +30,9 @@ _PIECES_PER_TASK = 8
 
 
 def _sampled_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.sample(1 / _ROWS_PER_SAMPLE, seed=0).select(F.xxhash64(*key).alias("_hash"))
+    # PySpark ignores a named seed unless the fraction is named too.
+    sampled = rows.sample(fraction=1 / _ROWS_PER_SAMPLE, seed=0)
+    return sampled.select(F.xxhash64(*key).alias("_hash"))
 
 
 def _each_below(limit: Column) -> Column:
