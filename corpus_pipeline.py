@@ -3,8 +3,8 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes `(spark, docs, sf_dir)`: the session, the documents that the stage before it kept,
-and the data folder. All but the last return the columns that they were given. Odd rows fare as
-the stage's operator describes; the first stage rejects null and empty texts.
+and the data folder. All but the last return the columns that they were given, whatever their names.
+Every stage reads texts of any length in full, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -25,29 +25,44 @@ from tallyweave.scratch import stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Strip each source's boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are too short. Null ids and sources are values like any other, and
+    repeated rows are judged alike.
+    """
     kept = judge_quality(_set_aside(docs)).where("kept")
     return _restored(kept, F.col("kept_text"), changed=F.col("n_removed_lines") > 0)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of SimHash near duplicates."""
+    """Keep the document with the smallest id from each group of SimHash near duplicates.
+
+    Null and empty texts form one group. A null id stays only if its group has no other, and of
+    repeated rows just one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Only the text counts, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask. Every document stays."""
+    """Replace credentials by a mask. Every row stays, and null and empty texts as they are."""
     masked = starter_scanner(spark).redact(_set_aside(docs))
     return _restored(masked, F.col("text"), changed=F.col("n_secrets") > 0)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's `token_ids` and `n_tokens`, and whether decoding them is `lossless`."""
+    """Give each document's `token_ids` and `n_tokens`, and whether decoding them is `lossless`.
+
+    Every row stays, with its `doc_id`, `lang` and `source` alone. A null text has null ids and an
+    empty text none; both count 0 tokens.
+    """
     encoded = pieces.encode(docs.select("doc_id", "lang", "source", "text")).drop("text")
     count = F.coalesce(F.array_size("token_ids"), F.lit(0))
     return encoded.withColumn("n_tokens", count.cast("bigint"))
