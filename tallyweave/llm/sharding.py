@@ -38,8 +38,8 @@ def assign_shards(
 
     Shards are unbroken runs of the rows sorted by `group_cols` and then `order_cols`, and rows
     with equal `group_cols` share a shard. No other such cut has a smaller largest shard. Room
-    that is left over is used to even out the other shards; one stays empty only if there are too
-    few groups.
+    that is left over is used to even out the other shards; one stays empty only if too few groups
+    have a size.
 
     Null is a group value like any other and sorts first. A null or negative size counts as 0.
     Repeated rows each get a slot, and ties in the order take neighbouring slots. An empty table
