@@ -5,12 +5,17 @@ ends there offers the best score before it plus its own, and the maximum is kept
 
 That is all a unigram model needs. A BPE model defines its split by merges instead, but a row of
 pieces is that split exactly if no two neighbours would have been merged across their border. With
-every other step forbidden, one path is left through the same lattice, and Viterbi finds it.
+every other step forbidden, one path is left through the same lattice, and Viterbi finds it. The
+same test proves a split that was put together from stretches, so a very long word can advance in
+many places at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyweave.llm.arrays import GOLDEN, run_starts
 from tallyweave.llm.piece_model import NO_PIECE, PieceModel, extend_hashes
@@ -18,6 +23,12 @@ from tallyweave.llm.piece_model import NO_PIECE, PieceModel, extend_hashes
 _CHARACTERS_AT_ONCE = 2**17
 _MEMO_BITS = 21
 
+_LONG_WORD = 4_096
+_STRETCHES_AT_ONCE = 512
+# The length of a stretch, and how far past it the search looks, in longest pieces.
+_STRETCH_PIECES = 16
+_LOOKAHEAD_PIECES = 4
+
 
 class Viterbi:
     def __init__(self, model: PieceModel) -> None:
@@ -26,17 +37,64 @@ class Viterbi:
 
     def split(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each code point of the words between `offsets`, the piece that ends there, if any."""
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        is_long = (lengths > _LONG_WORD) & self._model.is_bpe
+        endings = self._split_whole(characters, starts[~is_long], lengths[~is_long])
+        for start, end in zip(starts[is_long], offsets[1:][is_long]):
+            endings[start:end] = self._split_long(characters[start:end])
+        return endings
+
+    def _split_whole(
+        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         endings = np.full(len(characters), NO_PIECE, np.int32)
-        lengths = np.diff(offsets)
         order = np.argsort(lengths)
         for words in np.split(order, run_starts(lengths[order]))[1:]:
             length = lengths[words[0]]
             batch = max(1, _CHARACTERS_AT_ONCE // length)
             for done in range(0, len(words), batch):
-                cells = np.arange(length)[:, None] + offsets[words[done : done + batch]]
+                cells = np.arange(length)[:, None] + starts[words[done : done + batch]]
                 endings[cells] = self._best_paths(self._lattice(characters[cells]))
         return endings
 
+    def _split_rows(self, rows: np.ndarray) -> np.ndarray:
+        """The endings of each row of code points, taken as a word."""
+        count, length = rows.shape
+        endings = self._split_whole(rows.ravel(), length * np.arange(count), np.full(count, length))
+        return endings.reshape(rows.shape)
+
+    def _split_long(self, word: np.ndarray) -> np.ndarray:
+        """Split in stretches, and as a whole only if BPE would merge across one of their seams."""
+        endings = np.concatenate(list(self._stretches(word)))
+        pieces = endings[endings != NO_PIECE]
+        for done in range(0, len(pieces), _CHARACTERS_AT_ONCE):
+            some = pieces[done : done + _CHARACTERS_AT_ONCE + 1]
+            if not self._stay_apart(some[:-1], some[1:]).all():
+                return self._split_rows(word[None])[0]
+        return endings
+
+    def _stretches(self, word: np.ndarray) -> Iterator[np.ndarray]:
+        """The likely endings of a word, a stretch after the other.
+
+        A stretch begins where the last piece of the one before it ends. That is not known yet, so
+        it is split from every place where it could begin, and the fitting split is picked later.
+        """
+        longest, at = self._model.longest, 0
+        stretch, width = _STRETCH_PIECES * longest, (_STRETCH_PIECES + _LOOKAHEAD_PIECES) * longest
+        marks = np.arange(0, len(word) - width - longest, stretch)
+        for done in range(0, len(marks), _STRETCHES_AT_ONCE):
+            some = marks[done : done + _STRETCHES_AT_ONCE]
+            windows = sliding_window_view(word, width)[some[:, None] + np.arange(longest)]
+            distinct, which = np.unique(windows.view(f"V{4 * width}"), return_inverse=True)
+            splits = self._split_rows(distinct.view(np.uint32).reshape(-1, width))
+            for mark, by_beginning in zip(some, which.reshape(-1, longest)):
+                split = splits[by_beginning[at - mark]]
+                ends = np.flatnonzero(split != NO_PIECE) + 1
+                length = ends[ends.searchsorted(mark + stretch - at)]
+                yield split[:length].copy()
+                at += length
+        yield self._split_rows(word[None, at:])[0]
+
     def _lattice(self, characters: np.ndarray) -> np.ndarray:
         """For a column of code points per word: the piece by length, last position and word."""
         length, words = characters.shape

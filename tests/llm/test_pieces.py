@@ -8,11 +8,13 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyweave.llm import pieces
 from tallyweave.llm.piece_model import PieceModel
+from tallyweave.llm.viterbi import Viterbi
 from tests.llm.support import assert_clashes_survive, documents, prose, table_rows, with_clashes
 from tests.support import assert_rows, frame
 
@@ -61,6 +63,28 @@ def test_runs_and_glued_pieces_get_the_ids_of_the_library():
     assert_same_as_library([*glued, *runs, "a" * 5_000, "<s><unk><0x41>"])
 
 
+@pytest.mark.parametrize("units", [["a"], [" "], ["="], ["abc"], "acgt", ["-" * 37, "=", "the"]])
+def test_an_unbroken_run_advances_in_many_places_at_once(units, monkeypatch):
+    steps, best_paths = [], Viterbi._best_paths
+
+    def counting_steps(viterbi, lattice):
+        steps.append(lattice.shape[1])
+        return best_paths(viterbi, lattice)
+
+    monkeypatch.setattr(Viterbi, "_best_paths", counting_steps)
+    run = "".join(random.Random(0).choices(units, k=140_001))[:140_001]
+    assert_same_as_library([f"before {run} after"])
+    assert sum(steps) < len(run) / 10
+
+
+def test_stretches_that_do_not_fit_together_are_not_used(monkeypatch):
+    def cut_anywhere(viterbi, word):
+        return (viterbi._split_rows(part[None])[0] for part in (word[:7], word[7:]))
+
+    monkeypatch.setattr(Viterbi, "_stretches", cut_anywhere)
+    assert_same_as_library(["a" * 5_000])
+
+
 def test_a_unigram_model_gets_the_best_of_all_splits():
     rng = random.Random(0)
     spellings = ["".join(letters) for n in (1, 2, 3) for letters in product("ab▁", repeat=n)]
