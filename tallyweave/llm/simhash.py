@@ -3,15 +3,18 @@
 Only distinct fingerprints are searched, so copies cost nothing. Two fingerprints that differ in at
 most `r` bits agree on one of `r + 1` bands of bits. For each band the fingerprints are sharded by
 its value, and each shard becomes one or more trees of bounded size. A fingerprint then probes the
-trees of its own shards alone, and no link is missed. The trees are broadcast to the probing tasks
-while they are within the session's broadcast threshold, and joined to them beyond it.
+trees of its own shards alone, and no link is missed. A crowded shard, such as a large family of near
+copies makes, is sharded again in the same way by bands of its remaining bits.
+
+The trees are broadcast to the probing tasks while they are within the session's broadcast
+threshold, and joined to them beyond it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, pairwise, repeat
 
 import numpy as np
@@ -30,6 +33,7 @@ from tallyweave.scratch import Staged, materialize, stage
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 _TREE_SIZE = 2_048
+_MAX_MASKS = 256
 _TREES = "shard bigint, parts bigint, part bigint, nodes array<bigint>, edges array<bigint>"
 
 
@@ -139,22 +143,53 @@ def _links(distinct: Staged, radius: int, tree_size: int) -> DataFrame:
 
 def _trees(distinct: Staged, radius: int, tree_size: int) -> DataFrame:
     """One row per tree: its `shard`, which of that shard's `parts` it is, `nodes` and `edges`."""
-    shards_per_band = max(1, math.ceil(2 * distinct.count / tree_size))
-    shards = []
-    for band, (low, high) in enumerate(pairwise(64 * i // (radius + 1) for i in range(radius + 2))):
-        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-        shards.append(band * shards_per_band + F.pmod(F.xxhash64(bits), shards_per_band))
-    entries = distinct.rows.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
     part = F.pmod(F.xxhash64("shard", "fingerprint"), "parts")
     return (
-        lookup_join(entries, materialize(sizes), "shard")
+        reduce(DataFrame.union, _shards(distinct, radius + 1, tree_size))
         .groupBy("shard", "parts", part.alias("part"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+        .agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
         .mapInArrow(_build, _TREES)
     )
 
 
+def _shards(distinct: Staged, bands: int, tree_size: int) -> Iterator[DataFrame]:
+    """Level by level, each `fingerprint` in each `shard` of its own, and that shard's `parts`.
+
+    Going down a level multiplies a shard's rows by `bands`, and staying multiplies its searches by
+    half its parts, so the cheaper is done. On the last level all shards stay, whatever their size.
+    """
+    waiting, count = distinct.rows.select("fingerprint", F.lit(0).alias("mask")), distinct.count
+    masks, first_shard, mask = [0], 0, F.col("mask")
+    while True:
+        masks = [wider for bits in masks for wider in _with_another_band(bits, bands)]
+        signed = ", ".join(f"{bits}L" for bits in np.array(masks, np.uint64).view(np.int64))
+        agreed = F.col("fingerprint").bitwiseAND(F.expr(f"array({signed})")[mask])
+        n_shards = max(1, math.ceil(2 * bands * count / tree_size))
+        entries = waiting.withColumn(
+            "mask", F.explode(F.sequence(mask * bands, mask * bands + bands - 1))
+        ).withColumn("shard", first_shard + F.pmod(F.xxhash64(mask, agreed), n_shards))
+
+        is_crowded = (F.col("parts") > 2 * bands) & F.lit(1 < bands <= _MAX_MASKS // len(masks))
+        counted = entries.groupBy("shard").count()
+        sizes = stage(
+            counted.withColumn("parts", F.ceil(F.col("count") / tree_size)),
+            crowded=F.sum(F.when(is_crowded, F.col("count"))),
+        )
+        sized = lookup_join(entries, sizes.rows.drop("count"), "shard")
+        yield sized.where(~is_crowded).select("fingerprint", "shard", "parts")
+        if not (count := sizes.metrics["crowded"]):
+            return
+        waiting = materialize(sized.where(is_crowded).select("fingerprint", "mask"))
+        first_shard += n_shards
+
+
+def _with_another_band(mask: int, bands: int) -> list[int]:
+    """`mask` with each of the `bands` into which its unset bits fall."""
+    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    cuts = (len(free) * band // bands for band in range(bands + 1))
+    return [mask + sum(free[low:high]) for low, high in pairwise(cuts)]
+
+
 def _build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trees = [BKTree.build(row.values.to_numpy()) for row in batch["nodes"]]

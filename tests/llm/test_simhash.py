@@ -11,8 +11,11 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyweave.llm import simhash
 from tallyweave.llm.bk_tree import BKTree
 from tallyweave.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tallyweave.scratch import stage
+from tests import brute_force
 from tests.llm.support import (
     assert_clashes_survive,
     document_rows,
@@ -21,7 +24,7 @@ from tests.llm.support import (
     split_words,
     with_clashes,
 )
-from tests.support import AS_IF_LARGE, assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, rows_of, settings
 
 
 def fingerprint(text):
@@ -78,6 +81,23 @@ def test_groups_match_comparing_all_pairs(spark, radius, tree_size):
         assert_rows(groups, zip(range(len(texts)), signed, components(prints, radius)))
 
 
+def test_fingerprints_that_share_a_band_are_not_all_searched_against_each_other(spark):
+    rng = random.Random(0)
+    values = [rng.getrandbits(32) << 32 for _ in range(700)]
+    values += [value ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(21, 64) for value in values]
+    prints = np.unique(np.array(values, np.uint64))
+    signed = prints.view(np.int64)
+    distinct = stage(frame(spark, zip(signed.tolist()), "fingerprint bigint"))
+
+    trees = simhash._trees(distinct, radius=2, tree_size=16)
+    assert max(parts for (parts,) in rows_of(trees.select("parts"))) <= 6
+
+    near = signed[np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= 2)].tolist()
+    links = rows_of(simhash._links(distinct, radius=2, tree_size=16))
+    found, expected = (brute_force.components(signed.tolist(), pairs) for pairs in (links, near))
+    assert sorted(found) == sorted(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 30) for seed in range(3))
     rows = [(5, first), (2, first.upper()), (None, first), (7, second), (7, second)]
