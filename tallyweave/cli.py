@@ -318,7 +318,12 @@ def _add_song_commands(commands: _Commands) -> None:
 
     def link(spark: SparkSession, args: Namespace) -> None:
         songs.write_similarity_graph(
-            tagged(spark, args), args.output, args.threshold, args.min_tags
+            song_files.catalogue(scan_lines(spark, args.catalogue)),
+            read_lines(spark, args.tags),
+            song_files.dictionary(scan_lines(spark, args.dictionary)),
+            args.output,
+            args.threshold,
+            args.min_tags,
         )
 
     def match(spark: SparkSession, args: Namespace) -> None:

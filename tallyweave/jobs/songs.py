@@ -16,6 +16,7 @@ from tallyweave.operators.similarity.set_graph import CandidateSearch
 from tallyweave.operators.skew import lookup_join, tiled_join
 from tallyweave.scratch import materialize, scratch_scope
 from tallyweave.sinks.tables import write_output
+from tallyweave.sources.songs import with_tags_and_codes
 
 # Entries that agree in these columns are the same song.
 SONG_IDENTITY = ("title", "artist")
@@ -44,14 +45,23 @@ def write_tagged_catalogue(songs: DataFrame, output: str) -> DataFrame:
 
 @scratch_scope()
 def write_similarity_graph(
-    songs: DataFrame, output: str, threshold: float = DEFAULT_THRESHOLD, min_tags: int = MIN_TAGS
+    catalogue: DataFrame,
+    tag_file_lines: DataFrame,
+    dictionary: DataFrame,
+    output: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    min_tags: int = MIN_TAGS,
 ) -> DataFrame:
     """Write the well-tagged songs as `vertices` and their links as `edges`; return the edges.
 
-    Every link is stored in both directions, with the title and artist of its ends.
+    Every link is stored in both directions, with the title and artist of its ends. Only the
+    vertices carry the names of tags; the search compares their codes.
     """
-    vertices = write_output(songs.where(F.size("tags") >= min_tags), f"{output}/vertices")
-    links = song_graph(vertices, threshold, min_tags).pairs(*SONG_IDENTITY)
+    tagged = with_tags_and_codes(catalogue, tag_file_lines, dictionary)
+    songs = materialize(tagged.where(F.size("tags") >= min_tags))
+    write_output(songs.drop("codes"), f"{output}/vertices")
+    coded = songs.select("id", *SONG_IDENTITY, F.col("codes").alias("tags"))
+    links = song_graph(coded, threshold, min_tags).pairs(*SONG_IDENTITY)
     edges = both_directions(links).select(
         "src_id", "dst_id", "src_title", "src_artist", "dst_title", "dst_artist", "weight"
     )

@@ -194,7 +194,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_song_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the tags agree for every pair of entries with the same title and artist."""
-    songs = materialize(as_sets(_songs(spark, data_dir)))
+    songs = as_sets(_coded_songs(spark, data_dir, min_tags=0))
     scored = score_pairs(song_jobs.duplicate_pairs(songs), songs)
     return scored.withColumnsRenamed({"src": "src_id", "dst": "dst_id"})
 
@@ -225,8 +225,11 @@ def different_item_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, weighted links between different songs with over five tags and similar sets."""
+    catalogue, tag_file, dictionary = _lines(spark, data_dir)
     output = scratch_folder(spark, "similarity").path
-    return song_jobs.write_similarity_graph(_songs(spark, data_dir), output)
+    return song_jobs.write_similarity_graph(
+        song_files.catalogue(catalogue), tag_file, song_files.dictionary(dictionary), output
+    )
 
 
 def approx_similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,11 @@ def tag_id_sets(lines: DataFrame) -> DataFrame:
 
 def coded(tags: DataFrame) -> DataFrame:
     """The dictionary with each name replaced by its lowest tag id, which is cheaper to compare."""
-    return tags.withColumn("name", F.min("tag_id").over(Window.partitionBy("name")))
+    return tags.withColumn("name", _code())
+
+
+def _code() -> Column:
+    return F.min("tag_id").over(Window.partitionBy("name"))
 
 
 def tag_names(tag_file_lines: DataFrame, tags: DataFrame) -> DataFrame:
@@ -93,6 +97,13 @@ def with_tags(songs: DataFrame, tag_file_lines: DataFrame, tags: DataFrame) -> D
     return tagged.withColumn("tags", F.coalesce("tags", no_tags))
 
 
+def with_tags_and_codes(songs: DataFrame, tag_file_lines: DataFrame, tags: DataFrame) -> DataFrame:
+    """`with_tags`, and in `codes` the number that `coded` gives to each of those names."""
+    both = tags.withColumn("name", F.struct("name", _code().alias("code")))
+    tagged = with_tags(songs, tag_file_lines, both)
+    return tagged.withColumns({"tags": F.col("tags.name"), "codes": F.col("tags.code")})
+
+
 def read_tagged_songs(
     spark: SparkSession, catalogue_path: str, tag_file_path: str, dictionary_path: str
 ) -> DataFrame:
