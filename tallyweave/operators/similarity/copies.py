@@ -37,25 +37,31 @@ def own_links(sets: DataFrame) -> DataFrame:
 def expand_links(links: DataFrame, rows: DataFrame) -> DataFrame:
     """Repeat each link for every combination of the `rows` of its two sets.
 
-    `rows` has a `set_id`; its other columns come out as `src_...` and `dst_...`. The rows of a
-    large set are cut into shards, and every pair of shards is a separate piece of work.
+    `rows` are distinct and have a `set_id`; their other columns come out as `src_...` and
+    `dst_...`. A set's rows are packed into shards of bounded size, and every pair of shards is a
+    separate piece of work. So neither a set with many copies nor one with many links holds up a
+    task, and the combinations are spelled out only after the last shuffle.
     """
     attributes = [name for name in rows.columns if name != "set_id"]
     shards = F.ceil(F.count("*") / _ROWS_PER_SHARD).cast("int").alias("shards")
     large = materialize(rows.groupBy("set_id").agg(shards).where(F.col("shards") > 1))
-    sharded = lookup_join(rows, large, "set_id", "left").withColumn(
-        "shard", F.pmod(F.hash(*attributes), F.coalesce("shards", F.lit(1)))
+    shard = F.pmod(F.hash(*attributes), F.coalesce("shards", F.lit(1))).alias("shard")
+    packed = materialize(
+        lookup_join(rows, large, "set_id", "left")
+        .groupBy(F.struct("set_id", shard).alias("id"))
+        .agg(F.collect_list(F.struct(*attributes)).alias("rows"))
     )
 
     tiles = lookup_both_ends(links, large.withColumnRenamed("set_id", "id"), "left")
     for end in ("src", "dst"):
         last_shard = F.coalesce(f"{end}_shards", F.lit(1)) - 1
-        tiles = tiles.withColumn(f"{end}_shard", F.explode(F.sequence(F.lit(0), last_shard)))
-    partitions = shuffle_partitions(links.sparkSession)
-    tiles = tiles.repartition(partitions, "src", "src_shard", "dst", "dst_shard")
+        tiles = tiles.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
+        tiles = tiles.withColumn(f"{end}_shard", F.struct(F.col(end).alias("set_id"), "shard"))
+    tile = ("src_shard", "dst_shard")
+    filled = lookup_both_ends(tiles.select(*links.columns, *tile), packed, ends=tile)
+    expanded = filled.repartition(shuffle_partitions(links.sparkSession), *tile).drop(*tile)
 
     for end in ("src", "dst"):
-        renamed = [F.col(name).alias(f"{end}_{name}") for name in ("shard", *attributes)]
-        side = sharded.select(F.col("set_id").alias(end), *renamed)
-        tiles = tiles.join(side, [end, f"{end}_shard"]).drop(f"{end}_shard", f"{end}_shards")
-    return tiles
+        unpacked = F.inline(f"{end}_shard_rows").alias(*(f"{end}_{name}" for name in attributes))
+        expanded = expanded.select("*", unpacked).drop(f"{end}_shard_rows")
+    return expanded

@@ -16,6 +16,7 @@ from tallyweave.operators.graph.components import connected_components
 from tallyweave.operators.graph.fanout import Fanout
 from tallyweave.operators.ranking import rank_all, top_k, top_k_per_group
 from tallyweave.operators.running import running_totals
+from tallyweave.operators.similarity.copies import expand_links
 from tallyweave.operators.skew import HotKeys, lookup_join, tiled_join
 from tallyweave.operators.stateful import Step, map_with_state
 from tests import brute_force
@@ -88,6 +89,16 @@ def test_tiled_join_splits_the_long_side_of_a_lopsided_key_without_repeating_it(
     assert largest_partition_share(joined) < BALANCED
 
 
+def test_the_links_of_one_set_with_few_copies_are_expanded_by_many_tasks(spark, events):
+    links = events.dropna().selectExpr("seq AS src", "key AS dst")
+    members = spark.range(2 * ROWS).selectExpr("id DIV 2 AS set_id", "id")
+    expanded = expand_links(links, members)
+    copies = [(0, 0), (0, 1), (1, 0), (1, 1)]
+    expected = [(a, b, 2 * a + i, 2 * b + j) for a, b in rows_of(links) for i, j in copies]
+    assert_rows(expanded, expected)
+    assert largest_partition_share(expanded) < BALANCED
+
+
 def test_running_totals_equal_a_plain_window(spark, events):
     rows = events.withColumn("high", F.nullif("value", F.lit(0.0)))
     opening = spark.sql("SELECT 0L AS key, 100D AS value, 5D AS high")
