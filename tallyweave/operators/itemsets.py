@@ -11,6 +11,8 @@ from tallyweave.operators.skew import HotKeys, lookup_both_ends, lookup_join
 from tallyweave.scratch import materialize, stage
 from tallyweave.sizing import shuffle_partitions
 
+_FIRST_ITEMS_PER_PART = 64
+
 
 def frequent_itemsets(sets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Every sorted array of up to `max_size` `items` that `min_count` sets hold, with its `count`.
@@ -31,12 +33,18 @@ def frequent_itemsets(sets: DataFrame, min_count: int, max_size: int) -> DataFra
         .agg(F.count("*").alias("copies"))
     )
     # Baskets are small next to the combinations they make, so their bytes would give few tasks.
-    baskets = baskets.repartition(shuffle_partitions(sets.sparkSession), F.xxhash64("basket"))
+    # A long basket goes to several, each of which starts its combinations from some of the items.
+    parts = F.ceil(F.size("basket") / _FIRST_ITEMS_PER_PART).cast("int")
+    baskets = baskets.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).repartition(
+        shuffle_partitions(sets.sparkSession), F.xxhash64("basket", "part")
+    )
     baskets = materialize(baskets) if max_size > 2 else baskets
 
     names = ["item_1"]
     levels = [singles.select(F.array(*names).alias("items"), "count")]
-    held = baskets.select("*", F.posexplode("basket").alias("position", "item_1"))
+    firsts = F.sequence("part", F.size("basket") - 1, parts)
+    held = baskets.withColumn("position", F.explode(firsts))
+    held = held.withColumn("item_1", F.get("basket", F.col("position"))).drop("part")
     for size in range(2, max_size + 1):
         names.append(f"item_{size}")
         later = F.sequence(F.col("position") + 1, F.size("basket") - 1)

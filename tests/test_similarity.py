@@ -100,6 +100,14 @@ def test_frequent_itemsets_stop_at_the_largest_size(spark):
     assert_rows(found, [(list(items), count) for items, count in counts.items() if count >= 9])
 
 
+def test_a_set_that_is_shared_out_over_tasks_counts_each_pair_once(spark):
+    sets = {1: range(200), 2: range(60, 330), 3: range(60, 125), 4: range(60, 124)}
+    counts = Counter(pair for elements in sets.values() for pair in combinations(elements, 2))
+    found = frequent_itemsets(as_frame(spark, sets), min_count=2, max_size=2)
+    expected = [(list(pair), count) for pair, count in counts.items() if count >= 2]
+    assert_rows(found.where("size(items) = 2"), expected)
+
+
 def test_a_worked_example_of_tagged_songs(spark):
     # The tags of eight example songs, whose similar pairs and scores are known.
     radio = ["rap", "wdzh-fm", "wjlb-fm", "whtd-fm", "wkqi-fm"]
