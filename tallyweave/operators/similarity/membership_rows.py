@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.sets import is_similar, jaccard
@@ -12,6 +12,10 @@ from tallyweave.operators.skew import lookup_join, tiled_join
 from tallyweave.scratch import materialize, stage
 
 _MAX_ARRAY_SIZE = 10_000
+_GRADES_PER_DOUBLING = 64
+# The part of the overlap that a match needs which may lie in a set's tail. Any value below 1 is
+# exact; a lower one pairs more rows and leaves fewer candidates.
+_TAIL_SHARE = 0.9
 
 
 def similar_owners(
@@ -23,7 +27,7 @@ def similar_owners(
     """All similar pairs `src_id < dst_id` among the sets that rows of `id` and `element` form.
 
     Only sets of up to `max_array_size` are gathered into arrays. A pair with a larger set has two
-    large sets, of which there can be few, and its overlap is counted from the rows.
+    large sets. These stay rows, and meet only on their rarest elements.
     """
     rows = materialize(rows.select("id", "element").distinct())
     sizes = stage(
@@ -38,28 +42,73 @@ def similar_owners(
         return pairs
 
     large = sizes.rows.where(F.col("size") > max_array_size * threshold)
-    large_rows = materialize(lookup_join(rows, large, "id"))
-    large_pairs = _count_overlaps(large_rows, threshold, max_array_size)
-    return pairs.unionByName(large_pairs)
-
-
-def _count_overlaps(rows: DataFrame, threshold: float, max_array_size: int) -> DataFrame:
-    sides = [
-        rows.selectExpr("element", f"id AS {end}_id", f"size AS {end}_size")
-        for end in ("src", "dst")
-    ]
-    smaller, larger = F.least("src_size", "dst_size"), F.greatest("src_size", "dst_size")
-    common, combined = F.col("count"), F.col("src_size") + F.col("dst_size") - F.col("count")
-    return (
-        tiled_join(*sides, "element")
-        .where(F.col("src_id") < F.col("dst_id"))
-        .where((larger > max_array_size) & is_similar(smaller, larger, threshold))
-        .groupBy("src_id", "dst_id", "src_size", "dst_size")
+    large_rows = materialize(lookup_join(rows, large, "id", "left_semi"))
+    return pairs.unionByName(_large_pairs(large_rows, threshold, max_array_size))
+
+
+def heads_and_tails(rows: DataFrame, threshold: float) -> DataFrame:
+    """Mark as `in_head` enough of each set's rarest elements that no match can lack them all.
+
+    Elements are ordered by a grade, of which there are a few thousand at most, so a set is cut
+    from its counts per grade and is never sorted. Each row gets its set's `size`, the `last_grade`
+    of its head, and the number of elements in its `tail`.
+    """
+    doublings = F.floor(F.log2("count"))
+    grade = doublings * _GRADES_PER_DOUBLING + F.pmod(F.xxhash64("element"), _GRADES_PER_DOUBLING)
+    grades = materialize(rows.groupBy("element").count().select("element", grade.alias("grade")))
+    graded = materialize(lookup_join(rows, grades, "element"))
+
+    of_set = Window.partitionBy("id")
+    later = F.sum("count").over(of_set.orderBy(F.desc("grade"))) - F.col("count")
+    cuts = materialize(
+        graded.groupBy("id", "grade")
         .count()
-        .where(is_similar(common, combined, threshold))
+        .withColumns({"size": F.sum("count").over(of_set), "later": later})
+        .where(F.col("later") <= _TAIL_SHARE * threshold * F.col("size"))
+        .groupBy("id", "size")
+        .agg(F.min("grade").alias("last_grade"), F.max("later").alias("tail"))
+    )
+    in_head = F.col("grade") <= F.col("last_grade")
+    return lookup_join(graded, cuts, "id").withColumn("in_head", in_head).drop("grade")
+
+
+def _large_pairs(rows: DataFrame, threshold: float, max_array_size: int) -> DataFrame:
+    """Let sets meet on their heads alone, and look at a tail only where it could make a match.
+
+    `src` is the set whose head ends first, so the heads hold all that the two share up to there.
+    """
+    rows = materialize(heads_and_tails(rows, threshold))
+    owner = F.struct("last_grade", "id", "size", "tail")
+    heads = [rows.where("in_head").select("element", owner.alias(end)) for end in ("src", "dst")]
+
+    def is_enough(common: Column) -> Column:
+        return is_similar(common, F.col("sizes") - common, threshold)
+
+    smaller, larger = F.least("src.size", "dst.size"), F.greatest("src.size", "dst.size")
+    candidates = materialize(
+        tiled_join(*heads, "element")
+        .where("src < dst")
+        .where((larger > max_array_size) & is_similar(smaller, larger, threshold))
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("in_heads"))
+        .withColumn("sizes", smaller + larger)
+        .where(is_enough(F.least(F.col("in_heads") + F.col("src.tail"), smaller)))
+        .selectExpr("src.id AS id", "dst.id AS partner", "sizes", "in_heads")
+    )
+    in_tails = (
+        tiled_join(rows.where("NOT in_head").select("id", "element"), candidates, "id")
+        .join(rows.selectExpr("id AS partner", "element"), ["partner", "element"], "left_semi")
+        .groupBy("id", "partner")
+        .agg(F.count("*").alias("in_tail"))
+    )
+    common = F.col("in_heads") + F.coalesce("in_tail", F.lit(0))
+    combined = F.col("sizes") - common
+    return (
+        candidates.join(in_tails, ["id", "partner"], "left")
+        .where(is_enough(common))
         .select(
-            "src_id",
-            "dst_id",
+            F.least("id", "partner").alias("src_id"),
+            F.greatest("id", "partner").alias("dst_id"),
             common.cast("int").alias("common"),
             combined.cast("int").alias("combined"),
             jaccard(common, combined).alias("weight"),

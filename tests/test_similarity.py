@@ -13,11 +13,11 @@ from hypothesis import strategies as st
 
 from tallyweave.operators.itemsets import frequent_itemsets
 from tallyweave.operators.similarity import SimilarityGraph
-from tallyweave.operators.similarity.membership_rows import similar_owners
+from tallyweave.operators.similarity.membership_rows import heads_and_tails, similar_owners
 from tallyweave.operators.similarity.prefix_filter import size_bands
 from tallyweave.operators.similarity.scores import keep_similar, score_pairs
 from tests import brute_force
-from tests.support import assert_rows, frame, side_by_side
+from tests.support import AS_IF_LARGE, assert_rows, frame, settings, side_by_side
 
 SETS = "id bigint, elements array<bigint>"
 THRESHOLDS = ["0", "0.2", "0.5", "0.7", "0.9", "0.99"]
@@ -80,12 +80,23 @@ def test_scores_of_given_pairs(spark):
     assert_rows(keep_similar(pairs, sets, 0.7).select("src", "dst"), [(7, 6), (8, 6), (63, 90)])
 
 
-def test_sets_too_large_for_an_array_are_compared_row_by_row(spark):
+@pytest.mark.parametrize(("threshold", "session"), [(0.0, {}), (0.7, AS_IF_LARGE), (0.9, {})])
+def test_sets_too_large_for_an_array_are_compared_row_by_row(spark, threshold, session):
     sets = {key: elements for key, elements in families(seed=2).items() if len(elements) >= 3}
     rows = [(key, element) for key, elements in sets.items() for element in elements]
     owners = frame(spark, [*rows, *rows[:50], (999, 1)], "id bigint, element bigint")
-    found = similar_owners(owners, 0.7, min_size=3, max_array_size=30)
-    assert_rows(found, brute_force.similar_pairs(sets, 0.7))
+    with settings(spark, session):
+        found = similar_owners(owners, threshold, min_size=3, max_array_size=30)
+        assert_rows(found, brute_force.similar_pairs(sets, threshold))
+
+
+def test_large_sets_do_not_meet_on_the_elements_that_all_of_them_have(spark):
+    half_shared = spark.range(200 * 1_000).selectExpr(
+        "id DIV 1000 AS id", "IF(id % 1000 < 500, -1 - id % 1000, id) AS element"
+    )
+    heads = heads_and_tails(half_shared, 0.7).where("in_head")
+    assert heads.where("element < 0").isEmpty()
+    assert heads.groupBy("id").count().where("count > 300").count() == 200
 
 
 def test_frequent_itemsets_stop_at_the_largest_size(spark):
