@@ -18,22 +18,24 @@ from tallyweave.operators.similarity.prefix_filter import (
 from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD, keep_similar
 from tallyweave.operators.similarity.summaries import earlier_matches
 from tallyweave.scratch import materialize
-from tallyweave.sinks.tables import AppendTable, KeyedTable
+from tallyweave.sinks.tables import AppendTable, IndexTable, KeyedTable
 from tallyweave.sources.songs import tag_names
 from tallyweave.streaming.runner import for_each_batch
 
 _TAG_COUNTS = "element string, count bigint"
-_SCHEMAS = {
-    "songs": "id bigint, title string, artist string, set_id bigint",
-    "tag_sets": "id bigint, elements array<string>",
-    "set_index": "hash bigint, id bigint",
+_MATCHES = "id bigint, match_count bigint, best_match_id bigint, weight double"
+# For each table that a batch looks into, the column it is looked up by and its schema.
+_INDEXES = {
+    "songs": ("set_id", "id bigint, title string, artist string, set_id bigint"),
+    "tag_sets": ("id", "id bigint, elements array<string>"),
+    "set_index": ("hash", "hash bigint, id bigint"),
     "signatures": (
+        "signature",
         "signature bigint, id bigint, size int, most_common int, as_larger boolean,"
-        " as_smaller boolean"
+        " as_smaller boolean",
     ),
-    "links": "src bigint, dst bigint, common int, combined int, weight double",
-    "backlinks": "src bigint, dst bigint, weight double",
-    "matches": "id bigint, match_count bigint, best_match_id bigint, weight double",
+    "links": ("src", "src bigint, dst bigint, common int, combined int, weight double"),
+    "backlinks": ("dst", "src bigint, dst bigint, weight double"),
 }
 
 
@@ -41,8 +43,9 @@ class StoredSongGraph:
     """The tables of a growing graph: its songs, their distinct tag sets and the links of those.
 
     The signatures of earlier sets are kept as an index. They are valid for one order of the
-    tags, so the tag counts of the first batch fix that order for good. Every table is sorted by
-    what it is looked up by, so that a batch reads the parts it touches and not the whole graph.
+    tags, so the tag counts of the first batch fix that order for good. Every table is sorted and
+    folded by what it is looked up by, so that a batch reads the parts it touches: not the whole
+    graph, and not a file for each batch before it.
     """
 
     def __init__(
@@ -53,10 +56,10 @@ class StoredSongGraph:
             spark, f"{output}/tag_counts", _TAG_COUNTS, ["element"], threshold=threshold
         )
         self._tables = {
-            name: AppendTable(spark, f"{output}/{name}", schema)
-            for name, schema in _SCHEMAS.items()
+            name: IndexTable(spark, f"{output}/{name}", schema, [key])
+            for name, (key, schema) in _INDEXES.items()
         }
-        self.matches = self._tables["matches"]
+        self.matches = AppendTable(spark, f"{output}/matches", _MATCHES)
 
     def read(self) -> SimilarityGraph:
         """The graph so far; its `pairs` are the links between songs."""
@@ -69,10 +72,10 @@ class StoredSongGraph:
         alike = self._near("set_index", songs.select(set_hash), before=batch_id).select("id")
         known = self._near("tag_sets", alike, before=batch_id)
         unknown = distinct_sets(songs).join(known.select("elements"), "elements", "left_anti")
-        new_sets = self._store("tag_sets", unknown, "id", batch_id)
-        self._store("set_index", new_sets.select(set_hash, "id"), "hash", batch_id)
+        new_sets = self._store("tag_sets", unknown, batch_id)
+        self._store("set_index", new_sets.select(set_hash, "id"), batch_id)
         members = memberships(songs, known.unionByName(new_sets))
-        newcomers = self._store("songs", members, "set_id", batch_id)
+        newcomers = self._store("songs", members, batch_id)
         self._link(new_sets, batch_id)
         self.matches.append(earlier_matches(self._around(newcomers), newcomers), batch_id)
 
@@ -81,15 +84,15 @@ class StoredSongGraph:
         if self._tag_counts.read().isEmpty():
             self._tag_counts.upsert(element_counts(new_sets), batch_id)
         signed = signatures(new_sets, self._tag_counts.read(), threshold)
-        new = self._store("signatures", signed, "signature", batch_id)
+        new = self._store("signatures", signed, batch_id)
         old = self._near("signatures", new.select("signature"), before=batch_id)
         pairs = matching_signatures(old.union(new), new, threshold)
         candidates = materialize(pairs.union(matching_signatures(new, old, threshold)).distinct())
 
         ends = candidates.select(F.explode(F.array("src", "dst")).alias("id"))
         similar = keep_similar(candidates, self._near("tag_sets", ends), threshold)
-        links = self._store("links", similar.unionByName(own_links(new_sets)), "src", batch_id)
-        self._store("backlinks", links.where("src != dst"), "dst", batch_id)
+        links = self._store("links", similar.unionByName(own_links(new_sets)), batch_id)
+        self._store("backlinks", links.where("src != dst"), batch_id)
 
     def _around(self, newcomers: DataFrame) -> SimilarityGraph:
         """A part of the graph with all links of the newcomers' sets and the songs at their ends."""
@@ -102,8 +105,8 @@ class StoredSongGraph:
         ends = links.select(F.explode(F.array("src", "dst")).alias("set_id"))
         return SimilarityGraph(self._near("songs", ends), links, SONG_IDENTITY)
 
-    def _store(self, name: str, rows: DataFrame, order: str, batch_id: int) -> DataFrame:
-        self._tables[name].append(rows.sortWithinPartitions(order), batch_id)
+    def _store(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        self._tables[name].upsert(rows, batch_id)
         return self._tables[name].read_batch(batch_id)
 
     def _near(self, name: str, keys: DataFrame, before: int | None = None) -> DataFrame:

@@ -42,7 +42,10 @@ class Table:
 
 
 class AppendTable(Table):
-    """Rows that are only ever added. Any Parquet reader can read the folder."""
+    """Rows that are only ever added. Any Parquet reader can read the folder.
+
+    Batches are never folded, since a stream that reads the folder would take a fold for new rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
@@ -202,9 +205,19 @@ class VersionedTable(KeyedTable):
         return latest_per_key(rows, self.key, F.struct(DELETED, self.version))
 
 
+class IndexTable(KeyedTable):
+    """Any number of rows per key, where an upsert adds its rows to the stored ones.
+
+    Unlike an `AppendTable` it is folded, so a lookup opens few files after many batches.
+    """
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 _KINDS = {
     kind.__name__: kind
-    for kind in (AppendTable, SnapshotTable, KeyedTable, TotalsTable, VersionedTable)
+    for kind in (AppendTable, SnapshotTable, KeyedTable, TotalsTable, VersionedTable, IndexTable)
 }
 
 

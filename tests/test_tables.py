@@ -13,6 +13,7 @@ from tallyweave.scratch import materialize, scratch_scope, shared_folder, stage
 from tallyweave.sinks import batches
 from tallyweave.sinks.tables import (
     AppendTable,
+    IndexTable,
     KeyedTable,
     SnapshotTable,
     TotalsTable,
@@ -66,6 +67,17 @@ def test_folding_keeps_totals_and_removes_only_its_own_folders(spark, tmp_path,
     assert batches_in(tmp_path / "folded") == [3, 5]
 
 
+def test_a_folded_index_keeps_every_row_of_a_key_in_few_folders(spark, tmp_path, fold_often):
+    table = IndexTable(spark, str(tmp_path), SCHEMA, ["key"])
+    added = [[("a", 1), ("a", 1), (None, batch_id)] for batch_id in range(9)]
+    for batch_id in (*range(9), 8):
+        table.upsert(frame(spark, added[batch_id], SCHEMA), batch_id)
+    assert_rows(read_output(spark, str(tmp_path)), sum(added, []))
+    assert_rows(table.read(before=8), sum(added[:8], []))
+    assert_rows(table.read_batch(8), added[8])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_a_lookup_of_ten_keys_reads_no_more_of_a_hundred_times_the_state(spark, tmp_path):
     def rows_scanned(size):
         table = KeyedTable(spark, f"{tmp_path}/{size}", "key bigint, value bigint", ["key"])
