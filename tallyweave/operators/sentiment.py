@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.evaluation import once
 from tallyweave.functions.text import first_sentence, is_blank, words
 from tallyweave.operators.skew import lookup_join
+from tallyweave.scratch import materialize, rereadable
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -58,7 +59,8 @@ def lexicon_scorer(lexicon: DataFrame, max_inline_words: int = _MAX_INLINE_WORDS
     entries = lexicon.where(F.col("weight") != 0).select("word", "weight")
     listed = entries.take(max_inline_words + 1)
     if len(listed) > max_inline_words:
-        return lambda rows: _score_by_join(rows, entries)
+        weights = materialize(entries.groupBy("word").agg(F.sum("weight").alias("weight")))
+        return lambda rows: _score_by_join(rows, weights)
 
     # A map literal is searched entry by entry, while `isin` becomes a hash set.
     words_by_weight = defaultdict(list)
@@ -74,15 +76,20 @@ def lexicon_scorer(lexicon: DataFrame, max_inline_words: int = _MAX_INLINE_WORDS
 
 
 def _score_by_join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    sentences = rows.select("sentence").distinct()
-    sentence_words = sentences.withColumn("word", F.explode(words(F.col("sentence"))))
-    tones = (
-        lookup_join(sentence_words, lexicon, "word")
-        .groupBy("sentence")
+    """Words travel with a digest of their sentence, and copies of a sentence count as one."""
+    digest = F.unhex(F.substring(F.sha2("sentence", 256), 1, 32))
+    keyed = rereadable(rows).withColumn("_digest", digest)
+    listed = F.posexplode(words(F.col("sentence"))).alias("position", "word")
+    tones = materialize(
+        lookup_join(keyed.select("_digest", listed), lexicon, "word")
+        .select("_digest", "position", "weight")
+        .distinct()
+        .groupBy("_digest")
         .agg(F.sum("weight").alias("_tone"))
     )
-    scored = lookup_join(rows, tones, "sentence", "left")
-    return scored.withColumn("cls", class_of(F.coalesce("_tone", F.lit(0)))).drop("_tone")
+    scored = lookup_join(keyed, tones, "_digest", "left")
+    cls = class_of(F.coalesce("_tone", F.lit(0)))
+    return scored.withColumn("cls", cls).drop("_digest", "_tone")
 
 
 def external_model_scorer(load_model: Callable[[], Callable[[list[str]], Sequence[int]]]) -> Scorer:
