@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.edges import degrees, neighbor_pairs, simple_edges
 from tallyweave.operators.graph.fanout import Fanout
-from tallyweave.operators.skew import lookup_both_ends
+from tallyweave.operators.skew import lookup_both_ends, lookup_join
 from tallyweave.scratch import Staged, materialize, stage
 from tallyweave.sizing import fits_broadcast
 
@@ -23,20 +23,23 @@ def spread_minimum(edges: DataFrame, seeds: DataFrame, hop_cost: int) -> DataFra
 
     An iteration writes only the vertices whose value fell, and only those send in the next. In a
     social graph their number rises and falls steeply. If it stays level instead, the value is
-    creeping along chains, and shortcuts of doubling length are laid over those.
+    creeping along chains, and shortcuts of doubling length are laid over those that lie ahead.
     """
     senders = stage(seeds.select("id", "value"))
     changes = [senders]
-    shortcut_tables, shortcuts, steady_iterations = _chain_shortcuts(edges), None, 0
+    shortcut_tables, shortcuts, steady_iterations = None, None, 0
     with Fanout(edges) as fanout:
         while senders.count:
+            held = _together(changes)
             if steady_iterations >= _STEADY_ITERATIONS_BEFORE_SHORTCUTS:
+                if shortcut_tables is None:
+                    ahead = _open_edges(edges, held, senders.rows, hop_cost)
+                    shortcut_tables = _chain_shortcuts(materialize(ahead))
                 shortcuts = next(shortcut_tables, shortcuts)
             sent = fanout.send(senders.rows).withColumn("hops", F.lit(1))
             if shortcuts is not None:
                 leapt = shortcuts.join(senders.rows.withColumnRenamed("id", "src"), "src")
                 sent = sent.unionByName(leapt)
-            held = _together(changes)
             if fits_broadcast(senders.rows) and not fits_broadcast(held):
                 # With few senders, looking up their receivers beats shuffling all that is held.
                 sent = materialize(sent)
@@ -79,6 +82,16 @@ def _fallen(held: DataFrame, sent: DataFrame, hop_cost: int) -> DataFrame:
     )
 
 
+def _open_edges(edges: DataFrame, held: DataFrame, senders: DataFrame, hop_cost: int) -> DataFrame:
+    """The edges to vertices whose value can still fall, which late in a search are few.
+
+    Every later offer starts from one of the `senders`, so none undercuts their lowest next offer.
+    """
+    lowest_offer = senders.agg(F.min("value") + hop_cost).first()[0]
+    final = held.where(F.col("value") <= lowest_offer).selectExpr("id AS dst")
+    return lookup_join(edges, final, "dst", "left_anti").select("src", "dst")
+
+
 def _chain_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """Yield ever larger tables of real paths: those of 2 hops, then also 4, 8 and so on.
 

@@ -3,8 +3,9 @@
 Pivots get distinct priorities, and every vertex learns the lowest one that reaches it and the
 lowest one that it reaches. If the two are the same, it lies in that pivot's component. Otherwise
 the pair still names a part of the graph that holds its whole component, so edges between parts
-can go. Small parts are finished side by side in single tasks and large ones are coloured again
-(compare Slota, Rajamanickam and Madduri, IPDPS 2014).
+can go. Small parts are finished side by side in single tasks. Large ones are cut into the islands
+that no edge joins, and only large islands are coloured again (compare Slota, Rajamanickam and
+Madduri, IPDPS 2014).
 
 The first colouring has one pivot, the busiest vertex, which removes the giant component of a
 social graph for the price of two searches. In later ones every vertex is a pivot.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweave.operators.graph.components import name_by_lowest_id
+from tallyweave.operators.graph.components import connected_components, name_by_lowest_id
 from tallyweave.operators.graph.edges import degrees, simple_edges
 from tallyweave.operators.graph.paths import spread_minimum
 from tallyweave.operators.groups import visit_groups
@@ -43,25 +44,20 @@ def strong_components(
     edges = materialize(simple_edges(edges))
     settled = F.coalesce(F.col("upstream") == F.col("downstream"), F.lit(False))
     part = F.struct("upstream", "downstream").alias("part")
-    leaders = StructType.fromDDL("id bigint, leader bigint")
     found = []
     for attempt in count():
         colours = materialize(_colour(edges, attempt))
         found.append(colours.where(settled).select("id", _root(attempt, "upstream")))
 
         ends = lookup_both_ends(edges, colours.where(~settled).select("id", part))
-        inside = materialize(
-            ends.where("src_part = dst_part").selectExpr("src_part AS part", "src", "dst")
-        )
-        sizes = inside.groupBy("part").count()
-        large = stage(sizes.where(F.col("count") > max_edges_in_task).select("part"))
-
-        small = lookup_join(inside, large.rows, "part", "left_anti")
-        finished = visit_groups(small, ["part"], "src", _components_of_part, leaders)
-        found.append(finished.select("id", _root(_BY_VERTEX_ID, "leader")))
-        if not large.count:
+        inside = ends.where("src_part = dst_part").selectExpr("src_part AS part", "src", "dst")
+        finished, edges = _finish_small_parts(inside, max_edges_in_task)
+        found.append(finished)
+        if edges is not None:
+            finished, edges = _finish_small_parts(_islands(edges), max_edges_in_task)
+            found.append(finished)
+        if edges is None:
             break
-        edges = materialize(lookup_join(inside, large.rows, "part", "left_semi").drop("part"))
 
     rooted = ids.join(reduce(DataFrame.union, found), "id", "left")
     root = F.coalesce("root", _root(_BY_VERTEX_ID, "id"))
@@ -73,32 +69,38 @@ def _root(attempt: int, mark: str) -> Column:
     return F.struct(F.lit(attempt).alias("attempt"), F.col(mark).alias("mark")).alias("root")
 
 
+def _finish_small_parts(edges: DataFrame, max_edges: int) -> tuple[DataFrame, DataFrame | None]:
+    """The `root` of each vertex in a small `part`, and the edges of the other parts, if any."""
+    edges = materialize(edges)
+    large = stage(edges.groupBy("part").count().where(F.col("count") > max_edges).select("part"))
+    small = lookup_join(edges, large.rows, "part", "left_anti")
+    leaders = StructType.fromDDL("id bigint, leader bigint")
+    finished = visit_groups(small, ["part"], "src", _components_of_part, leaders)
+    roots = finished.select("id", _root(_BY_VERTEX_ID, "leader"))
+    if not large.count:
+        return roots, None
+    return roots, materialize(lookup_join(edges, large.rows, "part", "left_semi").drop("part"))
+
+
+def _islands(edges: DataFrame) -> DataFrame:
+    """The edges with their connected component, whatever their direction, as `part`."""
+    islands = connected_components(degrees(edges).select("id"), edges)
+    parts = materialize(islands.selectExpr("id AS src", "component AS part"))
+    return lookup_join(edges, parts, "src").select("part", "src", "dst")
+
+
 def _colour(edges: DataFrame, attempt: int) -> DataFrame:
     """The lowest priority `upstream` and `downstream` of each vertex that could be on a cycle."""
     traffic = F.col("in_deg").cast("double") * F.col("out_deg")
     passable = materialize(degrees(edges).where(traffic > 0))
     pivots = passable if attempt else first_rows(passable, [traffic.desc(), "id"], 1)
 
-    def twin(vertex: str, forward: bool) -> Column:
-        return F.struct(F.col(vertex).alias("vertex"), F.lit(forward).alias("forward"))
-
-    def twin_edge(tail: str, head: str, forward: bool) -> Column:
-        return F.struct(twin(tail, forward).alias("src"), twin(head, forward).alias("dst"))
-
-    # Both directions spread at once, over the graph and a reversed twin of it. The priorities are
-    # distinct because xxhash64 permutes the 64-bit integers.
-    twin_edges = F.array(twin_edge("src", "dst", True), twin_edge("dst", "src", False))
-    seeds = pivots.select(
-        F.xxhash64(F.lit(attempt), "id").alias("value"),
-        F.explode(F.array(twin("id", True), twin("id", False))).alias("id"),
-    )
-    lowest = spread_minimum(edges.select(F.inline(twin_edges)), seeds, hop_cost=0)
-    reached = lowest.select("id.*", "value").groupBy(F.col("vertex").alias("id"))
-    colours = reached.agg(
-        F.min(F.when(F.col("forward"), F.col("value"))).alias("upstream"),
-        F.min(F.when(~F.col("forward"), F.col("value"))).alias("downstream"),
-    )
-    return passable.select("id").join(colours, "id", "left")
+    # The priorities are distinct because xxhash64 permutes the 64-bit integers.
+    seeds = pivots.select("id", F.xxhash64(F.lit(attempt), "id").alias("value"))
+    backwards = edges.selectExpr("dst AS src", "src AS dst")
+    upstream = spread_minimum(edges, seeds, hop_cost=0).toDF("id", "upstream")
+    downstream = spread_minimum(backwards, seeds, hop_cost=0).toDF("id", "downstream")
+    return passable.select("id").join(upstream, "id", "left").join(downstream, "id", "left")
 
 
 def _components_of_part(edges: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:

@@ -136,6 +136,31 @@ def test_strong_components_when_parts_are_too_large_for_a_task(spark):
     assert_rows(found, brute_force.strong_components(ids, edges))
 
 
+def test_many_small_islands_are_not_coloured_again(spark, monkeypatch):
+    edges = [edge for n in range(0, 120, 4) for edge in pairwise([n, n + 1, n, n + 2])]
+    attempts, colour = [], strong_components._colour
+    monkeypatch.setattr(
+        strong_components, "_colour", lambda *args: attempts.append(args[1]) or colour(*args)
+    )
+    ids = ends_of(edges)
+    found = strong_components.strong_components(*as_frames(spark, ids, edges), max_edges_in_task=7)
+    assert_rows(found, brute_force.strong_components(ids, edges))
+    assert attempts == [0]
+
+
+def test_shortcuts_are_sought_only_among_the_edges_ahead(spark, monkeypatch):
+    crowd = [(src, dst) for src in range(30) for dst in range(30) if src != dst]
+    chain = list(pairwise([0, *range(101, 113)]))
+    searched, shortcuts = [], paths._chain_shortcuts
+    monkeypatch.setattr(
+        paths, "_chain_shortcuts", lambda edges: searched.append(edges.count()) or shortcuts(edges)
+    )
+    seeds = frame(spark, [(0, 0)], "id bigint, value int")
+    found = paths.spread_minimum(as_frames(spark, [], crowd + chain)[1], seeds, hop_cost=1)
+    assert_rows(found, brute_force.distances(0, brute_force.successors(crowd + chain)).items())
+    assert len(searched) == 1 and searched[0] < len(chain)
+
+
 def test_hop_distances_cross_long_chains_in_few_iterations(spark, monkeypatch):
     one_way = list(pairwise(range(1_000, 1_150)))
     two_way = [edge for pair in pairwise(range(2_000, 2_150)) for edge in (pair, pair[::-1])]
