@@ -1,22 +1,34 @@
-"""Candidate pairs by MinHash banding, whose cost per set does not grow with the set's size."""
+"""Candidate pairs by MinHash banding.
+
+Sets that share a few very common elements often agree on a band without being similar, and such
+pairs grow with the square of the number of sets. Two rules keep them out, and neither loses a
+similar pair. In a crowded bucket, sets meet only if they also share one of their rarest elements.
+And before a pair is shuffled, its overlap is bounded from a 64-bit summary of each set (Sandes,
+Teodoro and Melo, "Bitmap Filter", Information Systems 2020).
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.evaluation import once
 from tallyweave.functions.sets import is_similar
-from tallyweave.operators.skew import tiled_join
+from tallyweave.operators.similarity.prefix_filter import element_counts, rarest_first
+from tallyweave.operators.skew import lookup_join, tiled_join
 from tallyweave.scratch import materialize
 from tallyweave.sizing import shuffle_partitions
 
+_SETS_PER_SAMPLE = 32
+_MIN_CROWD = 256
+
 
 def minhash_candidates(
     sets: DataFrame, threshold: float, hashes_per_band: int = 4, miss_rate: float = 0.005
 ) -> DataFrame:
-    """Distinct `src` and `dst` that agree on all hashes of some band.
+    """Distinct `src` and `dst` that agree on all hashes of some band and may be similar.
 
     There are enough bands that a pair right at `threshold` is missed with probability
     `miss_rate`; more similar pairs are missed less often. The hashes are fixed, so the same
@@ -26,19 +38,65 @@ def minhash_candidates(
         raise ValueError("the threshold must be above 0 and below 1")
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes_per_band)))
 
-    # Partitioned by id beforehand, the exploded rows are aggregated without ever being shuffled.
-    banded = (
-        sets.repartition(shuffle_partitions(sets.sparkSession), "id")
-        .select("id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
-        .withColumn("element", F.xxhash64("element"))
+    ordered = materialize(rarest_first(sets, materialize(element_counts(sets))))
+    sample = ordered.where(F.pmod(F.xxhash64("id"), _SETS_PER_SAMPLE) == 0)
+    crowds = _buckets(sample, bands, hashes_per_band).groupBy("bucket").count()
+    crowded = materialize(crowds.where(F.col("count") * _SETS_PER_SAMPLE >= _MIN_CROWD))
+    buckets = materialize(_split(_buckets(ordered, bands, hashes_per_band), crowded, threshold))
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        return rows.drop("as_smaller").toDF("bucket", end, f"{end}_size", f"{end}_bits")
+
+    return (
+        tiled_join(side(buckets.where("as_smaller"), "src"), side(buckets, "dst"), "bucket")
+        .where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
+        .where(_may_be_similar(threshold))
+        .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        .distinct()
+    )
+
+
+def _buckets(ordered: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Every set once per band, with its `bucket` there and the `bits` that its elements flip."""
+
+    def flip(bits: Column, element: Column) -> Column:
+        position = F.pmod(element, 64).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+
+    def lowest(n: int) -> Column:
+        return F.array_min(F.transform("hashed", lambda h: F.xxhash64(h, "band", F.lit(n))))
+
+    return (
+        ordered.repartition(shuffle_partitions(ordered.sparkSession), "id")
+        .withColumn("hashed", F.transform("ordered", lambda element: F.xxhash64(element)))
+        .withColumn("bits", F.aggregate("hashed", F.lit(0).cast("bigint"), flip))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("bucket", once(F.xxhash64(*map(lowest, range(hashes_per_band)))))
+        .drop("hashed", "band")
+    )
+
+
+def _split(buckets: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Give a set in a `crowded` bucket one narrower bucket for each of its leading elements.
+
+    They are one more than a similar set can lack, so two similar sets share one of them. A partner
+    that is at least as large can lack fewer; `as_smaller` marks the buckets needed to meet those.
+    """
+    size, skipped = F.col("size"), F.col("skipped")
+    leading = F.slice("ordered", 1, (size - F.floor(size * float(threshold))).cast("int"))
+    narrower = F.transform(leading, lambda element: F.xxhash64("bucket", element))
+    own = F.when(F.col("count").isNull(), F.array("bucket")).otherwise(narrower)
+    as_smaller = is_similar(size - skipped, size + skipped, threshold).alias("as_smaller")
+    return (
+        lookup_join(buckets, crowded, "bucket", "left")
+        .select(F.posexplode(own).alias("skipped", "bucket"), "id", "size", "bits")
+        .select("bucket", "id", "size", "bits", as_smaller)
     )
-    lowest = [F.min(F.xxhash64("element", "band", F.lit(n))) for n in range(hashes_per_band)]
-    per_band = banded.groupBy("id", "size", "band").agg(F.xxhash64(*lowest).alias("bucket"))
-    buckets = materialize(per_band.select("bucket", "id", "size"))
-
-    sides = [buckets.toDF("bucket", end, f"{end}_size") for end in ("src", "dst")]
-    sizes = ("src_size", "dst_size")
-    sizes_fit = is_similar(F.least(*sizes), F.greatest(*sizes), threshold)
-    met = tiled_join(*sides, "bucket").where((F.col("src") < F.col("dst")) & sizes_fit)
-    return met.select("src", "dst").distinct()
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Each bit in which two summaries differ takes an element that only one of the sets has."""
+    both_sizes = F.col("src_size") + F.col("dst_size")
+    fewest_unshared = F.bit_count(F.col("src_bits").bitwiseXOR(F.col("dst_bits")))
+    most_common = F.least("src_size", "dst_size", F.shiftright(both_sizes - fewest_unshared, 1))
+    return is_similar(most_common, both_sizes - most_common, threshold)

@@ -74,7 +74,7 @@ def signatures(sets: DataFrame, counts: DataFrame, threshold: float) -> DataFram
     # A signature's elements are chosen from right to left: `position_0` is that of its last one.
     most_common = size - F.col("position_0") - 1 + width
     chosen = (
-        _rarest_first(sets, counts)
+        rarest_first(sets, counts)
         .select("*", F.inline(bands).alias("smallest", "largest", "width"))
         .where((size <= F.col("largest")) & (size >= least_common))
         .withColumn("position_0", F.explode(F.sequence(width - 1, size - least_common + width - 1)))
@@ -96,7 +96,8 @@ def signatures(sets: DataFrame, counts: DataFrame, threshold: float) -> DataFram
     return chosen.select(signature, "id", "size", "most_common", "as_larger", "as_smaller")
 
 
-def _rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
+def rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every set's `id` and `size`, and its elements `ordered` by rising `counts`."""
     memberships = sets.select("id", F.explode("elements").alias("element"))
     ranked = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "element")
     return (
