@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.operators.graph.edges import out_degrees
-from tallyweave.operators.graph.fanout import Fanout
-from tallyweave.operators.skew import lookup_join
-from tallyweave.scratch import materialize, stage
+from tallyweave.operators.graph.edges import degrees
+from tallyweave.operators.graph.score_blocks import ScoreBlocks
+from tallyweave.scratch import rereadable, stage
 
 _STEPS_PER_WRITE = 5
+# While scores still move by this much, rounding them to 32 bits is a thousand times less.
+_MIN_GAIN_FOR_ROUNDING = 1e-4
 
 
 def pagerank(
@@ -25,46 +27,31 @@ def pagerank(
     If a step raises no score by more than the factor `1 + gain`, then the share of any score that
     is still missing is at most `gain` times the sum of the shares that were missing before each
     step so far. That bound is the stopping test.
+
+    Early steps halve the traffic between blocks by sending 32-bit numbers. Later steps correct
+    that rounding, and the bound allows for it.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    state = stage(ids.select("id", F.lit(1.0).alias("score")))
-    if not state.count:
-        return state.rows
-
-    missing_share, missed_so_far = 1.0, 0.0
-    with Fanout(materialize(_transitions(state.rows, edges, damping))) as fanout:
+    edges = rereadable(edges.where("src IS NOT NULL").select("src", "dst"))
+    named = ids.where("id IS NOT NULL").select("id", F.lit(0).alias("out_deg"))
+    ends = named.unionByName(degrees(edges).drop("in_deg"))
+    vertices = stage(ends.groupBy("id").agg(F.sum("out_deg").alias("out_deg")))
+    if not vertices.count:
+        return vertices.rows.select("id", F.lit(1.0).alias("score"))
+
+    state, gain, missing_share, missed_so_far = None, 1.0, 1.0, 0.0
+    with ScoreBlocks(vertices.rows, edges, damping) as blocks:
         while missing_share > tolerance / (1 + tolerance):
-            scores = state.rows
-            for _ in range(_STEPS_PER_WRITE):
-                scores = _step(fanout, scores)
-            gain = F.max(F.col("score") / F.col("last_score") - 1)
-            previous, state = state, stage(scores, gain=gain, mean=F.avg("score"))
-            previous.release()
+            rounded = blocks.count > 1 and gain > _MIN_GAIN_FOR_ROUNDING
+            precision = "float32" if rounded else "float64"
+            inflows = state.rows if state else blocks.start()
+            inflows = blocks.advance(inflows, _STEPS_PER_WRITE, precision)
+            previous, state = state, stage(inflows, gain=F.max("gain"), total=F.sum("total"))
+            if previous:
+                previous.release()
+            gain = state.metrics["gain"] + float(np.finfo(precision).eps) * rounded
             missed_so_far += _STEPS_PER_WRITE * missing_share
-            missing_share = min(missing_share, missed_so_far * state.metrics["gain"])
-    return state.rows.select("id", (F.col("score") / state.metrics["mean"]).alias("score"))
-
-
-def _transitions(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that `src` passes to `dst`.
-
-    Every vertex also gets a loop with a null share, which keeps it in the result and brings its
-    last score along without another join.
-    """
-    counted = edges.groupBy("src", "dst").count()
-    totals = out_degrees(edges).withColumnRenamed("id", "src")
-    shares = lookup_join(counted, totals, "src", keys_like=edges).select(
-        "src", "dst", (damping * F.col("count") / F.col("out_deg")).alias("share")
-    )
-    return shares.unionByName(ids.selectExpr("id AS src", "id AS dst"), allowMissingColumns=True)
-
-
-def _step(fanout: Fanout, scores: DataFrame) -> DataFrame:
-    inflow = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0.0))
-    own_score = F.max(F.when(F.col("share").isNull(), F.col("score")))
-    return (
-        fanout.send(scores.select("id", "score"))
-        .groupBy(F.col("dst").alias("id"))
-        .agg((1 + inflow).alias("score"), own_score.alias("last_score"))
-    )
+            missing_share = min(missing_share, missed_so_far * gain)
+    mean = state.metrics["total"] / vertices.count
+    return blocks.scores(state.rows).select("id", (F.col("score") / mean).alias("score"))
