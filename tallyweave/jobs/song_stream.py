@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.jobs.songs import MIN_TAGS, SONG_IDENTITY, as_sets
-from tallyweave.operators.pruning import in_key_order, near_keys
+from tallyweave.operators.pruning import in_key_order, near_hashes, near_keys
 from tallyweave.operators.similarity import SimilarityGraph
 from tallyweave.operators.similarity.copies import distinct_sets, memberships, own_links
 from tallyweave.operators.similarity.prefix_filter import (
@@ -37,6 +37,8 @@ _INDEXES = {
     "links": ("src", "src bigint, dst bigint, common int, combined int, weight double"),
     "backlinks": ("dst", "src bigint, dst bigint, weight double"),
 }
+# One side of a signature join takes only these rows, so they lie together in the files.
+_SECTIONS = {"signatures": ["as_smaller"]}
 
 
 class StoredSongGraph:
@@ -56,7 +58,7 @@ class StoredSongGraph:
             spark, f"{output}/tag_counts", _TAG_COUNTS, ["element"], threshold=threshold
         )
         self._tables = {
-            name: IndexTable(spark, f"{output}/{name}", schema, [key])
+            name: IndexTable(spark, f"{output}/{name}", schema, [key], _SECTIONS.get(name, ()))
             for name, (key, schema) in _INDEXES.items()
         }
         self.matches = AppendTable(spark, f"{output}/matches", _MATCHES)
@@ -69,39 +71,52 @@ class StoredSongGraph:
     def add(self, songs: DataFrame, batch_id: int) -> None:
         """Add songs whose ids are above all stored ones, and record what they match."""
         songs, set_hash = materialize(songs), F.xxhash64("elements").alias("hash")
-        alike = self._near("set_index", songs.select(set_hash), before=batch_id).select("id")
-        known = self._near("tag_sets", alike, before=batch_id)
+        alike = near_hashes(self._tables["set_index"].read(before=batch_id), songs.select(set_hash))
+        known = self._near("tag_sets", alike.select("id"), before=batch_id)
         unknown = distinct_sets(songs).join(known.select("elements"), "elements", "left_anti")
         new_sets = self._store("tag_sets", unknown, batch_id)
         self._store("set_index", new_sets.select(set_hash, "id"), batch_id)
         members = memberships(songs, known.unionByName(new_sets))
         newcomers = self._store("songs", members, batch_id)
-        self._link(new_sets, batch_id)
-        self.matches.append(earlier_matches(self._around(newcomers), newcomers), batch_id)
+        around = self._around(newcomers, self._link(new_sets, batch_id), batch_id)
+        self.matches.append(earlier_matches(around, newcomers), batch_id)
 
-    def _link(self, new_sets: DataFrame, batch_id: int) -> None:
+    def _link(self, new_sets: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return all links that have a new set at one end or both."""
         threshold = self._threshold
         if self._tag_counts.read().isEmpty():
             self._tag_counts.upsert(element_counts(new_sets), batch_id)
         signed = signatures(new_sets, self._tag_counts.read(), threshold)
         new = self._store("signatures", signed, batch_id)
-        old = self._near("signatures", new.select("signature"), before=batch_id)
-        pairs = matching_signatures(old.union(new), new, threshold)
-        candidates = materialize(pairs.union(matching_signatures(new, old, threshold)).distinct())
+        index = self._tables["signatures"]
+        if index.starts_with(batch_id):
+            pairs = matching_signatures(new, new, threshold)
+        else:
+            old = near_hashes(index.read(before=batch_id), new.select("signature"))
+            pairs = matching_signatures(old.union(new), new, threshold)
+            pairs = pairs.union(matching_signatures(new, old, threshold))
+        candidates = materialize(pairs.distinct())
 
         ends = candidates.select(F.explode(F.array("src", "dst")).alias("id"))
         similar = keep_similar(candidates, self._near("tag_sets", ends), threshold)
         links = self._store("links", similar.unionByName(own_links(new_sets)), batch_id)
         self._store("backlinks", links.where("src != dst"), batch_id)
-
-    def _around(self, newcomers: DataFrame) -> SimilarityGraph:
-        """A part of the graph with all links of the newcomers' sets and the songs at their ends."""
-        touching = []
-        for name, end in (("links", "src"), ("backlinks", "dst")):
-            sets = newcomers.select(F.col("set_id").alias(end))
-            near = self._near(name, sets).join(sets.distinct(), end, "left_semi")
-            touching.append(near.select("src", "dst", "weight"))
-        links = materialize(DataFrame.union(*touching).distinct())
+        return links.select("src", "dst", "weight")
+
+    def _around(self, newcomers: DataFrame, new_links: DataFrame, batch_id: int) -> SimilarityGraph:
+        """A part of the graph with all links of the newcomers' sets and the songs at their ends.
+
+        Every new link is among them, so only the links of earlier batches are looked up.
+        """
+        if self._tables["songs"].starts_with(batch_id):
+            return SimilarityGraph(newcomers, new_links, SONG_IDENTITY)
+        by_end = [
+            self._tables[name].read(batch_id).selectExpr(f"{end} AS set_id", *new_links.columns)
+            for name, end in (("links", "src"), ("backlinks", "dst"))
+        ]
+        sets = newcomers.select("set_id")
+        old = near_keys(DataFrame.union(*by_end), sets).join(sets.distinct(), "set_id", "left_semi")
+        links = materialize(old.drop("set_id").distinct().union(new_links))
         ends = links.select(F.explode(F.array("src", "dst")).alias("set_id"))
         return SimilarityGraph(self._near("songs", ends), links, SONG_IDENTITY)
 

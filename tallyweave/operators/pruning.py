@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyweave.scratch import materialize
 from tallyweave.sizing import fits_broadcast
 
 _MAX_LISTED_KEYS = 1_000
@@ -29,14 +30,41 @@ def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if fits_broadcast(stored):
         return stored
-    listed = keys.distinct().take(_MAX_LISTED_KEYS + 1)
+    # A large table of keys is summed up first, which often shows that it has too many to list.
+    summary = None if fits_broadcast(keys) else _summary(keys)
+    are_few = summary is None or summary["_may_be_few"]
+    if are_few:
+        listed = keys.distinct().take(_MAX_LISTED_KEYS + 1)
+        are_few = len(listed) <= _MAX_LISTED_KEYS
     for name in keys.columns:
         column = F.col(name)
-        if len(listed) <= _MAX_LISTED_KEYS:
+        if are_few:
             values = {row[name] for row in listed}
             is_near, has_null = column.isin(list(values - {None})), None in values
         else:
-            low, high, has_null = keys.agg(F.min(name), F.max(name), F.max(column.isNull())).first()
+            summary = summary or _summary(keys)
+            low, high, has_null = summary[name]
             is_near = column.between(low, high)
         stored = stored.where(is_near | column.isNull() if has_null else is_near)
     return stored
+
+
+def near_hashes(stored: DataFrame, hashes: DataFrame) -> DataFrame:
+    """`near_keys` for keys that are hashes, in a form that is cheap to read several times.
+
+    The range of many hashes skips nothing, so it is not worked out. The rows of a few lie on
+    pages of their own, so they are fetched once and written down.
+    """
+    if fits_broadcast(stored) or len(set(hashes.take(4 * _MAX_LISTED_KEYS))) > _MAX_LISTED_KEYS:
+        return stored
+    return materialize(near_keys(stored, hashes))
+
+
+def _summary(keys: DataFrame) -> Row:
+    """In one pass, each column's range and whether it has a null, and if listing is worth a try."""
+    ranges = [
+        F.struct(F.min(name), F.max(name), F.max(F.isnull(name))).alias(name)
+        for name in keys.columns
+    ]
+    estimate = F.approx_count_distinct(F.xxhash64(*keys.columns))
+    return keys.agg(*ranges, (estimate <= 2 * _MAX_LISTED_KEYS).alias("_may_be_few")).first()

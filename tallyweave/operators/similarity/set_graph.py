@@ -90,8 +90,9 @@ class SimilarityGraph:
 
     def directed_links(self) -> DataFrame:
         """The links between sets in both directions; that of a set to itself only once."""
-        is_own = F.col("src") == F.col("dst")
-        return both_directions(self.links.where(~is_own)).union(self.links.where(is_own))
+        marks = {"src_leads": F.lit(True), "dst_leads": F.lit(False)}
+        turned = both_directions(self.links.withColumns(marks))
+        return turned.where("src_leads OR src != dst").drop(*marks)
 
     def identified(self, members: DataFrame) -> DataFrame:
         """`set_id`, `id` and the struct `identity` of some or all members."""

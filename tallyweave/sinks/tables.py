@@ -208,9 +208,26 @@ class VersionedTable(KeyedTable):
 class IndexTable(KeyedTable):
     """Any number of rows per key, where an upsert adds its rows to the stored ones.
 
-    Unlike an `AppendTable` it is folded, so a lookup opens few files after many batches.
+    Unlike an `AppendTable` it is folded, so a lookup opens few files after many batches. Files are
+    sorted by the `sections` columns before the key, so a filter on those skips pages too.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        sections: Sequence[str] = (),
+    ) -> None:
+        super().__init__(spark, path, schema, key)
+        # Rows are never merged, so the key only orders files, and those of any order can be mixed.
+        self.key = [*sections, *key]
+
+    def starts_with(self, batch_id: int) -> bool:
+        """Whether no batch before this one has been upserted."""
+        return not any(self._parts(before=batch_id))
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
 

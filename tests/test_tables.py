@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.operators.pruning import near_keys
+from tallyweave.operators.pruning import near_hashes, near_keys
 from tallyweave.scratch import materialize, scratch_scope, shared_folder, stage
 from tallyweave.sinks import batches
 from tallyweave.sinks.tables import (
@@ -21,7 +21,7 @@ from tallyweave.sinks.tables import (
     read_output,
     write_output,
 )
-from tests.support import AS_IF_LARGE, assert_rows, frame, settings
+from tests.support import AS_IF_LARGE, assert_rows, frame, jobs_run, settings
 
 SCHEMA = "key string, value bigint"
 CHANGES = f"{SCHEMA}, _deleted boolean"
@@ -99,6 +99,23 @@ def test_narrowing_a_scan_keeps_every_wanted_key_and_null(spark, wanted):
         assert_rows(near_keys(stored, keys), keys.collect())
 
 
+def test_many_keys_are_read_once_for_the_ranges_of_all_their_columns(spark):
+    stored = spark.range(9_000).selectExpr("id AS key", "nullif(-id, -100) AS other")
+    keys = stored.where("key BETWEEN 100 AND 5000")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        assert jobs_run(spark, lambda: near_keys(stored, keys)) == 1
+        assert_rows(near_keys(stored, keys), keys.collect())
+
+
+@pytest.mark.parametrize(("distinct", "kept"), [(3, 3), (5_000, 9_000)])
+def test_a_lookup_by_hash_is_narrowed_only_for_few_hashes(spark, distinct, kept):
+    stored = spark.range(9_000).selectExpr("IF(id > 0, xxhash64(id), NULL) AS hash")
+    ids = spark.range(5_000).selectExpr(f"id % {distinct} AS id")
+    with settings(spark, AS_IF_LARGE):
+        found = near_hashes(stored, ids.selectExpr("IF(id > 0, xxhash64(id), NULL) AS hash"))
+        assert_rows(found, stored.take(kept))
+
+
 def test_a_deletion_in_a_small_fold_still_hides_the_row_of_a_large_one(spark, tmp_path, fold_often):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     for batch_id, key in enumerate("abbbabb"):
