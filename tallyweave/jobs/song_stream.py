Stop rereading tables to plan the joins of new_song_matches

Symptom: new_song_matches read 22,813,674 rows in 101 scans and 163 stages to match 200,000 tag lines.
Evidence: 7.3 million of those rows were passes over the signature index that only looked for busy keys; other scans reread a table just written to get its key range or its crowded sets.
Fix: Estimate busy signatures from the much shorter table of tag sets, note key ranges during the write, and look for crowded sets once per batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1950 -> 1833 s, shuffle 7.32 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 5854 -> 5753 s, shuffle 46.36 -> 43.73 GB, spill 0.00 -> 0.00 GB, read 30.67 -> 17.90 GB, longest task 21 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1872 -> 1811 s, shuffle 7.32 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.73 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave.jobs.songs import MIN_TAGS, SONG_IDENTITY, as_sets
-from tallyweave.operators.pruning import in_key_order, near_hashes, near_keys
+from tallyweave.operators.pruning import in_key_order, materialize_with_near, near_hashes, near_keys
 from tallyweave.operators.similarity import SimilarityGraph
 from tallyweave.operators.similarity.copies import distinct_sets, memberships, own_links
 from tallyweave.operators.similarity.prefix_filter import (
@@ -17,11 +17,13 @@ from tallyweave.operators.similarity.prefix_filter import (
 )
 from tallyweave.operators.similarity.scores import DEFAULT_THRESHOLD, keep_similar
 from tallyweave.operators.similarity.summaries import earlier_matches
+from tallyweave.operators.skew import estimated_rows, skew_sample
 from tallyweave.scratch import materialize
 from tallyweave.sinks.tables import AppendTable, IndexTable, KeyedTable
 from tallyweave.sources.songs import tag_names
 from tallyweave.streaming.runner import for_each_batch
 
+_ENDS = ("src", "dst")
 _TAG_COUNTS = "element string, count bigint"
 _MATCHES = "id bigint, match_count bigint, best_match_id bigint, weight double"
 # For each table that a batch looks into, the column it is looked up by and its schema.
@@ -71,8 +73,11 @@ class StoredSongGraph:
     def add(self, songs: DataFrame, batch_id: int) -> None:
         """Add songs whose ids are above all stored ones, and record what they match."""
         songs, set_hash = materialize(songs), F.xxhash64("elements").alias("hash")
-        alike = near_hashes(self._tables["set_index"].read(before=batch_id), songs.select(set_hash))
-        known = self._near("tag_sets", alike.select("id"), before=batch_id)
+        hashes, known = (self._tables[name].read(batch_id) for name in ("set_index", "tag_sets"))
+        alike = near_hashes(hashes, songs.select(set_hash))
+        # The whole index names every stored set, so its ids would rule out none.
+        if alike is not hashes:
+            known = near_keys(known, alike.select("id"))
         unknown = distinct_sets(songs).join(known.select("elements"), "elements", "left_anti")
         new_sets = self._store("tag_sets", unknown, batch_id)
         self._store("set_index", new_sets.select(set_hash, "id"), batch_id)
@@ -83,26 +88,52 @@ class StoredSongGraph:
 
     def _link(self, new_sets: DataFrame, batch_id: int) -> DataFrame:
         """Store and return all links that have a new set at one end or both."""
-        threshold = self._threshold
         if self._tag_counts.read().isEmpty():
             self._tag_counts.upsert(element_counts(new_sets), batch_id)
-        signed = signatures(new_sets, self._tag_counts.read(), threshold)
-        new = self._store("signatures", signed, batch_id)
-        index = self._tables["signatures"]
-        if index.starts_with(batch_id):
-            pairs = matching_signatures(new, new, threshold)
-        else:
-            old = near_hashes(index.read(before=batch_id), new.select("signature"))
-            pairs = matching_signatures(old.union(new), new, threshold)
-            pairs = pairs.union(matching_signatures(new, old, threshold))
-        candidates = materialize(pairs.distinct())
-
-        ends = candidates.select(F.explode(F.array("src", "dst")).alias("id"))
-        similar = keep_similar(candidates, self._near("tag_sets", ends), threshold)
+        pairs = self._candidates(new_sets, self._tag_counts.read(), batch_id).distinct()
+        tag_sets = self._tables["tag_sets"].read()
+        candidates, sets = materialize_with_near(pairs, _ENDS, tag_sets, "id")
+        similar = keep_similar(candidates, sets, self._threshold)
         links = self._store("links", similar.unionByName(own_links(new_sets)), batch_id)
         self._store("backlinks", links.where("src != dst"), batch_id)
         return links.select("src", "dst", "weight")
 
+    def _candidates(self, new_sets: DataFrame, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Index the new sets, and pair each with the old and new ones that share a signature."""
+        threshold, index = self._threshold, self._tables["signatures"]
+        new = self._store("signatures", signatures(new_sets, counts, threshold), batch_id)
+        if index.starts_with(batch_id):
+            sizes = self._signature_sizes(new_sets, counts, batch_id)
+            return matching_signatures(new, new, threshold, _sides(sizes, "smaller", "new_larger"))
+
+        stored = index.read(before=batch_id)
+        old, to_new, to_old = near_hashes(stored, new.select("signature")), None, None
+        # A part of the index is cheap for the joins to sample; the whole is not.
+        if old is stored:
+            sizes = materialize(self._signature_sizes(new_sets, counts, batch_id))
+            to_new = _sides(sizes, "smaller", "new_larger")
+            to_old = _sides(sizes, "new_smaller", "old_larger")
+        pairs = matching_signatures(old.union(new), new, threshold, to_new)
+        return pairs.union(matching_signatures(new, old, threshold, to_old))
+
+    def _signature_sizes(self, new_sets: DataFrame, counts: DataFrame, batch_id: int) -> DataFrame:
+        """About how many old and new sets have each `signature`, by their role in a pair.
+
+        A set has dozens of signatures, so signing a sample of sets reads far less than the index.
+        """
+        old, new = (
+            signatures(skew_sample(sets), counts, self._threshold)
+            for sets in (self._tables["tag_sets"].read(before=batch_id), new_sets)
+        )
+        signed = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        is_new, smaller, larger = F.col("is_new"), F.col("as_smaller"), F.col("as_larger")
+        return signed.groupBy("signature").agg(
+            estimated_rows(smaller).alias("smaller"),
+            estimated_rows(smaller & is_new).alias("new_smaller"),
+            estimated_rows(larger & is_new).alias("new_larger"),
+            estimated_rows(larger & ~is_new).alias("old_larger"),
+        )
+
     def _around(self, newcomers: DataFrame, new_links: DataFrame, batch_id: int) -> SimilarityGraph:
         """A part of the graph with all links of the newcomers' sets and the songs at their ends.
 
@@ -116,16 +147,17 @@ class StoredSongGraph:
         ]
         sets = newcomers.select("set_id")
         old = near_keys(DataFrame.union(*by_end), sets).join(sets.distinct(), "set_id", "left_semi")
-        links = materialize(old.drop("set_id").distinct().union(new_links))
-        ends = links.select(F.explode(F.array("src", "dst")).alias("set_id"))
-        return SimilarityGraph(self._near("songs", ends), links, SONG_IDENTITY)
+        links = old.drop("set_id").distinct().union(new_links)
+        links, songs = materialize_with_near(links, _ENDS, self._tables["songs"].read(), "set_id")
+        return SimilarityGraph(songs, links, SONG_IDENTITY)
 
     def _store(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         self._tables[name].upsert(rows, batch_id)
         return self._tables[name].read_batch(batch_id)
 
-    def _near(self, name: str, keys: DataFrame, before: int | None = None) -> DataFrame:
-        return near_keys(self._tables[name].read(before), keys)
+
+def _sides(sizes: DataFrame, left: str, right: str) -> DataFrame:
+    return sizes.selectExpr("signature", f"{left} AS left_rows", f"{right} AS right_rows")
 
 
 def start_song_matching(
@@ -146,8 +178,7 @@ def start_song_matching(
     catalogue, dictionary = materialize(in_key_order(catalogue, ["id"])), materialize(dictionary)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        named = materialize(tag_names(batch, dictionary))
-        tagged = near_keys(catalogue, named.select("id")).join(named, "id")
-        graph.add(as_sets(tagged, min_tags), batch_id)
+        named, songs = materialize_with_near(tag_names(batch, dictionary), ["id"], catalogue, "id")
+        graph.add(as_sets(songs.join(named, "id"), min_tags), batch_id)
 
     return for_each_batch(tag_file_lines, add, graph.matches.path, interval)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.scratch import materialize
+from tallyweave.scratch import materialize, stage
 from tallyweave.sizing import fits_broadcast
 
 _MAX_LISTED_KEYS = 1_000
@@ -22,16 +22,18 @@ def in_key_order(rows: DataFrame, key: Sequence[str], *then: str) -> DataFrame:
     return rows.repartitionByRange(*key).sortWithinPartitions(*key, *then)
 
 
-def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def near_keys(stored: DataFrame, keys: DataFrame, summary: dict | None = None) -> DataFrame:
     """All `stored` rows that agree with a row of `keys`, and as few others as a scan filter allows.
 
     A few keys are listed in the filter; of many, it has the lowest and the highest. Null equals
-    null. A table small enough to broadcast is not worth the look at `keys`.
+    null. A table small enough to broadcast is not worth the look at `keys`. If their `_summary` is
+    given, many keys are not read at all.
     """
     if fits_broadcast(stored):
         return stored
     # A large table of keys is summed up first, which often shows that it has too many to list.
-    summary = None if fits_broadcast(keys) else _summary(keys)
+    if summary is None and not fits_broadcast(keys):
+        summary = _summary(keys)
     are_few = summary is None or summary["_may_be_few"]
     if are_few:
         listed = keys.distinct().take(_MAX_LISTED_KEYS + 1)
@@ -49,6 +51,26 @@ def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_with_near(
+    rows: DataFrame, references: Sequence[str], stored: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """`rows` written down, and the `near_keys` of `stored` for the `key` values they refer to.
+
+    The keys in the `references` columns are summed up during the write, not in a pass after it.
+    """
+    values = F.array(*references)
+    staged = stage(
+        rows,
+        low=F.min(F.array_min(values)),
+        high=F.max(F.array_max(values)),
+        has_null=F.max(F.array_max(F.array(*map(F.isnull, references)))),
+        may_be_few=_may_be_few(references[:1]),
+    )
+    span = [staged.metrics[name] for name in ("low", "high", "has_null")]
+    summary = {key: span, "_may_be_few": staged.metrics["may_be_few"]}
+    return staged.rows, near_keys(stored, staged.rows.select(F.explode(values).alias(key)), summary)
+
+
 def near_hashes(stored: DataFrame, hashes: DataFrame) -> DataFrame:
     """`near_keys` for keys that are hashes, in a form that is cheap to read several times.
 
@@ -60,11 +82,14 @@ def near_hashes(stored: DataFrame, hashes: DataFrame) -> DataFrame:
     return materialize(near_keys(stored, hashes))
 
 
-def _summary(keys: DataFrame) -> Row:
+def _summary(keys: DataFrame) -> dict:
     """In one pass, each column's range and whether it has a null, and if listing is worth a try."""
     ranges = [
         F.struct(F.min(name), F.max(name), F.max(F.isnull(name))).alias(name)
         for name in keys.columns
     ]
-    estimate = F.approx_count_distinct(F.xxhash64(*keys.columns))
-    return keys.agg(*ranges, (estimate <= 2 * _MAX_LISTED_KEYS).alias("_may_be_few")).first()
+    return keys.agg(*ranges, _may_be_few(keys.columns).alias("_may_be_few")).first().asDict()
+
+
+def _may_be_few(columns: Sequence[str]) -> Column:
+    return F.approx_count_distinct(F.xxhash64(*columns)) <= 2 * _MAX_LISTED_KEYS

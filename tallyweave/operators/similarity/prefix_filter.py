@@ -108,8 +108,13 @@ def rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def matching_signatures(smaller: DataFrame, larger: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a set in `smaller` and a larger one in `larger` that may be similar; may repeat."""
+def matching_signatures(
+    smaller: DataFrame, larger: DataFrame, threshold: float, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Pairs of a set in `smaller` and a larger one in `larger` that may be similar; may repeat.
+
+    `sizes` is as for `tiled_join`, with the smaller sets on the left.
+    """
 
     def side(signed: DataFrame, role: str, end: str) -> DataFrame:
         return signed.where(role).selectExpr(
@@ -120,7 +125,7 @@ def matching_signatures(smaller: DataFrame, larger: DataFrame, threshold: float)
     most_common = F.least("src_most", "dst_most")
     fewest_combined = F.col("src_size") + F.col("dst_size") - most_common
     return (
-        tiled_join(*sides, "signature")
+        tiled_join(*sides, "signature", sizes)
         .where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
         .where(is_similar(most_common, fewest_combined, threshold))
         .select("src", "dst")

@@ -10,8 +10,8 @@ from tallyweave.operators.ranking import Ordering, top_k_per_group
 from tallyweave.operators.running import running_totals
 from tallyweave.operators.similarity.copies import expand_links
 from tallyweave.operators.similarity.set_graph import SimilarityGraph
-from tallyweave.operators.skew import lookup_both_ends, lookup_join
-from tallyweave.scratch import materialize
+from tallyweave.operators.skew import HotKeys, lookup_both_ends, lookup_join
+from tallyweave.scratch import materialize, rereadable
 
 
 def nearest_neighbors(graph: SimilarityGraph, k: int) -> DataFrame:
@@ -86,15 +86,17 @@ def earlier_matches(graph: SimilarityGraph, newcomers: DataFrame) -> DataFrame:
     """How many items with lower ids each of the members in `newcomers` is linked to.
 
     The result has the `match_count` and the `best_match_id` with its `weight`. A newcomer
-    without such a link gives no row.
+    without such a link gives no row. `graph` needs only the links of the newcomers' sets.
     """
     links = graph.directed_links().selectExpr("src AS set_id", "dst", "weight")
-    reached = lookup_join(graph.identified(newcomers), links, "set_id")
+    members = rereadable(graph.identified(graph.members))
+    # The newcomers are among the members, so one look for crowded sets serves both joins.
+    crowded = HotKeys.find(members, ["set_id"])
+    reached = lookup_join(graph.identified(newcomers), links, "set_id", keys_like=crowded)
     visitors = reached.selectExpr("dst AS set_id", "id", "identity", "weight", "0 AS members")
-    visited = links.join(newcomers.select("set_id").distinct(), "set_id").select("dst").distinct()
-    members = lookup_join(
-        graph.identified(graph.members), visited.toDF("set_id"), "set_id", "left_semi"
-    )
+    if newcomers is not graph.members:
+        linked = links.select("set_id").distinct()
+        members = lookup_join(members, linked, "set_id", "left_semi", keys_like=crowded)
     # One row for each item that belongs to a set, is a newcomer linked to it, or both.
     roster = materialize(
         visitors.unionByName(members.withColumn("members", F.lit(1)), allowMissingColumns=True)

@@ -29,10 +29,19 @@ _MIN_TILE_ROWS = 200
 _PIECES_PER_TASK = 8
 
 
-def _sampled_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def skew_sample(rows: DataFrame) -> DataFrame:
+    """The share of `rows` from which the sizes of busy keys are estimated."""
     # PySpark ignores a named seed unless the fraction is named too.
-    sampled = rows.sample(fraction=1 / _ROWS_PER_SAMPLE, seed=0)
-    return sampled.select(F.xxhash64(*key).alias("_hash"))
+    return rows.sample(fraction=1 / _ROWS_PER_SAMPLE, seed=0)
+
+
+def estimated_rows(condition: Column) -> Column:
+    """An aggregate over a `skew_sample`: about how many of all rows meet `condition`."""
+    return (F.count_if(condition) + 0.5) * _ROWS_PER_SAMPLE
+
+
+def _sampled_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return skew_sample(rows).select(F.xxhash64(*key).alias("_hash"))
 
 
 def _each_below(limit: Column) -> Column:
@@ -135,14 +144,17 @@ def lookup_both_ends(
     return joined
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str | Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame:
     """Inner join for keys that may have many rows on both sides.
 
-    The pairs of a busy key are cut into a grid of tiles that go to different tasks.
+    The pairs of a busy key are cut into a grid of tiles that go to different tasks. `sizes` can
+    give each key's estimated `left_rows` and `right_rows`, which saves a pass over both sides.
     """
     key = _shared_key(left, right, key)
     left, right = rereadable(left), rereadable(right)
-    grids = _grids(left, right, key)
+    grids = _grids(left, right, key, sizes)
     if grids is None:
         return left.join(right, key)
 
@@ -162,22 +174,20 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> D
     return joined.drop("_left_part", "_right_part")
 
 
-def _grids(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def _grids(
+    left: DataFrame, right: DataFrame, key: Sequence[str], sizes: DataFrame | None = None
+) -> DataFrame | None:
     """Into how many parts to cut each side of the busiest keys, at most two per partition.
 
     Tiles are about square, so the long side of a lopsided key is split but not repeated.
     """
     partitions = shuffle_partitions(left.sparkSession)
-    sampled = _sampled_hashes(left, key).withColumn("is_left", F.lit(True))
-    sampled = sampled.union(_sampled_hashes(right, key).withColumn("is_left", F.lit(False)))
-    sizes = [
-        ((F.count_if(is_side) + 0.5) * _ROWS_PER_SAMPLE).alias(name)
-        for name, is_side in (("left_rows", F.col("is_left")), ("right_rows", ~F.col("is_left")))
-    ]
+    if sizes is None:
+        sizes = _sampled_sizes(left, right, key)
+    else:
+        sizes = sizes.select(F.xxhash64(*key), "left_rows", "right_rows")
     busiest = (
-        sampled.groupBy("_hash")
-        .agg(*sizes)
-        .where(F.col("left_rows") + F.col("right_rows") >= _MIN_HOT_ROWS)
+        sizes.where(F.col("left_rows") + F.col("right_rows") >= _MIN_HOT_ROWS)
         .orderBy(F.desc(F.col("left_rows") * F.col("right_rows")))
         .take(2 * partitions)
     )
@@ -193,6 +203,15 @@ def _grids(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame |
     return left.sparkSession.createDataFrame(grids)
 
 
+def _sampled_sizes(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    sampled = _sampled_hashes(left, key).withColumn("is_left", F.lit(True))
+    sampled = sampled.union(_sampled_hashes(right, key).withColumn("is_left", F.lit(False)))
+    return sampled.groupBy("_hash").agg(
+        estimated_rows(F.col("is_left")).alias("left_rows"),
+        estimated_rows(~F.col("is_left")).alias("right_rows"),
+    )
+
+
 def _shared_key(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> list[str]:
     """The key as a list. Hot keys are recognised by hash, so the types must agree."""
     names = [key] if isinstance(key, str) else list(key)

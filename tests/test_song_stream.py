@@ -6,12 +6,15 @@ import random
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyweave.jobs import song_stream
 from tallyweave.jobs.song_stream import StoredSongGraph
+from tallyweave.operators import pruning, skew
 from tests.support import assert_rows, frame, physical_plan, settings
 
 SONGS = "id bigint, title string, artist string, elements array<string>"
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_a_first_batch_is_joined_once_and_stored_for_short_scans(spark, tmp_path):
@@ -43,3 +46,50 @@ def test_old_and_new_links_count_once_across_empty_and_replayed_batches(spark, t
             graph.add(frame(spark, batches[batch_id], SONGS), batch_id)
     expected = [(2, 1, 1, 0.75), (3, 2, 1, 1.0), (4, 2, 2, 1.0), (5, 2, 2, 0.8), (6, 5, 2, 1.0)]
     assert_rows(graph.matches.read(), expected)
+
+
+def test_large_batches_find_busy_signatures_and_key_ranges_without_extra_passes(spark, tmp_path):
+    def song(number, shared=""):
+        own = [f"{number}-{place}" for place in range(6 - len(shared))]
+        return number, f"title {number}", "band", sorted([*own, *shared])
+
+    # Tags that the first batch lacks count as the rarest, so these three make a busy signature.
+    later = [song(number, "!#$") for number in range(2_500, 6_000)]
+    later += [(6_000 + n, "cover", "band", [*song(n)[3], "live"]) for n in range(2_500)]
+    graph, lay_out, grids = StoredSongGraph(spark, str(tmp_path)), skew._grids, []
+
+    def keeping_grids(*arguments):
+        grids.append(lay_out(*arguments))
+        return grids[-1]
+
+    with (
+        settings(spark, NO_BROADCASTS),
+        patch.object(skew, "_grids", keeping_grids),
+        patch.object(skew, "_sampled_hashes", wraps=skew._sampled_hashes) as samples,
+        patch.object(pruning, "_summary", wraps=pruning._summary) as summaries,
+    ):
+        graph.add(frame(spark, map(song, range(2_500)), SONGS), 0)
+        graph.add(frame(spark, later, SONGS), 1)
+    assert_rows(graph.matches.read(), [(6_000 + n, 1, n, 6 / 7) for n in range(2_500)])
+    assert [grid is not None for grid in grids[:2]] == [False, True]
+    assert ["signature"] not in [call.args[1] for call in samples.call_args_list]
+    assert summaries.call_count == 1
+
+
+@pytest.mark.parametrize(
+    ("links", "expected"),
+    [
+        ([], []),
+        ([(7, 3), (7, 3), (None, 90)], [None, 3, 7, 90]),
+        ([(n, n + 5) for n in range(10, 3_000)], range(10, 3_005)),
+        ([(n, None) for n in range(10, 3_000)], [None, *range(10, 3_000)]),
+        ([(4, n) for n in range(10, 3_000)], range(4, 3_000)),
+    ],
+)
+def test_keys_noted_during_a_write_select_the_stored_rows(spark, links, expected):
+    stored = frame(spark, [(key,) for key in (None, *range(4_000))], "id bigint")
+    rows = frame(spark, links, "src bigint, dst bigint")
+    with settings(spark, NO_BROADCASTS):
+        written, near = pruning.materialize_with_near(rows, ["src", "dst"], stored, "id")
+    assert_rows(written, links)
+    assert_rows(near, [(key,) for key in expected])
