Shuffle the paths of like_suggestions once, as lists of targets

Symptom: like_suggestions wrote and read 256 MB of shuffle for 14 MB of edges.
Evidence: 125 MB were two-step paths sent one row each to be counted, and 60 MB were those counts sent again to be ranked per member.
Fix: Join to bounded lists of targets and partition by member, then spell out, count and rank in that task. Members with too many paths for one task are still spread by candidate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 940 -> 1009 s, shuffle 2.92 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.83 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 4624 -> 3461 s, shuffle 19.59 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.96 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1205 -> 1303 s, shuffle 2.34 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.74 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -5,19 +5,31 @@ vertices those paths are listed. For hubs they are not: all members who point at
 get the same counts through them, so these are worked out once per combination of hubs. A member
 then needs the hub counts of the candidates it has anyway, and only the head of the hub ranking,
 because nothing further down can make its top `k` on hub paths alone.
+
+Paths travel to their member's task as lists of targets and are spelled out only there, where
+they are counted and ranked without a further shuffle.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.edges import degrees, simple_edges
 from tallyweave.operators.ranking import rank_all, top_k_per_group
-from tallyweave.operators.skew import lookup_join, tiled_join
+from tallyweave.operators.skew import lookup_both_ends, lookup_join, tiled_join
 from tallyweave.scratch import materialize, stage
+from tallyweave.sizing import shuffle_partitions
 
 _MIN_HUB_PATHS = 1_000_000
+# In place of a number of paths, this marks the targets that a member has already.
+_KNOWN = -1
+# While no vertex has more targets than this, no member has more paths than its square.
+_TARGETS_PER_LIST = 1_000
+# One task both sums and merges its counts, which takes two hash tables, so it gets fewer members.
+_COUNTING_TASKS_PER_PARTITION = 3
 
 
 def two_step_suggestions(
@@ -32,42 +44,100 @@ def two_step_suggestions(
     first_steps = edges.selectExpr("src AS id", "dst AS via")
     second_steps = edges.selectExpr("src AS via", "dst AS suggested_id")
 
-    hubs = stage(_hubs(edges, k, min_hub_paths))
-    if hubs.count:
-        counts = _counts_with_hubs(first_steps, second_steps, hubs.rows, k)
+    kinds = {"hubs": F.count_if("is_hub"), "cut": F.count_if(F.col("lists") > 1)}
+    busy = stage(_hubs(edges, k, min_hub_paths), **kinds)
+    lists = materialize(_target_lists(second_steps, busy.rows))
+    hot = _hot_members(first_steps, lists, busy.rows) if busy.metrics["cut"] else []
+    if busy.metrics["hubs"]:
+        hubs = busy.rows.where("is_hub").select("via")
+        parts = [_counts_with_hubs(first_steps, second_steps, lists, hubs, hot, k)]
     else:
-        counts = _count_new(_paths(first_steps, second_steps), first_steps)
-    best = top_k_per_group(counts, ["id"], [F.desc("via_count"), "suggested_id"], k)
+        parts = _count_new(_paths(first_steps, lists), lists, hot)
+    best_first = [F.desc("via_count"), "suggested_id"]
+    best = reduce(DataFrame.union, (top_k_per_group(part, ["id"], best_first, k) for part in parts))
     return best.select("id", "rank", "suggested_id", "via_count")
 
 
 def _hubs(edges: DataFrame, k: int, min_paths: int) -> DataFrame:
-    """The vertices that lie on at least `min_paths` paths, as `via`."""
+    """Each `via` that lies on at least `min_paths` paths (`is_hub`) or needs several `lists`."""
     paths = F.col("in_deg").cast("double") * F.col("out_deg")
-    busy = degrees(edges).where((paths >= min_paths) & (F.least("in_deg", "out_deg") > k))
-    return busy.selectExpr("id AS via")
+    is_hub = (paths >= min_paths) & (F.least("in_deg", "out_deg") > k)
+    lists = F.ceil(F.col("out_deg") / _TARGETS_PER_LIST)
+    return (
+        degrees(edges)
+        .select(F.col("id").alias("via"), is_hub.alias("is_hub"), lists.alias("lists"))
+        .where("is_hub OR lists > 1")
+    )
+
 
+def _target_lists(second_steps: DataFrame, busy: DataFrame) -> DataFrame:
+    """The `targets` of every `via`, dealt over as many rows as it has `lists` in `busy`."""
+    number = F.pmod(F.xxhash64("suggested_id"), F.coalesce("lists", F.lit(1)))
+    return (
+        lookup_join(second_steps, busy.select("via", "lists"), "via", "left")
+        .groupBy("via", number)
+        .agg(F.collect_list("suggested_id").alias("targets"))
+        .select("via", "targets")
+    )
 
-def _paths(first_steps: DataFrame, second_steps: DataFrame) -> DataFrame:
-    joined = tiled_join(first_steps, second_steps, "via")
-    return joined.select("id", "suggested_id", F.lit(1).alias("paths"))
 
+def _hot_members(first_steps: DataFrame, lists: DataFrame, busy: DataFrame) -> list:
+    """The ids, at most two per counting task, that have too many paths for one task each.
 
-def _count_new(paths: DataFrame, first_steps: DataFrame) -> DataFrame:
-    """Sum the paths per candidate, leaving out the member and those it points at already."""
-    known = first_steps.select("id", F.col("via").alias("suggested_id"), F.lit(True).alias("known"))
-    return (
-        paths.where(F.col("id") != F.col("suggested_id"))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("id", "suggested_id")
-        .agg(F.sum("paths").alias("via_count"), F.max("known").alias("known"))
-        .where(F.col("known").isNull())
-        .drop("known")
+    Only a member that needs several lists, or points at a vertex that does, can have so many.
+    """
+    by_id = busy.withColumnRenamed("via", "id")
+    steps = lookup_both_ends(first_steps, by_id, "left", ends=("id", "via"))
+    suspects = steps.where("(id_lists > 1 OR via_lists > 1) AND via_is_hub IS NOT TRUE")
+    lengths = lists.select("via", F.size("targets").alias("length"))
+    loads = stage(
+        lookup_join(suspects.select("id", "via"), lengths, "via", "left")
+        .groupBy("id")
+        .agg(F.sum(F.coalesce("length", F.lit(0)) + 1).alias("load")),
+        total=F.coalesce(F.sum("load"), F.lit(0)),
     )
+    half_a_task = loads.metrics["total"] / (2 * _counting_tasks(lists))
+    return [row.id for row in loads.rows.where(F.col("load") >= half_a_task).collect()]
+
+
+def _counting_tasks(rows: DataFrame) -> int:
+    return _COUNTING_TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _paths(first_steps: DataFrame, lists: DataFrame) -> DataFrame:
+    joined = tiled_join(first_steps, lists, "via")
+    return joined.select("id", "targets", F.lit(1).alias("paths"))
+
+
+def _count_new(paths: DataFrame, lists: DataFrame, hot: list) -> list[DataFrame]:
+    """Sum the paths per candidate, leaving out the member and those it points at already.
+
+    The first table is partitioned by member. The `hot` members, if any, come in a second one
+    whose candidates are spread over all tasks.
+    """
+    known = lists.select(F.col("via").alias("id"), "targets", F.lit(_KNOWN).alias("paths"))
+    rows, is_hot, tasks = paths.unionByName(known), F.col("id").isin(hot), _counting_tasks(paths)
+    each_path = ["id", F.explode("targets").alias("suggested_id"), "paths"]
+    parts = [rows.where(~is_hot).repartition(tasks, "id").select(*each_path)]
+    if hot:
+        parts.append(rows.where(is_hot).select(*each_path).repartition(tasks, "id", "suggested_id"))
+    return [
+        part.where(F.col("id") != F.col("suggested_id"))
+        .groupBy("id", "suggested_id")
+        .agg(F.sum("paths").alias("via_count"), F.min("paths").alias("least"))
+        .where(F.col("least") != _KNOWN)
+        .drop("least")
+        for part in parts
+    ]
 
 
 def _counts_with_hubs(
-    first_steps: DataFrame, second_steps: DataFrame, hubs: DataFrame, k: int
+    first_steps: DataFrame,
+    second_steps: DataFrame,
+    lists: DataFrame,
+    hubs: DataFrame,
+    hot: list,
+    k: int,
 ) -> DataFrame:
     to_hubs = lookup_join(first_steps, hubs, "via", "left_semi")
     chosen = materialize(
@@ -83,8 +153,9 @@ def _counts_with_hubs(
     reached = tiled_join(set_hubs, second_steps, "via").groupBy("hub_set", "suggested_id")
     hub_counts = materialize(reached.agg(F.count("*").alias("hub_paths")))
 
-    listed = _paths(lookup_join(first_steps, hubs, "via", "left_anti"), second_steps)
-    candidates = materialize(_count_new(listed.union(_heads(sharers, hub_counts)), first_steps))
+    listed = _paths(lookup_join(first_steps, hubs, "via", "left_anti"), lists)
+    parts = _count_new(listed.union(_heads(sharers, hub_counts)), lists, hot)
+    candidates = materialize(reduce(DataFrame.union, parts))
     with_set = lookup_join(candidates, sharers.drop("head"), "id", "left")
     # A member without hubs gets its own id, which names no combination and is no hot key.
     with_set = with_set.withColumn("hub_set", F.coalesce("hub_set", "id"))
@@ -102,4 +173,5 @@ def _heads(sharers: DataFrame, hub_counts: DataFrame) -> DataFrame:
     places = lookup_join(sharers, materialize(ends), "hub_set").select(
         "id", F.explode(ranks).alias("rank")
     )
-    return lookup_join(places, ranking, "rank").selectExpr("id", "suggested_id", "0 AS paths")
+    heads = lookup_join(places, ranking, "rank")
+    return heads.selectExpr("id", "array(suggested_id) AS targets", "0 AS paths")

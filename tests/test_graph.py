@@ -20,7 +20,7 @@ from tallyweave.sources.social import like_graph
 from tallyweave.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.odd_tables import HIGHEST_ID, LOWEST_ID
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, largest_partition_share, physical_plan, rows_of
 
 # A six-person example network: id, name and age, then who likes whom how often.
 PEOPLE = [
@@ -232,3 +232,36 @@ def test_the_paths_through_a_hundred_hubs_are_never_listed(spark, monkeypatch):
     found = two_step_suggestions(as_frames(spark, [], edges)[1], k=3, min_hub_paths=200)
     assert_rows(found, brute_force.suggestions(edges, k=3))
     assert [paths_listed.count() for paths_listed in listed] == [0]
+
+
+def test_suggestions_are_counted_and_ranked_where_their_paths_are_spelled_out(spark):
+    edges = [*tangle(7, 60, 400), (LOWEST_ID, 1), (1, HIGHEST_ID), (1, 2), (1, 2), (2, 2)]
+    rows = frame(spark, [*edges, (1, None), (None, 1), (None, None)], "src bigint, dst bigint")
+    found = two_step_suggestions(rows, k=3)
+    assert_rows(found, brute_force.suggestions(edges, k=3))
+    after_paths, spelled_out, _ = physical_plan(found).partition("Generate explode")
+    assert spelled_out and "Exchange" not in after_paths
+    assert_rows(two_step_suggestions(rows.where("src = dst")), [])
+
+
+@pytest.mark.parametrize("min_hub_paths", [500, 10**9])
+def test_a_member_with_most_of_the_paths_is_counted_by_many_tasks(
+    spark, monkeypatch, min_hub_paths
+):
+    liked = range(1_000, 2_500)
+    edges = [(-1, via) for via in liked]
+    edges += [(via, 2_000 + via * step % 4_001) for via in liked for step in (2, 3, 5)]
+    edges += [edge for n in range(25) for edge in ((n, 900), (900, 2_490 + n))]
+    edges += [(-2, -1), (-1, 900), (1_000, -1), *tangle(8, 30, 60)]
+    counted, count = [], suggestions._count_new
+
+    def keeping_counts(paths, lists, hot):
+        assert lists.agg(F.max(F.size("targets"))).first()[0] <= 1_000
+        counted.append(count(paths, lists, hot))
+        return counted[-1]
+
+    monkeypatch.setattr(suggestions, "_count_new", keeping_counts)
+    found = two_step_suggestions(as_frames(spark, [], edges)[1], 3, min_hub_paths)
+    assert_rows(found, brute_force.suggestions(edges, k=3))
+    _, spread = counted[0]
+    assert largest_partition_share(spread.where("id = -1")) < 0.3
