@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -21,6 +21,7 @@ State = tuple
 Apply = Callable[..., tuple[State, Sequence]]
 
 _STATE = "_state"
+_START = "_start"
 
 
 @dataclass(frozen=True)
@@ -91,11 +92,11 @@ def map_with_state(
         return applied.where(F.col(_STATE).isNotNull()).select(*key, BLOCK, f"{_STATE}.*")
 
     if step.combine:
-        summaries = last_states(_run_blocks(events, None, key, order, step))
-        # The state before each block, and under a null block the one after the last.
+        summaries = last_states(_summarize_blocks(events, key, order, step))
         states = materialize(_chain_blocks(summaries, opening, key, step))
-        applied = _run_blocks(events, states.where(F.col(BLOCK).isNotNull()), key, order, step)
-        closing = states.where(F.col(BLOCK).isNull())
+        starts = states.where(F.col(BLOCK).isNotNull()).select(*key, BLOCK, f"{_START}.*")
+        applied = _run_blocks(events, starts, key, order, step)
+        closing = last_states(states)
     else:
         applied = materialize(_run_blocks(events, opening, key, order, step))
         closing = last_states(applied)
@@ -113,10 +114,7 @@ def _run_blocks(
         rows = rows.unionByName(carried, allowMissingColumns=True)
     # A carried state sorts first, and is handed to the block's first row.
     in_order = Window.partitionBy(*group).orderBy(F.col(_STATE).isNull(), order)
-    edges = {
-        "_opening": F.lag(_STATE).over(in_order),
-        "_closes": F.lead(F.lit(False), 1, True).over(in_order),
-    }
+    edges = {"_opening": F.lag(_STATE).over(in_order), "_closes": _is_last(in_order)}
     marked = rows.withColumns(edges).where(F.col(_STATE).isNull()).drop(_STATE)
 
     kept = events.select(*group, order).schema
@@ -127,17 +125,15 @@ def _run_blocks(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
-            columns = [batch[name].to_numpy(zero_copy_only=False) for name in step.inputs]
-            closes = batch["_closes"].to_numpy(zero_copy_only=False)
             opens = np.flatnonzero(batch["_opening"].is_valid())
             openings = dict(zip(opens, batch["_opening"].take(opens).to_pylist()))
             runs, closing = [], [None] * len(batch)
-            for start, stop in pairwise([0, *np.flatnonzero(closes[:-1]) + 1, len(batch)]):
+            for start, stop, columns, closes in _runs(batch, step):
                 if start in openings:
                     state = tuple(openings[start].values())
-                state, outputs = step.apply(state, *(column[start:stop] for column in columns))
+                state, outputs = step.apply(state, *columns)
                 runs.append(outputs)
-                if closes[stop - 1]:
+                if closes:
                     closing[stop - 1], state = state, None
             outputs = map(pa.array, map(np.concatenate, zip(*runs)), output_types)
             results = [*batch.select(kept.names).columns, *outputs, pa.array(closing, state_type)]
@@ -146,20 +142,62 @@ def _run_blocks(
     return marked.mapInArrow(run, schema.toNullable())
 
 
+def _summarize_blocks(events: DataFrame, key: Sequence[str], order: str, step: Step) -> DataFrame:
+    """One row per block, with the state that the block reaches when it starts from None."""
+    group = [*key, BLOCK]
+    marked = events.withColumn("_closes", _is_last(Window.partitionBy(*group).orderBy(order)))
+    schema = StructType([*events.select(*group).schema, StructField(_STATE, step.state_fields())])
+    arrow_schema = to_arrow_schema(schema.toNullable())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch in batches:
+            reached = []
+            for _, _, columns, closes in _runs(batch, step):
+                state, _ = step.apply(state, *columns)
+                if closes:
+                    reached.append(state)
+                    state = None
+            blocks = batch.select(group).filter(batch["_closes"])
+            states = pa.array(reached, arrow_schema.types[-1])
+            yield pa.record_batch([*blocks.columns, states], schema=arrow_schema)
+
+    return marked.mapInArrow(run, schema.toNullable())
+
+
+def _is_last(in_order: WindowSpec) -> Column:
+    return F.lead(F.lit(False), 1, True).over(in_order)
+
+
+def _runs(batch: pa.RecordBatch, step: Step) -> Iterator[tuple[int, int, list[np.ndarray], bool]]:
+    """For each block's rows in `batch`: their bounds, their inputs, and if they end the block."""
+    columns = [batch[name].to_numpy(zero_copy_only=False) for name in step.inputs]
+    closes = batch["_closes"].to_numpy(zero_copy_only=False)
+    for start, stop in pairwise([0, *np.flatnonzero(closes[:-1]) + 1, len(batch)]):
+        yield start, stop, [column[start:stop] for column in columns], closes[stop - 1]
+
+
 def _chain_blocks(
     summaries: DataFrame, opening: DataFrame | None, key: Sequence[str], step: Step
 ) -> DataFrame:
-    """The state before each block of a key, and after its last one under a null block."""
+    """A row for each block that has a state to start from; a key's last has its final state too.
+
+    A new key with a single block has no such row, and gets one with a null block.
+    """
     combine = step.combine
     if opening is not None:
         summaries = summaries.unionByName(opening.withColumn(BLOCK, F.lit(-1)))
 
     def visit(records: Iterable[tuple]) -> Iterator[tuple]:
-        state = None
+        state, start = None, (None, None)
         for block, *summary in records:
+            if start[0] is not None:
+                yield *start, None
             if state is not None:
-                yield block, *state
-            state = tuple(summary) if state is None else combine(state, tuple(summary))
-        yield None, *state
+                start = block, state
+            state = tuple(summary if state is None else combine(state, tuple(summary)))
+        yield *start, state
 
-    return visit_groups(summaries, key, BLOCK, visit, summaries.drop(*key).schema)
+    states = [StructField(name, step.state_fields()) for name in (_START, _STATE)]
+    fields = StructType([summaries.schema[BLOCK], *states])
+    return visit_groups(summaries, key, BLOCK, visit, fields)

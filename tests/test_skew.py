@@ -15,7 +15,7 @@ from tallyweave.operators.graph import Graph
 from tallyweave.operators.graph.components import connected_components
 from tallyweave.operators.graph.fanout import Fanout
 from tallyweave.operators.ranking import rank_all, top_k, top_k_per_group
-from tallyweave.operators.running import running_totals
+from tallyweave.operators.running import BLOCK, running_totals
 from tallyweave.operators.similarity.copies import expand_links
 from tallyweave.operators.skew import HotKeys, lookup_join, tiled_join
 from tallyweave.operators.stateful import Step, map_with_state
@@ -23,6 +23,7 @@ from tests import brute_force
 from tests.support import (
     AS_IF_LARGE,
     assert_rows,
+    frame,
     largest_partition_share,
     physical_plan,
     rows_of,
@@ -129,6 +130,35 @@ def test_a_step_with_combine_equals_one_pass_in_order(events):
     assert largest_partition_share(result.outputs) < BALANCED
 
 
+def test_the_first_pass_returns_and_stores_at_most_a_row_per_block(spark, monkeypatch):
+    def add_up(state, values):
+        totals = np.cumsum(values) + (state[0] if state else 0)
+        return (totals[-1],), (totals,)
+
+    step = Step(["value"], "n bigint", "n bigint", add_up, lambda a, b: (a[0] + b[0],))
+    rows = [(seq, (None, "")[seq % 2], 1) for seq in range(400)] + [(400, "twice", 1)] * 2
+    events = frame(spark, rows, "seq bigint, key string, value bigint")
+    opening = frame(spark, [(None, 10), ("idle", 7)], "key string, n bigint")
+    passes, map_in_arrow = [], type(events).mapInArrow
+
+    def keeping_passes(*arguments):
+        passes.append(map_in_arrow(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(type(events), "mapInArrow", keeping_passes)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        result = map_with_state(events, ["key"], "seq", step, opening)
+    expected = [(key, seq, seq // 2 + (11 if key is None else 1)) for seq, key, _ in rows[:400]]
+    assert_rows(result.outputs, [*expected, ("twice", 400, 1), ("twice", 400, 2)])
+    assert_rows(result.closing, [(None, 210), ("", 200), ("twice", 2), ("idle", 7)])
+
+    summaries, states, _ = passes
+    blocks = summaries.select("key", BLOCK).distinct().count()
+    assert summaries.count() == blocks
+    assert states.count() <= blocks
+    assert_rows(map_with_state(events.limit(0), ["key"], "seq", step).closing, [])
+
+
 def test_an_infinite_level_stays_infinite_across_blocks(spark):
     value = "IF(id BETWEEN 1 AND 10000, double('inf'), 1D) AS value"
     rows = spark.range(40_000).selectExpr("id AS seq", "0 AS key", value)
