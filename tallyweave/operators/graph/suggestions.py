Move fewer candidates in like_suggestions when the graph has hubs

Symptom: With a hub that holds a fifth of the edges, like_suggestions still wrote 374 MB of shuffle.
Evidence: In the event log of a local run, all 6,874,937 candidates were shuffled to learn their member's hubs, and again to add the hub counts, also for members who like no hub.
Fix: Carry each member's hub combination along with its paths, and pass on only the best candidates of members without hubs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 940 -> 1009 s, shuffle 2.92 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.83 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 4624 -> 3461 s, shuffle 19.59 -> 10.02 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.96 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1205 -> 1303 s, shuffle 2.34 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.74 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graph.edges import degrees, simple_edges
-from tallyweave.operators.ranking import rank_all, top_k_per_group
+from tallyweave.operators.ranking import Ordering, rank_all, top_k_per_group
 from tallyweave.operators.skew import lookup_both_ends, lookup_join, tiled_join
 from tallyweave.scratch import materialize, stage
 from tallyweave.sizing import shuffle_partitions
@@ -53,9 +53,12 @@ def two_step_suggestions(
         parts = [_counts_with_hubs(first_steps, second_steps, lists, hubs, hot, k)]
     else:
         parts = _count_new(_paths(first_steps, lists), lists, hot)
-    best_first = [F.desc("via_count"), "suggested_id"]
-    best = reduce(DataFrame.union, (top_k_per_group(part, ["id"], best_first, k) for part in parts))
-    return best.select("id", "rank", "suggested_id", "via_count")
+    best = (top_k_per_group(part, ["id"], _best_first(), k) for part in parts)
+    return reduce(DataFrame.union, best).select("id", "rank", "suggested_id", "via_count")
+
+
+def _best_first() -> Ordering:
+    return [F.desc("via_count"), "suggested_id"]
 
 
 def _hubs(edges: DataFrame, k: int, min_paths: int) -> DataFrame:
@@ -105,26 +108,28 @@ def _counting_tasks(rows: DataFrame) -> int:
 
 
 def _paths(first_steps: DataFrame, lists: DataFrame) -> DataFrame:
-    joined = tiled_join(first_steps, lists, "via")
-    return joined.select("id", "targets", F.lit(1).alias("paths"))
+    return tiled_join(first_steps, lists, "via").drop("via").withColumn("paths", F.lit(1))
 
 
 def _count_new(paths: DataFrame, lists: DataFrame, hot: list) -> list[DataFrame]:
     """Sum the paths per candidate, leaving out the member and those it points at already.
 
     The first table is partitioned by member. The `hot` members, if any, come in a second one
-    whose candidates are spread over all tasks.
+    whose candidates are spread over all tasks. Further columns describe the member and are kept.
     """
     known = lists.select(F.col("via").alias("id"), "targets", F.lit(_KNOWN).alias("paths"))
-    rows, is_hot, tasks = paths.unionByName(known), F.col("id").isin(hot), _counting_tasks(paths)
-    each_path = ["id", F.explode("targets").alias("suggested_id"), "paths"]
+    further = paths.drop(*known.columns).columns
+    rows = paths.unionByName(known, allowMissingColumns=True)
+    is_hot, tasks = F.col("id").isin(hot), _counting_tasks(paths)
+    each_path = ["id", F.explode("targets").alias("suggested_id"), "paths", *further]
+    kept = [F.max(name).alias(name) for name in further]
     parts = [rows.where(~is_hot).repartition(tasks, "id").select(*each_path)]
     if hot:
         parts.append(rows.where(is_hot).select(*each_path).repartition(tasks, "id", "suggested_id"))
     return [
         part.where(F.col("id") != F.col("suggested_id"))
         .groupBy("id", "suggested_id")
-        .agg(F.sum("paths").alias("via_count"), F.min("paths").alias("least"))
+        .agg(F.sum("paths").alias("via_count"), F.min("paths").alias("least"), *kept)
         .where(F.col("least") != _KNOWN)
         .drop("least")
         for part in parts
@@ -153,18 +158,26 @@ def _counts_with_hubs(
     reached = tiled_join(set_hubs, second_steps, "via").groupBy("hub_set", "suggested_id")
     hub_counts = materialize(reached.agg(F.count("*").alias("hub_paths")))
 
-    listed = _paths(lookup_join(first_steps, hubs, "via", "left_anti"), lists)
-    parts = _count_new(listed.union(_heads(sharers, hub_counts)), lists, hot)
-    candidates = materialize(reduce(DataFrame.union, parts))
-    with_set = lookup_join(candidates, sharers.drop("head"), "id", "left")
+    steps = lookup_join(first_steps, hubs, "via", "left_anti")
+    steps = lookup_join(steps, sharers.drop("head"), "id", "left", keys_like=first_steps)
+    paths = _paths(steps, lists).unionByName(_heads(sharers, hub_counts))
+    by_member, *spread = _count_new(paths, lists, hot)
+    candidates = materialize(reduce(DataFrame.union, spread, _contenders(by_member, k)))
     # A member without hubs gets its own id, which names no combination and is no hot key.
-    with_set = with_set.withColumn("hub_set", F.coalesce("hub_set", "id"))
+    with_set = candidates.withColumn("hub_set", F.coalesce("hub_set", "id"))
     total = F.col("via_count") + F.coalesce("hub_paths", F.lit(0))
     return lookup_join(with_set, hub_counts, ["hub_set", "suggested_id"], "left").select(
         "id", "suggested_id", total.alias("via_count")
     )
 
 
+def _contenders(counts: DataFrame, k: int) -> DataFrame:
+    """The counts of a member without hubs are final, so only its best `k` need to travel on."""
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*_best_first()))
+    is_contender = F.col("hub_set").isNotNull() | (F.col("place") <= k)
+    return counts.withColumn("place", place).where(is_contender).drop("place")
+
+
 def _heads(sharers: DataFrame, hub_counts: DataFrame) -> DataFrame:
     """For each member, as candidates without paths yet, the head of its hubs' ranking."""
     ranking = rank_all(hub_counts, ["hub_set", F.desc("hub_paths"), "suggested_id"])
@@ -174,4 +187,4 @@ def _heads(sharers: DataFrame, hub_counts: DataFrame) -> DataFrame:
         "id", F.explode(ranks).alias("rank")
     )
     heads = lookup_join(places, ranking, "rank")
-    return heads.selectExpr("id", "array(suggested_id) AS targets", "0 AS paths")
+    return heads.selectExpr("id", "hub_set", "array(suggested_id) AS targets", "0 AS paths")

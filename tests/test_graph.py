@@ -265,3 +265,19 @@ def test_a_member_with_most_of_the_paths_is_counted_by_many_tasks(
     assert_rows(found, brute_force.suggestions(edges, k=3))
     _, spread = counted[0]
     assert largest_partition_share(spread.where("id = -1")) < 0.3
+
+
+def test_members_without_hubs_pass_on_only_their_best_candidates(spark, monkeypatch):
+    edges = [edge for n in range(20) for edge in ((n, 900), (900, 30 + n))]
+    edges += [*tangle(9, 60, 400), (0, 900), (900, 900)]
+    counted, count = [], suggestions._counts_with_hubs
+
+    def keeping_counts(*arguments):
+        counted.append(count(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(suggestions, "_counts_with_hubs", keeping_counts)
+    rows = frame(spark, [*edges, (None, 900), (900, None)], "src bigint, dst bigint")
+    found = two_step_suggestions(rows, k=3, min_hub_paths=400)
+    assert_rows(found, brute_force.suggestions(edges, k=3))
+    assert max(n for _, n in rows_of(counted[0].where("id >= 20").groupBy("id").count())) == 3
